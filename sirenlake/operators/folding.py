@@ -1,0 +1,27 @@
+"""Folding new rows into a stored table of per-key summaries."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sirenlake.schemas import Table
+from sirenlake.sources.store import Transaction
+
+
+def fold_into(
+    transaction: Transaction, table: Table, rows: DataFrame, totals: Mapping[str, Column], latest: Sequence[str] = ()
+) -> None:
+    """Combine ``rows`` with the stored rows of the same key, and write only those keys.
+
+    ``totals`` gives the aggregate for each column that accumulates. The ``latest`` columns come together
+    from the row that is highest in them, so the order of deliveries does not matter.
+    """
+    rows = table.conform(rows)
+    touched = transaction.read(table).join(rows.select(*table.key).distinct(), list(table.key), "left_semi")
+    newest = F.max(F.struct(*latest))
+    aggregates = {**totals, **{column: newest[column] for column in latest}}
+    merged = rows.unionByName(touched).groupBy(*table.key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    transaction.upsert(table, merged)

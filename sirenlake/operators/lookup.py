@@ -1,0 +1,30 @@
+"""Joining a large table with hot keys to a table that has one row per key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+SALTS = 64
+
+_BYTES_PER_VALUE = 16
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Add to ``rows`` the columns of the ``table`` row with the same key; ``how`` is inner or left.
+
+    The table is measured, and broadcast only if it is small. Otherwise each key's rows are spread over
+    ``SALTS`` tasks by a hash of their content, which gives the same split when a task is retried.
+    Rows that are equal throughout still meet in one partition, and adaptive execution splits that.
+    """
+    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), on, how)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [on, "salt"], how).drop("salt")
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    text = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))
+    return df.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(df.columns))).first()[0] or 0
