@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def once(value: Column) -> Column:
     """Select ``value`` so that later filters use its result.
 
-    The optimizer copies a plain column's expression into every filter on it, which would parse a whole
-    document again per condition. It never pushes a filter through a generator.
+    The optimizer copies a plain column's expression into every filter on it, which would parse the same
+    text again for each mention. It never pushes a filter through a generator.
     """
     return F.explode(F.array(value))

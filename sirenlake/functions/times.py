@@ -1,12 +1,10 @@
 """Dates and times as the feeds write them: text without a zone.
 
-Values are cut and counted rather than parsed into timestamps, so no zone or daylight shift can apply.
+Only zoneless types are used, so neither the session's zone nor a daylight shift can move a value.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +16,11 @@ MILLIS_PER_HOUR = 60 * MILLIS_PER_MINUTE
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 MICROS_PER_DAY = 1000 * MILLIS_PER_DAY
 
-_UNIX_EPOCH_DAY = date(1970, 1, 1).toordinal()
+_FIRST_DAY = "0001-01-01"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HHMM = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_MOMENT = rf"{_DATE}T{_HHMM}:[0-5]\d\.\d{{3}}"
+_MOMENT = rf"{_DATE}T\d\d:\d\d:\d\d\.\d\d\d"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,6}"
 
 
@@ -34,6 +32,11 @@ def _digits(text: Column, start: int, length: int) -> Column:
     return text.substr(start, length).try_cast("long")
 
 
+def _since_first_day(text: Column) -> Column:
+    """An interval, whose cast to a whole number is its seconds."""
+    return text.try_cast("timestamp_ntz") - F.expr(f"TIMESTAMP_NTZ '{_FIRST_DAY}'")
+
+
 def date_part(text: Column) -> Column:
     """The text before the first ``T``, unvalidated."""
     return F.substring_index(text, "T", 1)
@@ -70,26 +73,20 @@ def is_clock(text: Column) -> Column:
 
 def clock_micros(clock: Column) -> Column:
     """Microseconds since midnight of a text that passes :func:`is_clock`."""
-    hour = F.substring_index(clock, ":", 1).try_cast("long")
-    minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("long")
-    second = F.substring_index(F.substring_index(clock, ".", 1), ":", -1).try_cast("long")
-    fraction = F.rpad(F.substring_index(clock, ".", -1), 6, "0").try_cast("long")
-    return ((hour * 60 + minute) * 60 + second) * 1_000_000 + fraction
+    return (_since_first_day(F.concat(F.lit(f"{_FIRST_DAY} "), clock)) * 1_000_000).cast("long")
 
 
 def moment_millis(text: Column) -> Column:
     """A real moment written exactly ``YYYY-MM-DDTHH:MM:SS.fff`` as milliseconds, else null.
 
-    The count starts before the year 1, so it is positive and divides evenly into hours and days.
+    The count starts with the year 1, so it is never negative and divides evenly into hours and days.
     """
-    day = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long") + _UNIX_EPOCH_DAY
-    minutes = (day * 24 + _digits(text, 12, 2)) * 60 + _digits(text, 15, 2)
-    return F.when(_matches(text, _MOMENT), (minutes * 60 + _digits(text, 18, 2)) * 1000 + _digits(text, 21, 3))
+    return F.when(_matches(text, _MOMENT), _since_first_day(text).cast("long") * 1000 + _digits(text, 21, 3))
 
 
 def format_moment(millis: Column) -> Column:
     """The inverse of :func:`moment_millis`."""
-    day = F.date_from_unix_date((whole_div(millis, MILLIS_PER_DAY) - _UNIX_EPOCH_DAY).cast("int"))
+    day = F.date_add(F.lit(_FIRST_DAY).cast("date"), whole_div(millis, MILLIS_PER_DAY).cast("int"))
     return F.concat(
         day.cast("string"),
         F.lit("T"),

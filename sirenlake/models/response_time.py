@@ -36,14 +36,16 @@ class ResponseTimeModel:
 
     @classmethod
     def fit(cls, fires: DataFrame) -> ResponseTimeModel:
-        """Learn from fires that have a real ``day``. There must be at least one."""
-        examples = _with_factors(fires).withColumn("label", F.log1p(F.greatest("response_minutes", F.lit(0))))
-        cells = examples.groupBy(*FACTORS).agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+        """Learn from at least one fire with a real ``day``. The fires are read once."""
+        label, n, total = F.log1p(F.greatest("response_minutes", F.lit(0))), F.sum("n"), F.sum("total")
+        per_box = _with_factors(fires).groupBy(*FACTORS, "alarm_box_number")
+        sums = materialize(per_box.agg(F.count("*").alias("n"), F.sum(label).alias("total")))
+        cells = materialize(sums.groupBy(*FACTORS).agg((total / n).alias("label"), n.alias("n")))
         ridge = LinearRegression(weightCol="n", solver="normal", regParam=1e-3)
         regression = Pipeline(stages=[category_encoder(FACTORS, width=512), ridge]).fit(cells)
 
-        effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + BOX_PRIOR_FIRES)
-        boxes = regression.transform(examples).groupBy("alarm_box_number").agg(effect.alias("box_effect"))
+        effect = (total - F.sum(F.col("n") * F.col("prediction"))) / (n + BOX_PRIOR_FIRES)
+        boxes = regression.transform(sums).groupBy("alarm_box_number").agg(effect.alias("box_effect"))
         return cls(regression, materialize(boxes))
 
     def predict(self, fires: DataFrame) -> DataFrame:

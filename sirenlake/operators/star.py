@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.times import real_date
 from sirenlake.operators.lookup import lookup
-from sirenlake.operators.ordering import highest, number_rows
+from sirenlake.operators.ordering import number_rows
 from sirenlake.session import materialize
 
 
@@ -100,10 +100,10 @@ def first_seen_areas(records: DataFrame) -> DataFrame:
     return names.groupBy("area").agg(F.min("seq").alias("first_seq"))
 
 
-def new_areas(seen: DataFrame, areas: DataFrame) -> DataFrame:
-    """The ``seen`` names that ``areas`` lacks, with the ids after its highest, in first-seen order."""
+def new_areas(seen: DataFrame, areas: DataFrame, last_id: int) -> DataFrame:
+    """The ``seen`` names that ``areas`` lacks, with the ids after ``last_id`` in first-seen order."""
     unknown = materialize(seen.join(areas, "area", "left_anti"))
-    return number_rows(unknown, ["first_seq"], "area_id", after=highest(areas, "area_id"))
+    return number_rows(unknown, ["first_seq"], "area_id", last_id)
 
 
 def area_ids(areas: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def nyc_fires(raw: DataFrame, city: City = NYC) -> DataFrame:
     activation = F.col(city.start_field)
     return (
         accepted(raw, city)
-        .withColumn("reported_seconds", F.col(city.response_field).try_cast("double"))
+        .withColumn("reported_seconds", once(F.col(city.response_field).try_cast("double")))
         .withColumns(
             {
                 "incident_date": times.date_part(activation),
@@ -101,7 +101,7 @@ def la_responses(raw: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     return (
         accepted(raw, LA)
         .withColumn("created_micros", times.clock_micros(F.col(LA.start_field)))
-        .withColumn("elapsed_micros", times.clock_micros(F.col(LA.response_field)) - created)
+        .withColumn("elapsed_micros", once(times.clock_micros(F.col(LA.response_field)) - created))
         .withColumns(
             {
                 "time_hhmm": times.format_hhmm(whole_div(created, 1000 * times.MILLIS_PER_MINUTE)),

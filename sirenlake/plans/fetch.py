@@ -9,11 +9,11 @@ from sirenlake.cities import LA, NYC, City
 from sirenlake.functions.numbers import whole_div
 from sirenlake.operators.ordering import with_total_before
 from sirenlake.schemas import failed_pages_table
-from sirenlake.session import materialize
+from sirenlake.session import concurrently, materialize
 from sirenlake.sources import bodies, files
 from sirenlake.sources.archive import Archive, input_archive
 from sirenlake.sources.feed import FeedError, PagedFeed, check_pages, failed_pages, page_range, recorded_pages
-from sirenlake.sources.store import Store, open_store
+from sirenlake.sources.store import Store, Transaction, open_store
 
 PAGES_PER_FILE = 8
 
@@ -23,12 +23,17 @@ def archive_folder(store: Store, city: City) -> str:
     return f"{store.root}/archive/{city.name.lower()}"
 
 
-def archive_pages(pages: DataFrame, archive: Archive, store: Store) -> None:
-    """Append the good pages to the archive, unchanged and in order, and list the others in the store."""
+def archive_pages(transaction: Transaction, pages: DataFrame, archive: Archive) -> None:
+    """Append the good pages to the archive, unchanged and in order, and list the others in the store.
+
+    The archive is not part of the transaction: what was fetched is kept even if a later step fails.
+    """
     checked = materialize(check_pages(pages, archive.city).drop("responses"))
-    with store.transaction() as transaction:
-        transaction.append(failed_pages_table(archive.city), failed_pages(checked))
-        archive.append_responses(checked.where(bodies.is_readable()), order_by="page_id")
+    concurrently(
+        archive.spark,
+        lambda: archive.append_responses(checked.where(bodies.is_readable()), order_by="page_id"),
+        lambda: transaction.append(failed_pages_table(archive.city), failed_pages(checked)),
+    )
 
 
 def backfill(feed: PagedFeed, archive: Archive) -> None:
@@ -71,7 +76,8 @@ def _planned_pages(feed: PagedFeed, archive: Archive) -> int:
 def _fetch_recorded(spark: SparkSession, data_dir: str, out_dir: str | None, city: City) -> Archive:
     store = open_store(spark, out_dir)
     archive = input_archive(spark, data_dir, city, archive_folder(store, city))
-    archive_pages(recorded_pages(spark, data_dir, city), archive, store)
+    with store.transaction() as transaction:
+        archive_pages(transaction, recorded_pages(spark, data_dir, city), archive)
     return archive
 
 

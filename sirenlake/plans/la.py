@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sirenlake.cities import LA
 from sirenlake.operators.lookup import lookup
-from sirenlake.operators.ordering import first_n, highest, number_rows
+from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.validation import la_responses, rejected
 from sirenlake.schemas import LA_HISTORY, LA_INCIDENTS, LA_RAW, Table, rejects_table, unreadable_files_table
-from sirenlake.session import materialize
+from sirenlake.session import concurrently, materialize
 from sirenlake.sources.archive import Archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import append_to_report, means_section, read_report
@@ -26,9 +26,13 @@ def append_responses(
     transaction: Transaction, raw: DataFrame, order_by: Sequence[str] = ("seq",), wrap_midnight: bool = False
 ) -> None:
     """Append the responses among ``raw`` under the next ids, and quarantine the rejects. Repeats stay."""
-    transaction.append(rejects_table(LA), rejected(raw, LA))
-    last_id = highest(transaction.read(LA_INCIDENTS), "incident_id")
-    transaction.append(LA_INCIDENTS, number_rows(la_responses(raw, wrap_midnight), order_by, "incident_id", last_id))
+
+    def append_accepted() -> None:
+        last_id = transaction.highest("incident_id", LA_INCIDENTS)
+        responses = la_responses(raw, wrap_midnight)
+        transaction.append(LA_INCIDENTS, number_rows(responses, order_by, "incident_id", last_id))
+
+    concurrently(transaction.spark, append_accepted, lambda: transaction.append(rejects_table(LA), rejected(raw, LA)))
 
 
 def append_new_batches(transaction: Transaction, raw: DataFrame) -> None:
@@ -58,6 +62,20 @@ def batch_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def append_from_archive(
+    transaction: Transaction, archive: Archive, limit: int | None = None, wrap_midnight: bool = False
+) -> list[DataFrame]:
+    """Append what the archive holds, and return the report section computed from the whole table."""
+    records, unreadable = archive.read(LA.load_fields)
+    raw, _ = concurrently(
+        transaction.spark,
+        lambda: materialize(records if limit is None else records.where(F.col("seq") < limit)),
+        lambda: transaction.replace(unreadable_files_table(LA), unreadable),
+    )
+    append_responses(transaction, raw, wrap_midnight=wrap_midnight)
+    return [means_section(period_means(transaction.read(LA_INCIDENTS)), LA)]
+
+
 def append_la(
     spark: SparkSession, archive_dir: str, out_dir: str, limit: int | None = None, wrap_midnight: bool = False
 ) -> DataFrame:
@@ -66,13 +84,10 @@ def append_la(
     The means cover the whole table, old rows and new. Each run appends all that the archive holds, so
     point it at files that were not loaded yet. ``limit`` reads only that many raw records.
     """
-    records, unreadable = Archive(spark, LA, archive_dir).read(LA.load_fields)
-    raw = materialize(records if limit is None else records.where(F.col("seq") < limit))
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        transaction.replace(unreadable_files_table(LA), unreadable)
-        append_responses(transaction, raw, wrap_midnight=wrap_midnight)
-        append_to_report(transaction, means_section(period_means(transaction.read(LA_INCIDENTS)), LA))
+        sections = append_from_archive(transaction, Archive(spark, LA, archive_dir), limit, wrap_midnight)
+        append_to_report(transaction, *sections)
     return read_report(store.snapshot())
 
 

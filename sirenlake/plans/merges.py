@@ -13,6 +13,7 @@ from sirenlake.operators.folding import fold_into
 from sirenlake.operators.ordering import highest
 from sirenlake.operators.validation import nyc_fires
 from sirenlake.schemas import NYC_RAW, Table
+from sirenlake.session import concurrently
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.store import Store, open_store
 
@@ -59,9 +60,12 @@ def merge_versions(store: Store, raw: DataFrame, delivery: str) -> None:
     versions = raw.where(has_number).withColumns({"first_seq": F.col("seq"), "n_records": F.lit(1)})
     with store.transaction() as transaction:
         if transaction.claim(f"{CURRENT_RECORDS.name}/{delivery}"):
-            transaction.append(UNNUMBERED_RECORDS, raw.where(~has_number))
             totals = {"first_seq": F.min("first_seq"), "n_records": F.sum("n_records")}
-            fold_into(transaction, CURRENT_RECORDS, versions, totals, latest=["seq", *_VERSION_FIELDS])
+            concurrently(
+                store.spark,
+                lambda: fold_into(transaction, CURRENT_RECORDS, versions, totals, latest=["seq", *_VERSION_FIELDS]),
+                lambda: transaction.append(UNNUMBERED_RECORDS, raw.where(~has_number)),
+            )
 
 
 def merge_daily_summary(store: Store, raw: DataFrame, delivery: str) -> None:

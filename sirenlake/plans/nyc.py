@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.cities import NYC, City
 from sirenlake.operators.lookup import lookup
-from sirenlake.operators.ordering import first_n, highest, number_rows
+from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.star import Star, build_links, first_seen_areas, new_areas
 from sirenlake.operators.validation import accepted, is_candidate, nyc_fires, rejected
@@ -20,7 +20,7 @@ from sirenlake.schemas import (
     rejects_table,
     unreadable_files_table,
 )
-from sirenlake.session import materialize
+from sirenlake.session import concurrently, materialize
 from sirenlake.sources.archive import Archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import counts_section, means_section, read_report, replace_report
@@ -43,15 +43,20 @@ def append_incidents(transaction: Transaction, raw: DataFrame, city: City = NYC)
 
     Ids continue after the highest that any incident or link uses, so no dangling link gains a fire.
     """
-    transaction.append(rejects_table(city), rejected(raw, city))
-    used = [transaction.read(table).select("incident_id") for table in (NYC_INCIDENTS, INCIDENT_AREAS)]
-    last_id = highest(DataFrame.union(*used), "incident_id")
-    return transaction.append(NYC_INCIDENTS, number_rows(nyc_fires(raw, city), ["seq"], "incident_id", last_id))
+
+    def append_fires() -> DataFrame:
+        last_id = transaction.highest("incident_id", NYC_INCIDENTS, INCIDENT_AREAS)
+        return transaction.append(NYC_INCIDENTS, number_rows(nyc_fires(raw, city), ["seq"], "incident_id", last_id))
+
+    fires, _ = concurrently(
+        transaction.spark, append_fires, lambda: transaction.append(rejects_table(city), rejected(raw, city))
+    )
+    return fires
 
 
 def merge_areas(transaction: Transaction, seen: DataFrame) -> DataFrame:
     """Add the first-seen names that the area table lacks, and return them with their new ids."""
-    return transaction.append(AREAS, new_areas(seen, transaction.read(AREAS)))
+    return transaction.append(AREAS, new_areas(seen, transaction.read(AREAS), transaction.highest("area_id", AREAS)))
 
 
 def append_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> None:
@@ -60,8 +65,11 @@ def append_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> N
     Every candidate's borough becomes an area, even if the record is rejected. Links are made from the
     written incidents, so a skipped record can never shift them.
     """
-    incidents = append_incidents(transaction, raw, city)
-    merge_areas(transaction, first_seen_areas(raw.where(is_candidate(city))))
+    incidents, _ = concurrently(
+        transaction.spark,
+        lambda: append_incidents(transaction, raw, city),
+        lambda: merge_areas(transaction, first_seen_areas(raw.where(is_candidate(city)))),
+    )
     transaction.append(INCIDENT_AREAS, build_links(incidents, transaction.read(AREAS)))
 
 
@@ -78,6 +86,21 @@ def up_to_nth_fire(raw: DataFrame, n: int, city: City = NYC) -> DataFrame:
     return raw if count < n else raw.where(F.col("seq") <= last_seq)
 
 
+def rebuild_from_archive(transaction: Transaction, archive: Archive, limit: int | None = None) -> list[DataFrame]:
+    """Replace the NYC tables by what the archive holds, and return the report sections computed from them."""
+    city = archive.city
+    records, unreadable = archive.read(city.load_fields)
+    raw, _ = concurrently(
+        transaction.spark,
+        lambda: materialize(records),
+        lambda: transaction.replace(unreadable_files_table(city), unreadable),
+    )
+    clear_star(transaction)
+    append_star(transaction, raw if limit is None else up_to_nth_fire(raw, limit, city), city)
+    star = stored_star(transaction)
+    return [counts_section(star.count_by_area()), means_section(period_means(star.incidents), city)]
+
+
 def refresh_nyc(
     spark: SparkSession, archive_dir: str, out_dir: str, limit: int | None = None, city: City = NYC
 ) -> DataFrame:
@@ -87,17 +110,9 @@ def refresh_nyc(
     touched. Unreadable files are listed and left in place. ``limit`` stops after that many fires, and a
     ``city`` with another feed filter loads another kind of incident.
     """
-    records, unreadable = Archive(spark, city, archive_dir).read(city.load_fields)
-    raw = materialize(records)
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        transaction.replace(unreadable_files_table(city), unreadable)
-        clear_star(transaction)
-        append_star(transaction, raw if limit is None else up_to_nth_fire(raw, limit, city), city)
-        star = stored_star(transaction)
-        replace_report(
-            transaction, counts_section(star.count_by_area()), means_section(period_means(star.incidents), city)
-        )
+        replace_report(transaction, *rebuild_from_archive(transaction, Archive(spark, city, archive_dir), limit))
     return read_report(store.snapshot())
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sirenlake.cities import CITIES, LA
+from sirenlake.cities import LA, NYC, City
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.json_text import json_list
 from sirenlake.functions.numbers import whole_div
 from sirenlake.functions.truncated_json import recovered_records
 from sirenlake.operators.period_means import both_cities
-from sirenlake.session import materialize, scratch_path
+from sirenlake.session import concurrently, materialize, scratch_path
 from sirenlake.sources import bodies
 from sirenlake.sources.archive import Archive, input_archive, joined_in_order, numbered_records
 
@@ -80,9 +80,10 @@ def archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
 def archive_salvage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover the complete records of both archives' cut-off files, and list them."""
     out_dir = out_dir or scratch_path(spark, "salvaged")
-    recovered = []
-    for city in CITIES:
+
+    def recover(city: City) -> DataFrame:
         target = Archive(spark, city, f"{out_dir}/{city.name.lower()}")
-        records = salvage(input_archive(spark, data_dir, city), target)
-        recovered.append(records.withColumnRenamed(city.start_field, "start_text"))
+        return salvage(input_archive(spark, data_dir, city), target).withColumnRenamed(city.start_field, "start_text")
+
+    recovered = concurrently(spark, lambda: recover(NYC), lambda: recover(LA))
     return both_cities(*recovered, ["file_id", "record_no", "incident_number", "start_text"])

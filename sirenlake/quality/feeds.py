@@ -27,9 +27,11 @@ def reject_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Quarantine the records that either city's load must skip, and list each with its reason."""
     store = open_store(spark, out_dir)
     with store.transaction() as transaction:
+        rejects = {}
         for city in CITIES:
-            raw = read_input(spark, data_dir, raw_table(city))
-            transaction.replace(rejects_table(city), validation.rejected(raw, city))
+            transaction.clear(rejects_table(city))
+            rejects[rejects_table(city)] = validation.rejected(read_input(spark, data_dir, raw_table(city)), city)
+        transaction.append_all(rejects)
     snapshot = store.snapshot()
     return both_cities(*(snapshot.read(rejects_table(city)) for city in CITIES), ["seq", "reason"])
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -26,20 +30,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def tuned(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session with other settings, which apply to whatever is read through it."""
+    sibling = spark.newSession()
+    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in {**dict(changed), **conf}.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run steps that start independent Spark jobs at the same time, so that one fills the other's idle cores.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from sirenlake.functions.json_text import json_list, list_content
 from sirenlake.functions.numbers import whole_div
 from sirenlake.operators.ordering import highest, with_total_before
 from sirenlake.schemas import archive_table
-from sirenlake.session import materialize, overridden, spread
+from sirenlake.session import materialize, spread, tuned
 from sirenlake.sources import bodies, files
 from sirenlake.sources.inputs import input_path
 
@@ -30,6 +30,8 @@ FILE_BYTES = 4 * 2**20
 # Files and pages are heavy rows, so they are numbered in blocks of at most 256.
 _BLOCK_BITS = 8
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -62,6 +64,12 @@ class Archive:
         """The loose files of length zero, which Spark lists but leaves out of every scan and stream."""
         return self._blank_files(self._loose_files())
 
+    def watch(self, **options: str) -> DataFrame:
+        """A stream of the ``file_id`` and ``body`` of the files that land in the folder."""
+        reader = self._file_session.readStream.options(**options)
+        texts = reader.text(self.folder, wholetext=True, recursiveFileLookup=True)
+        return texts.select(_file_id("_metadata.file_path"), F.col("value").alias("body"))
+
     def file_ids(self) -> DataFrame:
         """The ``file_id`` of every file, without reading any body."""
         parts = [archive_table(self.city).empty(self.spark)]
@@ -109,6 +117,12 @@ class Archive:
         new_files.select("file_id", "body").write.partitionBy("file_id").text(draft)
         files.publish(self.spark, draft, f"{self.folder}/{name}")
 
+    @cached_property
+    def _file_session(self) -> SparkSession:
+        """By default Spark lists each path in a task of its own, and reads at most 32 files in one."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return tuned(self.spark, {_LISTING_TASKS: cores, "spark.sql.files.openCostInBytes": "256k"})
+
     def _exists(self, path: str | None) -> bool:
         return path is not None and files.exists(self.spark, path)
 
@@ -116,8 +130,7 @@ class Archive:
         return self.spark.read.schema(archive_table(self.city).ddl).parquet(self.packed)
 
     def _loose_files(self) -> DataFrame:
-        with overridden(self.spark, listing_conf(self.spark)):
-            return self.spark.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
+        return self._file_session.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
 
     def _blank_files(self, scan: DataFrame) -> DataFrame:
         unscanned = self._listed_ids(scan).join(scan.select(_file_id()), "file_id", "left_anti")
@@ -133,17 +146,6 @@ def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str |
     return Archive(spark, city, folder, packed=input_path(data_dir, archive_table(city)))
 
 
-def watch_archive(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the ``file_id`` and ``body`` of the files that land in ``folder``."""
-    texts = spark.readStream.options(**options).text(folder, wholetext=True, recursiveFileLookup=True)
-    return texts.select(_file_id("_metadata.file_path"), F.col("value").alias("body"))
-
-
-def listing_conf(spark: SparkSession) -> dict[str, str]:
-    """Settings that list many paths with a task per core instead of a task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-
-
 def numbered_records(decoded: DataFrame) -> DataFrame:
     """Explode decoded files into records whose ``seq`` counts from 0 without gaps, in archive order."""
     placed = with_total_before(decoded, ["file_id"], F.col("n_records"), "seq", _BLOCK_BITS)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.cities import CITIES, LA, NYC
+from sirenlake.cities import CITIES, LA, NYC, City
 from sirenlake.operators.period_means import both_cities
 from sirenlake.schemas import failed_pages_table
-from sirenlake.session import materialize
+from sirenlake.session import concurrently, materialize
 from sirenlake.sources.archive import input_archive
 from sirenlake.sources.feed import check_pages, failed_pages, feed_records, recorded_pages
-from sirenlake.sources.store import open_store
+from sirenlake.sources.store import Transaction, open_store
 
 
 def feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,22 +19,18 @@ def feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Pages that failed are listed in a table per city under ``out_dir``.
     """
-    scans = []
+
+    def scan(transaction: Transaction, city: City) -> DataFrame:
+        checked = materialize(check_pages(recorded_pages(spark, data_dir, city), city, city.load_fields).drop("body"))
+        transaction.replace(failed_pages_table(city), failed_pages(checked))
+        return feed_records(checked, city.feed_filter).withColumnsRenamed(
+            {city.start_field: "start_text", city.response_field: "response_text"}
+        )
+
     with open_store(spark, out_dir).transaction() as transaction:
-        for city in CITIES:
-            pages = recorded_pages(spark, data_dir, city)
-            checked = materialize(check_pages(pages, city, city.load_fields).drop("body"))
-            transaction.replace(failed_pages_table(city), failed_pages(checked))
-            records = feed_records(checked, city.feed_filter).select(
-                "page_id",
-                "record_no",
-                F.lit(city.name).alias("city"),
-                "incident_number",
-                F.col(city.start_field).alias("start_text"),
-                F.col(city.response_field).alias("response_text"),
-            )
-            scans.append(records)
-    return reduce(DataFrame.union, scans)
+        nyc, la = concurrently(spark, lambda: scan(transaction, NYC), lambda: scan(transaction, LA))
+    values = ["incident_number", "start_text", "response_text"]
+    return both_cities(nyc, la, ["page_id", "record_no", *values]).select("page_id", "record_no", "city", *values)
 
 
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:

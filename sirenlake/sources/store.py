@@ -15,13 +15,14 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.operators.ordering import highest
 from sirenlake.schemas import Table
-from sirenlake.session import scratch_path
+from sirenlake.session import concurrently, scratch_path
 from sirenlake.sources import files
 
 MAX_PATCHES = 16
@@ -69,6 +70,11 @@ class Snapshot:
     def has_table(self, table: Table) -> bool:
         return table.name in self._manifest.folders
 
+    def highest(self, column: str, *tables: Table) -> int:
+        """The largest id that any of the tables holds in ``column``, 0 if there is none."""
+        ids = [self.read(table).select(column) for table in tables if self.has_table(table)]
+        return highest(reduce(DataFrame.union, ids), column) if ids else 0
+
     def document(self, name: str) -> str | None:
         """The path of the current edition of a text document, if there is one."""
         path = self._manifest.documents.get(name)
@@ -84,7 +90,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together. Reads see the transaction's own writes."""
+    """Writes that become visible together. Reads see the transaction's own writes.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, store: Store, version: int) -> None:
         super().__init__(store, version)
@@ -101,6 +110,10 @@ class Transaction(Snapshot):
         self._manifest.folders.setdefault(table.name, []).append(folder)
         return self._scan([folder], table)
 
+    def append_all(self, rows_by_table: Mapping[Table, DataFrame]) -> None:
+        """Append to several tables at the same time."""
+        concurrently(self.spark, *(partial(self.append, table, rows) for table, rows in rows_by_table.items()))
+
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows`` by the table's key, and drop the keys of the ``removed`` rows.
 

@@ -13,9 +13,9 @@ from sirenlake.cities import LA, NYC
 from sirenlake.functions.numbers import MINUTES_TYPE
 from sirenlake.operators.validation import nyc_fires, rejected
 from sirenlake.schemas import LA_RAW, Table, unreadable_files_table
-from sirenlake.session import materialize
+from sirenlake.session import materialize, tuned
 from sirenlake.sources import bodies
-from sirenlake.sources.archive import Archive, listing_conf, watch_archive
+from sirenlake.sources.archive import Archive
 from sirenlake.sources.store import Store, Transaction
 from sirenlake.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
@@ -43,20 +43,24 @@ def start_archive_ingest(folder: str, store: Store, pace: Pace = CATCH_UP) -> St
     Files must land complete, for example by a rename. Files of length zero never enter a stream, so they
     are listed each time the job starts.
     """
+    archive = Archive(store.spark, NYC, folder)
     with store.transaction() as transaction:
-        blank = Archive(store.spark, NYC, folder).blank_files().withColumn("status", F.lit(bodies.UNDECODABLE))
+        blank = archive.blank_files().withColumn("status", F.lit(bodies.UNDECODABLE))
         transaction.append(UNREADABLE_FILES, blank.join(transaction.read(UNREADABLE_FILES), "file_id", "left_anti"))
 
     def write(transaction: Transaction, files: DataFrame) -> None:
         decoded = materialize(files)
         records = bodies.flatten_fields(bodies.explode_records(decoded, keep=["file_id"]))
-        transaction.append(INGESTED_FIRES, nyc_fires(records))
-        transaction.append(INGEST_REJECTS, rejected(records, NYC, keys=list(_PLACE)))
-        transaction.append(UNREADABLE_FILES, decoded.where(~bodies.is_readable()))
+        transaction.append_all(
+            {
+                INGESTED_FIRES: nyc_fires(records),
+                INGEST_REJECTS: rejected(records, NYC, keys=list(_PLACE)),
+                UNREADABLE_FILES: decoded.where(~bodies.is_readable()),
+            }
+        )
 
-    landed = watch_archive(store.spark, folder, **pace.source_options)
-    stream = bodies.decode(landed, bodies.record_type(NYC.load_fields), NYC.nested).drop("body")
-    return start(INGESTED_FIRES.name, stream, store, write, pace, conf=listing_conf(store.spark))
+    stream = bodies.decode(archive.watch(**pace.source_options), bodies.record_type(NYC.load_fields), NYC.nested)
+    return start(INGESTED_FIRES.name, stream.drop("body"), store, write, pace)
 
 
 def start_distinct_records(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -65,13 +69,13 @@ def start_distinct_records(inbox: str, store: Store, pace: Pace = CATCH_UP) -> S
     Every record is remembered for good, so the state lives on disk rather than on the heap. Copies are
     thinned out within each task first, or a heavily repeated record would swamp one partition.
     """
-    records = read_inbox(store.spark, inbox, LA_RAW, pace).select(*LA.fields)
+    records = read_inbox(tuned(store.spark, _STATE_ON_DISK), inbox, LA_RAW, pace).select(*LA.fields)
     unseen = records.mapInArrow(_distinct_per_batch, DISTINCT_RECORDS.ddl).dropDuplicates()
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(DISTINCT_RECORDS, batch)
 
-    return start(DISTINCT_RECORDS.name, unseen, store, write, pace, conf=_STATE_ON_DISK)
+    return start(DISTINCT_RECORDS.name, unseen, store, write, pace)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

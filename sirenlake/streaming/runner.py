@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.schemas import Table
-from sirenlake.session import overridden
 from sirenlake.sources.store import Store, Transaction
 
 
@@ -50,12 +49,11 @@ def start(
     write: Callable[[Transaction, DataFrame], object],
     pace: Pace,
     output_mode: str = "append",
-    conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Run ``write`` on each micro-batch of ``stream`` in a transaction of its own.
 
     The batch's number is committed with its rows, so a batch that Spark replays after a stop is not
-    written twice. ``conf`` applies to this stream alone.
+    written twice.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -67,5 +65,4 @@ def start(
                 batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).trigger(**pace.trigger).foreachBatch(commit)
-    with overridden(stream.sparkSession, conf or {}):
-        return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")

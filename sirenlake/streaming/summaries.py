@@ -15,7 +15,7 @@ from sirenlake.operators.period_means import feed_period_means, period_means, si
 from sirenlake.operators.star import area_ids
 from sirenlake.operators.validation import is_accepted, is_candidate, la_responses, nyc_fires
 from sirenlake.schemas import LA_RAW, NYC_RAW, Table
-from sirenlake.session import materialize
+from sirenlake.session import concurrently, materialize
 from sirenlake.sources.store import Store, Transaction
 from sirenlake.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
@@ -91,13 +91,16 @@ def start_dated_windows(inbox: str, store: Store, pace: Pace = CATCH_UP) -> Stre
     }
 
     def write(transaction: Transaction, fires: DataFrame) -> None:
-        transaction.append(UNDATED_FIRES, fires.where(~is_dated))
         windows = fires.where(is_dated).groupBy("incident_date", period()).agg(
             F.count("*").alias("num_incidents"),
             F.sum("response_minutes").alias("total_minutes"),
             F.max("response_minutes").alias("max_response_minutes"),
         )
-        fold_into(transaction, DATED_WINDOWS, materialize(windows), totals)
+        concurrently(
+            store.spark,
+            lambda: transaction.append(UNDATED_FIRES, fires.where(~is_dated)),
+            lambda: fold_into(transaction, DATED_WINDOWS, materialize(windows), totals),
+        )
 
     fires = nyc_fires(read_inbox(store.spark, inbox, NYC_RAW, pace))
     return start(DATED_WINDOWS.name, fires.select("incident_date", "time_hhmm", *UNDATED_FIRES.columns), store, write, pace)
