@@ -9,6 +9,7 @@ from sirenlake.functions.numbers import mean_of
 from sirenlake.functions.periods import period
 from sirenlake.operators.lookup import lookup
 from sirenlake.operators.ordering import top_k
+from sirenlake.operators.quantiles import percentile, with_places
 from sirenlake.sources.inputs import read_star
 
 ALL = "ALL"
@@ -53,3 +54,22 @@ def slowest_responses_per_area(spark: SparkSession, data_dir: str, k: int = 10)
     slowest = top_k(fires, ["area", "period"], [F.desc("response_minutes"), "incident_id"], k)
     minutes = F.col("response_minutes").cast("double")
     return slowest.select("area", "period", "position", "incident_id", "incident_date", minutes)
+
+
+def response_target_compliance(
+    spark: SparkSession, data_dir: str, target_minutes: float = 7.0, percent: int = 90
+) -> DataFrame:
+    """Whether each area reaches ``percent`` of its fires within the target, and the time that it does need."""
+    counts = read_star(spark, data_dir).totals(["response_minutes"]).withColumnRenamed("num_timed", "n")
+    on_time = F.sum(F.when(F.col("response_minutes") <= target_minutes, F.col("n")).otherwise(0))
+    needed = percentile("response_minutes", percent).cast("double")
+    return (
+        with_places(counts.dropna(subset="response_minutes"), ["area"], "response_minutes")
+        .groupBy("area")
+        .agg(
+            F.sum("n").alias("num_incidents"),
+            (on_time / F.sum("n")).alias("on_time_share"),
+            needed.alias("needed_minutes"),
+            (needed <= target_minutes).alias("meets_target"),
+        )
+    )

@@ -20,7 +20,7 @@ LAST_MINUTE_BIN = 30
 MIN_BOOTSTRAP_ROWS = 30
 
 
-def minute_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of incidents ``n`` per city, period and response time in whole ``hundredths``."""
     counts = histogram(read_response_times(spark, data_dir), STRATUM, "response_minutes")
     return counts.select(*STRATUM, to_hundredths(F.col("response_minutes")).alias("hundredths"), "n")
@@ -30,7 +30,7 @@ def period_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail response times, which outliers do not distort as they do means."""
     percentiles = [(percentile("hundredths", rank) / 100).alias(f"p{rank}_minutes") for rank in (50, 90, 99)]
     return (
-        with_places(minute_histograms(spark, data_dir), STRATUM, "hundredths")
+        with_places(read_histograms(spark, data_dir), STRATUM, "hundredths")
         .groupBy(*STRATUM)
         .agg(F.sum("n").alias("num_incidents"), *percentiles, (F.max("hundredths") / 100).alias("max_minutes"))
     )
@@ -83,5 +83,5 @@ def bootstrap_p90_intervals(spark: SparkSession, data_dir: str, resamples: int =
         return pd.DataFrame([(*key, n, minutes[last_places.searchsorted(k)], low, high)])
 
     schema = "city string, period string, num_incidents bigint, p90_minutes double, ci_low double, ci_high double"
-    intervals = minute_histograms(spark, data_dir).groupBy(*STRATUM).applyInPandas(interval, schema)
+    intervals = read_histograms(spark, data_dir).groupBy(*STRATUM).applyInPandas(interval, schema)
     return intervals.where(F.col("num_incidents") >= MIN_BOOTSTRAP_ROWS)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.analytics.distributions import STRATUM, minute_histograms
+from sirenlake.analytics.distributions import STRATUM, read_histograms
 from sirenlake.functions.numbers import to_hundredths
 from sirenlake.functions.periods import period
 from sirenlake.operators.quantiles import median, with_places
@@ -21,7 +21,7 @@ CLIP_DEVIATIONS = 3
 def clipped_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's period means after dropping values beyond three standard deviations until none is left."""
     schema = "city string, period string, n_kept bigint, n_dropped bigint, n_rounds bigint, avg_response_minutes double"
-    return minute_histograms(spark, data_dir).groupBy(*STRATUM).applyInPandas(_clip, schema)
+    return read_histograms(spark, data_dir).groupBy(*STRATUM).applyInPandas(_clip, schema)
 
 
 def _clip(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.numbers import mean_hundredths, mean_minutes, mean_of
 from sirenlake.functions.periods import UNKNOWN, period
 from sirenlake.functions.times import MINUTES_PER_DAY, format_hhmm, real_date
-from sirenlake.operators.period_means import both_cities, minute_totals, period_means, to_series, totals
+from sirenlake.operators.period_means import both_cities, minute_totals, period_means, to_points, to_series, totals
 from sirenlake.operators.validation import elapsed_minutes, la_responses, nyc_fires
 from sirenlake.schemas import LA_HISTORY, LA_RAW, NYC_HISTORY, NYC_RAW
 from sirenlake.sources.inputs import read_input, read_response_times
@@ -47,9 +47,7 @@ def line_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_line_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each city's line chart of stored response times, in drawing order."""
-    points = line_charts(spark, data_dir).select("*", F.posexplode("labels").alias("index", "period"))
-    position = (F.col("index") + 1).cast("long").alias("position")
-    return points.select("city", position, "period", F.get("values", "index").alias("avg_response_minutes"))
+    return to_points(line_charts(spark, data_dir), "period", "avg_response_minutes", by=["city"])
 
 
 def period_width_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def highest(df: DataFrame, column: str) -> int:
     return df.agg(F.max(column)).first()[0] or 0
 
 
-def union_batches(old: DataFrame, new: DataFrame) -> DataFrame:
+def concatenate(old: DataFrame, new: DataFrame) -> DataFrame:
     """Put ``new`` records after ``old`` ones, keeping order and repeats. New records get a new ``seq``."""
     renumbered = number_rows(new, ["seq"], "next_seq", after=highest(old, "seq"))
     return old.unionByName(renumbered.drop("seq").withColumnRenamed("next_seq", "seq"), allowMissingColumns=True)

@@ -73,3 +73,10 @@ def to_series(points: DataFrame, label: str, value: str, by: Sequence[str] = ())
     ordered = F.sort_array(F.collect_list(F.struct(label, value))).alias("points")
     lists = [F.col("points")[label].alias("labels"), F.col("points")[value].alias("values")]
     return points.groupBy(*by).agg(ordered).select(*by, *lists)
+
+
+def to_points(series: DataFrame, label: str, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The lists of :func:`to_series` as one row per point, with its ``position`` from 1."""
+    points = series.select("*", F.posexplode("labels").alias("index", label))
+    position = (F.col("index") + 1).cast("long").alias("position")
+    return points.select(*by, position, label, F.get("values", "index").alias(value))

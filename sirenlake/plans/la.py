@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from sirenlake.operators.lookup import lookup
 from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.validation import la_responses, rejected
+from sirenlake.plans.options import LOAD_ALL, LoadOptions
 from sirenlake.schemas import LA_HISTORY, LA_INCIDENTS, LA_RAW, Table, rejects_table, unreadable_files_table
 from sirenlake.session import concurrently, materialize
+from sirenlake.sources import files
 from sirenlake.sources.archive import Archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import append_to_report, means_section, read_report
@@ -62,32 +65,36 @@ def batch_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def append_from_archive(
-    transaction: Transaction, archive: Archive, limit: int | None = None, wrap_midnight: bool = False
-) -> list[DataFrame]:
+def append_from_archive(transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL) -> list[DataFrame]:
     """Append what the archive holds, and return the report section computed from the whole table."""
+    delivery = f"{LA_INCIDENTS.name}/{files.qualified(archive.spark, archive.folder or archive.packed)}"
+    if options.only_new_files:
+        archive = replace(archive, after=transaction.last_claimed(delivery))
     records, unreadable = archive.read(LA.load_fields)
     raw, _ = concurrently(
         transaction.spark,
-        lambda: materialize(records if limit is None else records.where(F.col("seq") < limit)),
+        lambda: materialize(records if options.limit is None else records.where(F.col("seq") < options.limit)),
         lambda: transaction.replace(unreadable_files_table(LA), unreadable),
     )
-    append_responses(transaction, raw, wrap_midnight=wrap_midnight)
+    last_file_id, _ = concurrently(
+        transaction.spark,
+        lambda: raw.agg(F.max("file_id")).first()[0],
+        lambda: append_responses(transaction, raw, wrap_midnight=options.wrap_midnight),
+    )
+    if last_file_id is not None and options.limit is None:
+        transaction.claim(delivery, last_file_id)
     return [means_section(period_means(transaction.read(LA_INCIDENTS)), LA)]
 
 
-def append_la(
-    spark: SparkSession, archive_dir: str, out_dir: str, limit: int | None = None, wrap_midnight: bool = False
-) -> DataFrame:
+def append_la(spark: SparkSession, archive_dir: str, out_dir: str, options: LoadOptions = LOAD_ALL) -> DataFrame:
     """Append the archive to the LA table and a section of means to the report; return the report's lines.
 
-    The means cover the whole table, old rows and new. Each run appends all that the archive holds, so
-    point it at files that were not loaded yet. ``limit`` reads only that many raw records.
+    The means cover the whole table, old rows and new. Unreadable files are listed and left in place.
+    A second run appends the same records again unless the options ask for new files only.
     """
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        sections = append_from_archive(transaction, Archive(spark, LA, archive_dir), limit, wrap_midnight)
-        append_to_report(transaction, *sections)
+        append_to_report(transaction, *append_from_archive(transaction, Archive(spark, LA, archive_dir), options))
     return read_report(store.snapshot())
 
 

@@ -11,6 +11,7 @@ from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.star import Star, build_links, first_seen_areas, new_areas
 from sirenlake.operators.validation import accepted, is_candidate, nyc_fires, rejected
+from sirenlake.plans.options import LOAD_ALL, LoadOptions
 from sirenlake.schemas import (
     AREAS,
     INCIDENT_AREAS,
@@ -86,7 +87,9 @@ def up_to_nth_fire(raw: DataFrame, n: int, city: City = NYC) -> DataFrame:
     return raw if count < n else raw.where(F.col("seq") <= last_seq)
 
 
-def rebuild_from_archive(transaction: Transaction, archive: Archive, limit: int | None = None) -> list[DataFrame]:
+def rebuild_from_archive(
+    transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL
+) -> list[DataFrame]:
     """Replace the NYC tables by what the archive holds, and return the report sections computed from them."""
     city = archive.city
     records, unreadable = archive.read(city.load_fields)
@@ -96,23 +99,23 @@ def rebuild_from_archive(transaction: Transaction, archive: Archive, limit: int
         lambda: transaction.replace(unreadable_files_table(city), unreadable),
     )
     clear_star(transaction)
-    append_star(transaction, raw if limit is None else up_to_nth_fire(raw, limit, city), city)
+    append_star(transaction, raw if options.limit is None else up_to_nth_fire(raw, options.limit, city), city)
     star = stored_star(transaction)
     return [counts_section(star.count_by_area()), means_section(period_means(star.incidents), city)]
 
 
 def refresh_nyc(
-    spark: SparkSession, archive_dir: str, out_dir: str, limit: int | None = None, city: City = NYC
+    spark: SparkSession, archive_dir: str, out_dir: str, options: LoadOptions = LOAD_ALL, city: City = NYC
 ) -> DataFrame:
     """Rebuild the NYC tables from the archive, start a new report, and return its lines.
 
     Tables, quarantine and report are replaced in one commit; LA's tables in the same folder are not
-    touched. Unreadable files are listed and left in place. ``limit`` stops after that many fires, and a
-    ``city`` with another feed filter loads another kind of incident.
+    touched. Unreadable files are listed and left in place. A ``city`` with another feed filter loads
+    another kind of incident than structural fires.
     """
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        replace_report(transaction, *rebuild_from_archive(transaction, Archive(spark, city, archive_dir), limit))
+        replace_report(transaction, *rebuild_from_archive(transaction, Archive(spark, city, archive_dir), options))
     return read_report(store.snapshot())
 
 

@@ -1,4 +1,4 @@
-"""Audits of the raw feed records."""
+"""Audits of the feeds' answers and raw records."""
 
 from __future__ import annotations
 
@@ -9,18 +9,21 @@ from sirenlake.cities import CITIES, NYC
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.numbers import mean_minutes, mean_of
 from sirenlake.functions.periods import period
-from sirenlake.functions.times import MILLIS_PER_HOUR, format_moment, moment_millis
+from sirenlake.functions.times import MILLIS_PER_DAY, MILLIS_PER_HOUR, format_moment, moment_millis
 from sirenlake.operators import validation
 from sirenlake.operators.lookup import lookup
 from sirenlake.operators.period_means import both_cities
 from sirenlake.operators.quantiles import histogram, median, with_places_in_blocks
-from sirenlake.schemas import NYC_RAW, raw_table, rejects_table
+from sirenlake.schemas import LA_RAW, NYC_RAW, raw_table, rejects_table
 from sirenlake.session import materialize
+from sirenlake.sources import bodies
+from sirenlake.sources.feed import HTTP_ERROR, NO_ANSWER, check_pages, recorded_pages
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.store import open_store
 
 LATE_AFTER_HOURS = 24
 TOLERATED_GAP_SECONDS = 1
+LONGEST_PLAUSIBLE_MINUTES = 6 * 60
 
 
 def reject_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,3 +124,81 @@ def reported_vs_computed_response(spark: SparkSession, data_dir: str) -> DataFra
             (elapsed / 1000 - reported).alias("gap_seconds"),
         )
     )
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feed answered on each UTC day: its pages by outcome, their records and the repeated pages."""
+    status = F.col("status")
+    checked = (check_pages(recorded_pages(spark, data_dir, city), city) for city in CITIES)
+    day = F.date_from_unix_date(F.floor(F.unix_millis("fetched_at") / MILLIS_PER_DAY).cast("int"))
+    n_good = F.count_if(status == bodies.OK)
+    return (
+        both_cities(*checked, ["fetched_at", "status", "n_records", "body"])
+        .withColumn("digest", F.when(status == bodies.OK, F.sha2("body", 256)))
+        .groupBy("city", day.cast("string").alias("fetch_date"))
+        .agg(
+            F.count("*").alias("n_pages"),
+            n_good.alias("n_good"),
+            F.count_if(status == bodies.EMPTY).alias("n_empty"),
+            F.count_if(status.isin(NO_ANSWER, HTTP_ERROR)).alias("n_failed"),
+            F.count_if(status.isin(bodies.MISSING, bodies.UNDECODABLE, bodies.WRONG_LAYOUT)).alias("n_garbled"),
+            (n_good - F.count_distinct("digest")).alias("n_repeated"),
+            F.sum(F.when(status == bodies.OK, F.col("n_records")).otherwise(0)).alias("n_records"),
+        )
+    )
+
+
+def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field in which an NYC incident's latest record differs from its first, with both values."""
+    fields = [field for field in NYC.load_fields if field != "incident_number"]
+    version = F.struct("seq", *fields)
+    changes = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.col("first")[field].alias("first_value"),
+            F.col("latest")[field].alias("latest_value"),
+        )
+        for field in fields
+    ]
+    return (
+        read_input(spark, data_dir, NYC_RAW)
+        .where(F.col("incident_number") != "")
+        .groupBy("incident_number")
+        .agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+        .where(F.col("first.seq") < F.col("latest.seq"))
+        .select("incident_number", F.col("latest.seq").alias("seq"), F.inline(F.array(*changes)))
+        .where(~F.col("first_value").eqNullSafe(F.col("latest_value")))
+    )
+
+
+def la_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The LA responses that end before they begin, told apart as crossings of midnight and clock errors.
+
+    Adding a day repairs the former, but turns a clock that is a minute off into a response of 1,439.
+    """
+    elapsed = F.col("elapsed_micros")
+    wrapped = validation.elapsed_minutes(elapsed, wrap_midnight=True).cast("double")
+    cause = F.when(F.col("wrapped_minutes") <= LONGEST_PLAUSIBLE_MINUTES, "midnight").otherwise("clock_error")
+    return (
+        validation.la_responses(read_input(spark, data_dir, LA_RAW))
+        .where(elapsed < 0)
+        .withColumns({"signed_minutes": F.col("response_minutes").cast("double"), "wrapped_minutes": wrapped})
+        .select("seq", "incident_number", "time_hhmm", "signed_minutes", "wrapped_minutes", cause.alias("cause"))
+    )
+
+
+def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough spellings that the loads keep apart but that match a more common one, their ``usual_name``.
+
+    Spellings match if they differ only in case, accents, Unicode form or white space.
+    """
+    likeness = F.collate(F.regexp_replace("area", r"\p{IsWhite_Space}", ""), "UNICODE_CI_AI")
+    spellings = (
+        read_input(spark, data_dir, NYC_RAW)
+        .where(F.col("incident_borough").isNotNull())
+        .groupBy(F.col("incident_borough").alias("area"))
+        .agg(F.count("*").alias("n_records"), F.min("seq").alias("first_seq"))
+    )
+    most_common_first = Window.partitionBy(likeness).orderBy(F.desc("n_records"), "first_seq")
+    named = spellings.select("area", F.first("area").over(most_common_first).alias("usual_name"), "n_records", "first_seq")
+    return named.where(F.col("area") != F.col("usual_name"))

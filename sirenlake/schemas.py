@@ -52,7 +52,10 @@ _FILE = {"file_id": "bigint", "body": "string"}
 # Input tables.
 NYC_RAW = Table("nyc_raw", {**_ARRIVAL, **dict.fromkeys(NYC.fields, "string")})
 LA_RAW = Table("la_raw", {**_ARRIVAL, **dict.fromkeys(LA.fields, "string")})
-FEED_PAGES = Table("feed_pages", {"page_id": "bigint", "city": "string", "status_code": "int", "body": "string"})
+FEED_PAGES = Table(
+    "feed_pages",
+    {"page_id": "bigint", "city": "string", "fetched_at": "timestamp", "status_code": "int", "body": "string"},
+)
 NYC_ARCHIVE = Table("nyc_archive", _FILE)
 LA_ARCHIVE = Table("la_archive", _FILE)
 NYC_HISTORY = Table("nyc_history", {"incident_id": "bigint", "incident_date": "string", **_TIMING})

@@ -43,12 +43,14 @@ class Archive:
             are added here. A folder that does not exist is an empty archive.
         packed: Optionally, older files packed into a Parquet table of ``file_id`` and ``body``, which
             spares listing millions of small files. A null body stands for a missing file.
+        after: Optionally, a ``file_id``; only the files after it are read.
     """
 
     spark: SparkSession
     city: City
     folder: str | None = None
     packed: str | None = None
+    after: int | None = None
 
     def files(self) -> DataFrame:
         """``file_id`` and ``body`` of every file."""
@@ -58,7 +60,8 @@ class Archive:
         if self._exists(self.folder):
             scan = self._loose_files()
             parts += [scan.select(_file_id(), F.col("content").cast("string")), self._blank_files(scan)]
-        return reduce(DataFrame.union, parts)
+        everything = reduce(DataFrame.union, parts)
+        return everything if self.after is None else everything.where(F.col("file_id") > self.after)
 
     def blank_files(self) -> DataFrame:
         """The loose files of length zero, which Spark lists but leaves out of every scan and stream."""
@@ -68,7 +71,7 @@ class Archive:
         """A stream of the ``file_id`` and ``body`` of the files that land in the folder."""
         reader = self._file_session.readStream.options(**options)
         texts = reader.text(self.folder, wholetext=True, recursiveFileLookup=True)
-        return texts.select(_file_id("_metadata.file_path"), F.col("value").alias("body"))
+        return texts.select(_file_id(), F.col("value").alias("body"))
 
     def file_ids(self) -> DataFrame:
         """The ``file_id`` of every file, without reading any body."""
@@ -138,7 +141,7 @@ class Archive:
 
     def _listed_ids(self, scan: DataFrame) -> DataFrame:
         listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-        return self.spark.createDataFrame(listing).select(_file_id())
+        return self.spark.createDataFrame(listing).select(_file_id("path"))
 
 
 def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str | None = None) -> Archive:
@@ -158,7 +161,7 @@ def joined_in_order(item: str, order_by: str) -> Column:
     return json_list(F.sort_array(F.collect_list(F.struct(order_by, item)))[item])
 
 
-def _file_id(path: str = "path") -> Column:
+def _file_id(path: str = "_metadata.file_path") -> Column:
     patterns = (r"/file_id=(-?\d+)/[^/]*$", r"((?:(?<=/)-)?\d++)[^/\d]*$")
     numbers = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in patterns]
     return F.coalesce(*numbers, F.lit(0)).alias("file_id")

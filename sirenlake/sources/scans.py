@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.cities import CITIES, LA, NYC, City
+from sirenlake.operators.ordering import concatenate
 from sirenlake.operators.period_means import both_cities
-from sirenlake.schemas import failed_pages_table
+from sirenlake.schemas import LA_RAW, failed_pages_table
 from sirenlake.session import concurrently, materialize
 from sirenlake.sources.archive import input_archive
 from sirenlake.sources.feed import check_pages, failed_pages, feed_records, recorded_pages
+from sirenlake.sources.inputs import read_input
 from sirenlake.sources.store import Transaction, open_store
 
 
@@ -50,3 +52,9 @@ def tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each archive file: ok, empty, missing, undecodable or of the wrong layout."""
     nyc, la = (input_archive(spark, data_dir, city).decode(["incident_number"]) for city in CITIES)
     return both_cities(nyc, la, ["file_id", "status", "n_records"])
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every LA record in one order: the archive's, then those of the fetched batches. Repeats stay."""
+    records = concatenate(json_array_scan(spark, data_dir), read_input(spark, data_dir, LA_RAW))
+    return records.select("seq", "file_id", "batch_no", *LA.fields)

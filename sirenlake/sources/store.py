@@ -75,6 +75,10 @@ class Snapshot:
         ids = [self.read(table).select(column) for table in tables if self.has_table(table)]
         return highest(reduce(DataFrame.union, ids), column) if ids else 0
 
+    def last_claimed(self, delivery: str) -> int | None:
+        """The highest number under which the delivery was claimed, if it ever was."""
+        return self._manifest.deliveries.get(delivery)
+
     def document(self, name: str) -> str | None:
         """The path of the current edition of a text document, if there is one."""
         path = self._manifest.documents.get(name)
@@ -153,7 +157,8 @@ class Transaction(Snapshot):
 
         A series of deliveries, such as a stream's batches, shares one name and counts ``number`` up.
         """
-        if self._manifest.deliveries.get(delivery, -1) >= number:
+        last = self.last_claimed(delivery)
+        if last is not None and last >= number:
             return False
         self._manifest.deliveries[delivery] = number
         return True
