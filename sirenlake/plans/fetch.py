@@ -67,8 +67,7 @@ def _planned_pages(feed: PagedFeed, archive: Archive) -> int:
     """The feed's length when the backfill began; restarts keep to it although the feed goes on growing."""
     plan = f"{archive.folder}/_backfill_pages"
     if not files.exists(archive.spark, plan):
-        if not archive.file_ids().isEmpty():
-            raise FileExistsError(f"{archive.folder} already holds files that no backfill wrote")
+        archive.require_empty()
         files.write_text(archive.spark, plan, str(feed.page_count()))
     return int(files.read_text(archive.spark, plan))
 

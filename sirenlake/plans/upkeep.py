@@ -1,4 +1,4 @@
-"""Archive upkeep. These jobs write to an archive of their own and never touch the one they read."""
+"""Archive upkeep. These jobs write to a new archive and never touch the one they read."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ def compact(source: Archive, target: Archive, records_per_file: int = RECORDS_PE
     Each new file of a nested archive holds a single response. Returns every new ``file_id`` with the
     ``first_source_id`` and ``last_source_id`` of the files that its records came from.
     """
+    source.require_distinct_ids()
+    target.require_empty()
     nested = source.city.nested
     texts = F.from_json(F.when(F.col("n_records") > 0, F.col("body")), bodies.body_type(StringType(), nested))
     decoded = source.decode(["incident_number"]).select(
@@ -46,11 +48,13 @@ def compact(source: Archive, target: Archive, records_per_file: int = RECORDS_PE
 
 
 def salvage(source: Archive, target: Archive) -> DataFrame:
-    """Append the complete records of cut-off files to ``target``, verbatim, as one response per file.
+    """Write the complete records of cut-off files to ``target``, verbatim, as one response per file.
 
     Returns those records with the ``file_id`` they came from and their ``record_no`` in it. Only the
     files that Spark fails to decode reach Python.
     """
+    source.require_distinct_ids()
+    target.require_empty()
     damaged = source.decode(["incident_number"]).where(F.col("status") == bodies.UNDECODABLE)
     recovered = materialize(
         damaged.select("file_id", once(recovered_records(F.col("body"), source.city.nested)).alias("records"))

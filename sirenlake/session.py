@@ -6,9 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -33,8 +35,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def tuned(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     """A sibling of the session with other settings, which apply to whatever is read through it."""
     sibling = spark.newSession()
-    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
-    for key, value in {**dict(changed), **conf}.items():
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # Settings of the whole application cannot be set on a session, and need no copy.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
+    for key, value in conf.items():
         sibling.conf.set(key, value)
     return sibling
 

@@ -21,7 +21,7 @@ from sirenlake.functions.json_text import json_list, list_content
 from sirenlake.functions.numbers import whole_div
 from sirenlake.operators.ordering import highest, with_total_before
 from sirenlake.schemas import archive_table
-from sirenlake.session import materialize, spread, tuned
+from sirenlake.session import concurrently, materialize, spread, tuned
 from sirenlake.sources import bodies, files
 from sirenlake.sources.inputs import input_path
 
@@ -91,10 +91,24 @@ class Archive:
 
         Records carry ``seq``, ``file_id``, ``response_no``, ``record_no`` and the given fields.
         """
-        decoded = materialize(self.decode(fields).drop("body"))
+        decoded, _ = concurrently(
+            self.spark, lambda: materialize(self.decode(fields).drop("body")), self.require_distinct_ids
+        )
         unreadable = decoded.where(~bodies.is_readable()).select("file_id", "status")
         return bodies.flatten_fields(numbered_records(decoded)), unreadable
 
+    def require_distinct_ids(self) -> None:
+        """Refuse loose files whose names leave their order open."""
+        if self._exists(self.folder):
+            shared = self.file_ids().groupBy("file_id").count().where(F.col("count") > 1).first()
+            if shared:
+                raise ValueError(f"several files in {self.folder} have file id {shared.file_id}; number their names")
+
+    def require_empty(self) -> None:
+        """Refuse to be the target of a job that would repeat or interleave with what is already here."""
+        if self._exists(self.folder) and not self.file_ids().isEmpty():
+            raise FileExistsError(f"{self.folder} already holds archive files")
+
     def append_responses(self, responses: DataFrame, order_by: str, file_bytes: int = FILE_BYTES) -> None:
         """Add responses after all that the archive holds, in files of about ``file_bytes``.
 

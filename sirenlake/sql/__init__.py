@@ -13,12 +13,13 @@ from pathlib import Path
 
 def sql_definitions(*packages: str) -> dict[str, str]:
     """The statements found in the packages, by query name, each preceded by the views that it uses."""
-    views = {path.stem: path.read_text() for path in Path(__file__).parent.glob("*.sql")}
     paths = (path for package in packages for path in sorted(Path(resources.files(package)).glob("*/sql/*.sql")))
-    return {path.stem: _with_views(path.read_text(), views) for path in paths}
+    return {path.stem: with_views(path.read_text()) for path in paths}
 
 
-def _with_views(statement: str, views: dict[str, str]) -> str:
+def with_views(statement: str) -> str:
+    """Put the shared views that a statement reads in front of it."""
+    views = {path.stem: path.read_text() for path in Path(__file__).parent.glob("*.sql")}
     used: dict[str, str] = {}
 
     def add_views_of(text: str) -> None:
