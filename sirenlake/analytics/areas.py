@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.numbers import mean_of
 from sirenlake.functions.periods import period
-from sirenlake.operators.lookup import lookup
+from sirenlake.operators.joins import join_large, lookup
 from sirenlake.operators.ordering import top_k
 from sirenlake.operators.quantiles import percentile, with_places
 from sirenlake.sources.inputs import read_star
@@ -50,7 +50,7 @@ def slowest_responses_per_area(spark: SparkSession, data_dir: str, k: int = 10)
     star = read_star(spark, data_dir)
     members = lookup(star.links, star.named_areas, "area_id").select("incident_id", "area").distinct()
     timed = star.incidents.where(F.col("response_minutes").isNotNull())
-    fires = members.join(timed, "incident_id").select("*", period())
+    fires = join_large(members, timed, "incident_id").select("*", period())
     slowest = top_k(fires, ["area", "period"], [F.desc("response_minutes"), "incident_id"], k)
     minutes = F.col("response_minutes").cast("double")
     return slowest.select("area", "period", "position", "incident_id", "incident_date", minutes)

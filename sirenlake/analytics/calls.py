@@ -13,6 +13,7 @@ from sirenlake.cities import NYC
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.numbers import mean_of, to_minutes, whole_div
 from sirenlake.functions.times import MILLIS_PER_HOUR
+from sirenlake.operators.joins import join_large
 from sirenlake.operators.ordering import top_k
 from sirenlake.operators.quantiles import histogram, median, with_places
 from sirenlake.operators.validation import accepted, is_accepted, nyc_fires, timed_calls
@@ -66,7 +67,7 @@ def alarm_box_repeat_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_hour = Window.partitionBy("alarm_box_number", "hour").orderBy("call_millis", "seq")
     return (
-        fires.join(carried, ["alarm_box_number", "hour"])
+        join_large(fires, carried, ["alarm_box_number", "hour"])
         .withColumn("previous", F.coalesce(F.lag(call).over(in_hour), "call_before"))
         .select(
             "seq",

@@ -44,7 +44,8 @@ def response_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     minute_bin = F.greatest(F.lit(-1), F.least(F.floor("response_minutes").cast("long"), F.lit(LAST_MINUTE_BIN)))
     counts = histogram(read_response_times(spark, data_dir).withColumn("minute_bin", minute_bin), STRATUM, "minute_bin")
     share = (F.col("last_place") / F.col("size")).alias("cumulative_share")
-    return with_places(counts, STRATUM, "minute_bin").select(*STRATUM, "minute_bin", F.col("n").alias("num_incidents"), share)
+    placed = with_places(counts, STRATUM, "minute_bin")
+    return placed.select(*STRATUM, "minute_bin", F.col("n").alias("num_incidents"), share)
 
 
 def period_stratified_sample(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 0) -> DataFrame:

@@ -46,7 +46,8 @@ def area_period_median_polish(spark: SparkSession, data_dir: str, sweeps: int =
         read_star(spark, data_dir)
         .totals([period(), "response_minutes"])
         .where(F.col("response_minutes").isNotNull())
-        .select("area", "period", to_hundredths(F.col("response_minutes")).alias("value"), F.col("num_incidents").alias("n"))
+        .withColumns({"value": to_hundredths(F.col("response_minutes")), "n": F.col("num_incidents")})
+        .select("area", "period", "value", "n")
         .withColumn("period_effect", F.lit(0.0))
     )
     for factor, other in [("area", "period"), ("period", "area")] * sweeps:

@@ -7,6 +7,12 @@ WITH RECURSIVE passes AS (
     FROM (SELECT *, list_avg(kept) AS mean, list_stddev_pop(kept) AS deviation FROM passes)
     WHERE len(left_over) < len(kept)
 )
-SELECT city, period, len(kept) AS n_kept, n_all - len(kept) AS n_dropped, pass AS n_rounds, list_avg(kept) AS avg_response_minutes
+SELECT
+    city,
+    period,
+    len(kept) AS n_kept,
+    n_all - len(kept) AS n_dropped,
+    pass AS n_rounds,
+    list_avg(kept) AS avg_response_minutes
 FROM passes
 QUALIFY pass = max(pass) OVER (PARTITION BY city, period)

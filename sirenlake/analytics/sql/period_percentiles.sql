@@ -6,4 +6,8 @@ SELECT
     sorted[(90 * n + 99) // 100] AS p90_minutes,
     sorted[(99 * n + 99) // 100] AS p99_minutes,
     sorted[n] AS max_minutes
-FROM (SELECT city, period, count(*) AS n, list(minutes::DOUBLE ORDER BY minutes) AS sorted FROM response_times GROUP BY ALL)
+FROM (
+    SELECT city, period, count(*) AS n, list(minutes::DOUBLE ORDER BY minutes) AS sorted
+    FROM response_times
+    GROUP BY ALL
+)

@@ -1,5 +1,8 @@
 WITH used AS (
-    SELECT *, avg(minutes) OVER (PARTITION BY city, period) AS period_mean, avg(minutes) OVER (PARTITION BY city) AS city_mean
+    SELECT
+        *,
+        avg(minutes) OVER (PARTITION BY city, period) AS period_mean,
+        avg(minutes) OVER (PARTITION BY city) AS city_mean
     FROM response_times
     WHERE period <> 'Unknown'
 ), squares AS (

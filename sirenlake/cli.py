@@ -53,7 +53,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Download a whole feed into an archive; run it again to resume."""
     city = _city(args.city, args)
-    fetch.backfill(HttpFeed(args.url, city.feed_filter, connections=args.connections), Archive(spark, city, args.archive))
+    feed = HttpFeed(args.url, city.feed_filter, connections=args.connections)
+    fetch.backfill(feed, Archive(spark, city, args.archive))
 
 
 def _refresh_nyc(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +120,18 @@ def _charts(spark: SparkSession, args: Namespace) -> None:
         print(json.dumps(chart.asDict(), ensure_ascii=False))
 
 
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Print as JSON where a store's tables and report lie, and which paths are stale."""
+    snapshot = Store(spark, args.out).snapshot()
+    status = {
+        "version": snapshot.version,
+        "tables": snapshot.tables(),
+        "report": snapshot.document(REPORT),
+        "stale": snapshot.stale_paths(),
+    }
+    print(json.dumps(status, indent=2))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a folder of input tables."""
     result = catalog.queries()[args.name](spark, args.data_dir)
@@ -211,6 +224,7 @@ def _parser() -> ArgumentParser:
 
     command("report", _report, "--out")
     command("charts", _charts, "--out")
+    command("status", _status, "--out")
 
     query = command("query", _query)
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see the command 'list'")

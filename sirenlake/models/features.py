@@ -28,4 +28,5 @@ def hour_of_day() -> Column:
 
 def category_encoder(columns: Sequence[str], width: int) -> FeatureHasher:
     """One-hot encoding by hashing: it needs no vocabulary and takes null and unseen values."""
-    return FeatureHasher(inputCols=list(columns), categoricalCols=list(columns), outputCol="features", numFeatures=width)
+    names = list(columns)
+    return FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=width)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.times import real_date
 from sirenlake.models.features import category_encoder, hour_of_day, split_latest_fifth
-from sirenlake.operators.lookup import lookup
+from sirenlake.operators.joins import lookup
 from sirenlake.operators.validation import nyc_fires
 from sirenlake.schemas import NYC_RAW
 from sirenlake.session import materialize

@@ -23,5 +23,6 @@ def fold_into(
     touched = transaction.read(table).join(rows.select(*table.key).distinct(), list(table.key), "left_semi")
     newest = F.max(F.struct(*latest))
     aggregates = {**totals, **{column: newest[column] for column in latest}}
-    merged = rows.unionByName(touched).groupBy(*table.key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    columns = [value.alias(name) for name, value in aggregates.items()]
+    merged = rows.unionByName(touched).groupBy(*table.key).agg(*columns)
     transaction.upsert(table, merged)

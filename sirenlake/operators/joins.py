@@ -1,8 +1,8 @@
-"""Joining a large table with hot keys to a table that has one row per key."""
+"""Joins whose strategy does not rest on the optimizer's guess of a size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -11,6 +11,15 @@ SALTS = 64
 _BYTES_PER_VALUE = 16
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data; ``right`` has one row per key.
+
+    Neither side is broadcast, however well its files compress. A sort-merge join spills instead of
+    running out of memory, and adaptive execution splits a hot key of ``left`` over several tasks.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Add to ``rows`` the columns of the ``table`` row with the same key; ``how`` is inner or left.
 

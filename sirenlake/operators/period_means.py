@@ -46,7 +46,8 @@ def both_cities(nyc: DataFrame, la: DataFrame, columns: Sequence[str]) -> DataFr
 
 def feed_period_means(nyc_raw: DataFrame, la_raw: DataFrame) -> DataFrame:
     """Period means per ``city`` straight from raw records, with LA corrected for midnight."""
-    incidents = both_cities(nyc_fires(nyc_raw), la_responses(la_raw, wrap_midnight=True), ["time_hhmm", "response_minutes"])
+    nyc, la = nyc_fires(nyc_raw), la_responses(la_raw, wrap_midnight=True)
+    incidents = both_cities(nyc, la, ["time_hhmm", "response_minutes"])
     return period_means(incidents, by=["city"])
 
 

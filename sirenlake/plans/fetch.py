@@ -16,6 +16,7 @@ from sirenlake.sources.feed import FeedError, PagedFeed, check_pages, failed_pag
 from sirenlake.sources.store import Store, Transaction, open_store
 
 PAGES_PER_FILE = 8
+FILES_PER_STEP = 2048
 
 
 def archive_folder(store: Store, city: City) -> str:
@@ -36,18 +37,21 @@ def archive_pages(transaction: Transaction, pages: DataFrame, archive: Archive)
     )
 
 
-def backfill(feed: PagedFeed, archive: Archive) -> None:
+def backfill(feed: PagedFeed, archive: Archive, files_per_step: int = FILES_PER_STEP) -> None:
     """Download a whole feed into an archive of its own. After a failure, call it again to finish.
 
     Page numbers decide the files, so the archive itself shows what is still to do and no page is stored
-    twice. A file is written once all its pages have come. Failed pages raise :class:`FeedError` after
-    the complete files are saved.
+    twice. Each step saves the files whose pages all came, and then raises :class:`FeedError` if any failed.
     """
-    file_id = whole_div(F.col("page_id") - 1, PAGES_PER_FILE) + 1
-    planned = page_range(archive.spark, _planned_pages(feed, archive)).withColumn("file_id", file_id)
-    answers = feed.fetch(planned.join(archive.file_ids(), "file_id", "left_anti").select("page_id"))
-    checked = materialize(check_pages(answers, archive.city).drop("responses").withColumn("file_id", file_id))
+    last_page, step = _planned_pages(feed, archive), files_per_step * PAGES_PER_FILE
+    saved = archive.loose_ids()
+    for first in range(1, last_page + 1, step):
+        planned = _with_file_id(page_range(archive.spark, min(first + step - 1, last_page), first))
+        _save_complete_files(feed.fetch(planned.join(saved, "file_id", "left_anti").select("page_id")), archive)
 
+
+def _save_complete_files(pages: DataFrame, archive: Archive) -> None:
+    checked = materialize(_with_file_id(check_pages(pages, archive.city).drop("responses")))
     failed = materialize(checked.where(~bodies.is_readable()).select("file_id", "page_id", "status"))
     archive.add_files(archive.bundle(checked.join(failed, "file_id", "left_anti"), order_by="page_id"))
     count, first = failed.agg(F.count("*"), F.min(F.struct("page_id", "status"))).first()
@@ -55,6 +59,10 @@ def backfill(feed: PagedFeed, archive: Archive) -> None:
         raise FeedError(f"{count} page(s) failed, first page {first.page_id} ({first.status}); run again to resume")
 
 
+def _with_file_id(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("file_id", whole_div(F.col("page_id") - 1, PAGES_PER_FILE) + 1)
+
+
 def backfilled_records(archive: Archive, fields: list[str] | None = None) -> DataFrame:
     """The records of a backfilled nested archive, with their ``page_no`` and their ``record_no`` in it."""
     responses = archive.decode(fields).select("file_id", F.posexplode_outer("responses").alias("place", "response"))

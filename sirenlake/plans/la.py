@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.cities import LA
-from sirenlake.operators.lookup import lookup
+from sirenlake.operators.joins import lookup
 from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.validation import la_responses, rejected

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.cities import NYC, City
-from sirenlake.operators.lookup import lookup
+from sirenlake.operators.joins import join_large, lookup
 from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.star import Star, build_links, first_seen_areas, new_areas
@@ -120,7 +120,8 @@ def refresh_nyc(
 
 
 def _incident_columns(incidents: DataFrame) -> DataFrame:
-    return incidents.select("incident_id", "seq", "incident_date", "time_hhmm", F.col("response_minutes").cast("double"))
+    minutes = F.col("response_minutes").cast("double")
+    return incidents.select("incident_id", "seq", "incident_date", "time_hhmm", minutes)
 
 
 def nyc_incident_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,7 +150,7 @@ def nyc_star_append(spark: SparkSession, data_dir: str, out_dir: str | None = No
     append_delivery(store, read_input(spark, data_dir, NYC_RAW), delivery=input_path(data_dir, NYC_RAW))
     snapshot = store.snapshot()
     added = _incident_columns(snapshot.read(NYC_INCIDENTS).where(F.col("seq").isNotNull()))
-    return added.join(snapshot.read(INCIDENT_AREAS), "incident_id", "left")
+    return join_large(added, snapshot.read(INCIDENT_AREAS), "incident_id", "left")
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ def compact(source: Archive, target: Archive, records_per_file: int = RECORDS_PE
     Each new file of a nested archive holds a single response. Returns every new ``file_id`` with the
     ``first_source_id`` and ``last_source_id`` of the files that its records came from.
     """
-    source.require_distinct_ids()
     target.require_empty()
     nested = source.city.nested
     texts = F.from_json(F.when(F.col("n_records") > 0, F.col("body")), bodies.body_type(StringType(), nested))
@@ -53,7 +52,6 @@ def salvage(source: Archive, target: Archive) -> DataFrame:
     Returns those records with the ``file_id`` they came from and their ``record_no`` in it. Only the
     files that Spark fails to decode reach Python.
     """
-    source.require_distinct_ids()
     target.require_empty()
     damaged = source.decode(["incident_number"]).where(F.col("status") == bodies.UNDECODABLE)
     recovered = materialize(

@@ -11,7 +11,7 @@ from sirenlake.functions.numbers import mean_minutes, mean_of
 from sirenlake.functions.periods import period
 from sirenlake.functions.times import MILLIS_PER_DAY, MILLIS_PER_HOUR, format_moment, moment_millis
 from sirenlake.operators import validation
-from sirenlake.operators.lookup import lookup
+from sirenlake.operators.joins import lookup
 from sirenlake.operators.period_means import both_cities
 from sirenlake.operators.quantiles import histogram, median, with_places_in_blocks
 from sirenlake.schemas import LA_RAW, NYC_RAW, raw_table, rejects_table
@@ -200,5 +200,6 @@ def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_records"), F.min("seq").alias("first_seq"))
     )
     most_common_first = Window.partitionBy(likeness).orderBy(F.desc("n_records"), "first_seq")
-    named = spellings.select("area", F.first("area").over(most_common_first).alias("usual_name"), "n_records", "first_seq")
+    usual_name = F.first("area").over(most_common_first).alias("usual_name")
+    named = spellings.select("area", usual_name, "n_records", "first_seq")
     return named.where(F.col("area") != F.col("usual_name"))

@@ -3,7 +3,8 @@ WITH by_incident AS (
 ), by_area AS (
     SELECT area_id, count(*) AS n_links FROM incident_areas GROUP BY area_id
 )
-SELECT 'link_without_incident' AS problem, incident_id AS id, n_links FROM by_incident ANTI JOIN nyc_history USING (incident_id)
+SELECT 'link_without_incident' AS problem, incident_id AS id, n_links
+FROM by_incident ANTI JOIN nyc_history USING (incident_id)
 UNION ALL
 SELECT 'incident_without_link', incident_id, 0 FROM nyc_history ANTI JOIN by_incident USING (incident_id)
 UNION ALL

@@ -37,7 +37,8 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select and cast the table's columns."""
         absent = set(self.optional) - set(rows.columns)
-        casts = (f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        values = {name: "NULL" if name in absent else name for name in self.columns}
+        casts = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.columns.items())
         return rows.selectExpr(*casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:

@@ -7,6 +7,7 @@ its number of files.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from sirenlake.functions.json_text import json_list, list_content
 from sirenlake.functions.numbers import whole_div
 from sirenlake.operators.ordering import highest, with_total_before
 from sirenlake.schemas import archive_table
-from sirenlake.session import concurrently, materialize, spread, tuned
+from sirenlake.session import materialize, spread, tuned
 from sirenlake.sources import bodies, files
 from sirenlake.sources.inputs import input_path
 
@@ -30,6 +31,10 @@ FILE_BYTES = 4 * 2**20
 # Files and pages are heavy rows, so they are numbered in blocks of at most 256.
 _BLOCK_BITS = 8
 
+# Where a path holds its file's id: in the name of a file_id=... folder, else as the last number of its own name.
+_ID_PATTERNS = (r"/file_id=(-?[0-9]+)/[^/]*$", r"((?:(?<=/)-)?[0-9]+)[^/0-9]*$")
+_URL_ESCAPE = "%[0-9A-F]{2}"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -73,14 +78,15 @@ class Archive:
         texts = reader.text(self.folder, wholetext=True, recursiveFileLookup=True)
         return texts.select(_file_id(), F.col("value").alias("body"))
 
-    def file_ids(self) -> DataFrame:
-        """The ``file_id`` of every file, without reading any body."""
-        parts = [archive_table(self.city).empty(self.spark)]
-        if self._exists(self.packed):
-            parts.append(self._packed_files())
-        if self._exists(self.folder):
-            parts.append(self._listed_ids(self._loose_files()))
-        return reduce(DataFrame.union, (part.select("file_id") for part in parts))
+    def loose_ids(self) -> DataFrame:
+        """The ``file_id`` of every loose file, from the listing alone."""
+        ids = _listed_ids(self._loose_files()) if self._exists(self.folder) else []
+        return self._id_table(ids)
+
+    def last_file_id(self) -> int:
+        """The highest ``file_id``, 0 for an empty archive. No body is read."""
+        last_loose = max(_listed_ids(self._loose_files()), default=0) if self._exists(self.folder) else 0
+        return max(last_loose, highest(self._packed_files(), "file_id") if self._exists(self.packed) else 0)
 
     def decode(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Every file with its ``status``, ``n_records`` and ``responses``, holding the given fields."""
@@ -91,22 +97,13 @@ class Archive:
 
         Records carry ``seq``, ``file_id``, ``response_no``, ``record_no`` and the given fields.
         """
-        decoded, _ = concurrently(
-            self.spark, lambda: materialize(self.decode(fields).drop("body")), self.require_distinct_ids
-        )
+        decoded = materialize(self.decode(fields).drop("body"))
         unreadable = decoded.where(~bodies.is_readable()).select("file_id", "status")
         return bodies.flatten_fields(numbered_records(decoded)), unreadable
 
-    def require_distinct_ids(self) -> None:
-        """Refuse loose files whose names leave their order open."""
-        if self._exists(self.folder):
-            shared = self.file_ids().groupBy("file_id").count().where(F.col("count") > 1).first()
-            if shared:
-                raise ValueError(f"several files in {self.folder} have file id {shared.file_id}; number their names")
-
     def require_empty(self) -> None:
         """Refuse to be the target of a job that would repeat or interleave with what is already here."""
-        if self._exists(self.folder) and not self.file_ids().isEmpty():
+        if self._exists(self.folder) and _listed_ids(self._loose_files()):
             raise FileExistsError(f"{self.folder} already holds archive files")
 
     def append_responses(self, responses: DataFrame, order_by: str, file_bytes: int = FILE_BYTES) -> None:
@@ -116,7 +113,7 @@ class Archive:
         ``responses`` is read twice.
         """
         placed = with_total_before(responses, [order_by], F.octet_length("body"), "offset", _BLOCK_BITS)
-        file_id = whole_div(F.col("offset"), file_bytes) + (highest(self.file_ids(), "file_id") + 1)
+        file_id = whole_div(F.col("offset"), file_bytes) + (self.last_file_id() + 1)
         self.add_files(self.bundle(placed.withColumn("file_id", file_id), order_by="offset"))
 
     def bundle(self, responses: DataFrame, order_by: str) -> DataFrame:
@@ -150,12 +147,11 @@ class Archive:
         return self._file_session.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
 
     def _blank_files(self, scan: DataFrame) -> DataFrame:
-        unscanned = self._listed_ids(scan).join(scan.select(_file_id()), "file_id", "left_anti")
+        unscanned = self._id_table(_listed_ids(scan)).join(scan.select(_file_id()), "file_id", "left_anti")
         return unscanned.withColumn("body", F.lit(""))
 
-    def _listed_ids(self, scan: DataFrame) -> DataFrame:
-        listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-        return self.spark.createDataFrame(listing).select(_file_id("path"))
+    def _id_table(self, ids: list[int]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64())}))
 
 
 def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str | None = None) -> Archive:
@@ -175,7 +171,20 @@ def joined_in_order(item: str, order_by: str) -> Column:
     return json_list(F.sort_array(F.collect_list(F.struct(order_by, item)))[item])
 
 
-def _file_id(path: str = "_metadata.file_path") -> Column:
-    patterns = (r"/file_id=(-?\d+)/[^/]*$", r"((?:(?<=/)-)?\d++)[^/\d]*$")
-    numbers = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in patterns]
+def _file_id() -> Column:
+    """The id of the file that a scanned row comes from."""
+    path = F.regexp_replace("_metadata.file_path", _URL_ESCAPE, "_")
+    numbers = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in _ID_PATTERNS]
     return F.coalesce(*numbers, F.lit(0)).alias("file_id")
+
+
+def _listed_ids(scan: DataFrame) -> list[int]:
+    """The ids of the files that Spark listed for a scan. Names that leave the order open are refused."""
+    ids = set()
+    for path in files.input_files(scan):
+        matches = (re.search(pattern, re.sub(_URL_ESCAPE, "_", path)) for pattern in _ID_PATTERNS)
+        file_id = next((int(match[1]) for match in matches if match), 0)
+        if file_id in ids:
+            raise ValueError(f"{path} shares file id {file_id} with another file; number their names")
+        ids.add(file_id)
+    return sorted(ids)

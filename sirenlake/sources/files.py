@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -26,17 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
-    return system.isFile(location)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders."""
+    system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def only_match(spark: SparkSession, folder: str, prefix: str) -> str:
-    """The path of the one file in ``folder`` whose name starts with ``prefix``."""
-    system, location = _resolve(spark, folder)
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    (name,) = (name for name in names if name.startswith(prefix))
-    return f"{folder}/{name}"
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sirenlake.cities import CITIES, LA, NYC, City
 from sirenlake.operators.ordering import concatenate

@@ -8,7 +8,8 @@ WITH marked AS (
     SELECT report_id, line_no, string_split(line, ': ') AS pieces
     FROM marked
     WHERE line_no > opens
-    QUALIFY NOT bool_or(contains(line, 'Average response time per 2-hour period')) OVER (PARTITION BY report_id ORDER BY line_no)
+    WINDOW so_far AS (PARTITION BY report_id ORDER BY line_no)
+    QUALIFY NOT bool_or(contains(line, 'Average response time per 2-hour period')) OVER so_far
 )
 SELECT
     report_id,

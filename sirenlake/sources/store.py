@@ -10,6 +10,7 @@ One job writes to a store at a time; a job that finds another commit in its plac
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
@@ -28,6 +29,7 @@ from sirenlake.sources import files
 MAX_PATCHES = 16
 
 _REMOVED = "is_removed"
+_WRITE_NAME = re.compile(r"(\d{6,})-[0-9a-f]{12}(\.txt)?")
 
 
 @dataclass
@@ -84,6 +86,30 @@ class Snapshot:
         path = self._manifest.documents.get(name)
         return path and self._absolute(path)
 
+    def tables(self) -> dict[str, list[str]]:
+        """The Parquet folders that make up each table, its patches last."""
+        patches = self._manifest.patches
+        return {
+            name: [self._absolute(folder) for folder in folders + patches.get(name, [])]
+            for name, folders in sorted(self._manifest.folders.items())
+        }
+
+    def stale_paths(self) -> list[str]:
+        """Data that this commit no longer uses: replaced rows, old editions and the leavings of stopped runs.
+
+        Writes for later commits are not listed. The library removes nothing; these paths can go once no
+        reader of an earlier commit is left.
+        """
+        manifest = self._manifest
+        used = set(manifest.documents.values()).union(*manifest.folders.values(), *manifest.patches.values())
+        return sorted(
+            self._absolute(f"{name}/{write}")
+            for name in (files.names_in(self.spark, self.root) if self.version else [])
+            for write in files.names_in(self.spark, self._absolute(name))
+            if (match := _WRITE_NAME.fullmatch(write)) and int(match[1]) <= self.version
+            if f"{name}/{write}" not in used
+        )
+
     def _scan(self, folders: list[str], table: Table) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
@@ -149,7 +175,8 @@ class Transaction(Snapshot):
         edition = self._new_path(name)
         draft = self._absolute(f"_drafts/{edition}")
         lines.write.text(draft)
-        files.publish(self.spark, files.only_match(self.spark, draft, "part-"), self._absolute(f"{edition}.txt"))
+        (part,) = (file for file in files.names_in(self.spark, draft) if file.startswith("part-"))
+        files.publish(self.spark, f"{draft}/{part}", self._absolute(f"{edition}.txt"))
         self._manifest.documents[name] = f"{edition}.txt"
 
     def claim(self, delivery: str, number: int = 0) -> bool:

@@ -12,8 +12,9 @@ WITH records AS (
     SELECT
         *,
         '([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,6}' AS clock,
-        if(regexp_full_match(incident_creation_time_gmt, clock), try_cast(incident_creation_time_gmt AS TIME), NULL) AS created,
-        if(regexp_full_match(on_scene_time_gmt, clock), try_cast(on_scene_time_gmt AS TIME), NULL) AS arrived
+        try_cast(if(regexp_full_match(incident_creation_time_gmt, clock), incident_creation_time_gmt, NULL) AS TIME)
+            AS created,
+        try_cast(if(regexp_full_match(on_scene_time_gmt, clock), on_scene_time_gmt, NULL) AS TIME) AS arrived
     FROM records
     WHERE on_scene_time_gmt IS NOT NULL
 )

@@ -1,9 +1,12 @@
 -- nyc_raw with its call and arrival times, null unless they are real moments in the feed's exact format.
 SELECT
     * EXCLUDE (called, arrived),
-    CASE WHEN strftime(called, '%Y-%m-%dT%H:%M:%S.%g') = incident_datetime THEN epoch_ms(called) END AS call_ms,
-    CASE WHEN strftime(arrived, '%Y-%m-%dT%H:%M:%S.%g') = first_on_scene_datetime THEN epoch_ms(arrived) END AS arrival_ms
+    if(strftime(called, '%Y-%m-%dT%H:%M:%S.%g') = incident_datetime, epoch_ms(called), NULL) AS call_ms,
+    if(strftime(arrived, '%Y-%m-%dT%H:%M:%S.%g') = first_on_scene_datetime, epoch_ms(arrived), NULL) AS arrival_ms
 FROM (
-    SELECT *, try_cast(incident_datetime AS TIMESTAMP) AS called, try_cast(first_on_scene_datetime AS TIMESTAMP) AS arrived
+    SELECT
+        *,
+        try_cast(incident_datetime AS TIMESTAMP) AS called,
+        try_cast(first_on_scene_datetime AS TIMESTAMP) AS arrived
     FROM nyc_raw
 )

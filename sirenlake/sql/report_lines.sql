@@ -4,7 +4,8 @@ WITH counts AS (
     UNION ALL
     SELECT origin, area, count(*) FILTER (reason IS NULL) FROM nyc_candidates WHERE area IS NOT NULL GROUP BY ALL
 ), incidents AS (
-    SELECT 'stored' AS origin, if(city = 'NYC', 2, 3) AS section_no, period, response_minutes AS minutes FROM stored_incidents
+    SELECT 'stored' AS origin, if(city = 'NYC', 2, 3) AS section_no, period, response_minutes AS minutes
+    FROM stored_incidents
     UNION ALL
     SELECT 'archive', 3, period, response_minutes FROM stored_incidents WHERE city = 'LA'
     UNION ALL

@@ -86,4 +86,5 @@ def read_bursts(store: Store) -> DataFrame:
     """The stored bursts that have at least two different call times."""
     first, last = F.col("first_millis"), F.col("last_millis")
     bursts = store.read(BURSTS).where(first < last)
-    return bursts.select(_BOX, format_moment(first).alias("first_call"), format_moment(last).alias("last_call"), "n_records")
+    calls = [format_moment(first).alias("first_call"), format_moment(last).alias("last_call")]
+    return bursts.select(_BOX, *calls, "n_records")

@@ -15,7 +15,7 @@ from sirenlake.operators.period_means import feed_period_means, period_means, si
 from sirenlake.operators.star import area_ids
 from sirenlake.operators.validation import is_accepted, is_candidate, la_responses, nyc_fires
 from sirenlake.schemas import LA_RAW, NYC_RAW, Table
-from sirenlake.session import concurrently, materialize
+from sirenlake.session import concurrently, materialize, tuned
 from sirenlake.sources.store import Store, Transaction
 from sirenlake.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
@@ -41,10 +41,13 @@ DATED_WINDOWS = Table(
 )
 UNDATED_FIRES = Table("undated_fires", {"seq": "bigint", NYC.start_field: "string", "response_minutes": MINUTES_TYPE})
 
+# Each task sends at most one partial total per city and period, so one state partition takes them all.
+_FEW_KEYS = {"spark.sql.shuffle.partitions": "1"}
+
 
 def start_la_period_means(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep LA's signed period means current. The state is one sum and one count per period."""
-    means = period_means(la_responses(read_inbox(store.spark, inbox, LA_RAW, pace)))
+    means = period_means(la_responses(read_inbox(tuned(store.spark, _FEW_KEYS), inbox, LA_RAW, pace)))
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.replace(LA_PERIOD_MEANS, batch.withColumnRenamed("num_incidents", "num_responses"))
@@ -54,7 +57,8 @@ def start_la_period_means(inbox: str, store: Store, pace: Pace = CATCH_UP) -> St
 
 def start_city_comparison(nyc_inbox: str, la_inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep both cities' period means side by side, whichever of the two feeds delivers."""
-    nyc, la = read_inbox(store.spark, nyc_inbox, NYC_RAW, pace), read_inbox(store.spark, la_inbox, LA_RAW, pace)
+    spark = tuned(store.spark, _FEW_KEYS)
+    nyc, la = read_inbox(spark, nyc_inbox, NYC_RAW, pace), read_inbox(spark, la_inbox, LA_RAW, pace)
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.replace(CITY_COMPARISON, side_by_side(batch))
@@ -103,4 +107,5 @@ def start_dated_windows(inbox: str, store: Store, pace: Pace = CATCH_UP) -> Stre
         )
 
     fires = nyc_fires(read_inbox(store.spark, inbox, NYC_RAW, pace))
-    return start(DATED_WINDOWS.name, fires.select("incident_date", "time_hhmm", *UNDATED_FIRES.columns), store, write, pace)
+    stream = fires.select("incident_date", "time_hhmm", *UNDATED_FIRES.columns)
+    return start(DATED_WINDOWS.name, stream, store, write, pace)

@@ -37,7 +37,9 @@ _ARROW_TYPES = {
 }
 
 
-def fire(at: str | None = "2024-01-04T00:01:30.000", seconds: object = "207", area: str | None = "NORTH", **other) -> dict:
+def fire(
+    at: str | None = "2024-01-04T00:01:30.000", seconds: object = "207", area: str | None = "NORTH", **other
+) -> dict:
     """An NYC record, valid unless the arguments spoil it."""
     return {
         "incident_classification_group": "Structural Fires",
@@ -103,7 +105,8 @@ def deliver(inbox: Path, table: Table, rows: list[dict]) -> str:
 
 AREAS = ["NORTH", "SOUTH", "EAST / WEST"]
 ODD_AREAS = [None, "", "north", "NORTH ", "PEÑA", "PEÑA", "A: B", "two\nlines\r", "back\\n", "ALL", "None", "🚒", "Ａ"]
-ODD_SECONDS = [None, "", "0", "-30", "7.5", "160.5", "1.5", " 245 ", "+3.", ".5e2", "nan", "inf", "12d", "1,204", "1e11", "٣"]
+ODD_SECONDS = ["0", "-30", "7.5", "160.5", "1.5", " 245 ", "+3.", ".5e2"]
+ODD_SECONDS += [None, "", "nan", "inf", "12d", "1,204", "1e11", "٣"]
 ODD_MOMENTS = [
     None,
     "",
@@ -136,10 +139,12 @@ ODD_CLOCKS = [
     "12:00:00.1234567",
 ]
 ODD_TIMES = [None, "", "00:75", "24:00", "9:30:", "01:59:30", "0:", "1"]
+ODD_MINUTES = [None, "0.00", "4.00", "4.00", "-1435.00", "30.00", "900.10"]
 ODD_DATES = [None, "", "NO", "2023-02-30", "2023-1-9", "2023-01-05 ", "2022-01-20", "1900-01-01"]
-ODD_BODIES = [None, "", " ", "[]", " [\n] ", "[[]]", "{}", "null", "7", "[null]", "[[null]]", "[1]", '["{}"]', "[{}]", "[[{}]]"]
+ODD_BODIES = [None, "", " ", "[]", " [\n] ", "[[]]", "[{}]", "[[{}]]"]
+ODD_BODIES += ["{}", "null", "7", "[null]", "[[null]]", "[1]", '["{}"]']
 ODD_BODIES += ["[{}, [{}]]", "[] []", "[],[]", "[{}]]", "[[{}]] junk", "[{'a': 1}]", '[{"a": "\\x"}]', "<html></html>"]
-ODD_LINES = ["", "remark", "A: many", "A:3", ": 4", "  B:  +5\t", "A: B: 6", "C: -7", "D: 9223372036854775808", "E: 1.5"]
+ODD_LINES = ["", "remark", "A: many", "A:3", ": 4", "  B:  +5\t", "A: B: 6", "C: -7", f"D: {2**63}", "E: 1.5"]
 ODD_LINES += ["Unknown: -3.10 minutes", "02:00 - 03:59: 3.1 minutes", " 99:00 - 03:59: 12.00 minutes "]
 HEADERS = [
     "Average number of fires per neighborhood:",
@@ -198,10 +203,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def response(record) -> list[dict]:
         extras = [{"incident_response_seconds_qy": 90}, {"cell": {"a": [1, "}"]}}, {"": True}, {"Unit_Type": 1.5}]
         records = ({**record(), **mostly({}, extras)} for _ in range(draw.randrange(6)))
-        return [{key: value for key, value in row.items() if value is not None or draw.random() < 0.5} for row in records]
+        return [dict(item for item in row.items() if item[1] is not None or draw.random() < 0.5) for row in records]
 
     def bodies(content) -> list[str | None]:
-        texts = [json.dumps(content(), indent=draw.choice([None, 4]), ensure_ascii=draw.random() < 0.5) for _ in range(30)]
+        texts = [json.dumps(content(), indent=draw.choice([None, 4]), ensure_ascii=n < 15) for n in range(30)]
         return [*texts, *(text[: draw.randrange(len(text))] for text in texts[:12]), *ODD_BODIES]
 
     def files(content) -> list[dict]:
@@ -212,7 +217,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return [
             incident(
                 incident_id,
-                mostly(f"{draw.lognormvariate(1.5, 0.3):.2f}", [None, "0.00", "4.00", "4.00", "-1435.00", "30.00", "900.10"]),
+                mostly(f"{draw.lognormvariate(1.5, 0.3):.2f}", ODD_MINUTES),
                 mostly(f"{draw.choice([0, 1, 2, 9, 14, 23]):02d}:{draw.randrange(60):02d}", ODD_TIMES),
                 mostly(str(date(2023, 1, 1) + timedelta(draw.choice([draw.randrange(100)] * 9 + [70]))), ODD_DATES),
             )
@@ -226,6 +231,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     pages = [("NYC", body) for body in bodies(lambda: response(nyc_record))]
     pages += [("LA", body) for body in bodies(lambda: response(la_record))] + [("nyc", "[{}]")]
     nyc_history, area_ids = history(900), ids(14)
+    incident_ids = [row["incident_id"] for row in nyc_history]
     return {
         "nyc_raw": raw(nyc_record, 900),
         "la_raw": raw(la_record, 500),
@@ -249,7 +255,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "incident_areas": [
             {
-                "incident_id": mostly(draw.choice(nyc_history)["incident_id"], [2**62 + 9, nyc_history[0]["incident_id"]]),
+                "incident_id": mostly(draw.choice(incident_ids), [2**62 + 9, incident_ids[0]]),
                 "area_id": mostly(draw.choice(area_ids[:4]), area_ids[4:11] + area_ids[13:]),
             }
             for _ in range(1000)

@@ -16,7 +16,7 @@ from tests.made_up import frame, write_files, write_tables
 
 
 def record(number: int) -> dict:
-    return {"incident_number": str(number), "unknown": {"cell": [1, 2.5, None]}, "note": 'a "}], \\ é\n', "size": number}
+    return {"incident_number": str(number), "map": {"cell": [1, 2.5, None]}, "note": 'a "}], \\ é\n', "size": number}
 
 
 def written_files(folder: str) -> list:
@@ -27,7 +27,7 @@ def written_files(folder: str) -> list:
 
 def test_files_are_read_in_numeric_order_and_damage_stays_local(spark, tmp_path):
     contents = {
-        "feed.json": [[record(0)]],
+        "the feed.json": [[record(0)]],
         "9.json": [[record(1)], [], [record(2), {"incident_number": 3}]],
         "v2-part-10.json": [[{}]],
         "11.json": "",
@@ -36,7 +36,13 @@ def test_files_are_read_in_numeric_order_and_damage_stays_local(spark, tmp_path)
         "14.json": [[]],
     }
     records, unreadable = Archive(spark, NYC, write_files(tmp_path / "2024 files", contents)).read(["incident_number"])
-    assert rows(records) == [(0, 0, 1, 1, "0"), (1, 9, 1, 1, "1"), (2, 9, 3, 2, "2"), (3, 9, 3, 3, "3"), (4, 10, 1, 1, None)]
+    assert rows(records) == [
+        (0, 0, 1, 1, "0"),
+        (1, 9, 1, 1, "1"),
+        (2, 9, 3, 2, "2"),
+        (3, 9, 3, 3, "3"),
+        (4, 10, 1, 1, None),
+    ]
     assert rows(unreadable) == [(11, "undecodable"), (12, "undecodable"), (13, "wrong_layout")]
     assert {path.name for path in (tmp_path / "2024 files").iterdir()} == set(contents)
 
@@ -63,13 +69,17 @@ def test_a_missing_or_empty_folder_reads_as_empty(spark, tmp_path, folder):
 @pytest.mark.parametrize(
     ("city", "added", "failed"),
     [
-        (NYC, [[record(1), record(1)], []], [(3, "http_error"), (4, "no_answer"), (5, "undecodable"), (6, "http_error")]),
+        (
+            NYC,
+            [[record(1), record(1)], []],
+            [(3, "http_error"), (4, "no_answer"), (5, "undecodable"), (6, "http_error")],
+        ),
         (LA, [record(1), record(1), record(6)], [(3, "http_error"), (4, "no_answer"), (5, "undecodable")]),
     ],
 )
 def test_good_pages_follow_the_old_files_unchanged(spark, store, tmp_path, city, added, failed):
     archive = Archive(spark, city, write_files(tmp_path / "archive", {"7.json": "<html>"}))
-    answers = [(200, [record(1), record(1)]), (200, []), (500, [record(3)]), (None, None), (200, "[{"), (203, [record(6)])]
+    answers = [(200, [record(1)] * 2), (200, []), (500, [record(3)]), (None, None), (200, "[{"), (203, [record(6)])]
     pages = [
         {"page_id": page_id, "status_code": code, "body": json.dumps(body) if isinstance(body, list) else body}
         for page_id, (code, body) in enumerate(answers, 1)
@@ -77,7 +87,7 @@ def test_good_pages_follow_the_old_files_unchanged(spark, store, tmp_path, city,
     with store.transaction() as transaction:
         archive_pages(transaction, frame(spark, FEED_PAGES, pages[::-1]), archive)
     assert written_files(archive.folder) == [added]
-    assert rows(archive.file_ids()) == [(7,), (8,)]
+    assert rows(archive.loose_ids()) == [(7,), (8,)]
     assert rows(store.read(failed_pages_table(city)), "page_id", "status") == failed
     assert (tmp_path / "archive" / "7.json").read_text() == "<html>"
 
@@ -98,9 +108,11 @@ def test_compaction_keeps_every_field_and_the_order(spark, tmp_path, city):
         records = [record(number) for number in numbers]
         return [records] if city.nested else records
 
-    old = write_files(tmp_path / "old", {"2.json": file(1), "3.json": "[{", "5.json": file(), "30.json": file(2, 3, 4, 4)})
+    contents = {"2.json": file(1), "3.json": "[{", "5.json": file(), "30.json": file(2, 3, 4, 4)}
+    old = write_files(tmp_path / "old", contents)
     target = Archive(spark, city, str(tmp_path / "new"))
-    assert rows(upkeep.compact(Archive(spark, city, old), target, records_per_file=2)) == [(1, 2, 30), (2, 30, 30), (3, 30, 30)]
+    sources = upkeep.compact(Archive(spark, city, old), target, records_per_file=2)
+    assert rows(sources) == [(1, 2, 30), (2, 30, 30), (3, 30, 30)]
     assert written_files(target.folder) == [file(1, 2), file(3, 4), file(4)]
     with pytest.raises(FileExistsError):
         upkeep.compact(Archive(spark, city, old), target)
@@ -133,12 +145,15 @@ def test_archive_salvage_matches_brute_force(spark, sample_tables):
         damaged = run_sql(sample_tables, f"FROM {city.name}_archive WHERE NOT json_valid(body) ORDER BY file_id")
         for file in damaged.to_pylist():
             for place, found in enumerate(closed_by_force(file["body"], city.nested), 1):
-                expected.append((city.name, file["file_id"], place, found.get("incident_number"), found.get(city.start_field)))
+                values = found.get("incident_number"), found.get(city.start_field)
+                expected.append((city.name, file["file_id"], place, *values))
     assert expected
     assert rows(upkeep.archive_salvage(spark, sample_tables)) == expected
 
 
 def test_field_profile_tells_kinds_apart_and_lets_the_last_repeat_win(spark, tmp_path):
-    body = '[{"a": 7, "b": "\\\\", "a": "7"}, {"a": "true", "b": 1e400}, {"a": false, "b": {"c": 1, "c": 2}}, {"a": null}, {}]'
+    body = r"""[
+        {"a": 7, "b": "\\", "a": "7"}, {"a": "true", "b": 1e400}, {"a": false, "b": {"c": 1, "c": 2}}, {"a": null}, {}
+    ]"""
     tables = write_tables(tmp_path, la_archive=[{"file_id": 4, "body": body}])
     assert rows(archive_field_profile(spark, tables)) == [("LA", "a", 2, 0, 1, 1, 1, 4), ("LA", "b", 1, 1, 0, 1, 2, 4)]

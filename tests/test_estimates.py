@@ -58,13 +58,16 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 
 def test_empty_text_is_an_incident_number_and_null_is_not(spark, tmp_path):
-    data_dir = write_tables(tmp_path, nyc_raw=in_order([fire(), fire(incident_number="", batch_no=2), fire(batch_no=3)]))
+    records = [fire(), fire(incident_number="", batch_no=2), fire(batch_no=3)]
+    data_dir = write_tables(tmp_path, nyc_raw=in_order(records))
     estimated = estimates.approx_distinct_incidents(spark, data_dir)
     assert rows(estimated.drop("city", "n_records")) == [(1, 0, 0), (2, 1, 1), (3, 0, 1)]
 
 
 def test_the_sample_is_complete_weighted_and_spread_over_the_ids(spark, tables):
-    strata = by_pair(tables, "SELECT city, period, map(list(incident_id), list(minutes::DOUBLE)) FROM response_times GROUP BY ALL")
+    strata = by_pair(
+        tables, "SELECT city, period, map(list(incident_id), list(minutes::DOUBLE)) FROM response_times GROUP BY ALL"
+    )
     sample = distributions.period_stratified_sample(spark, tables).toPandas().sort_values("sample_no")
     for stratum, drawn in sample.groupby(["city", "period"]):
         minutes = dict(strata.pop(stratum))
@@ -86,7 +89,8 @@ def test_random_results_do_not_depend_on_the_order_of_the_rows(spark, tmp_path,
 def test_bootstrap_intervals_agree_with_resampling_the_rows(spark, tables):
     strata = by_pair(
         tables,
-        "SELECT city, period, list(minutes::DOUBLE ORDER BY minutes) FROM response_times GROUP BY ALL HAVING count(*) >= 30",
+        """SELECT city, period, list(minutes::DOUBLE ORDER BY minutes) FROM response_times
+        GROUP BY ALL HAVING count(*) >= 30""",
     )
     draw = np.random.default_rng(0)
     for city, period, n, p90, low, high in distributions.bootstrap_p90_intervals(spark, tables).collect():
@@ -117,4 +121,5 @@ def test_equal_values_leave_nothing_for_rounding_to_find(spark, tmp_path):
 @pytest.mark.parametrize(("n_usual", "n_dropped"), [(9, 0), (10, 1)])
 def test_a_value_exactly_three_deviations_out_is_kept(spark, tmp_path, n_usual, n_dropped):
     history = [incident(n, "4.10") for n in range(n_usual)] + [incident(99, "77.77")]
-    assert rows(robust.clipped_period_means(spark, write_tables(tmp_path, nyc_history=history)), "n_dropped") == [(n_dropped,)]
+    clipped = robust.clipped_period_means(spark, write_tables(tmp_path, nyc_history=history))
+    assert rows(clipped, "n_dropped") == [(n_dropped,)]

@@ -44,7 +44,17 @@ def test_a_backfill_fails_visibly_and_resumes_where_it_stopped(spark, tmp_path):
     backfill(endpoint(records, tmp_path / "second"), archive)
     backfill(endpoint(records + fires, tmp_path / "third"), archive)
     assert [len(list((tmp_path / run).iterdir())) for run in ("first", "second", "third")] == [20, PAGES_PER_FILE, 0]
-    assert rows(backfilled_records(archive, ["incident_number"])) == [(n // 2 + 1, n % 2 + 1, str(n)) for n in range(39)]
+    archived = backfilled_records(archive, ["incident_number"])
+    assert rows(archived) == [(n // 2 + 1, n % 2 + 1, str(n)) for n in range(39)]
+
+
+def test_a_backfill_keeps_its_finished_steps_and_stops_at_the_failed_one(spark, tmp_path):
+    fires, archive = [fire()] * 40, Archive(spark, NYC, str(tmp_path / "archive"))
+    with pytest.raises(feed.FeedError):
+        backfill(endpoint(fires, tmp_path / "first", down_at_offset=18), archive, files_per_step=1)
+    assert rows(archive.loose_ids()) == [(1,)]
+    backfill(endpoint(fires, tmp_path / "second"), archive, files_per_step=2)
+    assert backfilled_records(archive).count() == 40
 
 
 def test_a_backfill_refuses_an_archive_with_other_files(spark, tmp_path):

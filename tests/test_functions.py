@@ -29,7 +29,7 @@ def apply(spark, configure, request):
 def test_rounding_follows_the_binary_value(apply):
     draw = random.Random(0)
     halves = [(2 * n + 1) / 200 for n in [*range(-2000, 2000), *(draw.randrange(10**11) for _ in range(2000))]]
-    values = [near for half in halves for near in (math.nextafter(half, -math.inf), half, math.nextafter(half, math.inf))]
+    values = halves + [math.nextafter(half, side) for half in halves for side in (-math.inf, math.inf)]
     assert list(map(float, apply(numbers.round_hundredths, values, "double"))) == [round(value, 2) for value in values]
 
 
@@ -60,7 +60,8 @@ def test_moments_survive_a_round_trip_in_any_year(apply):
 
 
 def test_unreal_moments_and_dates_are_null(apply):
-    moments = ["2023-02-29T00:00:00.000", "2024-01-01T24:00:00.000", "2024-01-01T00:00:60.000", "2024-01-01T00:00:00", None]
+    moments = ["2023-02-29T00:00:00.000", "2024-01-01T24:00:00.000", "2024-01-01T00:00:60.000"]
+    moments += ["2024-01-01T00:00:00", None]
     assert set(apply(times.moment_millis, moments)) == {None}
     assert set(apply(times.real_date, ["2023-02-29", "2023-1-9", "2023-01-09 ", "0000-01-01", "2023", None])) == {None}
 
@@ -119,7 +120,8 @@ def test_every_cut_keeps_exactly_the_records_that_closed_before_it(responses):
 
 # Damaged texts, made up for the test, that no continuation could turn into a list of records.
 @pytest.mark.parametrize(
-    "text", ["[{} {", "[{},, {", "[{}, 1", "[{}, [", '[{}, {"a" 1', '[{}, {"a": NaN, ', '[{}, {"a": tx', "[{}] [", '{"a": [{}, ']
+    "text",
+    ["[{} {", "[{},, {", "[{}, 1", "[{}, [", '[{}, {"a" 1', '[{}, {"a": NaN, ', '[{}, {"a": tx', "[{}] [", '{"a": [{}'],
 )
 def test_other_damage_is_not_a_cut(text):
     assert complete_records(text, depth=1) == []

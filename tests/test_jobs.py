@@ -188,4 +188,5 @@ def test_late_fires_update_their_own_day_once(spark, store):
     second = frame(spark, NYC_RAW, in_order([fire("MonT", "180", batch_no=2), fire("WedT", "30", batch_no=2)]))
     for name, raw in [("first", first), ("second", second), ("second", second)]:
         merges.merge_daily_summary(store, raw, name)
-    assert rows(store.read(merges.DAILY_SUMMARY)) == [("Mon", 2, 4, 2, 1), ("Sun", 1, 1, 1, 1), ("Wed", 1, Decimal("0.5"), 2, 1)]
+    summary = store.read(merges.DAILY_SUMMARY)
+    assert rows(summary) == [("Mon", 2, 4, 2, 1), ("Sun", 1, 1, 1, 1), ("Wed", 1, Decimal("0.5"), 2, 1)]

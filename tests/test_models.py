@@ -116,7 +116,8 @@ def test_the_daily_cycle_equals_a_fit_over_every_row(spark, awkward_tables):
 
     incidents = table(
         awkward_tables,
-        r"""SELECT city, epoch(try_cast(time_hhmm AS TIME)) / 3600 AS hour, minutes::DOUBLE AS minutes FROM response_times
+        r"""SELECT city, epoch(try_cast(time_hhmm AS TIME)) / 3600 AS hour, minutes::DOUBLE AS minutes
+        FROM response_times
         WHERE regexp_full_match(time_hhmm, '([01]\d|2[0-3]):[0-5]\d')""",
     )
     expected = []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenlake.cities import LA, NYC
-from sirenlake.operators import lookup, ordering, quantiles, validation
+from sirenlake.operators import joins, ordering, quantiles, validation
 from sirenlake.operators.star import Star
 from sirenlake.schemas import AREAS, INCIDENT_AREAS, LA_RAW, NYC_HISTORY, NYC_RAW
 from tests.comparison import plan_of, rows
@@ -49,10 +49,10 @@ def test_lookup_salts_a_table_that_is_too_large_to_broadcast(spark, configure, m
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     facts = spark.range(4000).select("id", F.when(F.col("id") > 50, 1).when(F.col("id") > 5, F.col("id")).alias("key"))
     table = spark.range(20).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
-    assert "BroadcastHashJoin" in plan_of(lookup.lookup(facts, table, "key", how))
+    assert "BroadcastHashJoin" in plan_of(joins.lookup(facts, table, "key", how))
 
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100)
-    salted = lookup.lookup(facts, table, "key", how)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    salted = joins.lookup(facts, table, "key", how)
     assert "Broadcast" not in plan_of(salted)
     assert rows(salted) == rows(facts.join(table, "key", how))
     assert max(Counter(rows(salted.select(F.spark_partition_id()))).values()) < 4000 / 4
@@ -61,7 +61,7 @@ def test_lookup_salts_a_table_that_is_too_large_to_broadcast(spark, configure, m
 @pytest.mark.parametrize("with_places", [quantiles.with_places, quantiles.with_places_in_blocks])
 def test_order_statistics_are_exact(spark, with_places):
     draw = random.Random(2)
-    groups = {size: sorted(draw.choice([5, draw.randrange(-(10**7), 10**7)]) for _ in range(size)) for size in (1, 2, 10, 301)}
+    groups = {n: sorted(draw.choice([5, draw.randrange(-(10**7), 10**7)]) for _ in range(n)) for n in (1, 2, 10, 301)}
     df = spark.createDataFrame([(size, value) for size, values in groups.items() for value in values], "g long, v long")
     placed = with_places(quantiles.histogram(df, ["g"], "v"), ["g"], "v")
     assert rows(placed.groupBy("g").agg(quantiles.median("v"), quantiles.percentile("v", 90))) == [

@@ -90,6 +90,16 @@ def test_a_seed_is_taken_once_and_never_changed(spark, store, names, tmp_path):
     assert sorted(seed.iterdir()) == before
 
 
+def test_stale_paths_spare_current_rows_and_a_running_write(store, names):
+    written = []
+    for _ in range(3):
+        with store.transaction() as transaction:
+            transaction.replace(NAMES, names((1, "a")))
+            assert store.snapshot().stale_paths() == written[:-1]
+        written += store.snapshot().tables()[NAMES.name]
+    assert store.snapshot().stale_paths() == written[:2]
+
+
 def test_a_store_can_be_moved(spark, store, names, tmp_path):
     with store.transaction() as transaction:
         transaction.append(NAMES, names((1, "a")))

@@ -92,7 +92,8 @@ def test_a_fire_that_is_years_late_corrects_its_window(store, tmp_path):
 
 def test_archive_files_are_ingested_once_in_any_order(store, tmp_path):
     # Files 8 and 2 are damaged on purpose.
-    deliveries = [{"7.json": [[fire(at=None)], [fire(seconds=90)]], "8.json": ""}, {"1.json": [[fire()]], "2.json": "{}"}, {}]
+    first = {"7.json": [[fire(at=None)], [fire(seconds=90)]], "8.json": ""}
+    deliveries = [first, {"1.json": [[fire()]], "2.json": "{}"}, {}]
     for contents in deliveries:
         ingest.start_archive_ingest(write_files(tmp_path / "archive", contents), store).awaitTermination()
     assert rows(store.read(ingest.INGESTED_FIRES), "file_id", "record_no") == [(1, 1), (7, 2)]
