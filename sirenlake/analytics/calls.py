@@ -1,7 +1,7 @@
 """Where NYC's calls come from and how closely they follow each other.
 
-One alarm box or borough can hold a large share of all calls, so none is ever sorted as a whole: calls
-are split by the hour, and only hourly summaries cross from one hour to the next.
+One alarm box or borough can hold a large share of all calls, so none is ever sorted in one task: its
+calls are split into stretches of time that are worked on side by side.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from sirenlake.functions.evaluation import once
 from sirenlake.functions.numbers import mean_of, to_minutes, whole_div
 from sirenlake.functions.times import MILLIS_PER_HOUR
 from sirenlake.operators.joins import join_large
-from sirenlake.operators.ordering import top_k
+from sirenlake.operators.ordering import top_k, with_range_no
 from sirenlake.operators.quantiles import histogram, median, with_places
 from sirenlake.operators.validation import accepted, is_accepted, nyc_fires, timed_calls
 from sirenlake.schemas import NYC_RAW
@@ -45,34 +45,32 @@ def alarm_box_repeat_fires(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An incident that was fetched several times counts once, by its latest record.
     """
-    fires = materialize(
+    latest = (
         timed_calls(accepted(read_input(spark, data_dir, NYC_RAW), NYC))
         .dropna(subset=["alarm_box_number", "incident_number"])
         .groupBy("incident_number")
         .agg(F.max(F.struct("seq", "alarm_box_number", "call_millis")).alias("latest"))
-        .select("latest.*")
-        .withColumn("hour", whole_div(F.col("call_millis"), MILLIS_PER_HOUR))
     )
-    call = F.struct("call_millis", "seq")
-    by_hour = Window.partitionBy("alarm_box_number").orderBy("hour")
+    fires = with_range_no(latest.select("latest.*"), ["alarm_box_number", "call_millis", "seq"])
+    call, stretch = F.struct("call_millis", "seq"), ["alarm_box_number", "range_no"]
+    across = Window.partitionBy("alarm_box_number").orderBy("range_no")
     carried = (
-        fires.groupBy("alarm_box_number", "hour")
+        fires.groupBy(*stretch)
         .agg(F.count("*").alias("n"), F.max(call).alias("last"))
         .select(
-            "alarm_box_number",
-            "hour",
-            (F.sum("n").over(by_hour) - F.col("n")).alias("fires_before"),
-            F.lag("last").over(by_hour).alias("call_before"),
+            *stretch,
+            (F.sum("n").over(across) - F.col("n")).alias("fires_before"),
+            F.lag("last").over(across).alias("call_before"),
         )
     )
-    in_hour = Window.partitionBy("alarm_box_number", "hour").orderBy("call_millis", "seq")
+    within = Window.partitionBy(*stretch).orderBy("call_millis", "seq")
     return (
-        join_large(fires, carried, ["alarm_box_number", "hour"])
-        .withColumn("previous", F.coalesce(F.lag(call).over(in_hour), "call_before"))
+        join_large(fires, carried, stretch)
+        .withColumn("previous", F.coalesce(F.lag(call).over(within), "call_before"))
         .select(
             "seq",
             "alarm_box_number",
-            (F.col("fires_before") + F.row_number().over(in_hour)).alias("fire_no"),
+            (F.col("fires_before") + F.row_number().over(within)).alias("fire_no"),
             F.col("previous.seq").alias("previous_seq"),
             ((F.col("call_millis") - F.col("previous.call_millis")) / 1000).alias("gap_seconds"),
         )

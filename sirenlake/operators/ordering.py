@@ -64,6 +64,15 @@ def _total_before(
     )
 
 
+def with_range_no(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Cut the rows, in the order of ``order_by``, into ranges of similar size and add their ``range_no``.
+
+    The cuts come from a sample, so they divide a hot key as well. The result is materialized, because
+    another sample would cut elsewhere.
+    """
+    return materialize(df.repartitionByRange(*order_by).withColumn("range_no", F.spark_partition_id()))
+
+
 def first_n(df: DataFrame, n: int, order_by: Sequence[str] = ("seq",)) -> DataFrame:
     """The ``n`` earliest rows. Each task keeps only its own ``n``."""
     return df.orderBy(*order_by).limit(n)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.cities import CITIES, NYC
+from sirenlake.cities import CITIES, LA, NYC
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.numbers import mean_minutes, mean_of
 from sirenlake.functions.periods import period
@@ -61,6 +61,23 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loads make of every raw record: the step that stops it, or its time, period and minutes."""
+    values = ["time_hhmm", period(), F.col("response_minutes").cast("double")]
+    traces = []
+    for city, load in ((NYC, validation.nyc_fires), (LA, validation.la_responses)):
+        raw = read_input(spark, data_dir, raw_table(city))
+        stopped_by = (
+            F.when(validation.is_candidate(city), validation.reject_reason(city))
+            .when(city.feed_filter.condition(), "not_flagged_valid")
+            .otherwise("outside_feed_filter")
+        )
+        stopped = raw.select("seq", once(stopped_by).alias("outcome")).dropna(subset="outcome")
+        loaded = load(raw).select("seq", F.lit("accepted").alias("outcome"), *values)
+        traces.append(loaded.unionByName(stopped, allowMissingColumns=True))
+    return both_cities(*traces, ["*"])
+
+
 def refetch_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """NYC's period means with and without the identical copies that overlapping fetches deliver."""
     candidates = read_input(spark, data_dir, NYC_RAW).where(validation.is_candidate(NYC))

@@ -27,7 +27,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": str(self.max_bytes_per_batch)} if self.max_bytes_per_batch else {}
+        # By default, a file is ignored if it was written a week before the newest one.
+        options = {"maxFileAge": "36500d"}
+        if self.max_bytes_per_batch:
+            options["maxBytesPerTrigger"] = str(self.max_bytes_per_batch)
+        return options
 
     @property
     def trigger(self) -> dict[str, str | bool]:

@@ -1,5 +1,7 @@
 """Every query against its SQL definition, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sirenlake import catalog
@@ -10,14 +12,30 @@ QUERIES = catalog.queries()
 DEFINITIONS = sql_definitions("sirenlake")
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Start the selected cases ahead of their tests, several at a time: each leaves most cores idle."""
+
+    def run(name, data_dir):
+        query = QUERIES[name](spark, data_dir)
+        return query, query.toArrow(), run_sql(data_dir, DEFINITIONS[name])
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
+def test_query_matches_its_definition(runs, name, tables):
+    query, result, expected = runs[name, tables].result()
+    plan = plan_of(query)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert_same_rows(result, run_sql(data_dir, DEFINITIONS[name]))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])

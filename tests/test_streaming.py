@@ -1,5 +1,6 @@
 """The streaming jobs, restarted after every delivery."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -55,6 +56,16 @@ def test_period_means_follow_a_running_stream(store, tmp_path):
     assert rows(store.read(summaries.LA_PERIOD_MEANS)) == [("08:00 - 09:59", 2, 5.5)]
 
 
+def test_a_file_written_long_before_it_arrives_still_counts(store, tmp_path):
+    for delivery in range(2):
+        inbox = deliver(tmp_path / "inbox", LA_RAW, in_order([dispatch()]))
+        if delivery:
+            last_year = (datetime.now() - timedelta(days=365)).timestamp()
+            os.utime(tmp_path / "inbox" / "1.parquet", (last_year, last_year))
+        summaries.start_la_period_means(inbox, store).awaitTermination()
+    assert rows(store.read(summaries.LA_PERIOD_MEANS), "num_responses") == [(2,)]
+
+
 def test_the_comparison_moves_while_one_city_is_silent(store, tmp_path):
     def run():
         summaries.start_city_comparison(str(tmp_path / "nyc"), str(tmp_path / "la"), store).awaitTermination()
