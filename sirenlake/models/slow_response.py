@@ -39,7 +39,7 @@ class SlowResponseModel:
         threshold = placed.agg(percentile("response_minutes", SLOW_PERCENTILE)).first()[0]
         label = (F.col("response_minutes") > threshold).cast("double").alias("label")
         cells = materialize(responses.withColumn("hour", hour_of_day()).groupBy(*FACTORS, label).count())
-        logistic = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
+        logistic = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=20)
         return cls(threshold, Pipeline(stages=[category_encoder(FACTORS, width=2**14), logistic]).fit(cells))
 
     def score(self, dispatches: DataFrame) -> DataFrame:

@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
+MAX_HOT_KEYS = 100
+MIN_HOT_ROWS = 1000
 
 _BYTES_PER_VALUE = 16
+_PROBED_SHARE = 0.01
 
 
-def join_large(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join two tables that both grow with the data; ``right`` has one row per key.
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data and have no hot key.
 
-    Neither side is broadcast, however well its files compress. A sort-merge join spills instead of
-    running out of memory, and adaptive execution splits a hot key of ``left`` over several tasks.
+    Neither side is broadcast, however well its files compress, and a sort-merge join spills rather than
+    run out of memory.
     """
     return left.join(right.hint("merge"), on, how)
 
 
+def join_skewed(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """:func:`join_large`, inner or left, where ``left`` may have hot keys and ``right`` has one row per key.
+
+    Rows of the hottest keys skip the shuffle: their at most ``MAX_HOT_KEYS`` partners are broadcast to
+    them. A probe of the key column picks those keys, which decides a row's route but never its result.
+    """
+    probed = left.select(on).dropna().sample(_PROBED_SHARE, seed=0).groupBy(on).count()
+    hottest = probed.where(F.col("count") >= MIN_HOT_ROWS * _PROBED_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hottest:
+        return join_large(left, right, on, how)
+    is_hot = F.col(on).isin([row[on] for row in hottest])
+    in_place = left.where(is_hot).join(F.broadcast(right.where(is_hot)), on, how)
+    return join_large(left.where(~is_hot | F.isnull(on)), right, on, how).union(in_place)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Add to ``rows`` the columns of the ``table`` row with the same key; ``how`` is inner or left.
 
-    The table is measured, and broadcast only if it is small. Otherwise each key's rows are spread over
-    ``SALTS`` tasks by a hash of their content, which gives the same split when a task is retried.
-    Rows that are equal throughout still meet in one partition, and adaptive execution splits that.
+    The table is measured, and broadcast only if it is small. Otherwise this is :func:`join_skewed`.
     """
     if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [on, "salt"], how).drop("salt")
+    return join_skewed(rows, table, on, how)
 
 
 def _size_in_bytes(df: DataFrame) -> int:

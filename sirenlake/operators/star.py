@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.times import real_date
-from sirenlake.operators.joins import join_large, lookup
+from sirenlake.operators.joins import join_skewed, lookup
 from sirenlake.operators.ordering import number_rows
 from sirenlake.session import materialize
 
@@ -38,7 +38,7 @@ class Star:
 
     def linked_incidents(self) -> DataFrame:
         """One row per link to an existing incident."""
-        return join_large(self.links, self.incidents, "incident_id")
+        return join_skewed(self.links, self.incidents, "incident_id")
 
     def fires(self) -> DataFrame:
         """One row per link from an existing incident to a named area."""
@@ -84,7 +84,8 @@ class Star:
         few area ids. So the links look their area up, and areas without a link are added separately.
         """
         links = self.links.select("area_id", F.col("incident_id").alias("link_incident_id"))
-        resolved = join_large(links, self.incidents, F.col("link_incident_id") == F.col("incident_id"), "left")
+        incidents = self.incidents.withColumn("link_incident_id", F.col("incident_id"))
+        resolved = join_skewed(links, incidents, "link_incident_id", "left")
         unlinked = self.areas.join(self.links.select("area_id").distinct(), "area_id", "left_anti")
         return lookup(resolved, self.areas, "area_id").unionByName(unlinked, allowMissingColumns=True)
 

@@ -150,7 +150,9 @@ def nyc_star_append(spark: SparkSession, data_dir: str, out_dir: str | None = No
     append_delivery(store, read_input(spark, data_dir, NYC_RAW), delivery=input_path(data_dir, NYC_RAW))
     snapshot = store.snapshot()
     added = _incident_columns(snapshot.read(NYC_INCIDENTS).where(F.col("seq").isNotNull()))
-    return join_large(added, snapshot.read(INCIDENT_AREAS), "incident_id", "left")
+    first_id = added.agg(F.min("incident_id")).first()[0]
+    links = snapshot.read(INCIDENT_AREAS).where(F.col("incident_id") >= F.lit(first_id))
+    return join_large(added, links, "incident_id", "left")
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

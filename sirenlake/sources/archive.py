@@ -35,7 +35,9 @@ _BLOCK_BITS = 8
 _ID_PATTERNS = (r"/file_id=(-?[0-9]+)/[^/]*$", r"((?:(?<=/)-)?[0-9]+)[^/0-9]*$")
 _URL_ESCAPE = "%[0-9A-F]{2}"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASK_SIZE = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "128k"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Archive:
             parts.append(spread(self._packed_files()))
         if self._exists(self.folder):
             scan = self._loose_files()
-            parts += [scan.select(_file_id(), F.col("content").cast("string")), self._blank_files(scan)]
+            parts += [_bodies(scan), self._blank_files(scan)]
         everything = reduce(DataFrame.union, parts)
         return everything if self.after is None else everything.where(F.col("file_id") > self.after)
 
@@ -74,9 +76,8 @@ class Archive:
 
     def watch(self, **options: str) -> DataFrame:
         """A stream of the ``file_id`` and ``body`` of the files that land in the folder."""
-        reader = self._file_session.readStream.options(**options)
-        texts = reader.text(self.folder, wholetext=True, recursiveFileLookup=True)
-        return texts.select(_file_id(), F.col("value").alias("body"))
+        reader = self._file_session.readStream.schema(_BINARY_FILE).options(**options)
+        return _bodies(reader.load(self.folder, format="binaryFile", recursiveFileLookup=True))
 
     def loose_ids(self) -> DataFrame:
         """The ``file_id`` of every loose file, from the listing alone."""
@@ -135,7 +136,7 @@ class Archive:
     def _file_session(self) -> SparkSession:
         """By default Spark lists each path in a task of its own, and reads at most 32 files in one."""
         cores = str(self.spark.sparkContext.defaultParallelism)
-        return tuned(self.spark, {_LISTING_TASKS: cores, "spark.sql.files.openCostInBytes": "256k"})
+        return tuned(self.spark, {_LISTING_TASKS: cores, **_TASK_SIZE})
 
     def _exists(self, path: str | None) -> bool:
         return path is not None and files.exists(self.spark, path)
@@ -171,6 +172,10 @@ def joined_in_order(item: str, order_by: str) -> Column:
     return json_list(F.sort_array(F.collect_list(F.struct(order_by, item)))[item])
 
 
+def _bodies(scan: DataFrame) -> DataFrame:
+    return scan.select(_file_id(), F.col("content").cast("string").alias("body"))
+
+
 def _file_id() -> Column:
     """The id of the file that a scanned row comes from."""
     path = F.regexp_replace("_metadata.file_path", _URL_ESCAPE, "_")

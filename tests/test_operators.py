@@ -45,17 +45,24 @@ def test_total_before_adds_up_the_earlier_weights(spark, block_limit):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_salts_a_table_that_is_too_large_to_broadcast(spark, configure, monkeypatch, how):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    facts = spark.range(4000).select("id", F.when(F.col("id") > 50, 1).when(F.col("id") > 5, F.col("id")).alias("key"))
+def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark, monkeypatch, how):
+    key = F.when(F.col("id") > 50, F.col("id") % 2 * 99 + 1).when(F.col("id") > 5, F.col("id"))
+    facts = spark.range(0, 20_000, 1, 8).select("id", key.alias("key"))
     table = spark.range(20).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
-    assert "BroadcastHashJoin" in plan_of(joins.lookup(facts, table, "key", how))
+    assert "SortMergeJoin" not in plan_of(joins.lookup(facts, table, "key", how))
 
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    salted = joins.lookup(facts, table, "key", how)
-    assert "Broadcast" not in plan_of(salted)
-    assert rows(salted) == rows(facts.join(table, "key", how))
-    assert max(Counter(rows(salted.select(F.spark_partition_id()))).values()) < 4000 / 4
+    joined = joins.lookup(facts, table, "key", how)
+    assert "SortMergeJoin" in plan_of(joined)
+    assert rows(joined) == rows(facts.join(table, "key", how))
+    assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) <= 20_000 / 8
+
+
+def test_ranges_divide_a_hot_key_in_order(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    df = spark.range(4000).select(F.lit("hot").alias("key"), "id")
+    ranges = [row[2] for row in rows(ordering.with_range_no(df, ["key", "id"]))]
+    assert ranges == sorted(ranges) and max(Counter(ranges).values()) < 4000 / 4
 
 
 @pytest.mark.parametrize("with_places", [quantiles.with_places, quantiles.with_places_in_blocks])

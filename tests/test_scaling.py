@@ -35,20 +35,12 @@ def test_top_k_is_applied_before_the_shuffle(spark, empty_tables, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, empty_tables)))
 
 
-def test_an_incident_with_half_of_all_links_is_split_over_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    incident_id = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("incident_id")
-    links = spark.range(0, 40_000, 1, 8).select(incident_id, F.xxhash64("id").alias("area_id"))
+def test_the_links_of_one_incident_never_meet_in_one_task(spark):
+    incident_id = F.when(F.col("id") >= 2000, 0).otherwise(F.col("id")).alias("incident_id")
+    links = spark.range(0, 40_000, 1, 8).select(incident_id, F.lit(1).alias("area_id"))
     joined = Star(spark.range(40_000).toDF("incident_id"), links, areas=None).linked_incidents()
-    assert joined.toArrow().num_rows == 40_000
-    assert "skew=true" in plan_of(joined)
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) <= 40_000 / 8
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
