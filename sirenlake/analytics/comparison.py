@@ -43,7 +43,7 @@ def city_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
         mean_hundredths(F.sum("response_minutes"), n).alias("mean"),
         (F.var_samp("response_minutes") / n).alias("squared_error"),
     )
-    per_city = [F.max(F.when(F.col("city") == city.name, F.col("moments"))).alias(city.name.lower()) for city in CITIES]
+    per_city = [F.max(F.when(F.col("city") == city.name, F.col("moments"))).alias(city.code) for city in CITIES]
     gap = (F.col("nyc.mean") - F.col("la.mean")) / 100
     error = F.sqrt(F.col("nyc.squared_error") + F.col("la.squared_error"))
     low, high = gap - Z_95 * error, gap + Z_95 * error

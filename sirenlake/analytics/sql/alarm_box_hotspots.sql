@@ -4,7 +4,7 @@ SELECT
     alarm_box_number,
     count(*) AS num_incidents,
     count(*) / sum(count(*)) OVER (PARTITION BY area) AS area_share,
-    median(minutes::DOUBLE) AS median_minutes
+    median((minutes * 100)::BIGINT) / 100 AS median_minutes
 FROM nyc_fires
 WHERE area IS NOT NULL AND alarm_box_number IS NOT NULL
 GROUP BY area, alarm_box_number

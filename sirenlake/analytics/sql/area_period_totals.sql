@@ -3,6 +3,6 @@ SELECT
     if(level IN ('cell', 'area'), area, 'ALL') AS area,
     if(level IN ('cell', 'period'), period, 'ALL') AS period,
     count(*) AS num_incidents,
-    avg(minutes) AS avg_response_minutes
+    sum(minutes)::DOUBLE / count(minutes) AS avg_response_minutes
 FROM (SELECT *, unnest(['cell', 'area', 'period', 'all']) AS level FROM area_fires)
 GROUP BY 1, 2, 3

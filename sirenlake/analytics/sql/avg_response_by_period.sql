@@ -1 +1,3 @@
-SELECT period, count(*) AS num_incidents, avg(minutes) AS avg_response_minutes FROM nyc_fires GROUP BY period
+SELECT period, count(*) AS num_incidents, sum(minutes)::DOUBLE / count(minutes) AS avg_response_minutes
+FROM nyc_fires
+GROUP BY period

@@ -12,7 +12,7 @@ SELECT
     coalesce(list_max([1::BIGINT << power FOR power IN range(40) IF 1::BIGINT << power <= calls]), 0) AS load_band,
     count(*) AS num_incidents,
     avg(calls) AS avg_load,
-    avg(minutes) AS avg_response_minutes
+    sum(minutes)::DOUBLE / count(minutes) AS avg_response_minutes
 FROM nyc_fires
 JOIN loads USING (seq)
 GROUP BY ALL

@@ -7,8 +7,8 @@ SELECT
     coalesce(local_period, period) AS period,
     count(*) FILTER (city = 'NYC') AS n_nyc,
     count(*) FILTER (city = 'LA') AS n_la,
-    avg(minutes) FILTER (city = 'NYC') AS nyc_minutes,
-    avg(minutes) FILTER (city = 'LA') AS la_minutes,
+    (sum(minutes) FILTER (city = 'NYC'))::DOUBLE / count(minutes) FILTER (city = 'NYC') AS nyc_minutes,
+    (sum(minutes) FILTER (city = 'LA'))::DOUBLE / count(minutes) FILTER (city = 'LA') AS la_minutes,
     nyc_minutes - la_minutes AS diff_minutes
 FROM response_times
 LEFT JOIN moves USING (city, period)

@@ -7,7 +7,7 @@ SELECT
     city,
     printf('%02d:%02d', centre // 60, centre % 60) AS time_hhmm,
     count(minutes) AS num_incidents,
-    avg(minutes) AS avg_response_minutes
+    sum(minutes)::DOUBLE / count(minutes) AS avg_response_minutes
 FROM (SELECT city, unnest(range(1440)) AS centre FROM used GROUP BY city)
 LEFT JOIN (SELECT city, minutes, (own - unnest(range(-60, 60)) + 1440) % 1440 AS centre FROM used) USING (city, centre)
 GROUP BY city, centre

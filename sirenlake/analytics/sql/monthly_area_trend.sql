@@ -1,5 +1,5 @@
 WITH months AS (
-    SELECT area, date_trunc('month', day) AS start, count(*) AS fires, avg(minutes) AS mean
+    SELECT area, date_trunc('month', day) AS start, count(*) AS fires, sum(minutes)::DOUBLE / count(minutes) AS mean
     FROM area_fires
     WHERE day IS NOT NULL
     GROUP BY ALL

@@ -2,7 +2,7 @@ SELECT
     city,
     row_number() OVER (PARTITION BY city ORDER BY period) AS position,
     period,
-    avg(response_minutes) AS avg_response_minutes
+    sum(response_minutes)::DOUBLE / count(response_minutes) AS avg_response_minutes
 FROM stored_incidents
 WHERE response_minutes IS NOT NULL
 GROUP BY city, period

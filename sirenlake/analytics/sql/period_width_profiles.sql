@@ -8,7 +8,7 @@ SELECT
     width::BIGINT AS width_hours,
     coalesce(opens || ' - ' || closes, 'Unknown') AS period,
     count(*) AS num_incidents,
-    avg(response_minutes) AS avg_response_minutes
+    sum(response_minutes)::DOUBLE / count(response_minutes) AS avg_response_minutes
 FROM copies
 LEFT JOIN widths ON width = widths.width_hours AND time_hhmm BETWEEN opens AND closes
 GROUP BY ALL

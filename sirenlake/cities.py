@@ -51,7 +51,9 @@ class City:
         load_fields: The keys that a load decodes; the others stay in the archive.
         start_field: The key that says when a response began.
         response_field: The key that says how long it took or when it ended.
+        reports_duration: Whether ``response_field`` holds seconds rather than the clock at arrival.
         feed_filter: Which records the city's jobs ask the feed for.
+        valid_flag: How the feed marks a usable response time, if it does.
         nested: Whether an archive file is a list of responses rather than a list of records.
         is_success: Which HTTP status codes count as an answer.
     """
@@ -61,10 +63,17 @@ class City:
     load_fields: tuple[str, ...]
     start_field: str
     response_field: str
+    reports_duration: bool
     feed_filter: FieldFilter
+    valid_flag: Equals | None
     nested: bool
     is_success: Callable[[Column], Column]
 
+    @property
+    def code(self) -> str:
+        """The city's short name in tables, columns and folders."""
+        return self.name.lower()
+
 
 # Keys of the feeds' JSON records.
 _NYC_LOAD_FIELDS = (
@@ -91,7 +100,9 @@ NYC = City(
     load_fields=_NYC_LOAD_FIELDS,
     start_field="first_activation_datetime",
     response_field="incident_response_seconds_qy",
+    reports_duration=True,
     feed_filter=Equals("incident_classification_group", "Structural Fires"),
+    valid_flag=Equals("valid_incident_rspns_time_indc", "Y"),
     nested=True,
     is_success=lambda status: status == 200,
 )
@@ -102,7 +113,9 @@ LA = City(
     load_fields=_LA_LOAD_FIELDS,
     start_field="incident_creation_time_gmt",
     response_field="on_scene_time_gmt",
+    reports_duration=False,
     feed_filter=NotNull("on_scene_time_gmt"),
+    valid_flag=None,
     nested=False,
     is_success=lambda status: ~status.between(400, 599),
 )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 import json
+import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -14,10 +15,18 @@ from sirenlake import catalog
 from sirenlake.cities import LA, NYC, City, Equals
 from sirenlake.plans import fetch, la, merges, nyc, reporting, upkeep
 from sirenlake.plans.options import LoadOptions
-from sirenlake.schemas import AREAS, LA_INCIDENTS, LA_RAW, NYC_RAW
+from sirenlake.schemas import (
+    AREAS,
+    LA_INCIDENTS,
+    LA_RAW,
+    NYC_RAW,
+    failed_pages_table,
+    rejects_table,
+    unreadable_files_table,
+)
 from sirenlake.session import build_session
 from sirenlake.sources import files
-from sirenlake.sources.archive import Archive
+from sirenlake.sources.archive import Archive, open_archive
 from sirenlake.sources.feed import FeedError, HttpFeed, page_range, recorded_pages
 from sirenlake.sources.report import REPORT
 from sirenlake.sources.store import Store
@@ -47,6 +56,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         else:
             raise SystemExit(f"no feed for {name}: give --{name}-url or --data-dir, or choose a --city")
     reporting.run_cities(Store(spark, args.out), pages, _options(args))
+    _tell_set_aside(spark, args, pages, fetched=True)
     _report(spark, args)
 
 
@@ -60,12 +70,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _refresh_nyc(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the NYC tables and the report from an archive."""
     nyc.refresh_nyc(spark, _existing(spark, args.archive), args.out, LoadOptions(args.limit), _city("nyc", args))
+    _tell_set_aside(spark, args, [NYC])
     _report(spark, args)
 
 
 def _append_la(spark: SparkSession, args: Namespace) -> None:
     """Append an archive to the LA table, and its means to the report."""
     la.append_la(spark, _existing(spark, args.archive), args.out, _options(args))
+    _tell_set_aside(spark, args, [LA])
     _report(spark, args)
 
 
@@ -86,6 +98,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     upkeep.compact(*_source_and_target(spark, args), args.records_per_file)
 
 
+def _pack(spark: SparkSession, args: Namespace) -> None:
+    """Copy an archive's files into one Parquet table, which the loads read without listing them."""
+    if not args.to.endswith(".parquet"):
+        raise SystemExit("the name of a packed archive must end in .parquet")
+    source, _ = _source_and_target(spark, args)
+    source.files().write.parquet(args.to)
+
+
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Recover the complete records of cut-off archive files into another folder."""
     print(f"recovered {upkeep.salvage(*_source_and_target(spark, args)).count()} records")
@@ -141,6 +161,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _tell_set_aside(spark: SparkSession, args: Namespace, cities: Iterable[City], fetched: bool = False) -> None:
+    """A job goes on past bad input, so say what it left out."""
+    snapshot = Store(spark, args.out).snapshot()
+    kinds = [*([failed_pages_table] if fetched else []), unreadable_files_table, rejects_table]
+    for table in (kind(city) for city in cities for kind in kinds):
+        if count := snapshot.last_appended(table).count():
+            print(f"set aside {count} in {table.name}", file=sys.stderr)
+
+
 def _city(name: str, args: Namespace) -> City:
     return LA if name == "la" else replace(NYC, feed_filter=Equals(NYC.feed_filter.field, args.category))
 
@@ -151,7 +180,7 @@ def _options(args: Namespace) -> LoadOptions:
 
 def _source_and_target(spark: SparkSession, args: Namespace) -> tuple[Archive, Archive]:
     city = LA if args.city == "la" else NYC
-    return Archive(spark, city, _existing(spark, args.archive)), Archive(spark, city, args.to)
+    return open_archive(spark, city, _existing(spark, args.archive)), Archive(spark, city, args.to)
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -170,7 +199,7 @@ def _required(args: Namespace, option: str) -> str:
 _SHARED_ARGUMENTS = {
     "city": {"choices": _CITY_NAMES},
     "--out": {"required": True, "help": "folder of the stored tables and the report"},
-    "--archive": {"required": True, "help": "folder of JSON archive files"},
+    "--archive": {"required": True, "help": "a JSON file, a folder of them, or a packed .parquet archive"},
     "--to": {"required": True, "help": "folder for the new archive"},
     "--delivery": {"required": True, "help": "Parquet file or folder of raw records"},
     "--category": {"default": NYC.feed_filter.value, "help": "NYC classification group (default: %(default)s)"},
@@ -212,6 +241,7 @@ def _parser() -> ArgumentParser:
 
     compact = command("compact", _compact, "city", "--archive", "--to")
     compact.add_argument("--records-per-file", type=int, default=upkeep.RECORDS_PER_FILE)
+    command("pack", _pack, "city", "--archive", "--to")
     command("salvage", _salvage, "city", "--archive", "--to")
 
     stream = command("stream", _stream, "--out")

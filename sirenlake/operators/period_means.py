@@ -59,7 +59,7 @@ def side_by_side(means: DataFrame) -> DataFrame:
     """
     counts, minutes = [], []
     for city in CITIES:
-        own, label = F.col("city") == city.name, city.name.lower()
+        own, label = F.col("city") == city.name, city.code
         counts.append(F.max(F.when(own, F.col("num_incidents")).otherwise(0)).alias(f"n_{label}"))
         minutes.append(F.max(F.when(own, F.col("avg_response_minutes"))).alias(f"{label}_minutes"))
     compared = means.groupBy("period").agg(*counts, *minutes)

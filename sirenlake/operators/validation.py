@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.cities import LA, NYC, City, Equals
+from sirenlake.cities import LA, NYC, City
 from sirenlake.functions import times
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.numbers import is_duration, to_minutes, whole_div
@@ -22,13 +22,11 @@ MISSING_FIELD = "missing_field"
 BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
 
-VALID_RESPONSE_FLAG = Equals("valid_incident_rspns_time_indc", "Y")
-
 
 def is_candidate(city: City) -> Column:
     """Whether the city's load is about a record: a flagged NYC structural fire, an LA unit that arrived."""
     wanted = city.feed_filter.condition()
-    return wanted & VALID_RESPONSE_FLAG.condition() if city.name == NYC.name else wanted
+    return wanted & city.valid_flag.condition() if city.valid_flag else wanted
 
 
 def any_missing(fields: Sequence[str]) -> Column:
@@ -40,7 +38,7 @@ def reject_reason(city: City) -> Column:
     """The first rule that a candidate breaks, null if it breaks none."""
     start, response = F.col(city.start_field), F.col(city.response_field)
     reason = F.when(any_missing([city.start_field, city.response_field]), MISSING_FIELD)
-    if city.name == NYC.name:
+    if city.reports_duration:
         return reason.when(~start.contains("T"), BAD_TIME).when(~is_duration(response), BAD_NUMBER)
     return reason.when(~(times.is_clock(start) & times.is_clock(response)), BAD_TIME)
 

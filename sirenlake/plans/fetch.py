@@ -21,7 +21,7 @@ FILES_PER_STEP = 2048
 
 def archive_folder(store: Store, city: City) -> str:
     """Where the jobs keep a city's archive inside their output folder."""
-    return f"{store.root}/archive/{city.name.lower()}"
+    return f"{store.root}/archive/{city.code}"
 
 
 def archive_pages(transaction: Transaction, pages: DataFrame, archive: Archive) -> None:

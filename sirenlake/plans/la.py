@@ -17,7 +17,7 @@ from sirenlake.plans.options import LOAD_ALL, LoadOptions
 from sirenlake.schemas import LA_HISTORY, LA_INCIDENTS, LA_RAW, Table, rejects_table, unreadable_files_table
 from sirenlake.session import concurrently, materialize
 from sirenlake.sources import files
-from sirenlake.sources.archive import Archive
+from sirenlake.sources.archive import Archive, open_archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import append_to_report, means_section, read_report
 from sirenlake.sources.store import Snapshot, Store, Transaction, open_store
@@ -94,7 +94,7 @@ def append_la(spark: SparkSession, archive_dir: str, out_dir: str, options: Load
     """
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        append_to_report(transaction, *append_from_archive(transaction, Archive(spark, LA, archive_dir), options))
+        append_to_report(transaction, *append_from_archive(transaction, open_archive(spark, LA, archive_dir), options))
     return read_report(store.snapshot())
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.numbers import mean_of
-from sirenlake.operators.folding import fold_into
 from sirenlake.operators.ordering import highest
 from sirenlake.operators.validation import nyc_fires
+from sirenlake.plans.folding import fold_into
 from sirenlake.schemas import NYC_RAW, Table
 from sirenlake.session import concurrently
 from sirenlake.sources.inputs import read_input

@@ -22,7 +22,7 @@ from sirenlake.schemas import (
     unreadable_files_table,
 )
 from sirenlake.session import concurrently, materialize
-from sirenlake.sources.archive import Archive
+from sirenlake.sources.archive import Archive, open_archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import counts_section, means_section, read_report, replace_report
 from sirenlake.sources.store import Snapshot, Store, Transaction, open_store
@@ -115,7 +115,7 @@ def refresh_nyc(
     """
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        replace_report(transaction, *rebuild_from_archive(transaction, Archive(spark, city, archive_dir), options))
+        replace_report(transaction, *rebuild_from_archive(transaction, open_archive(spark, city, archive_dir), options))
     return read_report(store.snapshot())
 
 

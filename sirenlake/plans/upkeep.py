@@ -84,7 +84,7 @@ def archive_salvage(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or scratch_path(spark, "salvaged")
 
     def recover(city: City) -> DataFrame:
-        target = Archive(spark, city, f"{out_dir}/{city.name.lower()}")
+        target = Archive(spark, city, f"{out_dir}/{city.code}")
         return salvage(input_archive(spark, data_dir, city), target).withColumnRenamed(city.start_field, "start_text")
 
     recovered = concurrently(spark, lambda: recover(NYC), lambda: recover(LA))

@@ -48,49 +48,49 @@ class Table:
 
 _ARRIVAL = {"seq": "bigint", "batch_no": "bigint"}
 _TIMING = {"time_hhmm": "string", "response_minutes": MINUTES_TYPE}
-_FILE = {"file_id": "bigint", "body": "string"}
-
-# Input tables.
-NYC_RAW = Table("nyc_raw", {**_ARRIVAL, **dict.fromkeys(NYC.fields, "string")})
-LA_RAW = Table("la_raw", {**_ARRIVAL, **dict.fromkeys(LA.fields, "string")})
-FEED_PAGES = Table(
-    "feed_pages",
-    {"page_id": "bigint", "city": "string", "fetched_at": "timestamp", "status_code": "int", "body": "string"},
-)
-NYC_ARCHIVE = Table("nyc_archive", _FILE)
-LA_ARCHIVE = Table("la_archive", _FILE)
-NYC_HISTORY = Table("nyc_history", {"incident_id": "bigint", "incident_date": "string", **_TIMING})
-LA_HISTORY = Table("la_history", {"incident_id": "bigint", **_TIMING})
-REPORT_FILES = Table("report_files", {"report_id": "bigint", "body": "string"})
-
-# Stored tables. In the incident tables, seq, batch_no and area trace a row back to its feed record;
-# they are null in rows taken over from history.
-AREAS = Table("areas", {"area_id": "bigint", "area": "string"})
-INCIDENT_AREAS = Table("incident_areas", {"incident_id": "bigint", "area_id": "bigint"})
-NYC_INCIDENTS = Table("nyc_incidents", {**NYC_HISTORY.columns, "seq": "bigint", "area": "string"})
-LA_INCIDENTS = Table("la_incidents", {**LA_HISTORY.columns, **_ARRIVAL}, optional=("batch_no",))
 
 
 def raw_table(city: City) -> Table:
     """The city's feed records as they arrived."""
-    return NYC_RAW if city.name == NYC.name else LA_RAW
+    return Table(f"{city.code}_raw", {**_ARRIVAL, **dict.fromkeys(city.fields, "string")})
 
 
 def archive_table(city: City) -> Table:
     """The city's archive files, packed one to a row."""
-    return NYC_ARCHIVE if city.name == NYC.name else LA_ARCHIVE
+    return Table(f"{city.code}_archive", {"file_id": "bigint", "body": "string"})
 
 
 def rejects_table(city: City) -> Table:
     """The city's quarantine: the records that its load had to skip."""
-    return Table(f"{city.name.lower()}_rejects", {"seq": "bigint", "reason": "string", "record": "string"})
+    return Table(f"{city.code}_rejects", {"seq": "bigint", "reason": "string", "record": "string"})
 
 
 def unreadable_files_table(city: City) -> Table:
     """The archive files that the city's last job could not read."""
-    return Table(f"{city.name.lower()}_unreadable_files", {"file_id": "bigint", "status": "string"})
+    return Table(f"{city.code}_unreadable_files", {"file_id": "bigint", "status": "string"})
 
 
 def failed_pages_table(city: City) -> Table:
     """The answers of the city's feed that could not be archived."""
-    return Table(f"{city.name.lower()}_failed_pages", {"page_id": "bigint", "status_code": "int", "status": "string"})
+    return Table(f"{city.code}_failed_pages", {"page_id": "bigint", "status_code": "int", "status": "string"})
+
+
+# Input tables.
+NYC_RAW = raw_table(NYC)
+LA_RAW = raw_table(LA)
+NYC_ARCHIVE = archive_table(NYC)
+LA_ARCHIVE = archive_table(LA)
+FEED_PAGES = Table(
+    "feed_pages",
+    {"page_id": "bigint", "city": "string", "fetched_at": "timestamp", "status_code": "int", "body": "string"},
+)
+NYC_HISTORY = Table("nyc_history", {"incident_id": "bigint", "incident_date": "string", **_TIMING})
+LA_HISTORY = Table("la_history", {"incident_id": "bigint", **_TIMING})
+REPORT_FILES = Table("report_files", {"report_id": "bigint", "body": "string"})
+
+# Stored tables. In the incident tables, seq, batch_no and area trace a row back to its feed record;
+# they are null in rows taken over from history.
+AREAS = Table("areas", {"area_id": "bigint", "area": "string"})
+INCIDENT_AREAS = Table("incident_areas", {"incident_id": "bigint", "area_id": "bigint"})
+NYC_INCIDENTS = Table("nyc_incidents", {**NYC_HISTORY.columns, "seq": "bigint", "area": "string"})
+LA_INCIDENTS = Table("la_incidents", {**LA_HISTORY.columns, **_ARRIVAL}, optional=("batch_no",))

@@ -124,13 +124,17 @@ class Archive:
         return responses.groupBy("file_id").agg(joined_in_order("body", order_by).alias("body"))
 
     def add_files(self, new_files: DataFrame) -> None:
-        """Write each row's ``body`` as a file under its ``file_id``. All appear at once or not at all."""
+        """Write each row's ``body`` as a file under its ``file_id``. All appear at once or not at all.
+
+        Their folder is named after the first id, so of two runs that continue the same archive, one fails.
+        """
         if self.folder is None:
             raise ValueError("this archive has no folder to write to")
-        name = f"added-{uuid.uuid4().hex}"
-        draft = f"{self.folder}/_{name}"
+        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         new_files.select("file_id", "body").write.partitionBy("file_id").text(draft)
-        files.publish(self.spark, draft, f"{self.folder}/{name}")
+        ids = [int(name.partition("=")[2]) for name in files.names_in(self.spark, draft) if "=" in name]
+        if ids:
+            files.publish(self.spark, draft, f"{self.folder}/added-{min(ids)}")
 
     @cached_property
     def _file_session(self) -> SparkSession:
@@ -155,6 +159,12 @@ class Archive:
         return self.spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64())}))
 
 
+def open_archive(spark: SparkSession, city: City, path: str) -> Archive:
+    """The archive at ``path``: a packed one if the name ends in ``.parquet``, else a JSON file or folder."""
+    path = str(path).rstrip("/")
+    return Archive(spark, city, packed=path) if path.endswith(".parquet") else Archive(spark, city, path)
+
+
 def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str | None = None) -> Archive:
     """The city's packed archive among the input tables, continued by the files in ``folder``."""
     return Archive(spark, city, folder, packed=input_path(data_dir, archive_table(city)))

@@ -69,6 +69,10 @@ class Snapshot:
         kept = rows.join(changes, list(table.key), "left_anti").select(*table.columns)
         return kept.union(changes.where(~F.col(_REMOVED)).select(*table.columns))
 
+    def last_appended(self, table: Table) -> DataFrame:
+        """The rows of the table's most recent append or replacement."""
+        return self._scan(self._manifest.folders.get(table.name, [])[-1:], table)
+
     def has_table(self, table: Table) -> bool:
         return table.name in self._manifest.folders
 
@@ -173,10 +177,10 @@ class Transaction(Snapshot):
     def write_document(self, name: str, lines: DataFrame) -> None:
         """Write a new edition of a text document from one sorted partition of lines."""
         edition = self._new_path(name)
-        draft = self._absolute(f"_drafts/{edition}")
+        draft = self._absolute(edition)
         lines.write.text(draft)
         (part,) = (file for file in files.names_in(self.spark, draft) if file.startswith("part-"))
-        files.publish(self.spark, f"{draft}/{part}", self._absolute(f"{edition}.txt"))
+        files.publish(self.spark, f"{draft}/{part}", f"{draft}.txt")
         self._manifest.documents[name] = f"{edition}.txt"
 
     def claim(self, delivery: str, number: int = 0) -> bool:

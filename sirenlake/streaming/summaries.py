@@ -10,10 +10,10 @@ from sirenlake.cities import NYC
 from sirenlake.functions.numbers import MINUTES_TYPE, mean_of
 from sirenlake.functions.periods import period
 from sirenlake.functions.times import minute_of_day, real_date
-from sirenlake.operators.folding import fold_into
 from sirenlake.operators.period_means import feed_period_means, period_means, side_by_side
 from sirenlake.operators.star import area_ids
 from sirenlake.operators.validation import is_accepted, is_candidate, la_responses, nyc_fires
+from sirenlake.plans.folding import fold_into
 from sirenlake.schemas import LA_RAW, NYC_RAW, Table
 from sirenlake.session import concurrently, materialize, tuned
 from sirenlake.sources.store import Store, Transaction

@@ -102,6 +102,14 @@ def test_responses_are_split_over_files_of_bounded_size(spark, tmp_path):
     assert [response for file in files for response in file] == responses
 
 
+def test_of_two_runs_that_add_the_same_file_one_fails_unseen(spark, tmp_path):
+    archive = Archive(spark, LA, str(tmp_path))
+    archive.add_files(spark.createDataFrame([(1, "[]")], "file_id long, body string"))
+    with pytest.raises(FileExistsError):
+        archive.add_files(spark.createDataFrame([(1, "[{}]"), (2, "[{}]")], "file_id long, body string"))
+    assert rows(archive.files()) == [(1, "[]\n")]
+
+
 @pytest.mark.parametrize("city", [LA, NYC])
 def test_compaction_keeps_every_field_and_the_order(spark, tmp_path, city):
     def file(*numbers: int) -> list:

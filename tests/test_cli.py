@@ -32,12 +32,20 @@ def test_a_run_of_another_category_prints_the_report_and_charts(run, store, tmp_
     ]
 
 
-def test_salvaged_records_can_be_compacted_and_loaded(run, store, tmp_path):
+def test_salvaged_records_can_be_compacted_packed_and_loaded(run, store, tmp_path):
     # The file is cut off on purpose.
     damaged = write_files(tmp_path / "damaged", {"1.json": json.dumps([dispatch()] * 3)[:-9]})
     assert run("salvage", "la", "--archive", damaged, "--to", tmp_path / "saved") == "recovered 2 records\n"
     run("compact", "la", "--archive", tmp_path / "saved", "--to", tmp_path / "even", "--records-per-file", 1)
-    assert "08:00 - 09:59: 5.50 minutes" in run("append-la", "--archive", tmp_path / "even", "--out", store.root)
+    run("pack", "la", "--archive", tmp_path / "even", "--to", tmp_path / "la.parquet")
+    assert "08:00 - 09:59: 5.50 minutes" in run("append-la", "--archive", tmp_path / "la.parquet", "--out", store.root)
+
+
+def test_a_run_says_what_it_set_aside(spark, store, tmp_path, capsys):
+    answers = [(503, None), (200, json.dumps([dispatch(created="noon")] * 2))]
+    pages = [{"page_id": code, "city": "LA", "status_code": code, "body": body} for code, body in answers]
+    main(["run", "--city", "la", "--data-dir", write_tables(tmp_path, feed_pages=pages), "--out", store.root])
+    assert capsys.readouterr().err.splitlines() == ["set aside 1 in la_failed_pages", "set aside 2 in la_rejects"]
 
 
 def test_a_delivery_is_merged_once(run, store, tmp_path):
