@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,34 +14,61 @@ from sirenlake.session import materialize
 from sirenlake.sources.inputs import read_star
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 42
+LEVEL_DAYS = 91
+CALENDAR_DAYS = 3 * 365
+MIN_DAYS_FOR_SEASONS = 300
+
+_DAYS_PER_YEAR = 365.25
+
+# Days that are further than this from the fit, in log fires, count less and less.
+_USUAL_ERROR = 0.1
+_REWEIGHTINGS = 10
+
+
+def calendar_weights(city_fires: Mapping[date, int], days: Sequence[date]) -> list[float]:
+    """How busy each of the ``days`` should be for its weekday and season, relative to a usual day.
+
+    A Huber regression on the log of the city's daily fires, so that a storm day does not bend it.
+    """
+    if not city_fires:
+        return [1.0] * len(days)
+
+    def terms(dates: Sequence[date]) -> np.ndarray:
+        ordinals = np.array([day.toordinal() for day in dates], dtype=int)
+        angles = 2 * np.pi * ordinals / _DAYS_PER_YEAR
+        seasons = [np.sin(angles), np.cos(angles)] if len(city_fires) >= MIN_DAYS_FOR_SEASONS else []
+        return np.column_stack([np.eye(7)[ordinals % 7], *seasons])
+
+    known, logs = terms(list(city_fires)), np.log(list(city_fires.values()))
+    logs, trust = logs - np.median(logs), np.ones(len(logs))
+    for _ in range(_REWEIGHTINGS):
+        effects = np.linalg.lstsq(known * trust[:, None], logs * trust, rcond=None)[0]
+        trust = np.maximum(np.abs(logs - known @ effects), _USUAL_ERROR) ** -0.5
+    return np.exp(terms(days) @ effects).tolist()
 
 
 def forecast(areas: DataFrame, history: DataFrame, recent_days: Sequence[date], days: Sequence[date]) -> DataFrame:
     """``forecast_incidents`` for each ``area`` on the given ``days``.
 
-    A forecast is the area's level over the ``recent_days`` times the city's weight for that weekday.
-    Both are medians, so a single storm day moves neither. ``history`` holds ``num_incidents`` per
+    A forecast is the city's calendar weight for the day times the area's level, which is its median
+    over the ``recent_days`` once their weights are divided out. ``history`` holds ``num_incidents`` per
     ``area`` and ``day``, without rows for days with none.
     """
-    weekday = F.weekday("day").alias("weekday")
-    city_days = history.groupBy("day").agg(F.sum("num_incidents").alias("fires"))
-    weights = materialize(city_days.groupBy(weekday).agg(F.median("fires").alias("weight")))
-    usual_weight = weights.agg(F.avg("weight")).first()[0] or 1.0
+    city_fires = dict(history.groupBy("day").sum("num_incidents").orderBy(F.desc("day")).take(CALENDAR_DAYS))
 
-    def weighted_days(dates: Sequence[date]) -> DataFrame:
-        day = F.explode(F.lit(list(dates)).cast("array<date>"))
-        grid = areas.withColumn("day", day).select("*", weekday)
-        return grid.join(weights, "weekday", "left").fillna({"weight": usual_weight})
+    def area_days(dates: Sequence[date]) -> DataFrame:
+        weights = calendar_weights(city_fires, dates)
+        calendar = json.dumps([{"day": str(day), "weight": weight} for day, weight in zip(dates, weights)])
+        return areas.select("area", F.inline(F.from_json(F.lit(calendar), "array<struct<day: date, weight: double>>")))
 
     levels = (
-        weighted_days(recent_days)
+        area_days(recent_days)
         .join(history, ["area", "day"], "left")
         .groupBy("area")
         .agg(F.median(F.coalesce("num_incidents", F.lit(0)) / F.col("weight")).alias("level"))
     )
     expected = (F.col("level") * F.col("weight")).alias("forecast_incidents")
-    return weighted_days(days).join(levels, "area").select("area", "day", expected)
+    return area_days(days).join(levels, "area").select("area", "day", expected)
 
 
 def area_fire_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out data, and no leak from it."""
 
 import math
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from sirenlake.models.daily_cycle import daily_cycle_fit
 from sirenlake.models.district_clusters import district_profile_clusters
-from sirenlake.models.fire_forecast import area_fire_forecast
+from sirenlake.models.fire_forecast import area_fire_forecast, calendar_weights
 from sirenlake.models.response_time import response_time_model
 from sirenlake.models.slow_response import slow_response_classifier
 from sirenlake.sql import with_views
@@ -100,6 +101,14 @@ def test_the_forecast_beats_each_areas_long_run_mean(spark, large_tables):
     assert errors[0] < 0.9 * errors[1]
 
 
+def test_calendar_weights_find_season_and_weekday_despite_storm_days():
+    days = [date(2022, 1, 1) + timedelta(n) for n in range(500)]
+    usual = 1000 * np.exp([0.3 * math.sin(2 * math.pi * n / 365.25) + 0.2 * (n % 7 < 2) for n in range(500)])
+    fires = {day: int(count) * (5 if n % 28 == 3 else 1) for n, (day, count) in enumerate(zip(days[:400], usual))}
+    scale = usual[400:] / calendar_weights(fires, days[400:])
+    assert scale.max() / scale.min() < 1.05
+
+
 def test_held_out_fires_do_not_move_the_forecast(spark, awkward_tables, tmp_path):
     before = area_fire_forecast(spark, awkward_tables).drop("num_incidents").toArrow()
     assert before.num_rows and all(0 <= value < math.inf for value in before["forecast_incidents"].to_pylist())
