@@ -51,12 +51,16 @@ def response_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_stratified_sample(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 0) -> DataFrame:
     """A fair sample of ``k`` incidents per city and period, with the number that each one stands for.
 
-    The incidents with the lowest hash are drawn, so the sample does not depend on order or partitioning.
+    Each incident's lot is a hash between 0 and 1, and the lowest lots are drawn, so the sample does not
+    depend on order or partitioning. Lots too high to win are not sorted: the cut-off lets 2k + 200 through
+    on average, and fewer than k with a chance below 1e-40.
     """
     incidents = read_response_times(spark, data_dir)
-    lot = F.xxhash64(F.lit(seed), "city", "incident_id")
-    drawn = top_k(incidents, STRATUM, [lot, "incident_id"], k)
-    return drawn.join(incidents.groupBy(*STRATUM).count(), list(STRATUM)).select(
+    sizes = F.broadcast(incidents.groupBy(*STRATUM).count())  # At most 2 cities times 13 periods.
+    lot = F.xxhash64(F.lit(seed), "city", "incident_id") / 2.0**64 + 0.5
+    entrants = incidents.withColumn("lot", lot).join(sizes, list(STRATUM))
+    drawn = top_k(entrants.where(F.col("lot") * F.col("count") <= 2 * k + 200), STRATUM, ["lot", "incident_id"], k)
+    return drawn.select(
         *STRATUM,
         F.row_number().over(Window.partitionBy(*STRATUM).orderBy("incident_id")).cast("long").alias("sample_no"),
         "incident_id",
