@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from sirenlake.cities import NYC
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.numbers import mean_of, to_minutes, whole_div
-from sirenlake.functions.times import MILLIS_PER_HOUR
-from sirenlake.operators.joins import join_large
+from sirenlake.functions.times import MILLIS_PER_DAY, MILLIS_PER_HOUR, format_moment, moment_millis
+from sirenlake.operators.joins import join_large, lookup
 from sirenlake.operators.ordering import top_k, with_range_no
-from sirenlake.operators.quantiles import histogram, median, with_places
+from sirenlake.operators.quantiles import histogram, median, with_places, with_places_in_blocks
 from sirenlake.operators.validation import accepted, is_accepted, nyc_fires, timed_calls
 from sirenlake.schemas import NYC_RAW
 from sirenlake.session import materialize
@@ -113,3 +113,52 @@ def call_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
             mean_of(F.sum("total_minutes"), fires).alias("avg_response_minutes"),
         )
     )
+
+
+def waiting_calls_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most calls that were waiting for their first unit at once, per borough and day, and when.
+
+    A call adds one to a running total and its first arrival takes one away. The total is read each time
+    a call comes in.
+    """
+    called, arrived = F.col("call_millis"), F.col("arrival_millis")
+    changes = (
+        timed_calls(read_input(spark, data_dir, NYC_RAW))
+        .withColumn("arrival_millis", once(moment_millis(F.col("first_on_scene_datetime"))))
+        .where(F.col("incident_borough").isNotNull() & (arrived > called))
+        .withColumn("at", F.explode(F.array(called, arrived)))
+        .groupBy(F.col("incident_borough").alias("area"), "at")
+        .agg(
+            F.sum(F.when(F.col("at") == called, 1).otherwise(-1)).alias("n"),
+            F.max(F.col("at") == called).alias("has_call"),
+        )
+    )
+    waiting = F.col("last_place")
+    return (
+        with_places_in_blocks(materialize(changes), ["area"], "at")
+        .where("has_call")
+        .groupBy("area", whole_div(F.col("at"), MILLIS_PER_DAY))
+        .agg(F.min_by("at", F.struct(-waiting, "at")).alias("at"), F.max(waiting).alias("n_waiting"))
+        .select("area", format_moment(F.col("at")).alias("peak_time"), "n_waiting")
+    )
+
+
+def missing_area_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely area for each fire without a borough, which no area counts: the usual one of its alarm box.
+
+    ``box_share`` is that area's share of the box's records. Both are null if the box gives no clue.
+    """
+    raw = read_input(spark, data_dir, NYC_RAW)
+    usual = (
+        raw.dropna(subset=["alarm_box_number", "incident_borough"])
+        .groupBy("alarm_box_number", "incident_borough")
+        .count()
+        .groupBy("alarm_box_number")
+        .agg(
+            F.min_by("incident_borough", F.struct(-F.col("count"), "incident_borough")).alias("suggested_area"),
+            (F.max("count") / F.sum("count")).alias("box_share"),
+        )
+    )
+    unplaced = accepted(raw, NYC).where(F.isnull("incident_borough")).select("seq", "alarm_box_number")
+    suggested = lookup(unplaced, materialize(usual), "alarm_box_number", "left")
+    return suggested.select("seq", "alarm_box_number", "suggested_area", "box_share")

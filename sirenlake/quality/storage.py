@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from sirenlake.cities import CITIES
+from sirenlake.functions.times import minute_of_day, real_date
+from sirenlake.operators.joins import lookup
 from sirenlake.operators.period_means import both_cities
 from sirenlake.operators.star import area_ids
+from sirenlake.schemas import LA_HISTORY, NYC_HISTORY
 from sirenlake.session import materialize
 from sirenlake.sources import bodies
 from sirenlake.sources.archive import Archive, input_archive
-from sirenlake.sources.inputs import read_star
+from sirenlake.sources.inputs import read_input, read_star
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _TEXT_MARK = "'"
@@ -36,7 +39,7 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         unnamed_area=stored & F.isnull("area"),
         repeated_area_name=F.col("id") > F.col("area_id"),
     )
-    return incidents.union(areas)
+    return incidents.select("problem", "id", "n_links").union(areas.select("problem", "id", "n_links"))
 
 
 def _link_counts(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -45,9 +48,56 @@ def _link_counts(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return sides.groupBy("id").agg(F.count_if(~F.col("stored")).alias("n_links"), F.max("stored").alias("is_stored"))
 
 
-def _problems(ids: DataFrame, **conditions: Column) -> DataFrame:
+def _problems(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """Each row once for every condition that it meets, whose name becomes its ``problem``."""
     problem = F.explode(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return ids.select(problem.alias("problem"), "id", "n_links").where(F.col("problem").isNotNull())
+    return rows.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def stored_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored incidents have each kind of doubtful value, since the loads validate so little."""
+    minutes = F.col("response_minutes")
+    checks = {
+        "bad_time": minute_of_day(F.col("time_hhmm")).isNull(),
+        "no_minutes": minutes.isNull(),
+        "zero_minutes": minutes == 0,
+        "negative_minutes": minutes < 0,
+        "over_an_hour": minutes > 60,
+    }
+    bad_date = real_date(F.col("incident_date")).isNull()
+    nyc = _problems(read_input(spark, data_dir, NYC_HISTORY), bad_date=bad_date, **checks)
+    la = _problems(read_input(spark, data_dir, LA_HISTORY), **checks)
+    return (
+        both_cities(nyc, la, ["problem", "incident_id"])
+        .groupBy("city", "problem")
+        .agg(F.count("*").alias("num_incidents"), F.min("incident_id").alias("first_id"))
+    )
+
+
+def la_reappended_rows(spark: SparkSession, data_dir: str, run_length: int = 3) -> DataFrame:
+    """The stored LA rows that a rerun appended again, each with the ``original_id`` that it repeats.
+
+    The table has no natural key, and single rows agree by chance. A row counts as a repeat if it lies in
+    a run of ``run_length`` consecutive ids whose times and minutes all equal those of an earlier run.
+    """
+    place = F.explode(F.sequence(F.lit(0), F.lit(run_length - 1)))
+    content = F.sort_array(F.collect_list(F.struct("place", "time_hhmm", "response_minutes")))
+    runs = materialize(
+        read_input(spark, data_dir, LA_HISTORY)
+        .withColumn("place", place)
+        .groupBy((F.col("incident_id") - F.col("place")).alias("start"))
+        .agg(content.alias("content"))
+        .where(F.size("content") == run_length)
+        .select("start", F.md5(F.to_json("content")).alias("digest"))
+    )
+    repeated = runs.groupBy("digest").agg(F.min("start").alias("first_start"), F.count("*").alias("n")).where("n > 1")
+    return (
+        lookup(runs, materialize(repeated), "digest")
+        .where(F.col("start") > F.col("first_start"))
+        .withColumn("place", place)
+        .groupBy((F.col("start") + F.col("place")).alias("incident_id"))
+        .agg(F.min(F.col("first_start") + F.col("place")).alias("original_id"))
+    )
 
 
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", conf)
+    return build_session("local[*,2]", conf)
 
 
 @pytest.fixture

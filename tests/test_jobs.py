@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from sirenlake.cities import LA, NYC
 from sirenlake.plans import la, merges, nyc, reporting
@@ -148,6 +149,19 @@ def test_la_batches_load_once_and_without_gaps_across_a_stop(spark, store):
     assert (store.read(rejects_table(LA)).count(), store.snapshot().version) == (1, 2)
 
 
+def test_a_load_whose_tasks_die_and_are_retried_gives_the_same_tables(spark, store, tmp_path):
+    def dies_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    records = in_order([fire(seconds=str(n), area=f"AREA {n % 3}") for n in range(40)])
+    raw, unbroken = frame(spark, NYC_RAW, records).coalesce(2), Store(spark, str(tmp_path / "unbroken"))
+    nyc.append_delivery(unbroken, raw, "all")
+    nyc.append_delivery(store, raw.mapInArrow(dies_on_the_first_attempt, raw.schema), "all")
+    assert star_rows(store) == star_rows(unbroken)
+
+
 def test_appending_to_the_star_skips_dangling_ids_and_adds_nothing_twice(spark, store, tmp_path):
     tables = write_tables(
         tmp_path / "tables",
