@@ -50,7 +50,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     for name in args.city or _CITY_NAMES:
         city, url = _city(name, args), getattr(args, f"{name}_url")
         if url:
-            pages[city] = HttpFeed(url, city.feed_filter).fetch(page_range(spark, args.last_page, args.first_page))
+            pages[city] = HttpFeed(url, city.feed_filter).fetch(page_range(spark, args.first_page, args.last_page))
         elif args.data_dir:
             pages[city] = recorded_pages(spark, args.data_dir, city)
         else:
@@ -272,5 +272,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
-    except FeedError as error:
+    except (FeedError, FileExistsError) as error:
         raise SystemExit(str(error)) from error

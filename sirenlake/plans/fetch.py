@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,13 @@ def backfill(feed: PagedFeed, archive: Archive, files_per_step: int = FILES_PER_
     Page numbers decide the files, so the archive itself shows what is still to do and no page is stored
     twice. Each step saves the files whose pages all came, and then raises :class:`FeedError` if any failed.
     """
-    last_page, step = _planned_pages(feed, archive), files_per_step * PAGES_PER_FILE
-    saved = archive.loose_ids()
-    for first in range(1, last_page + 1, step):
-        planned = _with_file_id(page_range(archive.spark, min(first + step - 1, last_page), first))
-        _save_complete_files(feed.fetch(planned.join(saved, "file_id", "left_anti").select("page_id")), archive)
+    last_page = _planned_pages(feed, archive)
+    missing = sorted(set(range(1, -(-last_page // PAGES_PER_FILE) + 1)) - set(archive.loose_ids()))
+    for start in range(0, len(missing), files_per_step):
+        file_ids = missing[start : start + files_per_step]
+        first, last = (file_ids[0] - 1) * PAGES_PER_FILE + 1, min(file_ids[-1] * PAGES_PER_FILE, last_page)
+        wanted = _with_file_id(page_range(archive.spark, first, last)).where(F.col("file_id").isin(file_ids))
+        _save_complete_files(feed.fetch(wanted.select("page_id")), archive)
 
 
 def _save_complete_files(pages: DataFrame, archive: Archive) -> None:
@@ -73,11 +77,14 @@ def backfilled_records(archive: Archive, fields: list[str] | None = None) -> Dat
 
 def _planned_pages(feed: PagedFeed, archive: Archive) -> int:
     """The feed's length when the backfill began; restarts keep to it although the feed goes on growing."""
-    plan = f"{archive.folder}/_backfill_pages"
-    if not files.exists(archive.spark, plan):
+    spark, path = archive.spark, f"{archive.folder}/_backfill.json"
+    if not files.exists(spark, path):
         archive.require_empty()
-        files.write_text(archive.spark, plan, str(feed.page_count()))
-    return int(files.read_text(archive.spark, plan))
+        files.write_text(spark, path, json.dumps({"feed": feed.identity, "pages": feed.page_count()}))
+    plan = json.loads(files.read_text(spark, path))
+    if plan["feed"] != feed.identity:
+        raise FeedError(f"{archive.folder} is a backfill of {plan['feed']}, not of {feed.identity}")
+    return plan["pages"]
 
 
 def _fetch_recorded(spark: SparkSession, data_dir: str, out_dir: str | None, city: City) -> Archive:

@@ -67,9 +67,9 @@ def batch_totals(snapshot: Snapshot) -> DataFrame:
 
 def append_from_archive(transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL) -> list[DataFrame]:
     """Append what the archive holds, and return the report section computed from the whole table."""
-    delivery = f"{LA_INCIDENTS.name}/{files.qualified(archive.spark, archive.folder or archive.packed)}"
+    delivery = files.qualified(archive.spark, archive.folder or archive.packed)
     if options.only_new_files:
-        archive = replace(archive, after=transaction.last_claimed(delivery))
+        archive = replace(archive, after=transaction.last_claimed(LA_INCIDENTS, delivery))
     records, unreadable = archive.read(LA.load_fields)
     raw, _ = concurrently(
         transaction.spark,
@@ -82,7 +82,7 @@ def append_from_archive(transaction: Transaction, archive: Archive, options: Loa
         lambda: append_responses(transaction, raw, wrap_midnight=options.wrap_midnight),
     )
     if last_file_id is not None and options.limit is None:
-        transaction.claim(delivery, last_file_id)
+        transaction.claim(LA_INCIDENTS, delivery, last_file_id)
     return [means_section(period_means(transaction.read(LA_INCIDENTS)), LA)]
 
 

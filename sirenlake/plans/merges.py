@@ -59,7 +59,7 @@ def merge_versions(store: Store, raw: DataFrame, delivery: str) -> None:
     has_number = F.coalesce(F.col("incident_number") != "", F.lit(False))
     versions = raw.where(has_number).withColumns({"first_seq": F.col("seq"), "n_records": F.lit(1)})
     with store.transaction() as transaction:
-        if transaction.claim(f"{CURRENT_RECORDS.name}/{delivery}"):
+        if transaction.claim(CURRENT_RECORDS, delivery):
             totals = {"first_seq": F.min("first_seq"), "n_records": F.sum("n_records")}
             concurrently(
                 store.spark,
@@ -80,7 +80,7 @@ def merge_daily_summary(store: Store, raw: DataFrame, delivery: str) -> None:
         .withColumn("n_added", F.col("num_incidents"))
     )
     with store.transaction() as transaction:
-        if transaction.claim(f"{DAILY_SUMMARY.name}/{delivery}"):
+        if transaction.claim(DAILY_SUMMARY, delivery):
             totals = {"num_incidents": F.sum("num_incidents"), "total_minutes": F.sum("total_minutes")}
             fold_into(transaction, DAILY_SUMMARY, days, totals, latest=["last_batch", "n_added"])
 

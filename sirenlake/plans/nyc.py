@@ -34,11 +34,6 @@ def stored_star(snapshot: Snapshot) -> Star:
     return Star(incidents, snapshot.read(INCIDENT_AREAS), snapshot.read(AREAS))
 
 
-def clear_star(transaction: Transaction) -> None:
-    for table in (NYC_INCIDENTS, INCIDENT_AREAS, AREAS, rejects_table(NYC)):
-        transaction.clear(table)
-
-
 def append_incidents(transaction: Transaction, raw: DataFrame, city: City = NYC) -> DataFrame:
     """Append the fires among ``raw`` in ``seq`` order, quarantine the rejects, and return the new rows.
 
@@ -74,10 +69,16 @@ def append_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> N
     transaction.append(INCIDENT_AREAS, build_links(incidents, transaction.read(AREAS)))
 
 
+def rebuild_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> None:
+    """Replace all three tables and the quarantine by what ``raw`` gives."""
+    transaction.drop(NYC_INCIDENTS, INCIDENT_AREAS, AREAS, rejects_table(city))
+    append_star(transaction, raw, city)
+
+
 def append_delivery(store: Store, raw: DataFrame, delivery: str) -> None:
     """Add a named delivery of raw records to the three tables, unless they already hold it."""
     with store.transaction() as transaction:
-        if transaction.claim(f"{NYC_INCIDENTS.name}/{delivery}"):
+        if transaction.claim(NYC_INCIDENTS, delivery):
             append_star(transaction, raw)
 
 
@@ -98,8 +99,7 @@ def rebuild_from_archive(
         lambda: materialize(records),
         lambda: transaction.replace(unreadable_files_table(city), unreadable),
     )
-    clear_star(transaction)
-    append_star(transaction, raw if options.limit is None else up_to_nth_fire(raw, options.limit, city), city)
+    rebuild_star(transaction, raw if options.limit is None else up_to_nth_fire(raw, options.limit, city), city)
     star = stored_star(transaction)
     return [counts_section(star.count_by_area()), means_section(period_means(star.incidents), city)]
 
@@ -128,7 +128,7 @@ def nyc_incident_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rebuild the incident table from ``nyc_raw``. Links to the earlier incidents go with them."""
     store = open_store(spark, out_dir)
     with store.transaction() as transaction:
-        clear_star(transaction)
+        transaction.drop(NYC_INCIDENTS, INCIDENT_AREAS, rejects_table(NYC))
         append_incidents(transaction, read_input(spark, data_dir, NYC_RAW))
     return _incident_columns(store.read(NYC_INCIDENTS))
 
@@ -137,8 +137,7 @@ def nyc_area_link_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rebuild all three tables from ``nyc_raw``, and list every link with its area's name."""
     store = open_store(spark, out_dir)
     with store.transaction() as transaction:
-        clear_star(transaction)
-        append_star(transaction, read_input(spark, data_dir, NYC_RAW))
+        rebuild_star(transaction, read_input(spark, data_dir, NYC_RAW))
     star = stored_star(store.snapshot())
     return lookup(star.links, star.areas, "area_id").select("incident_id", "area_id", "area")
 

@@ -28,15 +28,15 @@ LONGEST_PLAUSIBLE_MINUTES = 6 * 60
 
 def reject_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the records that either city's load must skip, and list each with its reason."""
+    rejects = {
+        rejects_table(city): validation.rejected(read_input(spark, data_dir, raw_table(city)), city) for city in CITIES
+    }
     store = open_store(spark, out_dir)
     with store.transaction() as transaction:
-        rejects = {}
-        for city in CITIES:
-            transaction.clear(rejects_table(city))
-            rejects[rejects_table(city)] = validation.rejected(read_input(spark, data_dir, raw_table(city)), city)
+        transaction.drop(*rejects)
         transaction.append_all(rejects)
     snapshot = store.snapshot()
-    return both_cities(*(snapshot.read(rejects_table(city)) for city in CITIES), ["seq", "reason"])
+    return both_cities(*map(snapshot.read, rejects), ["seq", "reason"])
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

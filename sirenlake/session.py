@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -61,12 +62,13 @@ def shared_folder(spark: SparkSession) -> str:
     since files on one machine's disk would be lost with that machine.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sirenlake-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -79,15 +79,14 @@ class Archive:
         reader = self._file_session.readStream.schema(_BINARY_FILE).options(**options)
         return _bodies(reader.load(self.folder, format="binaryFile", recursiveFileLookup=True))
 
-    def loose_ids(self) -> DataFrame:
+    def loose_ids(self) -> list[int]:
         """The ``file_id`` of every loose file, from the listing alone."""
-        ids = _listed_ids(self._loose_files()) if self._exists(self.folder) else []
-        return self._id_table(ids)
+        return _listed_ids(self._loose_files()) if self._exists(self.folder) else []
 
     def last_file_id(self) -> int:
         """The highest ``file_id``, 0 for an empty archive. No body is read."""
-        last_loose = max(_listed_ids(self._loose_files()), default=0) if self._exists(self.folder) else 0
-        return max(last_loose, highest(self._packed_files(), "file_id") if self._exists(self.packed) else 0)
+        last_packed = highest(self._packed_files(), "file_id") if self._exists(self.packed) else 0
+        return max([last_packed, *self.loose_ids()])
 
     def decode(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Every file with its ``status``, ``n_records`` and ``responses``, holding the given fields."""
@@ -104,7 +103,7 @@ class Archive:
 
     def require_empty(self) -> None:
         """Refuse to be the target of a job that would repeat or interleave with what is already here."""
-        if self._exists(self.folder) and _listed_ids(self._loose_files()):
+        if self.loose_ids():
             raise FileExistsError(f"{self.folder} already holds archive files")
 
     def append_responses(self, responses: DataFrame, order_by: str, file_bytes: int = FILE_BYTES) -> None:
@@ -152,11 +151,8 @@ class Archive:
         return self._file_session.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
 
     def _blank_files(self, scan: DataFrame) -> DataFrame:
-        unscanned = self._id_table(_listed_ids(scan)).join(scan.select(_file_id()), "file_id", "left_anti")
-        return unscanned.withColumn("body", F.lit(""))
-
-    def _id_table(self, ids: list[int]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64())}))
+        listed = self.spark.createDataFrame(pa.table({"file_id": pa.array(_listed_ids(scan), pa.int64())}))
+        return listed.join(scan.select(_file_id()), "file_id", "left_anti").withColumn("body", F.lit(""))
 
 
 def open_archive(spark: SparkSession, city: City, path: str) -> Archive:

@@ -41,6 +41,10 @@ class FeedError(RuntimeError):
 class PagedFeed(Protocol):
     """A feed that filters its records and then hands them out in pages numbered from 1."""
 
+    @property
+    def identity(self) -> str:
+        """Equal for two feeds only if a page number means the same records in both."""
+
     def page_count(self) -> int:
         """How many pages the feed has now."""
 
@@ -75,6 +79,10 @@ class HttpFeed:
     backoff_seconds: float = 2.0
     transport: Callable[[str], Answer] = http_get
 
+    @property
+    def identity(self) -> str:
+        return self._url({"$limit": self.page_size})
+
     def page_count(self) -> int:
         status, body = self._get({"$select": "count(*) AS n"})
         if status != HTTPStatus.OK:
@@ -93,11 +101,13 @@ class HttpFeed:
                 status, body = self._get({"$order": ":id", "$limit": self.page_size, "$offset": offset})
                 yield pa.record_batch([[page_id], [status], [body]], schema=schema)
 
+    def _url(self, parameters: dict[str, str | int]) -> str:
+        return f"{self.url}?{urlencode({**self.where.parameters(), **parameters})}"
+
     def _get(self, parameters: dict[str, str | int]) -> Answer:
-        url = f"{self.url}?{urlencode({**self.where.parameters(), **parameters})}"
         for attempt in range(self.attempts):
             time.sleep(attempt * self.backoff_seconds)
-            status, body = self.transport(url)
+            status, body = self.transport(self._url(parameters))
             if not _is_transient(status):
                 break
         return status, body
@@ -107,7 +117,7 @@ def _is_transient(status: int | None) -> bool:
     return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
 
 
-def page_range(spark: SparkSession, last: int, first: int = 1) -> DataFrame:
+def page_range(spark: SparkSession, first: int, last: int) -> DataFrame:
     """The ``page_id`` values from ``first`` to ``last``."""
     return spark.range(first, last + 1).toDF("page_id")
 

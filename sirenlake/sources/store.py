@@ -39,7 +39,7 @@ class _Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     patches: dict[str, list[str]] = field(default_factory=dict)
     documents: dict[str, str] = field(default_factory=dict)
-    deliveries: dict[str, int] = field(default_factory=dict)
+    deliveries: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -81,9 +81,9 @@ class Snapshot:
         ids = [self.read(table).select(column) for table in tables if self.has_table(table)]
         return highest(reduce(DataFrame.union, ids), column) if ids else 0
 
-    def last_claimed(self, delivery: str) -> int | None:
-        """The highest number under which the delivery was claimed, if it ever was."""
-        return self._manifest.deliveries.get(delivery)
+    def last_claimed(self, table: Table, delivery: str) -> int | None:
+        """The highest number under which the table took in the delivery, if it ever did."""
+        return self._manifest.deliveries.get(table.name, {}).get(delivery)
 
     def document(self, name: str) -> str | None:
         """The path of the current edition of a text document, if there is one."""
@@ -135,7 +135,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only rows, and return them as written."""
-        self.clear(table)
+        self._clear(table)
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -165,13 +165,15 @@ class Transaction(Snapshot):
         if len(patches) > MAX_PATCHES:
             self.replace(table, self.read(table))
 
-    def clear(self, table: Table) -> None:
-        self._manifest.folders.pop(table.name, None)
-        self._manifest.patches.pop(table.name, None)
+    def drop(self, *tables: Table) -> None:
+        """Forget the tables and the deliveries that they took in."""
+        for table in tables:
+            self._clear(table)
+            self._manifest.deliveries.pop(table.name, None)
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table as a shallow copy of the Parquet data at ``path``, which is only ever read."""
-        self.clear(table)
+        self._clear(table)
         self._manifest.folders[table.name] = [files.qualified(self.spark, path)]
 
     def write_document(self, name: str, lines: DataFrame) -> None:
@@ -183,15 +185,15 @@ class Transaction(Snapshot):
         files.publish(self.spark, f"{draft}/{part}", f"{draft}.txt")
         self._manifest.documents[name] = f"{edition}.txt"
 
-    def claim(self, delivery: str, number: int = 0) -> bool:
-        """Note that this commit takes in a delivery; false if an earlier commit already did.
+    def claim(self, table: Table, delivery: str, number: int = 0) -> bool:
+        """Note that the table takes in a delivery with this commit; false if it already has.
 
         A series of deliveries, such as a stream's batches, shares one name and counts ``number`` up.
         """
-        last = self.last_claimed(delivery)
+        last = self.last_claimed(table, delivery)
         if last is not None and last >= number:
             return False
-        self._manifest.deliveries[delivery] = number
+        self._manifest.deliveries.setdefault(table.name, {})[delivery] = number
         return True
 
     def commit(self) -> None:
@@ -199,6 +201,10 @@ class Transaction(Snapshot):
         if manifest != self._before:
             files.write_text(self.spark, _commit_path(self.root, self.version + 1), json.dumps(manifest, indent=2))
 
+    def _clear(self, table: Table) -> None:
+        self._manifest.folders.pop(table.name, None)
+        self._manifest.patches.pop(table.name, None)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = self._new_path(table.name)
         table.conform(rows).write.parquet(self._absolute(folder))

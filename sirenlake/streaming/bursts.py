@@ -79,7 +79,7 @@ def _with_burst_start(spans: DataFrame) -> DataFrame:
 def start_alarm_box_bursts(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the stored bursts current. A late call counts however late it is, and may join two bursts."""
     raw = read_inbox(store.spark, inbox, NYC_RAW, pace).where(F.col(_BOX).isNotNull())
-    return start(BURSTS.name, timed_calls(raw).select(_BOX, "call_millis"), store, merge_calls, pace)
+    return start(BURSTS, timed_calls(raw).select(_BOX, "call_millis"), store, merge_calls, pace)
 
 
 def read_bursts(store: Store) -> DataFrame:

@@ -60,7 +60,7 @@ def start_archive_ingest(folder: str, store: Store, pace: Pace = CATCH_UP) -> St
         )
 
     stream = bodies.decode(archive.watch(**pace.source_options), bodies.record_type(NYC.load_fields), NYC.nested)
-    return start(INGESTED_FIRES.name, stream.drop("body"), store, write, pace)
+    return start(INGESTED_FIRES, stream.drop("body"), store, write, pace)
 
 
 def start_distinct_records(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -75,7 +75,7 @@ def start_distinct_records(inbox: str, store: Store, pace: Pace = CATCH_UP) -> S
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(DISTINCT_RECORDS, batch)
 
-    return start(DISTINCT_RECORDS.name, unseen, store, write, pace)
+    return start(DISTINCT_RECORDS, unseen, store, write, pace)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

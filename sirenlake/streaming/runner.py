@@ -47,14 +47,14 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> Dat
 
 
 def start(
-    name: str,
+    table: Table,
     stream: DataFrame,
     store: Store,
     write: Callable[[Transaction, DataFrame], object],
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``write`` on each micro-batch of ``stream`` in a transaction of its own.
+    """Keep ``table`` current by running ``write`` on each micro-batch, in a transaction of its own.
 
     The batch's number is committed with its rows, so a batch that Spark replays after a stop is not
     written twice.
@@ -62,11 +62,11 @@ def start(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as transaction:
-            if transaction.claim(f"stream/{name}", batch_id):
+            if transaction.claim(table, "stream", batch_id):
                 write(transaction, batch)
             else:
                 # The replay still has to run, or the state store would miss this batch.
                 batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).trigger(**pace.trigger).foreachBatch(commit)
-    return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+    return writer.start(checkpointLocation=f"{store.root}/_streams/{table.name}")

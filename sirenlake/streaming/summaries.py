@@ -52,7 +52,7 @@ def start_la_period_means(inbox: str, store: Store, pace: Pace = CATCH_UP) -> St
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.replace(LA_PERIOD_MEANS, batch.withColumnRenamed("num_incidents", "num_responses"))
 
-    return start(LA_PERIOD_MEANS.name, means, store, write, pace, output_mode="complete")
+    return start(LA_PERIOD_MEANS, means, store, write, pace, output_mode="complete")
 
 
 def start_city_comparison(nyc_inbox: str, la_inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -63,7 +63,7 @@ def start_city_comparison(nyc_inbox: str, la_inbox: str, store: Store, pace: Pac
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.replace(CITY_COMPARISON, side_by_side(batch))
 
-    return start(CITY_COMPARISON.name, feed_period_means(nyc, la), store, write, pace, output_mode="complete")
+    return start(CITY_COMPARISON, feed_period_means(nyc, la), store, write, pace, output_mode="complete")
 
 
 def start_area_counts(inbox: str, areas: DataFrame, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -78,7 +78,7 @@ def start_area_counts(inbox: str, areas: DataFrame, store: Store, pace: Pace = C
     def write(transaction: Transaction, batch: DataFrame) -> None:
         transaction.upsert(AREA_COUNTS, batch.join(area_ids(areas), "area", "left"))
 
-    return start(AREA_COUNTS.name, counts, store, write, pace, output_mode="update")
+    return start(AREA_COUNTS, counts, store, write, pace, output_mode="update")
 
 
 def start_dated_windows(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -108,4 +108,4 @@ def start_dated_windows(inbox: str, store: Store, pace: Pace = CATCH_UP) -> Stre
 
     fires = nyc_fires(read_inbox(store.spark, inbox, NYC_RAW, pace))
     stream = fires.select("incident_date", "time_hhmm", *UNDATED_FIRES.columns)
-    return start(DATED_WINDOWS.name, stream, store, write, pace)
+    return start(DATED_WINDOWS, stream, store, write, pace)

@@ -87,7 +87,7 @@ def test_good_pages_follow_the_old_files_unchanged(spark, store, tmp_path, city,
     with store.transaction() as transaction:
         archive_pages(transaction, frame(spark, FEED_PAGES, pages[::-1]), archive)
     assert written_files(archive.folder) == [added]
-    assert rows(archive.loose_ids()) == [(7,), (8,)]
+    assert archive.loose_ids() == [7, 8]
     assert rows(store.read(failed_pages_table(city)), "page_id", "status") == failed
     assert (tmp_path / "archive" / "7.json").read_text() == "<html>"
 

@@ -1,6 +1,7 @@
 """The paged feed, over a made-up transport instead of a network."""
 
 import json
+from dataclasses import replace
 from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError, URLError
@@ -52,7 +53,7 @@ def test_a_backfill_keeps_its_finished_steps_and_stops_at_the_failed_one(spark,
     fires, archive = [fire()] * 40, Archive(spark, NYC, str(tmp_path / "archive"))
     with pytest.raises(feed.FeedError):
         backfill(endpoint(fires, tmp_path / "first", down_at_offset=18), archive, files_per_step=1)
-    assert rows(archive.loose_ids()) == [(1,)]
+    assert archive.loose_ids() == [1]
     backfill(endpoint(fires, tmp_path / "second"), archive, files_per_step=2)
     assert backfilled_records(archive).count() == 40
 
@@ -63,6 +64,13 @@ def test_a_backfill_refuses_an_archive_with_other_files(spark, tmp_path):
         backfill(endpoint([fire()], tmp_path / "log"), archive)
 
 
+def test_a_backfill_is_not_resumed_with_other_pages(spark, tmp_path):
+    archive, first = Archive(spark, NYC, str(tmp_path / "archive")), endpoint([], tmp_path / "log")
+    backfill(first, archive)
+    with pytest.raises(feed.FeedError, match="is a backfill of"):
+        backfill(replace(first, page_size=3), archive)
+
+
 def test_transient_failures_are_retried_and_the_filter_is_sent():
     answers, asked = [(None, None), (429, None), (200, '[{"n": "2001"}]')], []
 

@@ -35,12 +35,12 @@ def test_append_keeps_rows_and_replace_does_not(store, names):
 
 def test_nothing_of_a_stopped_transaction_shows(store, names):
     with pytest.raises(KeyboardInterrupt), store.transaction() as transaction:
-        transaction.claim("monday")
+        transaction.claim(NAMES, "monday")
         transaction.append(NAMES, names((1, "a")))
         assert (transaction.read(NAMES).count(), store.read(NAMES).count()) == (1, 0)
         raise KeyboardInterrupt
     assert store.read(NAMES).count() == 0
-    assert store.snapshot().last_claimed("monday") is None
+    assert store.snapshot().last_claimed(NAMES, "monday") is None
 
 
 def test_the_later_of_two_writers_fails(store, names):
@@ -55,10 +55,18 @@ def test_a_delivery_is_claimed_once_and_a_replay_commits_nothing(store):
     for number in range(10):
         for is_first in (True, False):
             with store.transaction() as transaction:
-                assert transaction.claim("stream", number) == is_first
+                assert transaction.claim(NAMES, "stream", number) == is_first
         assert store.snapshot().version == number + 1
 
 
+def test_a_rewritten_table_remembers_its_deliveries_and_a_dropped_one_does_not(store, names):
+    with store.transaction() as transaction:
+        assert transaction.claim(NAMES, "monday") and transaction.claim(OTHER, "monday")
+        transaction.replace(NAMES, names((1, "a")))
+        transaction.drop(OTHER)
+        assert not transaction.claim(NAMES, "monday") and transaction.claim(OTHER, "monday")
+
+
 @pytest.mark.parametrize("max_patches", [1, 16])
 def test_upserts_insert_update_and_remove(store, names, monkeypatch, max_patches):
     monkeypatch.setattr(store_module, "MAX_PATCHES", max_patches)
