@@ -21,7 +21,10 @@ WRONG_LAYOUT = "wrong_layout"
 
 
 def record_type(fields: Sequence[str]) -> StructType:
-    """Records with the given keys, all as text. Other keys are skipped; missing ones are null."""
+    """Records with the given keys, all as text. Other keys are skipped; missing ones are null.
+
+    A value that is no string reads as compact JSON, with fractions spelt as doubles: 2.50 gives ``2.5``.
+    """
     return StructType([StructField(field, StringType()) for field in fields])
 
 
