@@ -42,11 +42,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
 
     The table is measured, and broadcast only if it is small. Otherwise this is :func:`join_skewed`.
     """
-    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     return join_skewed(rows, table, on, how)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table of plain columns against ``MAX_BROADCAST_BYTES``."""
     text = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))
-    return df.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(df.columns))).first()[0] or 0
+    size = df.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(df.columns))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenlake.operators.joins import fits_broadcast
 from sirenlake.session import materialize
 
 BLOCK_BITS = 14
-MAX_COLLECTED_BLOCKS = 20_000
+MAX_COLLECTED_BLOCKS = 4096
 
 _KEY_BITS = 64
 
@@ -32,6 +33,7 @@ def with_total_before(
     ``order_by`` names non-null whole-number columns that together are unique. Rows that differ only in
     the low ``block_bits`` bits of the last one form a block, so no block exceeds ``2 ** block_bits`` rows
     whatever the keys are. One narrow pass sums the blocks; each block is then finished by one task.
+    With ``block_bits`` of 0 the narrow pass does all the work, which suits rows too heavy to sort.
     """
     return _total_before(df, list(order_by), weight, name, block_bits, _KEY_BITS)
 
@@ -55,13 +57,11 @@ def _total_before(
         starts = F.broadcast(df.sparkSession.createDataFrame(head))
     else:
         starts = _total_before(totals, blocks, F.col(total), start, BLOCK_BITS, block_key_bits)
+        starts = starts.hint("broadcast" if fits_broadcast(totals) else "merge")
 
     earlier = Window.partitionBy(*blocks).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        df.join(starts.drop(total), blocks)
-        .select(*df.columns, (F.col(start) + F.sum(weight).over(earlier) - weight).alias(name))
-        .drop(block)
-    )
+    before = F.col(start) + (F.sum(weight).over(earlier) - weight if block_bits else 0)
+    return df.join(starts.drop(total), blocks).select(*df.columns, before.alias(name)).drop(block)
 
 
 def with_range_no(df: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -28,9 +28,6 @@ from sirenlake.sources.inputs import input_path
 
 FILE_BYTES = 4 * 2**20
 
-# Files and pages are heavy rows, so they are numbered in blocks of at most 256.
-_BLOCK_BITS = 8
-
 # Where a path holds its file's id: in the name of a file_id=... folder, else as the last number of its own name.
 _ID_PATTERNS = (r"/file_id=(-?[0-9]+)/[^/]*$", r"((?:(?<=/)-)?[0-9]+)[^/0-9]*$")
 _URL_ESCAPE = "%[0-9A-F]{2}"
@@ -112,7 +109,7 @@ class Archive:
         Each row's ``body`` is a valid JSON list of ``n_records`` records and is stored verbatim.
         ``responses`` is read twice.
         """
-        placed = with_total_before(responses, [order_by], F.octet_length("body"), "offset", _BLOCK_BITS)
+        placed = with_total_before(responses, [order_by], F.octet_length("body"), "offset", block_bits=0)
         file_id = whole_div(F.col("offset"), file_bytes) + (self.last_file_id() + 1)
         self.add_files(self.bundle(placed.withColumn("file_id", file_id), order_by="offset"))
 
@@ -168,7 +165,7 @@ def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str |
 
 def numbered_records(decoded: DataFrame) -> DataFrame:
     """Explode decoded files into records whose ``seq`` counts from 0 without gaps, in archive order."""
-    placed = with_total_before(decoded, ["file_id"], F.col("n_records"), "seq", _BLOCK_BITS)
+    placed = with_total_before(decoded, ["file_id"], F.col("n_records"), "seq", block_bits=0)
     records = bodies.explode_records(placed, keep=["seq", "file_id"])
     return records.withColumn("seq", F.col("seq") + F.col("record_no") - 1)
 

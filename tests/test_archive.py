@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlake.cities import LA, NYC
 from sirenlake.plans import upkeep
@@ -47,6 +48,12 @@ def test_files_are_read_in_numeric_order_and_damage_stays_local(spark, tmp_path)
     assert {path.name for path in (tmp_path / "2024 files").iterdir()} == set(contents)
 
 
+def test_the_records_of_a_few_files_stay_spread_over_tasks(spark, tmp_path):
+    records, _ = Archive(spark, LA, write_files(tmp_path, {f"{n}.json": [record(n)] for n in range(8)})).read()
+    tasks = records.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(8, spark.sparkContext.defaultParallelism) / 2
+
+
 def test_a_single_file_is_an_archive(spark, tmp_path):
     write_files(tmp_path, {"records.json": [record(1), record(2)]})
     records, _ = Archive(spark, LA, str(tmp_path / "records.json")).read()

@@ -37,10 +37,12 @@ def test_numbering_is_gapless_for_any_keys(spark, block_limit):
     assert rows(numbered) == [(*key, number) for number, key in enumerate(sorted(keys), 41)]
 
 
-def test_total_before_adds_up_the_earlier_weights(spark, block_limit):
+@pytest.mark.parametrize("block_bits", [0, 4])
+def test_total_before_adds_up_the_earlier_weights(spark, monkeypatch, block_limit, block_bits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     weights = sorted((key, key % 7) for key in scattered_keys(100))
     df = spark.createDataFrame(weights[::-1], "key long, weight long")
-    totals = ordering.with_total_before(df, ["key"], F.col("weight"), "before", block_bits=4)
+    totals = ordering.with_total_before(df, ["key"], F.col("weight"), "before", block_bits=block_bits)
     assert [row[2] for row in rows(totals)] == list(accumulate((weight for _, weight in weights[:-1]), initial=0))
 
 
