@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 1000
 
@@ -47,6 +47,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
     return join_skewed(rows, table, on, how)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``rows`` that equal none of ``seen``, with null equal to null. Neither table repeats a row.
+
+    If the rows are few enough to broadcast, ``seen`` is only scanned and never shuffled.
+    """
+    offered, known = (df.select(F.struct(*rows.columns).alias("row")) for df in (rows, seen))
+    if fits_broadcast(rows):
+        known = known.join(F.broadcast(offered), "row", "left_semi")
+    return join_large(offered, known, "row", "left_anti").select("row.*")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table of plain columns against ``MAX_BROADCAST_BYTES``."""
     text = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.cities import LA, NYC
 from sirenlake.functions.numbers import MINUTES_TYPE
+from sirenlake.operators.joins import unseen_rows
 from sirenlake.operators.validation import nyc_fires, rejected
 from sirenlake.schemas import LA_RAW, Table, unreadable_files_table
-from sirenlake.session import materialize, tuned
+from sirenlake.session import materialize
 from sirenlake.sources import bodies
 from sirenlake.sources.archive import Archive
 from sirenlake.sources.store import Store, Transaction
@@ -29,13 +27,6 @@ INGEST_REJECTS = Table("nyc_ingest_rejects", {**_PLACE, "reason": "string", "rec
 UNREADABLE_FILES = unreadable_files_table(NYC)
 DISTINCT_RECORDS = Table("la_distinct_records", dict.fromkeys(LA.fields, "string"))
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_archive_ingest(folder: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Load the fires of NYC archive files as they land; quarantine rejected records and unreadable files.
@@ -66,18 +57,12 @@ def start_archive_ingest(folder: str, store: Store, pace: Pace = CATCH_UP) -> St
 def start_distinct_records(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Store each LA record once, however long after the first copy another arrives.
 
-    Every record is remembered for good, so the state lives on disk rather than on the heap. Copies are
-    thinned out within each task first, or a heavily repeated record would swamp one partition.
+    The stored table is the memory, so no state grows with the stream. Every micro-batch scans that table
+    once, which favours few large batches.
     """
-    records = read_inbox(tuned(store.spark, _STATE_ON_DISK), inbox, LA_RAW, pace).select(*LA.fields)
-    unseen = records.mapInArrow(_distinct_per_batch, DISTINCT_RECORDS.ddl).dropDuplicates()
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(DISTINCT_RECORDS, batch)
-
-    return start(DISTINCT_RECORDS, unseen, store, write, pace)
-
+        records = materialize(batch.distinct())
+        transaction.append(DISTINCT_RECORDS, unseen_rows(records, transaction.read(DISTINCT_RECORDS)))
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    return start(DISTINCT_RECORDS, read_inbox(store.spark, inbox, LA_RAW, pace).select(*LA.fields), store, write, pace)

@@ -60,6 +60,14 @@ def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark,
     assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) <= 20_000 / 8
 
 
+@pytest.mark.parametrize("max_bytes", [0, 2**20])
+def test_unseen_rows_tell_null_from_empty_text(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    offered = spark.createDataFrame([(None, None), (None, ""), ("", None), ("a", "b")], "x string, y string")
+    seen = spark.createDataFrame([(None, None), ("", None), ("b", "a")], offered.schema)
+    assert rows(joins.unseen_rows(offered, seen)) == [(None, ""), ("a", "b")]
+
+
 def test_ranges_divide_a_hot_key_in_order(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     df = spark.range(4000).select(F.lit("hot").alias("key"), "id")

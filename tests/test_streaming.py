@@ -17,7 +17,6 @@ from tests.made_up import deliver, dispatch, fire, frame, in_order, write_files
 
 @pytest.mark.parametrize("after_commit", [False, True], ids=["stop before the commit", "stop after the commit"])
 def test_a_batch_that_is_cut_short_counts_exactly_once(store, tmp_path, monkeypatch, after_commit):
-    first, second, third = dispatch(unit_type=None), dispatch(unit_type=""), dispatch(None, None)
     commit = Transaction.commit
 
     def stop(transaction):
@@ -25,15 +24,22 @@ def test_a_batch_that_is_cut_short_counts_exactly_once(store, tmp_path, monkeypa
             commit(transaction)
         raise RuntimeError("stopped on purpose")
 
-    def run(*records):
-        ingest.start_distinct_records(deliver(tmp_path / "inbox", LA_RAW, in_order(records)), store).awaitTermination()
+    def run(minutes):
+        inbox = deliver(tmp_path / "inbox", LA_RAW, in_order([dispatch("8:0:0.0", f"8:{minutes}:0.0")]))
+        summaries.start_la_period_means(inbox, store).awaitTermination()
 
-    run(first, first)
+    run(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Transaction, "commit", stop)
-        run(second, first)
-    run(third, second)
-    run(first, second, third)
+        run(2)
+    run(9)
+    assert rows(store.read(summaries.LA_PERIOD_MEANS)) == [("08:00 - 09:59", 3, 4.0)]
+
+
+def test_copies_are_dropped_within_a_delivery_and_across_restarts(store, tmp_path):
+    first, second, third = dispatch(unit_type=None), dispatch(unit_type=""), dispatch(None, None)
+    for records in ([first, first], [second, first], [third, second, first]):
+        ingest.start_distinct_records(deliver(tmp_path / "inbox", LA_RAW, in_order(records)), store).awaitTermination()
     assert rows(store.read(ingest.DISTINCT_RECORDS), "on_scene_time_gmt", "unit_type") == [
         (None, None),
         ("08:20:40.500", None),
