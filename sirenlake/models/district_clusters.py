@@ -49,7 +49,7 @@ def district_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
 def _fit(points: DataFrame, k: int) -> tuple[KMeansModel, list[int]]:
     """A converged model without empty clusters, and its clusters in the order of their first districts."""
     for seed in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS).fit(points)
+        model = KMeans(k=k, initSteps=k, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS).fit(points)
         firsts = model.transform(points).groupBy("prediction").agg(F.min("first_in_district").alias("first")).take(k)
         if len(firsts) == k:
             return model, [row.prediction for row in sorted(firsts, key=lambda row: row.first)]

@@ -77,7 +77,7 @@ def area_fire_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = [row.day for row in star.observed_days().orderBy(F.desc("day")).take(HORIZON_DAYS + LEVEL_DAYS)]
     held_out, recent = latest[:HORIZON_DAYS], latest[HORIZON_DAYS:]
     counts = materialize(star.daily_totals().select("area", "day", "num_incidents"))
-    history = counts.where(~F.col("day").isin(held_out))
+    history = counts.where(~F.col("day").cast("string").isin(list(map(str, held_out))))
     return (
         forecast(star.named_areas.select("area").distinct(), history, recent, held_out)
         .join(counts, ["area", "day"], "left")

@@ -63,6 +63,7 @@ def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted minutes for the fires of the latest fifth of dates, learnt from the earlier ones."""
     fires = nyc_fires(read_input(spark, data_dir, NYC_RAW)).select(
         "seq",
+        "incident_date",
         real_date(F.col("incident_date")).alias("day"),
         "time_hhmm",
         "area",
@@ -70,7 +71,7 @@ def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "incident_classification",
         F.col("response_minutes").cast("double"),
     )
-    training, held_out = split_latest_fifth(fires.dropna(subset="day"), "day")
+    training, held_out = split_latest_fifth(fires.dropna(subset="day"), "incident_date")
     if training.isEmpty():
         predicted = held_out.limit(0).withColumn("predicted_minutes", F.lit(0.0))
     else:

@@ -44,6 +44,7 @@ def reject_reason(city: City) -> Column:
 
 
 def is_accepted(city: City) -> Column:
+    """Whether a record is a candidate that breaks no rule."""
     return is_candidate(city) & reject_reason(city).isNull()
 
 

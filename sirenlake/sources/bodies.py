@@ -58,6 +58,7 @@ def decode(bodies: DataFrame, record: DataType, nested: bool) -> DataFrame:
 
 
 def is_readable() -> Column:
+    """Whether a decoded body is sound, with records or without."""
     return F.col("status").isin(OK, EMPTY)
 
 

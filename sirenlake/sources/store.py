@@ -197,6 +197,7 @@ class Transaction(Snapshot):
         return True
 
     def commit(self) -> None:
+        """Publish the writes, if there were any, as the next commit."""
         manifest = asdict(self._manifest)
         if manifest != self._before:
             files.write_text(self.spark, _commit_path(self.root, self.version + 1), json.dumps(manifest, indent=2))

@@ -41,8 +41,10 @@ DATED_WINDOWS = Table(
 )
 UNDATED_FIRES = Table("undated_fires", {"seq": "bigint", NYC.start_field: "string", "response_minutes": MINUTES_TYPE})
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Each task sends at most one partial total per city and period, so one state partition takes them all.
-_FEW_KEYS = {"spark.sql.shuffle.partitions": "1"}
+_FEW_KEYS = {_STATE_PARTITIONS: "1"}
 
 
 def start_la_period_means(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -68,8 +70,10 @@ def start_city_comparison(nyc_inbox: str, la_inbox: str, store: Store, pace: Pac
 
 def start_area_counts(inbox: str, areas: DataFrame, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the NYC fires per area name current. Names that ``areas`` lacks have no ``area_id``."""
+    # A state partition costs files in every batch, so take no more of them than there are cores.
+    spark = tuned(store.spark, {_STATE_PARTITIONS: str(store.spark.sparkContext.defaultParallelism)})
     counts = (
-        read_inbox(store.spark, inbox, NYC_RAW, pace)
+        read_inbox(spark, inbox, NYC_RAW, pace)
         .where(is_candidate(NYC) & F.col("incident_borough").isNotNull())
         .groupBy(F.col("incident_borough").alias("area"))
         .agg(F.count_if(is_accepted(NYC)).alias("num_incidents"))

@@ -71,7 +71,7 @@ def test_held_out_outcomes_do_not_move_predictions(spark, awkward_tables, tmp_pa
 def test_one_training_row_is_enough_even_for_unseen_values(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        nyc_raw=in_order([fire("2024-01-01T", "120", None), fire("2024-01-02T10:00", "60", alarm_box_number="1")]),
+        nyc_raw=in_order([fire("0001-01-01T", "120", None), fire("0024-01-02T10:00", "60", alarm_box_number="1")]),
         la_raw=in_order([dispatch(), dispatch(arrived="09:00:00.0", batch_no=2, unit_type="NEW")]),
     )
     assert rows(response_time_model(spark, data_dir)) == [(1, 1.0, pytest.approx(2.0))]
@@ -153,8 +153,11 @@ def test_every_district_lies_nearest_to_its_own_centre(spark, request, tables):
     assert (result["distance"] ** 2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize(("hours", "clusters"), [([1, 1, 1], [1, 1, 1]), ([9, 1, 9, 1, 1], [1, 2, 1, 2, 2])])
-def test_equal_profiles_make_fewer_clusters(spark, tmp_path, hours, clusters):
+@pytest.mark.parametrize(
+    ("hours", "clusters"),
+    [([1, 1, 1], [1, 1, 1]), ([9, 1, 9, 1, 1], [1, 2, 1, 2, 2]), ([1, 1, 3, 5, 1, 7], [1, 1, 2, 3, 1, 4])],
+)
+def test_equal_profiles_share_a_cluster_and_leave_none_empty(spark, tmp_path, hours, clusters):
     records = [dispatch(f"{hour}:0:0.0", first_in_district=f"D{n}") for n, hour in enumerate(hours)]
     result = rows(district_profile_clusters(spark, write_tables(tmp_path, la_raw=in_order(records))))
     assert [row[2:] for row in result] == [(cluster, 0.0) for cluster in clusters]
