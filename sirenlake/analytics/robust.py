@@ -1,10 +1,15 @@
 """Typical response times that clock errors and freak delays cannot sway.
 
-Both methods iterate, but over histograms of the response times; the incidents are read once.
+Both methods iterate, but the incidents are read once: the passes run over histograms of the two-decimal
+minutes, whose size depends on the range of the response times and not on their number.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,15 +30,22 @@ def clipped_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clip(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-    """Clip one histogram. Python integers keep the comparison exact for values right on the limit."""
-    values, weights = (counts[column].to_numpy().astype(object) for column in ("hundredths", "n"))
-    n_all, passes = weights.sum(), 0
+    """Clip one histogram by narrowing a range of its sorted values.
+
+    All arithmetic is on Python integers, so a value right on the limit is always kept.
+    """
+    counts = counts.sort_values("hundredths")
+    values, weights = counts["hundredths"].tolist(), counts["n"].tolist()
+    running = [list(accumulate((n * v**power for v, n in zip(values, weights)), initial=0)) for power in range(3)]
+    low, high, passes = 0, len(values), 0
     while True:
-        n, total, squares = weights.sum(), weights @ values, weights @ values**2
-        kept = (n * values - total) ** 2 <= CLIP_DEVIATIONS**2 * (n * squares - total**2)
-        if kept.all():
-            return pd.DataFrame([(*key, n, n_all - n, passes, total / 100 / n)])
-        values, weights, passes = values[kept], weights[kept], passes + 1
+        n, total, squares = (sums[high] - sums[low] for sums in running)
+        reach = math.isqrt(CLIP_DEVIATIONS**2 * (n * squares - total**2))
+        first = bisect_left(values, total - reach, low, high, key=n.__mul__)
+        end = bisect_right(values, total + reach, low, high, key=n.__mul__)
+        if (first, end) == (low, high):
+            return pd.DataFrame([(*key, n, sum(weights) - n, passes, total / 100 / n)])
+        low, high, passes = first, end, passes + 1
 
 
 def area_period_median_polish(spark: SparkSession, data_dir: str, sweeps: int = 5) -> DataFrame:
@@ -50,9 +62,9 @@ def area_period_median_polish(spark: SparkSession, data_dir: str, sweeps: int =
         .select("area", "period", "value", "n")
         .withColumn("period_effect", F.lit(0.0))
     )
+    effects = {factor: median("residual", over=Window.partitionBy(factor)) for factor in ("area", "period")}
     for factor, other in [("area", "period"), ("period", "area")] * sweeps:
         residuals = cells.withColumn("residual", F.col("value") - F.col(f"{other}_effect"))
-        effect = median("residual", over=Window.partitionBy(factor))
-        cells = with_places(residuals, [factor], "residual").withColumn(f"{factor}_effect", effect)
+        cells = with_places(residuals, [factor], "residual").withColumn(f"{factor}_effect", effects[factor])
     fitted = (F.col("area_effect") + F.col("period_effect")) / 100
     return cells.groupBy("area", "period").agg(F.sum("n").alias("num_incidents"), F.max(fitted).alias("fitted_minutes"))
