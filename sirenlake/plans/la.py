@@ -31,7 +31,7 @@ def append_responses(
     """Append the responses among ``raw`` under the next ids, and quarantine the rejects. Repeats stay."""
 
     def append_accepted() -> None:
-        last_id = transaction.highest("incident_id", LA_INCIDENTS)
+        last_id = transaction.last_id("incident_id", LA_INCIDENTS)
         responses = la_responses(raw, wrap_midnight)
         transaction.append(LA_INCIDENTS, number_rows(responses, order_by, "incident_id", last_id))
 

@@ -41,7 +41,7 @@ def append_incidents(transaction: Transaction, raw: DataFrame, city: City = NYC)
     """
 
     def append_fires() -> DataFrame:
-        last_id = transaction.highest("incident_id", NYC_INCIDENTS, INCIDENT_AREAS)
+        last_id = transaction.last_id("incident_id", NYC_INCIDENTS, INCIDENT_AREAS)
         return transaction.append(NYC_INCIDENTS, number_rows(nyc_fires(raw, city), ["seq"], "incident_id", last_id))
 
     fires, _ = concurrently(
@@ -52,7 +52,7 @@ def append_incidents(transaction: Transaction, raw: DataFrame, city: City = NYC)
 
 def merge_areas(transaction: Transaction, seen: DataFrame) -> DataFrame:
     """Add the first-seen names that the area table lacks, and return them with their new ids."""
-    return transaction.append(AREAS, new_areas(seen, transaction.read(AREAS), transaction.highest("area_id", AREAS)))
+    return transaction.append(AREAS, new_areas(seen, transaction.read(AREAS), transaction.last_id("area_id", AREAS)))
 
 
 def append_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> None:

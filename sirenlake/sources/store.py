@@ -17,11 +17,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.operators.ordering import highest
 from sirenlake.schemas import Table
 from sirenlake.session import concurrently, scratch_path
 from sirenlake.sources import files
@@ -76,10 +76,18 @@ class Snapshot:
     def has_table(self, table: Table) -> bool:
         return table.name in self._manifest.folders
 
-    def highest(self, column: str, *tables: Table) -> int:
-        """The largest id that any of the tables holds in ``column``, 0 if there is none."""
-        ids = [self.read(table).select(column) for table in tables if self.has_table(table)]
-        return highest(reduce(DataFrame.union, ids), column) if ids else 0
+    def last_id(self, column: str, *tables: Table) -> int:
+        """The highest value in any of the tables of an id that grows with every append, 0 if there is none.
+
+        Only the latest append is read unless it was empty, so the cost does not grow with the table.
+        """
+
+        def highest(rows: DataFrame) -> list[int]:
+            return [value for value in rows.agg(F.max(column)).first() if value is not None]
+
+        stored = filter(self.has_table, tables)
+        ids = (highest(self.last_appended(table)) or highest(self.read(table)) for table in stored)
+        return max(chain.from_iterable(ids), default=0)
 
     def last_claimed(self, table: Table, delivery: str) -> int | None:
         """The highest number under which the table took in the delivery, if it ever did."""

@@ -33,6 +33,13 @@ def test_append_keeps_rows_and_replace_does_not(store, names):
     assert rows(earlier) == rows(store.read(OTHER)) == [(1, "a"), (1, "a")]
 
 
+def test_the_last_id_survives_an_empty_append(store, names):
+    with store.transaction() as transaction:
+        for added, last_id in [([], 0), ([(-4, "a")], -4), ([(7, "b"), (3, "c")], 7), ([], 7)]:
+            transaction.append(NAMES, names(*added))
+            assert transaction.last_id("id", NAMES, OTHER) == last_id
+
+
 def test_nothing_of_a_stopped_transaction_shows(store, names):
     with pytest.raises(KeyboardInterrupt), store.transaction() as transaction:
         transaction.claim(NAMES, "monday")
