@@ -1,28 +1,31 @@
-"""Finds the queries: the public functions that turn ``(spark, data_dir)`` into a DataFrame."""
+"""Finds the library's queries and table definitions by name."""
 
 from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenlake.cities import CITIES
+from sirenlake.schemas import Table, failed_pages_table, rejects_table, unreadable_files_table
+
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("sources", "plans", "quality", "analytics", "models")
+_PACKAGES = ("sources", "plans", "streaming", "quality", "analytics", "models")
 
 
 def queries() -> dict[str, Query]:
-    """Every query by its name, grouped by module."""
-    found = {}
-    for package in (import_module(f"sirenlake.{name}") for name in _PACKAGES):
-        for module in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}."):
-            for name, member in vars(import_module(module.name)).items():
-                if inspect.isfunction(member) and member.__module__ == module.name and _is_query(member):
-                    found[name] = member
-    return found
+    """The public functions that turn ``(spark, data_dir)`` into a DataFrame, other than plain readers."""
+    return {member.__name__: member for member in _members() if inspect.isfunction(member) and _is_query(member)}
+
+
+def tables() -> dict[str, Table]:
+    """Every table that a job reads or writes."""
+    set_aside = (kind(city) for city in CITIES for kind in (failed_pages_table, unreadable_files_table, rejects_table))
+    return {member.name: member for member in (*_members(), *set_aside) if isinstance(member, Table)}
 
 
 def summary(query: Query) -> str:
@@ -30,6 +33,12 @@ def summary(query: Query) -> str:
     return inspect.getdoc(query).splitlines()[0]
 
 
+def _members() -> Iterator[object]:
+    for package in (import_module(f"sirenlake.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}."):
+            yield from vars(import_module(module.name)).values()
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]

@@ -9,7 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake import catalog
 from sirenlake.cities import LA, NYC, City, Equals
@@ -154,7 +154,18 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a folder of input tables."""
-    result = catalog.queries()[args.name](spark, args.data_dir)
+    _show_or_save(catalog.queries()[args.name](spark, args.data_dir), args)
+
+
+def _table(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the current rows of a stored table."""
+    snapshot = Store(spark, args.out).snapshot()
+    if args.name not in snapshot.tables():
+        raise SystemExit(f"{args.out} holds no table {args.name}; see the command 'status'")
+    _show_or_save(snapshot.read(catalog.tables()[args.name]), args)
+
+
+def _show_or_save(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -202,6 +213,8 @@ _SHARED_ARGUMENTS = {
     "--archive": {"required": True, "help": "a JSON file, a folder of them, or a packed .parquet archive"},
     "--to": {"required": True, "help": "folder for the new archive"},
     "--delivery": {"required": True, "help": "Parquet file or folder of raw records"},
+    "--save": {"help": "write the rows to this Parquet folder instead of showing them"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--category": {"default": NYC.feed_filter.value, "help": "NYC classification group (default: %(default)s)"},
     "--limit": {"type": int, "help": "stop after this many NYC fires or raw LA records"},
     "--wrap-midnight": {"action": "store_true", "help": "store LA responses across midnight as positive"},
@@ -255,12 +268,11 @@ def _parser() -> ArgumentParser:
     command("report", _report, "--out")
     command("charts", _charts, "--out")
     command("status", _status, "--out")
+    command("table", _table, "--out", "--save", "--rows").add_argument("name")
 
-    query = command("query", _query)
+    query = command("query", _query, "--save", "--rows")
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see the command 'list'")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
-    query.add_argument("--save", help="write the result to this Parquet folder instead of showing it")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show")
     return parser
 
 

@@ -60,6 +60,8 @@ def test_a_delivery_is_merged_once(run, store, tmp_path):
 def test_a_stream_catches_up_and_stops(run, store, tmp_path):
     run("stream", "la-means", "--inbox", deliver(tmp_path / "la", LA_RAW, in_order([dispatch()])), "--out", store.root)
     assert rows(store.read(LA_PERIOD_MEANS)) == [("08:00 - 09:59", 1, 5.5)]
+    assert list(json.loads(run("status", "--out", store.root))["tables"]) == ["la_period_means"]
+    assert "08:00 - 09:59" in run("table", "la_period_means", "--out", store.root)
 
 
 def test_queries_are_listed_shown_and_saved(run, tmp_path):
@@ -75,6 +77,7 @@ def test_queries_are_listed_shown_and_saved(run, tmp_path):
     [
         (["refresh-nyc", "--archive", "no-such-folder"], "does not exist"),
         (["run"], "no feed for nyc"),
+        (["table", "areas"], "holds no table"),
         (["report"], "holds no report"),
         (["stream", "comparison", "--inbox", "nyc"], "needs --la-inbox"),
     ],
