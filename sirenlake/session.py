@@ -84,6 +84,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_once(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, and later passes read only the columns they need."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the per-row work that follows.
 
