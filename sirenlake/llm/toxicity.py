@@ -22,12 +22,13 @@ from sirenlake.llm.arrays import offsets_of, slices, starts_run
 from sirenlake.llm.rows import unwrap, wrap
 from sirenlake.session import materialize, spread
 
-NGRAM_SIZES = (3, 4, 5, 6)
+NGRAM_SIZES = (3, 4, 5, 7, 9)
 HASH_BITS = 22
 MAX_TRAINING_ROWS = 200_000
-MAX_FEATURES = 4096
+MAX_FEATURES = 16_384
 
-_MIN_EVIDENCE = 15.0
+# What one in a thousand n-grams reaches by chance.
+_MIN_EVIDENCE = 10.83
 _PENALTY = 1.0
 _PADDING = " " * (max(NGRAM_SIZES) - 1)
 _ROWS_AT_ONCE = 2 ** (32 - HASH_BITS)
