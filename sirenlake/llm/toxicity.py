@@ -26,9 +26,11 @@ NGRAM_SIZES = (3, 4, 5, 7, 9)
 HASH_BITS = 22
 MAX_TRAINING_ROWS = 200_000
 MAX_FEATURES = 16_384
+# An n-gram counts this often at most, so that repetition tells but length alone does not.
+SATURATION = 3
 
-# What one in a thousand n-grams reaches by chance.
-_MIN_EVIDENCE = 10.83
+# What one in ten thousand n-grams reaches by chance.
+_MIN_EVIDENCE = 15.14
 _PENALTY = 1.0
 _PADDING = " " * (max(NGRAM_SIZES) - 1)
 _ROWS_AT_ONCE = 2 ** (32 - HASH_BITS)
@@ -37,7 +39,7 @@ _BYTES_AT_ONCE = 2**17
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``ngrams`` that matter, the weight of each one's presence in a text, and the ``intercept``."""
+    """The hashed ``ngrams`` that matter, the weight of each of their occurrences, and the ``intercept``."""
 
     ngrams: np.ndarray
     weights: np.ndarray
@@ -57,8 +59,8 @@ class ToxicityModel:
             for texts in columns:
                 parts = [np.empty(0)]
                 for part in _slices([pa.record_batch({"text": texts})]):
-                    row, feature = _present(part["text"], places)
-                    parts.append(intercept + np.bincount(row, weights[feature], part.num_rows))
+                    row, feature, count = _occurrences(part["text"], places)
+                    parts.append(intercept + np.bincount(row, weights[feature] * count, part.num_rows))
                 yield pa.array(np.concatenate(parts))
 
         # As a non-deterministic function it is not evaluated again for a filter on the score.
@@ -128,23 +130,23 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """In how many clean and toxic texts of a task each n-gram occurs."""
     counts = np.zeros((2, 2**HASH_BITS), np.int32)
     for batch in _slices(batches):
-        row, ngram = _present(batch["text"])
+        row, ngram, _ = _occurrences(batch["text"])
         np.add.at(counts.reshape(-1), batch["toxic"].to_numpy()[row] * 2**HASH_BITS + ngram, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _examples(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Labels and sparse vectors, which hold the log-count ratio of each n-gram that a text has."""
+    """Labels and sparse vectors, which hold each n-gram's count in the text times its log-count ratio."""
     places = _places(ngrams)
     for batch in _slices(batches):
-        row, feature = _present(batch["text"], places)
+        row, feature, count = _occurrences(batch["text"], places)
         bounds = offsets_of(np.bincount(row, minlength=batch.num_rows)).astype(np.int32)
         vector = {
             "type": pa.array(np.zeros(batch.num_rows, np.int8)),
             "size": pa.array(np.full(batch.num_rows, len(ngrams), np.int32)),
             "indices": pa.ListArray.from_arrays(bounds, feature.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(bounds, ratios[feature]),
+            "values": pa.ListArray.from_arrays(bounds, ratios[feature] * count),
         }
         fields = [pa.field(name, array.type, nullable=name != "type") for name, array in vector.items()]
         features = pa.StructArray.from_arrays(list(vector.values()), fields=fields)
@@ -162,8 +164,8 @@ def _places(ngrams: np.ndarray) -> np.ndarray:
     return places
 
 
-def _present(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and one of its hashed n-grams, or of that n-gram's place if it has one.
+def _occurrences(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's row with its hashed n-grams, or the ``places`` of those that have one, and their counts.
 
     Letters are lower-cased, and ASCII punctuation and white space read as a space.
     """
@@ -188,5 +190,6 @@ def _present(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.ndar
             known = np.flatnonzero(place > 0)
             pairs.append(rows[known] | (place[known] - 1))
     ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[starts_run(ordered)].astype(np.int64)
-    return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1)
+    starts = np.flatnonzero(starts_run(ordered))
+    distinct, counts = ordered[starts].astype(np.int64), np.diff(starts, append=len(ordered))
+    return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1), np.minimum(counts, SATURATION)
