@@ -7,16 +7,18 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.session import materialize
 from sirenlake.sources.inputs import read_star
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 91
-CALENDAR_DAYS = 3 * 365
-MIN_DAYS_FOR_SEASONS = 300
+
+# Every earlier day counts, by half as much for each so many observed days that followed it.
+LEVEL_HALF_LIFE = 45
+CALENDAR_HALF_LIFE = 3 * 365
 
 _DAYS_PER_YEAR = 365.25
 
@@ -24,11 +26,14 @@ _DAYS_PER_YEAR = 365.25
 _USUAL_ERROR = 0.1
 _REWEIGHTINGS = 10
 
+# Pulls weekday and season towards no effect with the weight of so many days, which matters for a short history.
+_RIDGE = 3.0
+
 
 def calendar_weights(city_fires: Mapping[date, int], days: Sequence[date]) -> list[float]:
     """How busy each of the ``days`` should be for its weekday and season, relative to a usual day.
 
-    A Huber regression on the log of the city's daily fires, so that a storm day does not bend it.
+    A ridge-penalised Huber regression on the log of the city's daily fires, so that a storm day does not bend it.
     """
     if not city_fires:
         return [1.0] * len(days)
@@ -36,51 +41,64 @@ def calendar_weights(city_fires: Mapping[date, int], days: Sequence[date]) -> li
     def terms(dates: Sequence[date]) -> np.ndarray:
         ordinals = np.array([day.toordinal() for day in dates], dtype=int)
         angles = 2 * np.pi * ordinals / _DAYS_PER_YEAR
-        seasons = [np.sin(angles), np.cos(angles)] if len(city_fires) >= MIN_DAYS_FOR_SEASONS else []
-        return np.column_stack([np.eye(7)[ordinals % 7], *seasons])
+        return np.column_stack([np.ones(len(dates)), np.eye(7)[ordinals % 7], np.sin(angles), np.cos(angles)])
 
-    known, logs = terms(list(city_fires)), np.log(list(city_fires.values()))
+    known_days = sorted(city_fires)
+    known, logs = terms(known_days), np.log([city_fires[day] for day in known_days])
     logs, trust = logs - np.median(logs), np.ones(len(logs))
+    penalty = np.diag([0, *[_RIDGE] * (known.shape[1] - 1)])
     for _ in range(_REWEIGHTINGS):
-        effects = np.linalg.lstsq(known * trust[:, None], logs * trust, rcond=None)[0]
-        trust = np.maximum(np.abs(logs - known @ effects), _USUAL_ERROR) ** -0.5
+        weighted = known.T * trust * _recency(len(logs), CALENDAR_HALF_LIFE)
+        effects = np.linalg.solve(weighted @ known + penalty, weighted @ logs)
+        trust = _USUAL_ERROR / np.maximum(np.abs(logs - known @ effects), _USUAL_ERROR)
     return np.exp(terms(days) @ effects).tolist()
 
 
-def forecast(areas: DataFrame, history: DataFrame, recent_days: Sequence[date], days: Sequence[date]) -> DataFrame:
-    """``forecast_incidents`` for each ``area`` on the given ``days``.
+def forecast(areas: DataFrame, history: DataFrame, known_days: Sequence[date], days: Sequence[date]) -> DataFrame:
+    """``forecast_incidents`` for each ``area`` on the given ``days``, learnt from all ``known_days``.
 
-    A forecast is the city's calendar weight for the day times the area's level, which is its median
-    over the ``recent_days`` once their weights are divided out. ``history`` holds ``num_incidents`` per
-    ``area`` and ``day``, without rows for days with none.
+    A forecast is the city's calendar weight for the day times the area's level, which is its recency-weighted
+    median once the calendar weights are divided out. ``history`` holds ``num_incidents`` per ``area`` and
+    ``day``, without rows for days with none. Without known days there is no forecast.
     """
-    city_fires = dict(history.groupBy("day").sum("num_incidents").orderBy(F.desc("day")).take(CALENDAR_DAYS))
-
-    def area_days(dates: Sequence[date]) -> DataFrame:
-        weights = calendar_weights(city_fires, dates)
-        calendar = json.dumps([{"day": str(day), "weight": weight} for day, weight in zip(dates, weights)])
-        return areas.select("area", F.inline(F.from_json(F.lit(calendar), "array<struct<day: date, weight: double>>")))
-
+    known_days, days = sorted(known_days), days if known_days else []
+    weights = calendar_weights(dict(history.groupBy("day").sum("num_incidents").collect()), [*known_days, *days])
+    recency = _recency(len(known_days), LEVEL_HALF_LIFE)
+    past = {"day": pa.array(known_days, pa.date32()), "weight": np.array(weights[: len(recency)]), "recency": recency}
+
+    # Counting from the top, the days without a row come last, so a median among them is simply never reached.
+    level = F.col("num_incidents") / F.col("weight")
+    reached = F.sum("recency").over(Window.partitionBy("area").orderBy(level.desc(), "day"))
     levels = (
-        area_days(recent_days)
-        .join(history, ["area", "day"], "left")
+        history.join(history.sparkSession.createDataFrame(pa.table(past)), "day")
+        .withColumn("reached", reached)
+        .where(F.col("reached") >= float(recency.sum()) / 2)
         .groupBy("area")
-        .agg(F.median(F.coalesce("num_incidents", F.lit(0)) / F.col("weight")).alias("level"))
+        .agg(F.max(level).alias("level"))
+    )
+    coming = json.dumps([{"day": str(day), "weight": weight} for day, weight in zip(days, weights[len(known_days) :])])
+    return (
+        areas.join(levels, "area", "left")
+        .select("area", "level", F.inline(F.from_json(F.lit(coming), "array<struct<day: date, weight: double>>")))
+        .select("area", "day", (F.coalesce("level", F.lit(0.0)) * F.col("weight")).alias("forecast_incidents"))
     )
-    expected = (F.col("level") * F.col("weight")).alias("forecast_incidents")
-    return area_days(days).join(levels, "area").select("area", "day", expected)
 
 
 def area_fire_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's fires on the last 28 observed days, beside a forecast made from the days before them."""
+    """Each area's fires on the last 28 observed days, beside a forecast made from all the days before them."""
     star = read_star(spark, data_dir)
-    latest = [row.day for row in star.observed_days().orderBy(F.desc("day")).take(HORIZON_DAYS + LEVEL_DAYS)]
-    held_out, recent = latest[:HORIZON_DAYS], latest[HORIZON_DAYS:]
+    observed = sorted(row.day for row in star.observed_days().collect())
+    earlier, held_out = observed[:-HORIZON_DAYS], observed[-HORIZON_DAYS:]
     counts = materialize(star.daily_totals().select("area", "day", "num_incidents"))
     history = counts.where(~F.col("day").cast("string").isin(list(map(str, held_out))))
     return (
-        forecast(star.named_areas.select("area").distinct(), history, recent, held_out)
+        forecast(star.named_areas.select("area").distinct(), history, earlier, held_out)
         .join(counts, ["area", "day"], "left")
         .select("area", F.col("day").cast("string").alias("incident_date"), "num_incidents", "forecast_incidents")
         .fillna({"num_incidents": 0})
     )
+
+
+def _recency(n_days: int, half_life: int) -> np.ndarray:
+    """The weights of days in ascending order; the last has 1."""
+    return 0.5 ** (np.arange(n_days)[::-1] / half_life)

@@ -9,7 +9,7 @@ import pytest
 
 from sirenlake.models.daily_cycle import daily_cycle_fit
 from sirenlake.models.district_clusters import district_profile_clusters
-from sirenlake.models.fire_forecast import area_fire_forecast, calendar_weights
+from sirenlake.models.fire_forecast import area_fire_forecast, calendar_weights, forecast
 from sirenlake.models.response_time import response_time_model
 from sirenlake.models.slow_response import slow_response_classifier
 from sirenlake.sql import with_views
@@ -109,6 +109,24 @@ def test_calendar_weights_find_season_and_weekday_despite_storm_days():
     assert scale.max() / scale.min() < 1.05
 
 
+def test_one_forecast_model_learns_from_all_of_four_years(spark):
+    days = [date(2019, 1, 1) + timedelta(n) for n in range(4 * 365 + 28)]
+    usual = 200 * np.exp([0.3 * math.cos(2 * math.pi * n / 365.25) + 0.2 * (n % 7 < 2) for n in range(len(days))])
+    fires = np.random.default_rng(0).poisson(usual)
+    areas = spark.createDataFrame([("BUSY",), ("QUIET",)], "area string")
+
+    def forecasts(counts: np.ndarray, known: slice) -> list[float]:
+        history = [("BUSY", day, int(count)) for day, count in zip(days[known], counts[known])]
+        history = spark.createDataFrame(history, "area string, day date, num_incidents long")
+        return [row[2] for row in rows(forecast(areas, history, days[known], days[-28:]))]
+
+    whole = forecasts(fires, slice(-28))
+    assert whole == pytest.approx([*usual[-28:], *[0] * 28], rel=0.03)
+    busier_first_year = np.where(np.arange(len(days)) < 100, 2 * fires, fires)
+    assert forecasts(busier_first_year, slice(-28)) != pytest.approx(whole, rel=1e-4)
+    assert forecasts(fires, slice(-31, -28))[:28] == pytest.approx(list(usual[-28:]), rel=0.3)
+
+
 def test_held_out_fires_do_not_move_the_forecast(spark, awkward_tables, tmp_path):
     before = area_fire_forecast(spark, awkward_tables).drop("num_incidents").toArrow()
     assert before.num_rows and all(0 <= value < math.inf for value in before["forecast_incidents"].to_pylist())
