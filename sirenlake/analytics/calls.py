@@ -118,25 +118,30 @@ def call_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def waiting_calls_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most calls that were waiting for their first unit at once, per borough and day, and when.
 
-    A call adds one to a running total and its first arrival takes one away. The total is read each time
-    a call comes in.
+    An incident that was fetched several times counts once, by its latest record; a record without a number is
+    a call of its own. A wait of more than a day is taken for a wrong date and left out. A call adds one to a
+    running total and its first arrival takes one away. The total is read each time a call comes in, and at
+    each midnight that a call waits through.
     """
+    number = F.nullif("incident_number", F.lit(""))
+    record = F.struct("seq", "incident_borough", "incident_datetime", "first_on_scene_datetime")
+    calls = read_input(spark, data_dir, NYC_RAW).groupBy(number, F.when(number.isNull(), F.col("seq")))
     called, arrived = F.col("call_millis"), F.col("arrival_millis")
+    midnight = (whole_div(called, MILLIS_PER_DAY) + 1) * MILLIS_PER_DAY
+    events = ((called, 1), (F.when(midnight < arrived, midnight), 0), (arrived, -1))
     changes = (
-        timed_calls(read_input(spark, data_dir, NYC_RAW))
+        timed_calls(calls.agg(F.max(record).alias("latest")).select("latest.*"))
         .withColumn("arrival_millis", once(moment_millis(F.col("first_on_scene_datetime"))))
-        .where(F.col("incident_borough").isNotNull() & (arrived > called))
-        .withColumn("at", F.explode(F.array(called, arrived)))
+        .where(F.col("incident_borough").isNotNull() & (arrived > called) & (arrived - called <= MILLIS_PER_DAY))
+        .select("*", F.inline(F.array(*(F.struct(at.alias("at"), F.lit(n).alias("change")) for at, n in events))))
+        .dropna(subset="at")
         .groupBy(F.col("incident_borough").alias("area"), "at")
-        .agg(
-            F.sum(F.when(F.col("at") == called, 1).otherwise(-1)).alias("n"),
-            F.max(F.col("at") == called).alias("has_call"),
-        )
+        .agg(F.sum("change").alias("n"), (F.max("change") >= 0).alias("is_read"))
     )
     waiting = F.col("last_place")
     return (
         with_places_in_blocks(materialize(changes), ["area"], "at")
-        .where("has_call")
+        .where("is_read")
         .groupBy("area", whole_div(F.col("at"), MILLIS_PER_DAY))
         .agg(F.min_by("at", F.struct(-waiting, "at")).alias("at"), F.max(waiting).alias("n_waiting"))
         .select("area", format_moment(F.col("at")).alias("peak_time"), "n_waiting")

@@ -1,9 +1,18 @@
-WITH events AS (
-    SELECT incident_borough AS area, incident_datetime, unnest([call_ms, arrival_ms]) AS ms, unnest([1, -1]) AS change
+WITH latest AS (
+    SELECT incident_borough AS area, call_ms, arrival_ms
     FROM nyc_calls
-    WHERE incident_borough IS NOT NULL AND arrival_ms > call_ms
+    QUALIFY coalesce(incident_number, '') = '' OR seq = max(seq) OVER (PARTITION BY incident_number)
+), waits AS (
+    SELECT * FROM latest WHERE area IS NOT NULL AND arrival_ms - call_ms BETWEEN 1 AND 86400000
+), moments AS (
+    SELECT DISTINCT area, unnest([call_ms, epoch_ms(date_trunc('day', epoch_ms(arrival_ms)))]) AS ms FROM waits
+), queues AS (
+    SELECT area, strftime(epoch_ms(ms), '%Y-%m-%dT%H:%M:%S.%g') AS moment, count(*) AS waiting
+    FROM moments
+    JOIN waits USING (area)
+    WHERE call_ms <= ms AND ms < arrival_ms
+    GROUP BY ALL
 )
-SELECT area, first(incident_datetime ORDER BY waiting DESC, ms) AS peak_time, max(waiting)::BIGINT AS n_waiting
-FROM (SELECT *, sum(change) OVER (PARTITION BY area ORDER BY ms) AS waiting FROM events)
-WHERE change = 1
-GROUP BY area, left(incident_datetime, 10)
+SELECT area, first(moment ORDER BY waiting DESC, moment) AS peak_time, max(waiting) AS n_waiting
+FROM queues
+GROUP BY area, left(moment, 10)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.cities import CITIES, LA, NYC
 from sirenlake.functions.evaluation import once
+from sirenlake.functions.names import likeness
 from sirenlake.functions.numbers import mean_minutes, mean_of
 from sirenlake.functions.periods import period
 from sirenlake.functions.times import MILLIS_PER_DAY, MILLIS_PER_HOUR, format_moment, moment_millis
@@ -167,7 +168,7 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field in which an NYC incident's latest record differs from its first, with both values."""
-    fields = [field for field in NYC.load_fields if field != "incident_number"]
+    fields = [field for field in NYC.fields if field != "incident_number"]
     version = F.struct("seq", *fields)
     changes = [
         F.struct(
@@ -209,14 +210,13 @@ def area_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spellings match if they differ only in case, accents, Unicode form or white space.
     """
-    likeness = F.collate(F.regexp_replace("area", r"\p{IsWhite_Space}", ""), "UNICODE_CI_AI")
     spellings = (
         read_input(spark, data_dir, NYC_RAW)
         .where(F.col("incident_borough").isNotNull())
         .groupBy(F.col("incident_borough").alias("area"))
         .agg(F.count("*").alias("n_records"), F.min("seq").alias("first_seq"))
     )
-    most_common_first = Window.partitionBy(likeness).orderBy(F.desc("n_records"), "first_seq")
+    most_common_first = Window.partitionBy(likeness(F.col("area"))).orderBy(F.desc("n_records"), "first_seq")
     usual_name = F.first("area").over(most_common_first).alias("usual_name")
     named = spellings.select("area", usual_name, "n_records", "first_seq")
     return named.where(F.col("area") != F.col("usual_name"))

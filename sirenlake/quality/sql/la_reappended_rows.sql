@@ -1,13 +1,13 @@
 WITH runs AS (
-    SELECT incident_id AS start, list((time_hhmm, response_minutes)) OVER three AS content
+    SELECT list(incident_id) OVER three AS ids, list((time_hhmm, response_minutes)) OVER three AS content
     FROM la_history
-    WINDOW three AS (ORDER BY incident_id RANGE BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW three AS (ORDER BY incident_id ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), repeats AS (
-    SELECT start, min(start) OVER (PARTITION BY content) AS first_start
+    SELECT ids, min(ids) OVER (PARTITION BY content) AS first_ids
     FROM runs
     WHERE len(content) = 3
-    QUALIFY start > first_start
+    QUALIFY ids > first_ids
 )
-SELECT start + place AS incident_id, min(first_start + place) AS original_id
-FROM (SELECT *, unnest(range(3)) AS place FROM repeats)
+SELECT incident_id, min(original_id) AS original_id
+FROM (SELECT unnest(ids) AS incident_id, unnest(first_ids) AS original_id FROM repeats)
 GROUP BY ALL

@@ -1,12 +1,6 @@
 WITH fields AS (
     SELECT incident_number, seq, field, value
-    FROM nyc_raw UNPIVOT INCLUDE NULLS (value FOR field IN (
-        incident_classification_group,
-        valid_incident_rspns_time_indc,
-        first_activation_datetime,
-        incident_response_seconds_qy,
-        incident_borough
-    ))
+    FROM nyc_raw UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (seq, batch_no, incident_number))))
     WHERE incident_number <> ''
 )
 SELECT

@@ -9,6 +9,7 @@ from pyspark.sql.types import MapType, StringType
 from sirenlake.cities import CITIES
 from sirenlake.functions.times import minute_of_day, real_date
 from sirenlake.operators.joins import lookup
+from sirenlake.operators.ordering import number_rows
 from sirenlake.operators.period_means import both_cities
 from sirenlake.operators.star import area_ids
 from sirenlake.schemas import LA_HISTORY, NYC_HISTORY
@@ -78,25 +79,29 @@ def la_reappended_rows(spark: SparkSession, data_dir: str, run_length: int = 3)
     """The stored LA rows that a rerun appended again, each with the ``original_id`` that it repeats.
 
     The table has no natural key, and single rows agree by chance. A row counts as a repeat if it lies in
-    a run of ``run_length`` consecutive ids whose times and minutes all equal those of an earlier run.
+    a run of ``run_length`` successive rows whose times and minutes all equal those of an earlier run. Gaps
+    between ids do not matter.
     """
-    place = F.explode(F.sequence(F.lit(0), F.lit(run_length - 1)))
-    content = F.sort_array(F.collect_list(F.struct("place", "time_hhmm", "response_minutes")))
+    step = F.explode(F.sequence(F.lit(0), F.lit(run_length - 1)))
+    row = F.struct("time_hhmm", "response_minutes").alias("row")
+    members = F.sort_array(F.collect_list(F.struct("incident_id", row)))
     runs = materialize(
-        read_input(spark, data_dir, LA_HISTORY)
-        .withColumn("place", place)
-        .groupBy((F.col("incident_id") - F.col("place")).alias("start"))
-        .agg(content.alias("content"))
-        .where(F.size("content") == run_length)
-        .select("start", F.md5(F.to_json("content")).alias("digest"))
+        number_rows(read_input(spark, data_dir, LA_HISTORY), ["incident_id"], "position")
+        .withColumn("step", step)
+        .groupBy(F.col("position") - F.col("step"))
+        .agg(members.alias("members"))
+        .where(F.size("members") == run_length)
+        .select(F.col("members.incident_id").alias("ids"), F.md5(F.to_json("members.row")).alias("digest"))
     )
-    repeated = runs.groupBy("digest").agg(F.min("start").alias("first_start"), F.count("*").alias("n")).where("n > 1")
+    originals = [F.min("ids")[place].alias(f"original_{place}") for place in range(run_length)]
+    repeated = runs.groupBy("digest").agg(F.count("*").alias("n"), *originals).where("n > 1")
+    pairs = F.arrays_zip(F.col("ids").alias("incident_id"), F.array(*repeated.columns[2:]).alias("original_id"))
     return (
         lookup(runs, materialize(repeated), "digest")
-        .where(F.col("start") > F.col("first_start"))
-        .withColumn("place", place)
-        .groupBy((F.col("start") + F.col("place")).alias("incident_id"))
-        .agg(F.min(F.col("first_start") + F.col("place")).alias("original_id"))
+        .select(F.inline(pairs))
+        .where(F.col("incident_id") > F.col("original_id"))
+        .groupBy("incident_id")
+        .agg(F.min("original_id").alias("original_id"))
     )
 
 
