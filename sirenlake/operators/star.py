@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import once
 from sirenlake.functions.times import real_date
-from sirenlake.operators.joins import join_skewed, lookup
+from sirenlake.operators.joins import join_large, join_skewed, lookup
 from sirenlake.operators.ordering import number_rows
 from sirenlake.session import materialize
 
@@ -46,7 +46,9 @@ class Star:
 
     def count_by_area(self) -> DataFrame:
         """``num_incidents`` per distinct ``area`` name, null included, 0 for areas without a fire."""
-        per_id = self.linked_incidents().groupBy("area_id").count()
+        # Counting first leaves a much-linked incident with one row per area, so the join has no hot key.
+        counted = join_large(self.links.groupBy("incident_id", "area_id").count(), self.incidents, "incident_id")
+        per_id = counted.groupBy("area_id").agg(F.sum("count").alias("count"))
         total = F.coalesce(F.sum("count"), F.lit(0)).alias("num_incidents")
         return self.areas.join(per_id, "area_id", "left").groupBy("area").agg(total)
 
