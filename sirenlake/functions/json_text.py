@@ -13,6 +13,12 @@ from sirenlake.functions.evaluation import once
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _END = "end of the document"
 
+# A value that the parser may respell: a number with a fraction, an exponent or a minus zero, or a list of such.
+_MAY_BE_RESPELT = r'"\s*+:\s*+(?:\[|-0|-?\d++[.eE])'
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+# A code point that Unicode reserves for use within a program.
+_MARK = "\ufdd0"
+
 
 def _end_marker(value_type: DataType) -> object:
     """The smallest value of ``value_type`` that holds the end text."""
@@ -38,6 +44,21 @@ def with_parsed(df: DataFrame, name: str, text: Column, value_type: DataType) ->
     return df.withColumn(name, once(F.from_json(envelope, schema, _STRICT))).withColumn(name, outcome)
 
 
+def may_be_respelt(text: Column) -> Column:
+    """Whether parsing valid JSON may change how a value of an object is spelt, as from 2.50 to 2.5."""
+    return text.rlike(_MAY_BE_RESPELT)
+
+
+def mark_numbers(text: Column) -> Column:
+    """Turn the numbers of valid JSON into marked strings, which the parser leaves alone."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def unmark_numbers(value: Column) -> Column:
+    """Undo :func:`mark_numbers` in a parsed value, be it a number itself or the text of a list or object."""
+    return F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]+){_MARK}"?', "$1")
+
+
 def json_list(items: Column) -> Column:
     """Join an array of JSON texts into the text of one list, an item per line."""
     return F.concat(F.lit("[\n"), F.array_join(items, ",\n"), F.lit("\n]"))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from sirenlake.functions.json_text import with_parsed
+from sirenlake.functions.evaluation import once
+from sirenlake.functions.json_text import mark_numbers, may_be_respelt, unmark_numbers, with_parsed
 
 OK = "ok"
 EMPTY = "empty"
@@ -23,7 +24,7 @@ WRONG_LAYOUT = "wrong_layout"
 def record_type(fields: Sequence[str]) -> StructType:
     """Records with the given keys, all as text. Other keys are skipped; missing ones are null.
 
-    A value that is no string reads as compact JSON, with fractions spelt as doubles: 2.50 gives ``2.5``.
+    A value that is no string reads as compact JSON, with every number spelt as it was written.
     """
     return StructType([StructField(field, StringType()) for field in fields])
 
@@ -42,7 +43,9 @@ def decode(bodies: DataFrame, record: DataType, nested: bool) -> DataFrame:
     value = F.col("parsed.value") if nested else F.array("parsed.value")
     only_objects = F.forall(value, lambda response: F.forall(response, lambda item: item.isNotNull()))
     decoded = with_parsed(bodies, "parsed", F.col("body"), body_type(record, nested))
-    decoded = decoded.withColumn("responses", F.when(F.col("parsed.valid") & only_objects, value))
+    if isinstance(record, StructType):
+        value = F.when(may_be_respelt(F.col("body")), _as_written(F.col("body"), record, nested)).otherwise(value)
+    decoded = decoded.withColumn("responses", once(F.when(F.col("parsed.valid") & only_objects, value)))
 
     responses = F.col("responses")
     decoded = with_parsed(decoded, "parsed", F.when(responses.isNull(), F.col("body")), StringType())
@@ -57,20 +60,31 @@ def decode(bodies: DataFrame, record: DataType, nested: bool) -> DataFrame:
     return decoded.withColumn("n_records", F.coalesce(size, F.lit(0))).withColumn("status", status).drop("parsed")
 
 
+def _as_written(body: Column, record: StructType, nested: bool) -> Column:
+    """The responses of a valid body, by a slower route on which no number passes through a double."""
+    parsed = F.from_json(mark_numbers(body), body_type(record, nested))
+
+    def restored(item: Column) -> Column:
+        return F.struct(*(unmark_numbers(item[name]).alias(name) for name in record.names))
+
+    return F.transform(parsed if nested else F.array(parsed), lambda response: F.transform(response, restored))
+
+
 def is_readable() -> Column:
     """Whether a decoded body is sound, with records or without."""
     return F.col("status").isin(OK, EMPTY)
 
 
-def explode_records(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+def explode_records(decoded: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
     """One row per ``record`` with the ``keep`` columns of its body.
 
     ``response_no`` is its response's place in the body and ``record_no`` its own place, counted across
-    responses. Both start at 1.
+    responses. Both start at 1. With ``outer``, a body without records has one row of nulls.
     """
     numbers = F.transform("responses", lambda response, index: F.array_repeat(index + 1, F.size(response)))
     pairs = F.arrays_zip(F.flatten(numbers).alias("response_no"), F.flatten("responses").alias("record"))
-    return decoded.select(*keep, F.posexplode(pairs).alias("index", "pair")).select(
+    explode = F.posexplode_outer if outer else F.posexplode
+    return decoded.select(*keep, explode(pairs).alias("index", "pair")).select(
         *keep,
         F.col("pair.response_no").cast("long").alias("response_no"),
         (F.col("index") + 1).cast("long").alias("record_no"),
@@ -78,6 +92,12 @@ def explode_records(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def records_before() -> Column:
+    """How many records of a decoded body come before each of its responses, and then how many it has."""
+    sizes = F.transform("responses", lambda response: F.size(response))
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size))
+
+
 def flatten_fields(records: DataFrame) -> DataFrame:
     """Replace the ``record`` struct by its fields."""
     return records.select("*", "record.*").drop("record")
