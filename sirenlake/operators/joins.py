@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 1000
+MAX_KEY_RANGES = 32
 
 _BYTES_PER_VALUE = 16
 _PROBED_SHARE = 0.01
@@ -47,17 +52,34 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
     return join_skewed(rows, table, on, how)
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The ``rows`` that equal none of ``seen``, with null equal to null. Neither table repeats a row.
+def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the stored rows that equal one of ``keys`` in its columns, with null equal to null.
 
-    If the rows are few enough to broadcast, ``seen`` is only scanned and never shuffled.
+    The values of the first column are covered by at most ``MAX_KEY_RANGES`` ranges, by which a scan of files in
+    that order skips the rest. If the keys are few enough to broadcast, no other stored row is shuffled.
     """
-    offered, known = (df.select(F.struct(*rows.columns).alias("row")) for df in (rows, seen))
-    if fits_broadcast(rows):
-        known = known.join(F.broadcast(offered), "row", "left_semi")
+    column = F.col(keys.columns[0])
+    ranges = keys.select(column).dropna().repartitionByRange(MAX_KEY_RANGES, column).groupBy(F.spark_partition_id())
+    within = [column.between(low, high) for _, low, high in ranges.agg(F.min(column), F.max(column)).collect()]
+    in_range = reduce(or_, within, column.isNull())
+    wanted = _as_struct(keys, keys.columns).distinct().hint("broadcast" if fits_broadcast(keys) else "merge")
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        return stored.where(in_range).join(wanted, F.struct(*keys.columns) == F.col("row"), "left_semi")
+
+    return narrow
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``rows`` that equal none of ``seen``, with null equal to null. Neither table repeats a row."""
+    offered, known = (_as_struct(df, rows.columns) for df in (rows, seen))
     return join_large(offered, known, "row", "left_anti").select("row.*")
 
 
+def _as_struct(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(F.struct(*columns).alias("row"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table of plain columns against ``MAX_BROADCAST_BYTES``."""
     text = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlake.operators.joins import matching
 from sirenlake.schemas import Table
 from sirenlake.sources.store import Transaction
 
@@ -14,15 +15,16 @@ from sirenlake.sources.store import Transaction
 def fold_into(
     transaction: Transaction, table: Table, rows: DataFrame, totals: Mapping[str, Column], latest: Sequence[str] = ()
 ) -> None:
-    """Combine ``rows`` with the stored rows of the same key, and write only those keys.
+    """Combine ``rows`` with the stored rows of the same key, and read and write only those keys.
 
     ``totals`` gives the aggregate for each column that accumulates. The ``latest`` columns come together
-    from the row that is highest in them, so the order of deliveries does not matter.
+    from the row that is highest in them, so the order of deliveries does not matter. ``rows`` is read
+    several times.
     """
     rows = table.conform(rows)
-    touched = transaction.read(table).join(rows.select(*table.key).distinct(), list(table.key), "left_semi")
+    if transaction.has_table(table):
+        rows = rows.unionByName(transaction.read(table, matching(rows.select(*table.key))))
     newest = F.max(F.struct(*latest))
     aggregates = {**totals, **{column: newest[column] for column in latest}}
     columns = [value.alias(name) for name, value in aggregates.items()]
-    merged = rows.unionByName(touched).groupBy(*table.key).agg(*columns)
-    transaction.upsert(table, merged)
+    transaction.upsert(table, rows.groupBy(*table.key).agg(*columns))

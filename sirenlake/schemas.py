@@ -20,12 +20,15 @@ class Table:
         columns: Column names and their SQL types, in order.
         key: The non-null columns that identify a row, for tables that take upserts.
         optional: Columns that a writer may leave out; they are stored as null.
+        sorted_by: The order of the rows within each file, by default that of the key. It lets a scan for
+            a few values skip most of the file.
     """
 
     name: str
     columns: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

@@ -13,7 +13,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -52,9 +52,12 @@ class Snapshot:
         stored = json.loads(files.read_text(self.spark, _commit_path(self.root, version))) if version else {}
         self._manifest = _Manifest(**stored)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows under its declared schema; none if it was never written."""
-        rows = self._scan(self._manifest.folders.get(table.name, []), table)
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows under its declared schema; none if it was never written.
+
+        ``narrow`` picks rows by their key. It is applied to the stored rows and the patches before they meet.
+        """
+        rows = narrow(self._scan(self._manifest.folders.get(table.name, []), table))
         patches = self._manifest.patches.get(table.name)
         if not patches:
             return rows
@@ -62,7 +65,7 @@ class Snapshot:
         changes = reduce(
             DataFrame.union,
             (self._scan([patch], flagged).withColumn("age", F.lit(-n)) for n, patch in enumerate(patches)),
-        )
+        ).transform(narrow)
         if len(patches) > 1:
             newest = F.min_by(F.struct(*flagged.columns), "age").alias("row")
             changes = changes.groupBy(*table.key).agg(newest).select("row.*")
@@ -216,7 +219,8 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = self._new_path(table.name)
-        table.conform(rows).write.parquet(self._absolute(folder))
+        rows, order = table.conform(rows), table.sorted_by or table.key
+        (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self._absolute(folder))
         return folder
 
     def _new_path(self, name: str) -> str:

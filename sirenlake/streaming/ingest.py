@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.cities import LA, NYC
 from sirenlake.functions.numbers import MINUTES_TYPE
-from sirenlake.operators.joins import unseen_rows
+from sirenlake.operators.joins import matching, unseen_rows
 from sirenlake.operators.validation import nyc_fires, rejected
 from sirenlake.schemas import LA_RAW, Table, unreadable_files_table
 from sirenlake.session import materialize
@@ -25,7 +25,7 @@ INGESTED_FIRES = Table(
 )
 INGEST_REJECTS = Table("nyc_ingest_rejects", {**_PLACE, "reason": "string", "record": "string"})
 UNREADABLE_FILES = unreadable_files_table(NYC)
-DISTINCT_RECORDS = Table("la_distinct_records", dict.fromkeys(LA.fields, "string"))
+DISTINCT_RECORDS = Table("la_distinct_records", dict.fromkeys(LA.fields, "string"), sorted_by=("incident_number",))
 
 
 def start_archive_ingest(folder: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -57,12 +57,14 @@ def start_archive_ingest(folder: str, store: Store, pace: Pace = CATCH_UP) -> St
 def start_distinct_records(inbox: str, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Store each LA record once, however long after the first copy another arrives.
 
-    The stored table is the memory, so no state grows with the stream. Every micro-batch scans that table
-    once, which favours few large batches.
+    The stored table is the memory, so no state grows with the stream. A micro-batch reads only the parts
+    of it that may hold its incident numbers.
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         records = materialize(batch.distinct())
-        transaction.append(DISTINCT_RECORDS, unseen_rows(records, transaction.read(DISTINCT_RECORDS)))
+        if transaction.has_table(DISTINCT_RECORDS):
+            records = unseen_rows(records, transaction.read(DISTINCT_RECORDS, matching(records)))
+        transaction.append(DISTINCT_RECORDS, records)
 
     return start(DISTINCT_RECORDS, read_inbox(store.spark, inbox, LA_RAW, pace).select(*LA.fields), store, write, pace)
