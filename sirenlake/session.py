@@ -45,6 +45,16 @@ def tuned(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     return sibling
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A sibling session for many small files. By default Spark lists each path in its own task, and reads 32 in one."""
+    conf = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return tuned(spark, conf)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run steps that start independent Spark jobs at the same time, so that one fills the other's idle cores.
 
