@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake.cities import CITIES
+from sirenlake.plans.ledger import ledger_of
 from sirenlake.schemas import Table, failed_pages_table, rejects_table, unreadable_files_table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -25,7 +26,8 @@ def queries() -> dict[str, Query]:
 def tables() -> dict[str, Table]:
     """Every table that a job reads or writes."""
     set_aside = (kind(city) for city in CITIES for kind in (failed_pages_table, unreadable_files_table, rejects_table))
-    return {member.name: member for member in (*_members(), *set_aside) if isinstance(member, Table)}
+    declared = [member for member in (*_members(), *set_aside) if isinstance(member, Table)]
+    return {table.name: table for table in (*declared, *map(ledger_of, declared))}
 
 
 def summary(query: Query) -> str:
@@ -36,11 +38,11 @@ def summary(query: Query) -> str:
 def _members() -> Iterator[object]:
     for package in (import_module(f"sirenlake.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}."):
-            yield from vars(import_module(module.name)).values()
+            yield from (value for name, value in vars(import_module(module.name)).items() if not name.startswith("_"))
 
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    is_helper = function.__name__.startswith(("_", "read_"))
+    is_helper = function.__name__.startswith("read_")
     return not is_helper and required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.cities import LA, NYC, City
-from sirenlake.functions.numbers import whole_div
-from sirenlake.operators.ordering import with_total_before
 from sirenlake.schemas import failed_pages_table
 from sirenlake.session import concurrently, materialize
-from sirenlake.sources import bodies, files
-from sirenlake.sources.archive import Archive, input_archive
+from sirenlake.sources import bodies
+from sirenlake.sources.archive import Archive, input_archive, numbered_responses
 from sirenlake.sources.feed import FeedError, PagedFeed, check_pages, failed_pages, page_range, recorded_pages
 from sirenlake.sources.store import Store, Transaction, open_store
 
-PAGES_PER_FILE = 8
-FILES_PER_STEP = 2048
+PAGES_PER_STEP = 4096
 
 
 def archive_folder(store: Store, city: City) -> str:
@@ -39,52 +34,42 @@ def archive_pages(transaction: Transaction, pages: DataFrame, archive: Archive)
     )
 
 
-def backfill(feed: PagedFeed, archive: Archive, files_per_step: int = FILES_PER_STEP) -> None:
-    """Download a whole feed into an archive of its own. After a failure, call it again to finish.
+def backfill(feed: PagedFeed, archive: Archive, pages_per_step: int = PAGES_PER_STEP) -> None:
+    """Download all that a feed holds into an archive of its own. Call it again to finish, or to catch up.
 
-    Page numbers decide the files, so the archive itself shows what is still to do and no page is stored
-    twice. Each step saves the files whose pages all came, and then raises :class:`FeedError` if any failed.
+    The archive is always a beginning of the feed, and every write notes how many records that then is. A run
+    goes on from there, so no record is stored twice. Each step saves its pages up to the first that failed,
+    and then raises :class:`FeedError` if one did.
     """
-    last_page = _planned_pages(feed, archive)
-    missing = sorted(set(range(1, -(-last_page // PAGES_PER_FILE) + 1)) - set(archive.loose_ids()))
-    for start in range(0, len(missing), files_per_step):
-        file_ids = missing[start : start + files_per_step]
-        first, last = (file_ids[0] - 1) * PAGES_PER_FILE + 1, min(file_ids[-1] * PAGES_PER_FILE, last_page)
-        wanted = _with_file_id(page_range(archive.spark, first, last)).where(F.col("file_id").isin(file_ids))
-        _save_complete_files(feed.fetch(wanted.select("page_id")), archive)
-
-
-def _save_complete_files(pages: DataFrame, archive: Archive) -> None:
-    checked = materialize(_with_file_id(check_pages(pages, archive.city).drop("responses")))
-    failed = materialize(checked.where(~bodies.is_readable()).select("file_id", "page_id", "status"))
-    archive.add_files(archive.bundle(checked.join(failed, "file_id", "left_anti"), order_by="page_id"))
-    count, first = failed.agg(F.count("*"), F.min(F.struct("page_id", "status"))).first()
-    if count:
-        raise FeedError(f"{count} page(s) failed, first page {first.page_id} ({first.status}); run again to resume")
-
-
-def _with_file_id(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("file_id", whole_div(F.col("page_id") - 1, PAGES_PER_FILE) + 1)
+    n_archived = _archived_records(feed, archive)
+    rest = feed.after(n_archived)
+    n_pages = rest.page_count()
+    for first in range(1, n_pages + 1, pages_per_step):
+        pages = rest.fetch(page_range(archive.spark, first, min(first + pages_per_step - 1, n_pages)))
+        checked = materialize(check_pages(pages, archive.city).drop("responses"))
+        n_failed, failed = failed_pages(checked).agg(F.count("*"), F.min(F.struct("page_id", "status"))).first()
+        good = checked.where(F.col("page_id") < failed.page_id) if n_failed else checked
+        n_archived += good.agg(F.sum("n_records")).first()[0] or 0
+        archive.append_responses(good, "page_id", note={"feed": feed.identity, "records": n_archived})
+        if n_failed:
+            raise FeedError(f"{n_failed} page(s) failed, first page {failed.page_id} ({failed.status}); run again")
 
 
 def backfilled_records(archive: Archive, fields: list[str] | None = None) -> DataFrame:
     """The records of a backfilled nested archive, with their ``page_no`` and their ``record_no`` in it."""
-    responses = archive.decode(fields).select("file_id", F.posexplode_outer("responses").alias("place", "response"))
-    page_no = (F.col("file_id") - 1) * PAGES_PER_FILE + F.col("place") + 1
-    records = responses.select(page_no.alias("page_no"), F.posexplode("response").alias("index", "record"))
+    pages = numbered_responses(archive, fields).withColumnRenamed("response_no", "page_no")
+    records = pages.select("page_no", F.posexplode("response").alias("index", "record"))
     return records.select("page_no", (F.col("index") + 1).cast("long").alias("record_no"), "record.*")
 
 
-def _planned_pages(feed: PagedFeed, archive: Archive) -> int:
-    """The feed's length when the backfill began; restarts keep to it although the feed goes on growing."""
-    spark, path = archive.spark, f"{archive.folder}/_backfill.json"
-    if not files.exists(spark, path):
+def _archived_records(feed: PagedFeed, archive: Archive) -> int:
+    note = archive.last_note()
+    if note is None:
         archive.require_empty()
-        files.write_text(spark, path, json.dumps({"feed": feed.identity, "pages": feed.page_count()}))
-    plan = json.loads(files.read_text(spark, path))
-    if plan["feed"] != feed.identity:
-        raise FeedError(f"{archive.folder} is a backfill of {plan['feed']}, not of {feed.identity}")
-    return plan["pages"]
+        return 0
+    if note["feed"] != feed.identity:
+        raise FeedError(f"{archive.folder} is a backfill of {note['feed']}, not of {feed.identity}")
+    return note["records"]
 
 
 def _fetch_recorded(spark: SparkSession, data_dir: str, out_dir: str | None, city: City) -> Archive:
@@ -98,13 +83,8 @@ def _fetch_recorded(spark: SparkSession, data_dir: str, out_dir: str | None, cit
 def nyc_fetch_to_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the NYC feed's good answers to the nested archive, and list the responses that it then holds."""
     archive = _fetch_recorded(spark, data_dir, out_dir, NYC)
-    outlines = F.transform("responses", bodies.outline).alias("outlines")
-    readable = materialize(archive.decode(["incident_number"]).select("file_id", outlines)).dropna()
-    return (
-        with_total_before(readable, ["file_id"], F.size("outlines"), "earlier")
-        .select("earlier", F.posexplode("outlines").alias("index", "outline"))
-        .select((F.col("earlier") + F.col("index") + 1).alias("response_no"), "outline.*")
-    )
+    responses = numbered_responses(archive, ["incident_number"])
+    return responses.withColumn("outline", bodies.outline(F.col("response"))).select("response_no", "outline.*")
 
 
 def la_fetch_to_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

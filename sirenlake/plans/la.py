@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +17,15 @@ from sirenlake.operators.validation import la_responses, rejected
 from sirenlake.plans.options import LOAD_ALL, LoadOptions
 from sirenlake.schemas import LA_HISTORY, LA_INCIDENTS, LA_RAW, Table, rejects_table, unreadable_files_table
 from sirenlake.session import concurrently, materialize
-from sirenlake.sources import files
+from sirenlake.sources import bodies
 from sirenlake.sources.archive import Archive, open_archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import append_to_report, means_section, read_report
 from sirenlake.sources.store import Snapshot, Store, Transaction, open_store
 
 LOADED_BATCHES = Table("la_loaded_batches", {"batch_no": "bigint"})
+LOADED_FILES = Table("la_loaded_files", {"file_id": "bigint", "status": "string"})
+LOADED_FOLDERS = Table("la_loaded_folders", {"folder": "string"})
 
 
 def append_responses(
@@ -65,27 +68,50 @@ def batch_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def append_from_archive(transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL) -> list[DataFrame]:
-    """Append what the archive holds, and return the report section computed from the whole table."""
-    delivery = files.qualified(archive.spark, archive.folder or archive.packed)
+def append_files(transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL) -> None:
+    """Append the responses of the archive's files, and record those files in the same commit.
+
+    A file is known by its id, wherever the archive lies and in whatever order files land. When only new files
+    are asked for, the folders that earlier runs have loaded are not even listed.
+    """
+    folders, new_ids = archive.added_folders(), None
     if options.only_new_files:
-        archive = replace(archive, after=transaction.last_claimed(LA_INCIDENTS, delivery))
-    records, unreadable = archive.read(LA.load_fields)
-    raw, _ = concurrently(
-        transaction.spark,
-        lambda: materialize(records if options.limit is None else records.where(F.col("seq") < options.limit)),
-        lambda: transaction.replace(unreadable_files_table(LA), unreadable),
-    )
-    last_file_id, _ = concurrently(
+        loaded = frozenset(row.folder for row in transaction.read(LOADED_FOLDERS).collect())
+        archive = replace(archive, skipped=loaded)
+        new_ids = materialize(archive.file_ids().join(transaction.read(LOADED_FILES), "file_id", "left_anti"))
+        if new_ids.isEmpty():
+            return
+    else:
+        transaction.drop(unreadable_files_table(LA))
+    raw, outcomes = archive.read(LA.load_fields, only=new_ids)
+    bookkeeping = {LOADED_FILES: outcomes, unreadable_files_table(LA): outcomes.where(~bodies.is_readable())}
+    if new_folders := sorted(folders.keys() - archive.skipped):
+        bookkeeping[LOADED_FOLDERS] = transaction.spark.createDataFrame(pa.table({"folder": new_folders}))
+    concurrently(
         transaction.spark,
-        lambda: raw.agg(F.max("file_id")).first()[0],
         lambda: append_responses(transaction, raw, wrap_midnight=options.wrap_midnight),
+        lambda: transaction.append_all(bookkeeping),
     )
-    if last_file_id is not None and options.limit is None:
-        transaction.claim(LA_INCIDENTS, delivery, last_file_id)
+
+
+def append_from_archive(transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL) -> list[DataFrame]:
+    """:func:`append_files`, which then returns the report section computed from the whole table."""
+    append_files(transaction, archive, options)
     return [means_section(period_means(transaction.read(LA_INCIDENTS)), LA)]
 
 
+def append_new_files(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """Append the archive files that no earlier run has loaded, and return the whole table. No report is written."""
+    store = Store(spark, out_dir)
+    with store.transaction() as transaction:
+        append_files(transaction, open_archive(spark, LA, archive_dir), LoadOptions(only_new_files=True))
+    return _all_incidents(store)
+
+
+def _all_incidents(store: Store) -> DataFrame:
+    return store.read(LA_INCIDENTS).select("incident_id", "time_hhmm", F.col("response_minutes").cast("double"))
+
+
 def append_la(spark: SparkSession, archive_dir: str, out_dir: str, options: LoadOptions = LOAD_ALL) -> DataFrame:
     """Append the archive to the LA table and a section of means to the report; return the report's lines.
 
@@ -108,7 +134,7 @@ def la_incident_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = store_with_history(spark, data_dir, out_dir)
     with store.transaction() as transaction:
         append_responses(transaction, read_input(spark, data_dir, LA_RAW))
-    return store.read(LA_INCIDENTS).select("incident_id", "time_hhmm", F.col("response_minutes").cast("double"))
+    return _all_incidents(store)
 
 
 def limit_before_validation(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

@@ -1,19 +1,20 @@
 """Stored NYC tables that are kept current by merging one delivery at a time.
 
-A delivery is reduced to one row per key first, and only the keys that it touches are written.
+A ledger tells which of a delivery's records are new, and only the keys that those touch are read and written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.numbers import mean_of
 from sirenlake.operators.ordering import highest
 from sirenlake.operators.validation import nyc_fires
 from sirenlake.plans.folding import fold_into
+from sirenlake.plans.ledger import take_new_records
 from sirenlake.schemas import NYC_RAW, Table
-from sirenlake.session import concurrently
+from sirenlake.session import concurrently, materialize
 from sirenlake.sources.inputs import read_input
 from sirenlake.sources.store import Store, open_store
 
@@ -51,53 +52,72 @@ DAILY_SUMMARY = Table(
 )
 
 
-def merge_versions(store: Store, raw: DataFrame, delivery: str) -> None:
+def has_incident_number() -> Column:
+    """Whether a raw record's incident number is neither null nor empty."""
+    return F.coalesce(F.col("incident_number") != "", F.lit(False))
+
+
+def merge_versions(store: Store, raw: DataFrame) -> None:
     """Keep the record with the highest ``seq`` of each incident, whatever order deliveries come in.
 
-    Records without an incident number are set aside. A delivery whose name was merged before is ignored.
+    Records without an incident number are set aside. Records that were merged before are ignored.
     """
-    has_number = F.coalesce(F.col("incident_number") != "", F.lit(False))
-    versions = raw.where(has_number).withColumns({"first_seq": F.col("seq"), "n_records": F.lit(1)})
     with store.transaction() as transaction:
-        if transaction.claim(CURRENT_RECORDS, delivery):
-            totals = {"first_seq": F.min("first_seq"), "n_records": F.sum("n_records")}
-            concurrently(
-                store.spark,
-                lambda: fold_into(transaction, CURRENT_RECORDS, versions, totals, latest=["seq", *_VERSION_FIELDS]),
-                lambda: transaction.append(UNNUMBERED_RECORDS, raw.where(~has_number)),
-            )
+        if (new := take_new_records(transaction, CURRENT_RECORDS, raw)) is None:
+            return
+        versions = new.where(has_incident_number()).withColumns({"first_seq": F.col("seq"), "n_records": F.lit(1)})
+        totals = {"first_seq": F.min("first_seq"), "n_records": F.sum("n_records")}
+        concurrently(
+            store.spark,
+            lambda: fold_into(transaction, CURRENT_RECORDS, versions, totals, latest=["seq", *_VERSION_FIELDS]),
+            lambda: transaction.append(UNNUMBERED_RECORDS, new.where(~has_incident_number())),
+        )
 
 
-def merge_daily_summary(store: Store, raw: DataFrame, delivery: str) -> None:
-    """Add a delivery of whole batches to the totals of the dates that its fires belong to, however old.
+def merge_daily_summary(store: Store, raw: DataFrame) -> None:
+    """Add the fires of a delivery to the totals of their dates, however old. A batch may come in parts.
 
-    A delivery whose name was merged before is ignored.
+    Records that were merged before are ignored.
     """
-    days = (
-        nyc_fires(raw)
-        .groupBy("incident_date", F.col("batch_no").alias("last_batch"))
-        .agg(F.count("*").alias("num_incidents"), F.sum("response_minutes").alias("total_minutes"))
-        .withColumn("n_added", F.col("num_incidents"))
-    )
+    fires = nyc_fires(raw).select("seq", "batch_no", "incident_date", "response_minutes")
     with store.transaction() as transaction:
-        if transaction.claim(DAILY_SUMMARY, delivery):
-            totals = {"num_incidents": F.sum("num_incidents"), "total_minutes": F.sum("total_minutes")}
-            fold_into(transaction, DAILY_SUMMARY, days, totals, latest=["last_batch", "n_added"])
+        if (new := take_new_records(transaction, DAILY_SUMMARY, fires)) is None:
+            return
+        days = (
+            new.groupBy("incident_date", F.col("batch_no").alias("last_batch"))
+            .agg(F.count("*").alias("num_incidents"), F.sum("response_minutes").alias("total_minutes"))
+            .withColumn("n_added", F.col("num_incidents"))
+        )
+        totals = {
+            "num_incidents": F.sum("num_incidents"),
+            "total_minutes": F.sum("total_minutes"),
+            "last_batch": F.max("last_batch"),
+            "n_added": _added_by_last_batch(),
+        }
+        fold_into(transaction, DAILY_SUMMARY, materialize(days), totals)
+
+
+def _added_by_last_batch() -> Column:
+    """Aggregate over a date's stored row and its one row per delivered batch: the fires of the highest batch."""
+
+    def add(so_far: Column, row: Column) -> Column:
+        carried = F.when(row.last_batch == so_far.last_batch, so_far.n_added).otherwise(0)
+        return row.withField("n_added", row.n_added + carried)
+
+    ascending = F.sort_array(F.collect_list(F.struct("last_batch", "n_added")))
+    return F.aggregate(ascending, F.lit(None).cast("struct<last_batch: bigint, n_added: bigint>"), add).n_added
 
 
-def _earlier_and_last(raw: DataFrame, last_batch: int) -> dict[str, DataFrame]:
-    return {
-        f"batches before {last_batch}": raw.where(F.col("batch_no") < last_batch),
-        f"batch {last_batch}": raw.where(F.col("batch_no") == last_batch),
-    }
+def _earlier_and_last(raw: DataFrame, last_batch: int) -> tuple[DataFrame, DataFrame]:
+    return raw.where(F.col("batch_no") < last_batch), raw.where(F.col("batch_no") == last_batch)
 
 
 def incident_version_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current record of each NYC incident, after merging the earlier batches and then the last."""
     raw = read_input(spark, data_dir, NYC_RAW)
     store = open_store(spark, out_dir)
-    for name, delivery in _earlier_and_last(raw, highest(raw, "batch_no")).items():
-        merge_versions(store, delivery, name)
+    for delivery in _earlier_and_last(raw, highest(raw, "batch_no")):
+        merge_versions(store, delivery)
     return store.read(CURRENT_RECORDS)
 
 
@@ -106,8 +126,8 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = read_input(spark, data_dir, NYC_RAW)
     store = open_store(spark, out_dir)
     last_batch = highest(raw, "batch_no")
-    for name, delivery in _earlier_and_last(raw, last_batch).items():
-        merge_daily_summary(store, delivery, name)
+    for delivery in _earlier_and_last(raw, last_batch):
+        merge_daily_summary(store, delivery)
     return store.read(DAILY_SUMMARY).select(
         "incident_date",
         "num_incidents",

@@ -11,7 +11,7 @@ from sirenlake.operators.ordering import first_n, number_rows
 from sirenlake.operators.period_means import period_means
 from sirenlake.operators.star import Star, build_links, first_seen_areas, new_areas
 from sirenlake.operators.validation import accepted, is_candidate, nyc_fires, rejected
-from sirenlake.plans.options import LOAD_ALL, LoadOptions
+from sirenlake.plans.ledger import ledger_of, take_new_records
 from sirenlake.schemas import (
     AREAS,
     INCIDENT_AREAS,
@@ -22,6 +22,7 @@ from sirenlake.schemas import (
     unreadable_files_table,
 )
 from sirenlake.session import concurrently, materialize
+from sirenlake.sources import bodies
 from sirenlake.sources.archive import Archive, open_archive
 from sirenlake.sources.inputs import input_path, read_input
 from sirenlake.sources.report import counts_section, means_section, read_report, replace_report
@@ -71,42 +72,38 @@ def append_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> N
 
 def rebuild_star(transaction: Transaction, raw: DataFrame, city: City = NYC) -> None:
     """Replace all three tables and the quarantine by what ``raw`` gives."""
-    transaction.drop(NYC_INCIDENTS, INCIDENT_AREAS, AREAS, rejects_table(city))
+    transaction.drop(NYC_INCIDENTS, INCIDENT_AREAS, AREAS, rejects_table(city), ledger_of(NYC_INCIDENTS))
     append_star(transaction, raw, city)
 
 
-def append_delivery(store: Store, raw: DataFrame, delivery: str) -> None:
-    """Add a named delivery of raw records to the three tables, unless they already hold it."""
+def append_delivery(store: Store, raw: DataFrame) -> None:
+    """Add to the three tables those raw records that no earlier delivery held."""
+    candidates = raw.where(is_candidate(NYC))
     with store.transaction() as transaction:
-        if transaction.claim(NYC_INCIDENTS, delivery):
-            append_star(transaction, raw)
+        if (new := take_new_records(transaction, NYC_INCIDENTS, candidates)) is not None:
+            append_star(transaction, new)
 
 
-def up_to_nth_fire(raw: DataFrame, n: int, city: City = NYC) -> DataFrame:
-    """The raw records up to and including the ``n``-th fire; all of them if there are fewer fires."""
-    count, last_seq = first_n(accepted(raw, city), n).agg(F.count("*"), F.max("seq")).first()
-    return raw if count < n else raw.where(F.col("seq") <= last_seq)
-
-
-def rebuild_from_archive(
-    transaction: Transaction, archive: Archive, options: LoadOptions = LOAD_ALL
-) -> list[DataFrame]:
+def rebuild_from_archive(transaction: Transaction, archive: Archive) -> list[DataFrame]:
     """Replace the NYC tables by what the archive holds, and return the report sections computed from them."""
     city = archive.city
-    records, unreadable = archive.read(city.load_fields)
-    raw, _ = concurrently(
+    raw, outcomes = archive.read(city.load_fields)
+    concurrently(
         transaction.spark,
-        lambda: materialize(records),
-        lambda: transaction.replace(unreadable_files_table(city), unreadable),
+        lambda: rebuild_star(transaction, raw, city),
+        lambda: transaction.replace(unreadable_files_table(city), outcomes.where(~bodies.is_readable())),
     )
-    rebuild_star(transaction, raw if options.limit is None else up_to_nth_fire(raw, options.limit, city), city)
     star = stored_star(transaction)
     return [counts_section(star.count_by_area()), means_section(period_means(star.incidents), city)]
 
 
-def refresh_nyc(
-    spark: SparkSession, archive_dir: str, out_dir: str, options: LoadOptions = LOAD_ALL, city: City = NYC
-) -> DataFrame:
+def store_with_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Store:
+    """A store whose three NYC tables start as copies of the stored history."""
+    sources = {NYC_INCIDENTS: NYC_HISTORY, INCIDENT_AREAS: INCIDENT_AREAS, AREAS: AREAS}
+    return open_store(spark, out_dir, {table: input_path(data_dir, seed) for table, seed in sources.items()})
+
+
+def refresh_nyc(spark: SparkSession, archive_dir: str, out_dir: str, city: City = NYC) -> DataFrame:
     """Rebuild the NYC tables from the archive, start a new report, and return its lines.
 
     Tables, quarantine and report are replaced in one commit; LA's tables in the same folder are not
@@ -115,7 +112,7 @@ def refresh_nyc(
     """
     store = Store(spark, out_dir)
     with store.transaction() as transaction:
-        replace_report(transaction, *rebuild_from_archive(transaction, open_archive(spark, city, archive_dir), options))
+        replace_report(transaction, *rebuild_from_archive(transaction, open_archive(spark, city, archive_dir)))
     return read_report(store.snapshot())
 
 
@@ -128,7 +125,7 @@ def nyc_incident_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rebuild the incident table from ``nyc_raw``. Links to the earlier incidents go with them."""
     store = open_store(spark, out_dir)
     with store.transaction() as transaction:
-        transaction.drop(NYC_INCIDENTS, INCIDENT_AREAS, rejects_table(NYC))
+        transaction.drop(NYC_INCIDENTS, INCIDENT_AREAS, rejects_table(NYC), ledger_of(NYC_INCIDENTS))
         append_incidents(transaction, read_input(spark, data_dir, NYC_RAW))
     return _incident_columns(store.read(NYC_INCIDENTS))
 
@@ -144,9 +141,8 @@ def nyc_area_link_load(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def nyc_star_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add ``nyc_raw`` to the stored history instead of rebuilding it, and list the added fires."""
-    sources = {NYC_INCIDENTS: NYC_HISTORY, INCIDENT_AREAS: INCIDENT_AREAS, AREAS: AREAS}
-    store = open_store(spark, out_dir, {table: input_path(data_dir, seed) for table, seed in sources.items()})
-    append_delivery(store, read_input(spark, data_dir, NYC_RAW), delivery=input_path(data_dir, NYC_RAW))
+    store = store_with_history(spark, data_dir, out_dir)
+    append_delivery(store, read_input(spark, data_dir, NYC_RAW))
     snapshot = store.snapshot()
     added = _incident_columns(snapshot.read(NYC_INCIDENTS).where(F.col("seq").isNotNull()))
     first_id = added.agg(F.min("incident_id")).first()[0]

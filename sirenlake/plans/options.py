@@ -1,4 +1,4 @@
-"""Options of the loads that start from an archive."""
+"""Options of the LA load that starts from an archive."""
 
 from __future__ import annotations
 
@@ -7,21 +7,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How much of an archive to load, and how.
+    """Which files of the LA archive to load, and how.
 
     Attributes:
-        limit: For trial runs. NYC stops after this many fires, LA after this many raw records.
-        wrap_midnight: Store an LA response from 23:58 to 00:03 as 5 minutes rather than -1435.
-        only_new_files: Append only the LA files that follow the last one a full run has loaded.
+        wrap_midnight: Store a response from 23:58 to 00:03 as 5 minutes rather than -1435.
+        only_new_files: Append only the files that no earlier run has loaded.
     """
 
-    limit: int | None = None
     wrap_midnight: bool = False
     only_new_files: bool = False
 
-    def __post_init__(self) -> None:
-        if self.limit is not None and self.limit < 1:
-            raise ValueError("limit must be at least 1")
-
 
 LOAD_ALL = LoadOptions()

@@ -4,46 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sirenlake.cities import LA, NYC, City
 from sirenlake.functions.evaluation import once
+from sirenlake.functions.json_structure import list_items
 from sirenlake.functions.json_text import json_list
 from sirenlake.functions.numbers import whole_div
 from sirenlake.functions.truncated_json import recovered_records
+from sirenlake.operators.joins import join_large
+from sirenlake.operators.ordering import number_rows, with_total_before
 from sirenlake.operators.period_means import both_cities
-from sirenlake.session import concurrently, materialize, scratch_path
-from sirenlake.sources import bodies
-from sirenlake.sources.archive import Archive, input_archive, joined_in_order, numbered_records
+from sirenlake.session import concurrently, materialize, scratch_path, store_once
+from sirenlake.sources import bodies, files
+from sirenlake.sources.archive import FILE_BYTES, Archive, input_archive, joined_in_order, numbered_responses
+from sirenlake.sources.large_file import split_archive_file
 
 RECORDS_PER_FILE = 1000
+UNREADABLE_FILES = "_unreadable_files"
 
 
 def compact(source: Archive, target: Archive, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Rewrite the readable records, with all their fields and in order, as files of equal length.
+    """Copy the text of the readable records, in order, into files of ``records_per_file`` records.
 
-    Each new file of a nested archive holds a single response. Returns every new ``file_id`` with the
-    ``first_source_id`` and ``last_source_id`` of the files that its records came from.
+    The responses of a nested archive stay whole, empty ones too: each goes where its first record would, so
+    those files vary in length. A source that is one large file is split first. The files that could not be
+    read are listed in the Parquet table ``_unreadable_files`` within the target. Returns every new ``file_id``
+    with the ``first_source_id`` and ``last_source_id`` of the files that its records came from.
     """
     target.require_empty()
-    nested = source.city.nested
-    texts = F.from_json(F.when(F.col("n_records") > 0, F.col("body")), bodies.body_type(StringType(), nested))
-    decoded = source.decode(["incident_number"]).select(
-        "file_id", "n_records", (texts if nested else F.array(texts)).alias("responses")
-    )
-    body = joined_in_order("record", order_by="seq")
-    new_files = materialize(
-        numbered_records(materialize(decoded))
-        .withColumnRenamed("file_id", "source_id")
-        .groupBy((whole_div(F.col("seq"), records_per_file) + 1).alias("file_id"))
-        .agg(
-            F.min("source_id").alias("first_source_id"),
-            F.max("source_id").alias("last_source_id"),
-            (json_list(F.array(body)) if nested else body).alias("body"),
-        )
+    if source.folder and (files.size(source.spark, source.folder) or 0) > FILE_BYTES:
+        large_file, source = source.folder, Archive(source.spark, source.city, scratch_path(source.spark, "archive"))
+        split_archive_file(large_file, source)
+    rows = store_once(_items(source), "items")
+    placed = with_total_before(rows.dropna(subset="index"), ["source_id"], F.col("size"), "earlier", block_bits=0)
+    block = whole_div(F.col("earlier") + F.col("before"), records_per_file)
+    items = placed.withColumns({"block": block, "place": F.struct("source_id", "index")}).groupBy("block")
+
+    # A response that is longer than a file leaves blocks without any, so those that have one are numbered anew.
+    sources = items.agg(F.min("source_id").alias("first_source_id"), F.max("source_id").alias("last_source_id"))
+    sources = materialize(number_rows(materialize(sources), ["block"], "file_id"))
+    target.add_files(join_large(items.agg(joined_in_order("text", "place").alias("body")), sources, "block"))
+    unreadable = rows.where(~bodies.is_readable()).select(F.col("source_id").alias("file_id"), "status")
+    unreadable.write.mode("append").parquet(f"{target.folder}/{UNREADABLE_FILES}")
+    return sources.select("file_id", "first_source_id", "last_source_id")
+
+
+def _items(archive: Archive) -> DataFrame:
+    """The ``text`` of each item of each file's list, its ``size`` in records, and the records ``before`` it there.
+
+    A file without items has one row that only tells its ``status``.
+    """
+    texts = list_items(F.when(bodies.is_readable(), F.col("body")).otherwise("[]"))
+    totals = bodies.records_before() if archive.city.nested else F.sequence(F.lit(0), F.col("n_records"))
+    before, after = (F.get("totals", F.col("index") + step) for step in (0, 1))
+    return (
+        archive.decode(["incident_number"])
+        .select(F.col("file_id").alias("source_id"), "status", "body", totals.alias("totals"))
+        .select("source_id", "status", "totals", F.posexplode_outer(texts).alias("index", "text"))
+        .select("source_id", "status", "index", "text", before.alias("before"), (after - before).alias("size"))
     )
-    target.add_files(new_files)
-    return new_files.drop("body")
 
 
 def salvage(source: Archive, target: Archive) -> DataFrame:
@@ -64,6 +83,35 @@ def salvage(source: Archive, target: Archive) -> DataFrame:
     return bodies.flatten_fields(bodies.explode_records(decoded, keep=["file_id"])).drop("response_no")
 
 
+def import_archive_files(spark: SparkSession, nyc_file: str, la_file: str, out_dir: str) -> DataFrame:
+    """Split each city's single archive file into an archive under ``out_dir``, and list the records read back.
+
+    ``record_no`` and, for NYC, ``response_no`` are places in the single file, from 1.
+    """
+
+    def take_over(city: City, path: str, place_field: str) -> DataFrame:
+        archive = Archive(spark, city, f"{out_dir}/{city.code}")
+        split_archive_file(path, archive)
+        names = {city.start_field: "start_text", city.response_field: "response_text", place_field: "place_text"}
+        responses = numbered_responses(archive, ["incident_number", *names])
+        return (
+            responses.select("*", F.posexplode("response").alias("index", "record"))
+            .select(
+                (F.col("records_before") + F.col("index") + 1).alias("record_no"),
+                F.when(F.lit(city.nested), F.col("response_no")).alias("response_no"),
+                "record.*",
+            )
+            .withColumnsRenamed(names)
+        )
+
+    nyc, la = concurrently(
+        spark,
+        lambda: take_over(NYC, nyc_file, "alarm_box_location"),
+        lambda: take_over(LA, la_file, "first_in_district"),
+    )
+    return both_cities(nyc, la, ["*"])
+
+
 def archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the LA archive's many small files as even ones, and describe the files written."""
     target = Archive(spark, LA, out_dir or scratch_path(spark, "compacted"))
@@ -79,6 +127,15 @@ def archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def nyc_archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the NYC archive as files of about 1,000 records, and describe each response that they hold."""
+    target = Archive(spark, NYC, out_dir or scratch_path(spark, "compacted"))
+    compact(input_archive(spark, data_dir, NYC), target)
+    outlines = F.posexplode(F.transform("responses", bodies.outline)).alias("index", "outline")
+    written = target.decode(["incident_number"]).select(F.col("file_id").alias("file_no"), outlines)
+    return written.select("file_no", (F.col("index") + 1).cast("long").alias("response_no"), "outline.*")
+
+
 def archive_salvage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover the complete records of both archives' cut-off files, and list them."""
     out_dir = out_dir or scratch_path(spark, "salvaged")

@@ -2,18 +2,18 @@
 
 NYC files are lists of responses, each a list of records; LA files are plain lists of records. Files are
 ordered by ``file_id`` and never change once written. A file is the unit of work, so an archive scales by
-its number of files.
+its number of files; :mod:`sirenlake.sources.large_file` splits one that is too large.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +22,25 @@ from sirenlake.functions.json_text import json_list, list_content
 from sirenlake.functions.numbers import whole_div
 from sirenlake.operators.ordering import highest, with_total_before
 from sirenlake.schemas import archive_table
-from sirenlake.session import materialize, spread, tuned
+from sirenlake.session import concurrently, for_small_files, spread, store_once
 from sirenlake.sources import bodies, files
 from sirenlake.sources.inputs import input_path
 
 FILE_BYTES = 4 * 2**20
+MAX_FILES_PER_TASK = 256
 
-# Where a path holds its file's id: in the name of a file_id=... folder, else as the last number of its own name.
+# One write makes one folder, named after its first and last id and the number of files that each task wrote.
+# Spark numbers a file by its task and its place there, which gives its id.
+_ADDED_PREFIX = "files-"
+_ADDED_NAME = rf"{_ADDED_PREFIX}([0-9]+)-to-([0-9]+)-by-([0-9]+)"
+_ADDED_FILE = rf"/{_ADDED_NAME}/part-([0-9]+)-[^/]*[-.]c([0-9]+)\.txt$"
+_NOTE = "_note.json"
+
+# Where any other path holds its id: in the name of a file_id=... folder, else as the last number of its own name.
 _ID_PATTERNS = (r"/file_id=(-?[0-9]+)/[^/]*$", r"((?:(?<=/)-)?[0-9]+)[^/0-9]*$")
 _URL_ESCAPE = "%[0-9A-F]{2}"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_TASK_SIZE = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "128k"}
 
 
 @dataclass(frozen=True)
@@ -44,112 +50,161 @@ class Archive:
     Attributes:
         folder: Loose files, at any depth. A file's id is the last number in its name (``000012.json``,
             0 if there is none) or that of its ``file_id=12`` folder. Ids must be distinct. New files
-            are added here. A folder that does not exist is an empty archive.
+            are added here, in subfolders named by their range of ids. A folder that does not exist is
+            an empty archive.
         packed: Optionally, older files packed into a Parquet table of ``file_id`` and ``body``, which
             spares listing millions of small files. A null body stands for a missing file.
-        after: Optionally, a ``file_id``; only the files after it are read.
+        skipped: Names among :meth:`added_folders` that are neither listed nor read.
     """
 
     spark: SparkSession
     city: City
     folder: str | None = None
     packed: str | None = None
-    after: int | None = None
+    skipped: frozenset[str] = frozenset()
+
+    def file_ids(self) -> DataFrame:
+        """The ``file_id`` of every file. No body is read."""
+        scan = self._loose_files()
+        listed = [] if scan is None else [_listed_ids(scan)]
+        return reduce(DataFrame.union, [self._packed_files().select("file_id"), *listed])
 
     def files(self) -> DataFrame:
-        """``file_id`` and ``body`` of every file."""
-        parts = [archive_table(self.city).empty(self.spark)]
-        if self._exists(self.packed):
-            parts.append(spread(self._packed_files()))
-        if self._exists(self.folder):
-            scan = self._loose_files()
-            parts += [_bodies(scan), self._blank_files(scan)]
-        everything = reduce(DataFrame.union, parts)
-        return everything if self.after is None else everything.where(F.col("file_id") > self.after)
+        """``file_id`` and ``body`` of every file. Loose files that share an id are refused."""
+        scan = self._loose_files()
+        _require_distinct_ids(scan)
+        return self._files(scan)
 
     def blank_files(self) -> DataFrame:
         """The loose files of length zero, which Spark lists but leaves out of every scan and stream."""
-        return self._blank_files(self._loose_files())
+        scan = self._without_added_folders()._loose_files()
+        return archive_table(self.city).empty(self.spark) if scan is None else _blank_files(scan)
 
     def watch(self, **options: str) -> DataFrame:
         """A stream of the ``file_id`` and ``body`` of the files that land in the folder."""
         reader = self._file_session.readStream.schema(_BINARY_FILE).options(**options)
         return _bodies(reader.load(self.folder, format="binaryFile", recursiveFileLookup=True))
 
-    def loose_ids(self) -> list[int]:
-        """The ``file_id`` of every loose file, from the listing alone."""
-        return _listed_ids(self._loose_files()) if self._exists(self.folder) else []
+    def added_folders(self) -> dict[str, int]:
+        """The name and last ``file_id`` of each folder that :meth:`add_files` made, without listing their files."""
+        names = files.names_matching(self.spark, f"{self.folder}/{_ADDED_PREFIX}*") if self.folder else []
+        return {name: int(match[2]) for name in names if (match := re.fullmatch(_ADDED_NAME, name))}
 
     def last_file_id(self) -> int:
-        """The highest ``file_id``, 0 for an empty archive. No body is read."""
-        last_packed = highest(self._packed_files(), "file_id") if self._exists(self.packed) else 0
-        return max([last_packed, *self.loose_ids()])
+        """The highest ``file_id``, 0 for an empty archive."""
+        return max([highest(self._without_added_folders().file_ids(), "file_id"), 0, *self.added_folders().values()])
+
+    def last_note(self) -> dict | None:
+        """What was noted with the files that were added last, if anything was."""
+        added = self.added_folders()
+        path = f"{self.folder}/{max(added, key=added.get)}/{_NOTE}" if added else None
+        return json.loads(files.read_text(self.spark, path)) if self._exists(path) else None
 
     def decode(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Every file with its ``status``, ``n_records`` and ``responses``, holding the given fields."""
-        return bodies.decode(self.files(), bodies.record_type(fields or self.city.fields), self.city.nested)
+        return self._decode(self.files(), fields)
 
-    def read(self, fields: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        """The records in archive order, and the files that could not be read. Each file is parsed once.
+    def read(self, fields: Sequence[str] | None = None, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The records in archive order, and the ``status`` of each ``file_id``. Each file is parsed once.
 
-        Records carry ``seq``, ``file_id``, ``response_no``, ``record_no`` and the given fields.
+        Records carry ``seq``, which counts from 0 without gaps, ``file_id``, ``response_no``, ``record_no`` and
+        the given fields. ``only`` names the ``file_id`` of the files to read; those before them are not opened.
         """
-        decoded = materialize(self.decode(fields).drop("body"))
-        unreadable = decoded.where(~bodies.is_readable()).select("file_id", "status")
-        return bodies.flatten_fields(numbered_records(decoded)), unreadable
+        scan = self._loose_files()
+        wanted = self._files(scan)
+        if only is not None:
+            first = only.agg(F.min("file_id")).first()[0]
+            wanted = wanted.where(F.col("file_id") >= F.lit(first)).join(only, "file_id", "left_semi")
+        exploded = bodies.explode_records(self._decode(wanted, fields), keep=["file_id", "status"], outer=True)
+        rows, _ = concurrently(
+            self.spark,
+            lambda: store_once(bodies.flatten_fields(exploded), "records"),
+            lambda: _require_distinct_ids(scan),
+        )
+        records = rows.where(F.col("status") == bodies.OK).drop("status")
+        placed = with_total_before(records, ["file_id"], F.lit(1), "seq", block_bits=0)
+        numbered = placed.select((F.col("seq") + F.col("record_no") - 1).alias("seq"), *records.columns)
+        return numbered, rows.where(F.isnull("record_no") | (F.col("record_no") == 1)).select("file_id", "status")
 
     def require_empty(self) -> None:
         """Refuse to be the target of a job that would repeat or interleave with what is already here."""
-        if self.loose_ids():
+        if self.added_folders() or not replace(self, packed=None).file_ids().isEmpty():
             raise FileExistsError(f"{self.folder} already holds archive files")
 
-    def append_responses(self, responses: DataFrame, order_by: str, file_bytes: int = FILE_BYTES) -> None:
+    def append_responses(
+        self, responses: DataFrame, order_by: str, file_bytes: int = FILE_BYTES, note: Mapping | None = None
+    ) -> None:
         """Add responses after all that the archive holds, in files of about ``file_bytes``.
 
         Each row's ``body`` is a valid JSON list of ``n_records`` records and is stored verbatim.
-        ``responses`` is read twice.
+        ``responses`` is read more than once.
         """
-        placed = with_total_before(responses, [order_by], F.octet_length("body"), "offset", block_bits=0)
-        file_id = whole_div(F.col("offset"), file_bytes) + (self.last_file_id() + 1)
-        self.add_files(self.bundle(placed.withColumn("file_id", file_id), order_by="offset"))
-
-    def bundle(self, responses: DataFrame, order_by: str) -> DataFrame:
-        """Join the responses that share a ``file_id`` into one ``body`` in the city's layout."""
         if not self.city.nested:
             responses = responses.where(F.col("n_records") > 0).withColumn("body", list_content(F.col("body")))
-        return responses.groupBy("file_id").agg(joined_in_order("body", order_by).alias("body"))
+        size = F.least(F.octet_length("body"), F.lit(file_bytes))
+        placed = with_total_before(responses, [order_by], size, "offset", block_bits=0)
+        file_id = (whole_div(F.col("offset"), file_bytes) + (self.last_file_id() + 1)).alias("file_id")
+        self.add_files(placed.groupBy(file_id).agg(joined_in_order("body", "offset").alias("body")), note)
 
-    def add_files(self, new_files: DataFrame) -> None:
-        """Write each row's ``body`` as a file under its ``file_id``. All appear at once or not at all.
+    def add_files(self, new_files: DataFrame, note: Mapping | None = None) -> None:
+        """Write each row's ``body`` as a file. All appear at once, together with the ``note``, or not at all.
 
-        Their folder is named after the first id, so of two runs that continue the same archive, one fails.
+        The ``file_id`` values must follow one another and come after those of earlier writes, so of two runs
+        that continue the same archive, the slower fails. ``new_files`` is read twice, first for its ids alone.
         """
         if self.folder is None:
             raise ValueError("this archive has no folder to write to")
+        ids = F.min("file_id"), F.max("file_id"), F.count("*"), F.count_distinct("file_id")
+        first, last, n_files, n_ids = new_files.agg(*ids).first()
+        if not n_files:
+            return
+        if first < 0 or not n_files == n_ids == last - first + 1:
+            raise ValueError(f"the ids of {n_files} new files do not count from {first} to {last}")
+        per_task = min(MAX_FILES_PER_TASK, -(-n_files // self.spark.sparkContext.defaultParallelism))
+        task = whole_div(F.col("file_id") - first, per_task).cast("int")
+        in_order = new_files.repartitionById(-(-n_files // per_task), task).sortWithinPartitions("file_id")
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        new_files.select("file_id", "body").write.partitionBy("file_id").text(draft)
-        ids = [int(name.partition("=")[2]) for name in files.names_in(self.spark, draft) if "=" in name]
-        if ids:
-            files.publish(self.spark, draft, f"{self.folder}/added-{min(ids)}")
+        in_order.select("body").write.option("maxRecordsPerFile", 1).text(draft, compression="none")
+        if note:
+            files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
+        if max(self.added_folders().values(), default=-1) >= first:
+            raise FileExistsError(f"file id {first} of {self.folder} was taken by another run")
+        files.publish(self.spark, draft, f"{self.folder}/{_ADDED_PREFIX}{first:012d}-to-{last:012d}-by-{per_task}")
 
     @cached_property
     def _file_session(self) -> SparkSession:
-        """By default Spark lists each path in a task of its own, and reads at most 32 files in one."""
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return tuned(self.spark, {_LISTING_TASKS: cores, **_TASK_SIZE})
+        return for_small_files(self.spark)
 
     def _exists(self, path: str | None) -> bool:
         return path is not None and files.exists(self.spark, path)
 
-    def _packed_files(self) -> DataFrame:
-        return self.spark.read.schema(archive_table(self.city).ddl).parquet(self.packed)
+    def _without_added_folders(self) -> Archive:
+        return replace(self, skipped=frozenset(self.added_folders()))
 
-    def _loose_files(self) -> DataFrame:
-        return self._file_session.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
+    def _decode(self, wanted: DataFrame, fields: Sequence[str] | None) -> DataFrame:
+        return bodies.decode(wanted, bodies.record_type(fields or self.city.fields), self.city.nested)
 
-    def _blank_files(self, scan: DataFrame) -> DataFrame:
-        listed = self.spark.createDataFrame(pa.table({"file_id": pa.array(_listed_ids(scan), pa.int64())}))
-        return listed.join(scan.select(_file_id()), "file_id", "left_anti").withColumn("body", F.lit(""))
+    def _files(self, scan: DataFrame | None) -> DataFrame:
+        packed = spread(self._packed_files()) if self._exists(self.packed) else self._packed_files()
+        return packed if scan is None else packed.union(_bodies(scan)).union(_blank_files(scan))
+
+    def _packed_files(self) -> DataFrame:
+        table = archive_table(self.city)
+        if not self._exists(self.packed):
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.ddl).parquet(self.packed)
+
+    def _loose_files(self) -> DataFrame | None:
+        """A scan of the folder, if there is anything in it to list."""
+        if not self._exists(self.folder):
+            return None
+        paths = [self.folder]
+        if self.skipped:
+            named_alike = files.names_matching(self.spark, f"{self.folder}/{_ADDED_PREFIX}*")
+            others = f"{self.folder}/{files.not_starting_with(_ADDED_PREFIX)}"
+            paths = [f"{self.folder}/{name}" for name in named_alike if name not in self.skipped]
+            paths += [others] if files.count_matching(self.spark, others) else []
+        return self._file_session.read.load(paths, format="binaryFile", recursiveFileLookup=True) if paths else None
 
 
 def open_archive(spark: SparkSession, city: City, path: str) -> Archive:
@@ -163,11 +218,18 @@ def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str |
     return Archive(spark, city, folder, packed=input_path(data_dir, archive_table(city)))
 
 
-def numbered_records(decoded: DataFrame) -> DataFrame:
-    """Explode decoded files into records whose ``seq`` counts from 0 without gaps, in archive order."""
-    placed = with_total_before(decoded, ["file_id"], F.col("n_records"), "seq", block_bits=0)
-    records = bodies.explode_records(placed, keep=["seq", "file_id"])
-    return records.withColumn("seq", F.col("seq") + F.col("record_no") - 1)
+def numbered_responses(archive: Archive, fields: Sequence[str] | None = None) -> DataFrame:
+    """Each readable ``response``, a list of records, with its ``response_no`` from 1 and the ``records_before`` it."""
+    pairs = F.arrays_zip(F.col("responses").alias("response"), bodies.records_before().alias("before"))
+    exploded = archive.decode(fields).select("file_id", F.posexplode_outer(pairs).alias("index", "pair"))
+    responses = store_once(exploded.select("file_id", "index", "pair.*"), "responses").dropna(subset="response")
+    for name, weight in (("earlier_responses", F.lit(1)), ("earlier_records", F.size("response"))):
+        responses = with_total_before(responses, ["file_id"], weight, name, block_bits=0)
+    return responses.select(
+        (F.col("earlier_responses") + F.col("index") + 1).alias("response_no"),
+        (F.col("earlier_records") + F.col("before")).alias("records_before"),
+        "response",
+    )
 
 
 def joined_in_order(item: str, order_by: str) -> Column:
@@ -176,23 +238,30 @@ def joined_in_order(item: str, order_by: str) -> Column:
 
 
 def _bodies(scan: DataFrame) -> DataFrame:
-    return scan.select(_file_id(), F.col("content").cast("string").alias("body"))
-
-
-def _file_id() -> Column:
-    """The id of the file that a scanned row comes from."""
-    path = F.regexp_replace("_metadata.file_path", _URL_ESCAPE, "_")
-    numbers = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in _ID_PATTERNS]
-    return F.coalesce(*numbers, F.lit(0)).alias("file_id")
-
-
-def _listed_ids(scan: DataFrame) -> list[int]:
-    """The ids of the files that Spark listed for a scan. Names that leave the order open are refused."""
-    ids = set()
-    for path in files.input_files(scan):
-        matches = (re.search(pattern, re.sub(_URL_ESCAPE, "_", path)) for pattern in _ID_PATTERNS)
-        file_id = next((int(match[1]) for match in matches if match), 0)
-        if file_id in ids:
-            raise ValueError(f"{path} shares file id {file_id} with another file; number their names")
-        ids.add(file_id)
-    return sorted(ids)
+    return scan.select(_file_id("_metadata.file_path"), F.col("content").cast("string").alias("body"))
+
+
+def _listed_ids(scan: DataFrame) -> DataFrame:
+    return files.listed_paths(scan).select(_file_id("path"))
+
+
+def _blank_files(scan: DataFrame) -> DataFrame:
+    scanned = scan.select(_file_id("_metadata.file_path"))
+    return _listed_ids(scan).join(scanned, "file_id", "left_anti").withColumn("body", F.lit(""))
+
+
+def _require_distinct_ids(scan: DataFrame | None) -> None:
+    """Names that leave the order of the files open are refused."""
+    if scan is not None and (shared := _listed_ids(scan).groupBy("file_id").count().where("count > 1").take(1)):
+        raise ValueError(f"{shared[0]['count']} files share file id {shared[0].file_id}; number their names")
+
+
+def _file_id(path: str) -> Column:
+    """The id of the file whose URL is in the column ``path``."""
+    plain = F.regexp_replace(path, _URL_ESCAPE, "_")
+
+    def number(pattern: str, group: int = 1) -> Column:
+        return F.nullif(F.regexp_extract(plain, pattern, group), F.lit("")).try_cast("long")
+
+    first, per_task, task, place = (number(_ADDED_FILE, group) for group in (1, 3, 4, 5))
+    return F.coalesce(first + task * per_task + place, *map(number, _ID_PATTERNS), F.lit(0)).alias("file_id")

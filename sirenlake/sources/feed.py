@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
@@ -43,7 +43,10 @@ class PagedFeed(Protocol):
 
     @property
     def identity(self) -> str:
-        """Equal for two feeds only if a page number means the same records in both."""
+        """Equal for two feeds only if they hand out the same records in the same order."""
+
+    def after(self, n_records: int) -> PagedFeed:
+        """The feed of what follows the first ``n_records`` records, again from page 1."""
 
     def page_count(self) -> int:
         """How many pages the feed has now."""
@@ -78,16 +81,20 @@ class HttpFeed:
     attempts: int = 3
     backoff_seconds: float = 2.0
     transport: Callable[[str], Answer] = http_get
+    skipped: int = 0
 
     @property
     def identity(self) -> str:
-        return self._url({"$limit": self.page_size})
+        return self._url({})
+
+    def after(self, n_records: int) -> HttpFeed:
+        return replace(self, skipped=self.skipped + n_records)
 
     def page_count(self) -> int:
         status, body = self._get({"$select": "count(*) AS n"})
         if status != HTTPStatus.OK:
             raise FeedError(f"{self.url} answered the record count with status {status}")
-        return -(-int(json.loads(body)[0]["n"]) // self.page_size)
+        return -(-max(0, int(json.loads(body)[0]["n"]) - self.skipped) // self.page_size)
 
     def fetch(self, page_ids: DataFrame) -> DataFrame:
         requests = page_ids.select("page_id").repartition(self.connections, "page_id")
@@ -97,7 +104,7 @@ class HttpFeed:
         schema = pa.schema({"page_id": pa.int64(), "status_code": pa.int32(), "body": pa.string()})
         for batch in batches:
             for page_id in batch["page_id"].to_pylist():
-                offset = (page_id - 1) * self.page_size
+                offset = self.skipped + (page_id - 1) * self.page_size
                 status, body = self._get({"$order": ":id", "$limit": self.page_size, "$offset": offset})
                 yield pa.record_batch([[page_id], [status], [body]], schema=schema)
 

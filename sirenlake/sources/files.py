@@ -32,10 +32,39 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+def size(spark: SparkSession, path: str) -> int | None:
+    """The length of a file in bytes; ``None`` if the path is a folder or does not exist."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names that a glob matches. Each takes a call to the JVM, so it should match few."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location)]
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many names a glob matches."""
+    system, location = _resolve(spark, pattern)
+    return len(system.globStatus(location))
+
+
+def not_starting_with(prefix: str) -> str:
+    """A glob for the names that do not start with ``prefix``, nor with the marks of hidden files."""
+    differing = [f"{prefix[:place]}[^{prefix[place]}]*" for place in range(1, len(prefix))]
+    shorter = [prefix[:place] for place in range(1, len(prefix))]
+    return "{" + ",".join([f"[^{prefix[0]}_.]*", *differing, *shorter]) + "}"
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file in a scan's own listing, handed from there to the executors within the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.sc().parallelize(listing, spark.sparkContext.defaultParallelism, strings.clsTag())
+    dataset = spark._jsparkSession.createDataset(paths, strings)
+    return DataFrame(dataset.toDF(), spark).toDF("path")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

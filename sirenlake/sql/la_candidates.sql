@@ -4,6 +4,8 @@ WITH records AS (
     UNION ALL BY NAME
     SELECT
         origin,
+        body_id,
+        record_no,
         record ->> 'incident_creation_time_gmt' AS incident_creation_time_gmt,
         record ->> 'on_scene_time_gmt' AS on_scene_time_gmt
     FROM json_records

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from sirenlake.cities import LA, NYC
 from sirenlake.plans import upkeep
-from sirenlake.plans.fetch import archive_pages
+from sirenlake.plans.fetch import archive_pages, la_fetch_to_archive
 from sirenlake.quality.storage import archive_field_profile
 from sirenlake.schemas import FEED_PAGES, failed_pages_table
+from sirenlake.sources import scans
 from sirenlake.sources.archive import Archive
+from sirenlake.sources.large_file import DamagedArchiveError, split_archive_file
 from tests.comparison import rows, run_sql
 from tests.made_up import frame, write_files, write_tables
 
@@ -22,8 +24,7 @@ def record(number: int) -> dict:
 
 def written_files(folder: str) -> list:
     """The JSON of the files that were added to an archive, read without Spark."""
-    paths = sorted(Path(folder).glob("added-*/*/part-*"), key=lambda path: int(path.parent.name.split("=")[1]))
-    return [json.loads(path.read_text()) for path in paths]
+    return [json.loads(path.read_text()) for path in sorted(Path(folder).glob("files-*/part-*"))]
 
 
 def test_files_are_read_in_numeric_order_and_damage_stays_local(spark, tmp_path):
@@ -36,7 +37,7 @@ def test_files_are_read_in_numeric_order_and_damage_stays_local(spark, tmp_path)
         "13.json": [record(4)],
         "14.json": [[]],
     }
-    records, unreadable = Archive(spark, NYC, write_files(tmp_path / "2024 files", contents)).read(["incident_number"])
+    records, outcomes = Archive(spark, NYC, write_files(tmp_path / "2024 files", contents)).read(["incident_number"])
     assert rows(records) == [
         (0, 0, 1, 1, "0"),
         (1, 9, 1, 1, "1"),
@@ -44,7 +45,8 @@ def test_files_are_read_in_numeric_order_and_damage_stays_local(spark, tmp_path)
         (3, 9, 3, 3, "3"),
         (4, 10, 1, 1, None),
     ]
-    assert rows(unreadable) == [(11, "undecodable"), (12, "undecodable"), (13, "wrong_layout")]
+    statuses = {0: "ok", 9: "ok", 10: "ok", 11: "undecodable", 12: "undecodable", 13: "wrong_layout", 14: "empty"}
+    assert rows(outcomes) == list(statuses.items())
     assert {path.name for path in (tmp_path / "2024 files").iterdir()} == set(contents)
 
 
@@ -68,9 +70,9 @@ def test_files_that_share_an_id_are_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("folder", ["absent", "."])
 def test_a_missing_or_empty_folder_reads_as_empty(spark, tmp_path, folder):
-    records, unreadable = Archive(spark, LA, str(tmp_path / folder), packed=str(tmp_path / "absent.parquet")).read()
+    records, outcomes = Archive(spark, LA, str(tmp_path / folder), packed=str(tmp_path / "absent.parquet")).read()
     assert records.columns == ["seq", "file_id", "response_no", "record_no", *LA.fields]
-    assert records.count() == unreadable.count() == 0
+    assert records.count() == outcomes.count() == 0
 
 
 @pytest.mark.parametrize(
@@ -94,7 +96,7 @@ def test_good_pages_follow_the_old_files_unchanged(spark, store, tmp_path, city,
     with store.transaction() as transaction:
         archive_pages(transaction, frame(spark, FEED_PAGES, pages[::-1]), archive)
     assert written_files(archive.folder) == [added]
-    assert archive.loose_ids() == [7, 8]
+    assert rows(archive.file_ids()) == [(7,), (8,)]
     assert rows(store.read(failed_pages_table(city)), "page_id", "status") == failed
     assert (tmp_path / "archive" / "7.json").read_text() == "<html>"
 
@@ -117,20 +119,112 @@ def test_of_two_runs_that_add_the_same_file_one_fails_unseen(spark, tmp_path):
     assert rows(archive.files()) == [(1, "[]\n")]
 
 
-@pytest.mark.parametrize("city", [LA, NYC])
-def test_compaction_keeps_every_field_and_the_order(spark, tmp_path, city):
-    def file(*numbers: int) -> list:
-        records = [record(number) for number in numbers]
-        return [records] if city.nested else records
+def test_a_write_makes_one_folder_whose_files_keep_their_ids(spark, tmp_path):
+    archive = Archive(spark, LA, write_files(tmp_path, {"4.json": []}))
+    new_files = spark.range(5, 105, 1, 7).select(F.col("id").alias("file_id"), F.col("id").cast("string").alias("body"))
+    archive.add_files(new_files)
+    assert [path.is_dir() for path in tmp_path.rglob("*")].count(True) == 1
+    assert rows(archive.files()) == [(4, "[]"), *((number, f"{number}\n") for number in range(5, 105))]
+    assert archive.last_file_id() == 104
+    with pytest.raises(ValueError, match="do not count from 200 to 202"):
+        archive.add_files(spark.createDataFrame([(200, "[]"), (202, "[]")], "file_id long, body string"))
+
+
+def test_compaction_keeps_every_field_and_the_order(spark, tmp_path):
+    contents = {"2.json": [record(1)], "3.json": "[{", "5.json": [], "30.json": list(map(record, (2, 3, 4, 4)))}
+    source = Archive(spark, LA, write_files(tmp_path / "old", contents))
+    target = Archive(spark, LA, str(tmp_path / "new"))
+    assert rows(upkeep.compact(source, target, records_per_file=2)) == [(1, 2, 30), (2, 30, 30), (3, 30, 30)]
+    assert written_files(target.folder) == [[record(1), record(2)], [record(3), record(4)], [record(4)]]
+    assert rows(spark.read.parquet(f"{target.folder}/{upkeep.UNREADABLE_FILES}")) == [(3, "undecodable")]
+    with pytest.raises(FileExistsError):
+        upkeep.compact(source, target)
+
+
+def test_compaction_keeps_responses_whole_and_numbers_files_without_gaps(spark, tmp_path):
+    one, five = [record(1)], list(map(record, range(5)))
+    contents = {"1.json": [one, []], "2.json": [five, [], one, one, []]}
+    source = Archive(spark, NYC, write_files(tmp_path / "old", contents))
+    target = Archive(spark, NYC, str(tmp_path / "new"))
+    upkeep.compact(source, target, records_per_file=2)
+    assert written_files(target.folder) == [[one, [], five], [[], one, one], [[]]]
+    assert rows(target.file_ids()) == [(1,), (2,), (3,)]
+
+
+NUMBERS = ["2.50", "1e2", "12345678.5", "1e999", "0.12345678901234567890123", "-0", "7", '{"a":[1.0,"2.0",3E+1]}']
+
+
+@pytest.fixture(scope="module")
+def number_tables(tmp_path_factory):
+    def body(city):
+        template = '{{"note": "a \\": 1.10", "incident_number": {0}, "{1}" : {0}, "unknown": [{0}]}}'
+        return "[" + ", ".join(template.format(number, city.response_field) for number in NUMBERS) + "]"
+
+    return write_tables(
+        tmp_path_factory.mktemp("numbers"),
+        la_archive=[{"file_id": 1, "body": body(LA)}],
+        nyc_archive=[{"file_id": 1, "body": f"[{body(NYC)}]"}],
+        feed_pages=[{"page_id": 1, "city": "LA", "status_code": 200, "body": body(LA)}],
+    )
+
 
-    contents = {"2.json": file(1), "3.json": "[{", "5.json": file(), "30.json": file(2, 3, 4, 4)}
-    old = write_files(tmp_path / "old", contents)
+@pytest.mark.parametrize(
+    ("query", "order", "column", "times"),
+    [
+        (scans.feed_scan, "record_no", "response_text", 1),
+        (scans.json_array_scan, "seq", LA.response_field, 1),
+        (scans.json_nested_scan, "seq", NYC.response_field, 1),
+        (la_fetch_to_archive, "record_no", "incident_number", 2),
+    ],
+)
+def test_numbers_read_as_they_were_written(spark, number_tables, query, order, column, times):
+    assert [value for _, value in rows(query(spark, number_tables), order, column)] == NUMBERS * times
+
+
+@pytest.mark.parametrize("query", [upkeep.archive_compaction, upkeep.nyc_archive_compaction])
+def test_compaction_copies_numbers_as_they_were_written(spark, number_tables, tmp_path, query):
+    described = query(spark, number_tables, str(tmp_path))
+    assert rows(described, "first_incident", "last_incident") == [("2.50", NUMBERS[-1])]
+    (written,) = tmp_path.glob("files-*/part-*")
+    assert all(f'"unknown": [{number}]}}' in written.read_text() for number in NUMBERS)
+
+
+@pytest.mark.parametrize(("city", "indent"), [(NYC, None), (LA, 4)])
+def test_a_large_file_is_split_by_many_tasks_into_bounded_files(spark, configure, tmp_path, city, indent):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    records = [{**record(number), "trap": '"}],[{\\' * (number % 4)} for number in range(90)]
+    items = [records[start : start + start % 4] for start in range(80)] if city.nested else records
+    source = tmp_path / "all.json"
+    source.write_text(text := json.dumps(items, indent=indent, ensure_ascii=False))
     target = Archive(spark, city, str(tmp_path / "new"))
-    sources = upkeep.compact(Archive(spark, city, old), target, records_per_file=2)
-    assert rows(sources) == [(1, 2, 30), (2, 30, 30), (3, 30, 30)]
-    assert written_files(target.folder) == [file(1, 2), file(3, 4), file(4)]
-    with pytest.raises(FileExistsError):
-        upkeep.compact(Archive(spark, city, old), target)
+    split_archive_file(str(source), target, file_bytes=600)
+    assert [item for file in written_files(target.folder) for item in file] == items
+    assert max(path.stat().st_size for path in tmp_path.glob("new/files-*/part-*")) < 1500
+    assert source.read_text() == text
+
+
+@pytest.mark.parametrize("text", ["", "[{}, {}", "[{}, {},]", "[{}, {}]}", "[{}, {}], [{}]", "[{}, [{}], {}]"])
+def test_a_damaged_large_file_is_reported_and_nothing_is_written(spark, tmp_path, text):
+    target = Archive(spark, LA, str(tmp_path / "new"))
+    with pytest.raises(DamagedArchiveError):
+        split_archive_file(f"{write_files(tmp_path, {'all.json': text})}/all.json", target, file_bytes=1)
+    assert not (tmp_path / "new").exists()
+
+
+def test_a_missing_large_file_is_reported(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        split_archive_file(str(tmp_path / "all.json"), Archive(spark, LA, str(tmp_path / "new")))
+
+
+def test_compaction_never_reads_an_oversized_file_as_one_row(spark, tmp_path, monkeypatch):
+    records = list(map(record, range(5)))
+    source = Archive(spark, LA, f"{write_files(tmp_path, {'all.json': records})}/all.json")
+    read_whole, files = [], Archive.files
+    monkeypatch.setattr(upkeep, "FILE_BYTES", 100)
+    monkeypatch.setattr(Archive, "files", lambda archive: read_whole.append(archive) or files(archive))
+    upkeep.compact(source, Archive(spark, LA, str(tmp_path / "new")), records_per_file=3)
+    assert written_files(tmp_path / "new") == [records[:3], records[3:]]
+    assert source not in read_whole
 
 
 def test_salvage_writes_the_complete_records_of_cut_files_only(spark, tmp_path):

@@ -10,7 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from sirenlake.cities import LA, NYC
-from sirenlake.plans.fetch import PAGES_PER_FILE, backfill, backfilled_records
+from sirenlake.plans.fetch import backfill, backfilled_records
 from sirenlake.sources import feed
 from sirenlake.sources.archive import Archive
 from tests.comparison import rows
@@ -43,8 +43,8 @@ def test_a_backfill_fails_visibly_and_resumes_where_it_stopped(spark, tmp_path):
         backfill(endpoint(records, tmp_path / "first", down_at_offset=18), archive)
 
     backfill(endpoint(records, tmp_path / "second"), archive)
-    backfill(endpoint(records + fires, tmp_path / "third"), archive)
-    assert [len(list((tmp_path / run).iterdir())) for run in ("first", "second", "third")] == [20, PAGES_PER_FILE, 0]
+    backfill(endpoint(records, tmp_path / "third"), archive)
+    assert [len(list((tmp_path / run).iterdir())) for run in ("first", "second", "third")] == [20, 11, 0]
     archived = backfilled_records(archive, ["incident_number"])
     assert rows(archived) == [(n // 2 + 1, n % 2 + 1, str(n)) for n in range(39)]
 
@@ -52,23 +52,33 @@ def test_a_backfill_fails_visibly_and_resumes_where_it_stopped(spark, tmp_path):
 def test_a_backfill_keeps_its_finished_steps_and_stops_at_the_failed_one(spark, tmp_path):
     fires, archive = [fire()] * 40, Archive(spark, NYC, str(tmp_path / "archive"))
     with pytest.raises(feed.FeedError):
-        backfill(endpoint(fires, tmp_path / "first", down_at_offset=18), archive, files_per_step=1)
-    assert archive.loose_ids() == [1]
-    backfill(endpoint(fires, tmp_path / "second"), archive, files_per_step=2)
+        backfill(endpoint(fires, tmp_path / "first", down_at_offset=18), archive, pages_per_step=4)
+    assert (len(list((tmp_path / "first").iterdir())), backfilled_records(archive).count()) == (12, 18)
+    backfill(endpoint(fires, tmp_path / "second"), archive, pages_per_step=8)
     assert backfilled_records(archive).count() == 40
 
 
+@pytest.mark.parametrize("city", [NYC, LA], ids=lambda city: city.name)
+def test_a_finished_backfill_picks_up_what_the_feed_has_gained(spark, tmp_path, city):
+    fires = [fire(incident_number=str(number)) for number in range(8)]
+    archive = Archive(spark, city, str(tmp_path / "archive"))
+    backfill(endpoint(fires[:3], tmp_path / "first"), archive)
+    backfill(endpoint(fires, tmp_path / "second"), archive)
+    assert sorted(path.name for path in (tmp_path / "second").iterdir()) == ["3", "5", "7"]
+    assert rows(archive.read()[0], "seq", "incident_number") == [(number, str(number)) for number in range(8)]
+
+
 def test_a_backfill_refuses_an_archive_with_other_files(spark, tmp_path):
     archive = Archive(spark, NYC, write_files(tmp_path / "archive", {"1.json": [[fire()]]}))
     with pytest.raises(FileExistsError):
         backfill(endpoint([fire()], tmp_path / "log"), archive)
 
 
-def test_a_backfill_is_not_resumed_with_other_pages(spark, tmp_path):
-    archive, first = Archive(spark, NYC, str(tmp_path / "archive")), endpoint([], tmp_path / "log")
+def test_a_backfill_is_not_resumed_from_another_feed(spark, tmp_path):
+    archive, first = Archive(spark, NYC, str(tmp_path / "archive")), endpoint([fire()], tmp_path / "log")
     backfill(first, archive)
     with pytest.raises(feed.FeedError, match="is a backfill of"):
-        backfill(replace(first, page_size=3), archive)
+        backfill(replace(first, where=LA.feed_filter), archive)
 
 
 def test_transient_failures_are_retried_and_the_filter_is_sent():

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a query survives large and skewed input."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,10 @@ from sirenlake import session
 from sirenlake.analytics import areas, distributions, time_of_day
 from sirenlake.operators.ordering import number_rows
 from sirenlake.operators.star import Star
-from sirenlake.plans import la, nyc
+from sirenlake.plans import la, merges, nyc
+from sirenlake.schemas import LA_RAW, NYC_RAW
+from sirenlake.sources.store import Snapshot
+from sirenlake.streaming import ingest
 from tests.comparison import plan_of
 
 
@@ -43,6 +47,54 @@ def test_the_links_of_one_incident_never_meet_in_one_task(spark):
     assert sum(per_task) == 40_000 and max(per_task) <= 40_000 / 8
 
 
+def scanned_and_shuffled(df) -> tuple[int, int]:
+    """How many rows computing ``df`` reads from Parquet files and writes to shuffles."""
+    df.collect()
+    totals, nodes = Counter(), [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        for kind, metric in (("Scan parquet", "numOutputRows"), ("Exchange", "shuffleRecordsWritten")):
+            totals[kind] += node.metrics().apply(metric).value() if node.nodeName().startswith(kind) else 0
+    return totals["Scan parquet"], totals["Exchange"]
+
+
+@pytest.mark.parametrize("raw_table", [NYC_RAW, LA_RAW], ids=["versions", "distinct records"])
+def test_a_small_delivery_neither_reads_nor_shuffles_the_stored_table(
+    spark, store, tmp_path, configure, monkeypatch, raw_table
+):
+    def deliver(numbers, first_seq):
+        values = dict.fromkeys(raw_table.columns, F.lit(1))
+        values |= {"seq": F.col("id") + first_seq, "incident_number": F.format_string("%07d", "id")}
+        raw = raw_table.conform(numbers.withColumns(values))
+        if raw_table is NYC_RAW:
+            merges.merge_versions(store, raw)
+        else:
+            raw.write.parquet(str(tmp_path / "inbox" / str(first_seq)))
+            ingest.start_distinct_records(str(tmp_path / "inbox"), store).awaitTermination()
+
+    def measured_read(snapshot, *arguments):
+        costs.append(scanned_and_shuffled(read(snapshot, *arguments)))
+        return read(snapshot, *arguments)
+
+    n_stored, costs, read = 1_200_000, [], Snapshot.read
+    configure({"spark.sql.adaptive.enabled": "false"})
+    deliver(spark.range(n_stored), 0)
+    deliver(spark.range(10), n_stored)
+    monkeypatch.setattr(Snapshot, "read", measured_read)
+    deliver(spark.range(n_stored - 5, n_stored + 5), 2 * n_stored)
+    scanned, shuffled = map(sum, zip(*costs))
+    assert 0 < scanned < n_stored / 6 and shuffled < 100
+
+
+def test_counting_by_area_needs_no_probe_and_shuffles_one_row_per_link_pair(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    links = spark.range(0, 40_000, 1, 8).select(F.lit(0).alias("incident_id"), F.lit(1).alias("area_id"))
+    names = spark.sql("SELECT 1 AS area_id, 'NORTH' AS area")
+    counts = Star(spark.range(10).toDF("incident_id"), links, names).count_by_area()
+    assert scanned_and_shuffled(counts)[1] < 50 and counts.first().num_incidents == 40_000
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert session.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
