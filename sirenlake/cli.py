@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake import catalog
 from sirenlake.cities import LA, NYC, City, Equals
-from sirenlake.plans import fetch, la, merges, nyc, reporting, upkeep
+from sirenlake.plans import fetch, la, merges, nyc, repair, reporting, upkeep
 from sirenlake.plans.options import LoadOptions
 from sirenlake.schemas import (
     AREAS,
@@ -28,9 +28,11 @@ from sirenlake.session import build_session
 from sirenlake.sources import files
 from sirenlake.sources.archive import Archive, open_archive
 from sirenlake.sources.feed import FeedError, HttpFeed, page_range, recorded_pages
+from sirenlake.sources.large_file import DamagedArchiveError, split_archive_file
 from sirenlake.sources.report import REPORT
+from sirenlake.sources.saved_reports import chart_report_files
 from sirenlake.sources.store import Store
-from sirenlake.streaming import bursts, ingest, summaries
+from sirenlake.streaming import bursts, corrections, ingest, summaries
 from sirenlake.streaming.runner import Pace
 
 _CITY_NAMES = ("nyc", "la")
@@ -39,6 +41,7 @@ _ONE_INBOX_STREAMS = {
     "la-means": summaries.start_la_period_means,
     "la-distinct": ingest.start_distinct_records,
     "nyc-windows": summaries.start_dated_windows,
+    "nyc-corrected": corrections.start_corrected_summary,
     "nyc-bursts": bursts.start_alarm_box_bursts,
     "nyc-archive": ingest.start_archive_ingest,
 }
@@ -50,7 +53,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     for name in args.city or _CITY_NAMES:
         city, url = _city(name, args), getattr(args, f"{name}_url")
         if url:
-            pages[city] = HttpFeed(url, city.feed_filter).fetch(page_range(spark, args.first_page, args.last_page))
+            feed = HttpFeed(url, city.feed_filter)
+            pages[city] = feed.fetch(page_range(spark, args.first_page, args.last_page or feed.page_count()))
         elif args.data_dir:
             pages[city] = recorded_pages(spark, args.data_dir, city)
         else:
@@ -69,7 +73,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_nyc(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the NYC tables and the report from an archive."""
-    nyc.refresh_nyc(spark, _existing(spark, args.archive), args.out, LoadOptions(args.limit), _city("nyc", args))
+    nyc.refresh_nyc(spark, _existing(spark, args.archive), args.out, _city("nyc", args))
     _tell_set_aside(spark, args, [NYC])
     _report(spark, args)
 
@@ -82,9 +86,9 @@ def _append_la(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_nyc(spark: SparkSession, args: Namespace) -> None:
-    """Merge a Parquet delivery of raw NYC records into a stored table, once."""
+    """Merge those raw NYC records of a Parquet delivery that a stored table has not taken in yet."""
     raw = spark.read.schema(NYC_RAW.ddl).parquet(args.delivery)
-    _NYC_MERGES[args.table](Store(spark, args.out), raw, files.qualified(spark, args.delivery))
+    _NYC_MERGES[args.table](Store(spark, args.out), raw)
 
 
 def _merge_la(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +102,18 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     upkeep.compact(*_source_and_target(spark, args), args.records_per_file)
 
 
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Split an archive that is one JSON file, however large, into a folder of small files."""
+    _, target = _source_and_target(spark, args)
+    split_archive_file(args.archive, target)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Merge stored NYC areas that are spellings of one name, and remove dangling and repeated links."""
+    with Store(spark, args.out).transaction() as transaction:
+        repair.repair_star(transaction)
+
+
 def _pack(spark: SparkSession, args: Namespace) -> None:
     """Copy an archive's files into one Parquet table, which the loads read without listing them."""
     if not args.to.endswith(".parquet"):
@@ -140,6 +156,11 @@ def _charts(spark: SparkSession, args: Namespace) -> None:
         print(json.dumps(chart.asDict(), ensure_ascii=False))
 
 
+def _saved_charts(spark: SparkSession, args: Namespace) -> None:
+    """Give the chart points of saved text reports: a file, a folder of them, or a job's output folder."""
+    _show_or_save(chart_report_files(spark, *(_existing(spark, path) for path in args.reports), out_dir=args.out), args)
+
+
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Print as JSON where a store's tables and report lie, and which paths are stale."""
     snapshot = Store(spark, args.out).snapshot()
@@ -186,7 +207,7 @@ def _city(name: str, args: Namespace) -> City:
 
 
 def _options(args: Namespace) -> LoadOptions:
-    return LoadOptions(args.limit, args.wrap_midnight, args.only_new_files)
+    return LoadOptions(args.wrap_midnight, args.only_new_files)
 
 
 def _source_and_target(spark: SparkSession, args: Namespace) -> tuple[Archive, Archive]:
@@ -216,7 +237,6 @@ _SHARED_ARGUMENTS = {
     "--save": {"help": "write the rows to this Parquet folder instead of showing them"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--category": {"default": NYC.feed_filter.value, "help": "NYC classification group (default: %(default)s)"},
-    "--limit": {"type": int, "help": "stop after this many NYC fires or raw LA records"},
     "--wrap-midnight": {"action": "store_true", "help": "store LA responses across midnight as positive"},
     "--only-new-files": {"action": "store_true", "help": "skip the LA files that earlier runs loaded"},
 }
@@ -235,25 +255,27 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **_SHARED_ARGUMENTS[argument])
         return subparser
 
-    run = command("run", _run, "--out", "--category", "--limit", "--wrap-midnight", "--only-new-files")
+    run = command("run", _run, "--out", "--category", "--wrap-midnight", "--only-new-files")
     run.add_argument("--city", choices=_CITY_NAMES, action="append", help="default: both")
     run.add_argument("--nyc-url", help="NYC's JSON endpoint")
     run.add_argument("--la-url", help="LA's JSON endpoint")
     run.add_argument("--first-page", type=int, default=1)
-    run.add_argument("--last-page", type=int, default=1)
+    run.add_argument("--last-page", type=int, help="default: the last that the feed has")
     run.add_argument("--data-dir", help="take the recorded feed_pages of this folder instead of an endpoint")
 
     backfill = command("backfill", _backfill, "city", "--archive", "--category")
     backfill.add_argument("--url", required=True, help="the city's JSON endpoint")
     backfill.add_argument("--connections", type=int, default=HttpFeed.connections)
 
-    command("refresh-nyc", _refresh_nyc, "--archive", "--out", "--category", "--limit")
-    command("append-la", _append_la, "--archive", "--out", "--limit", "--wrap-midnight", "--only-new-files")
+    command("refresh-nyc", _refresh_nyc, "--archive", "--out", "--category")
+    command("append-la", _append_la, "--archive", "--out", "--wrap-midnight", "--only-new-files")
     command("merge-nyc", _merge_nyc, "--delivery", "--out").add_argument("table", choices=_NYC_MERGES)
     command("merge-la", _merge_la, "--delivery", "--out")
+    command("repair-nyc", _repair, "--out")
 
     compact = command("compact", _compact, "city", "--archive", "--to")
     compact.add_argument("--records-per-file", type=int, default=upkeep.RECORDS_PER_FILE)
+    command("split", _split, "city", "--archive", "--to")
     command("pack", _pack, "city", "--archive", "--to")
     command("salvage", _salvage, "city", "--archive", "--to")
 
@@ -267,6 +289,9 @@ def _parser() -> ArgumentParser:
 
     command("report", _report, "--out")
     command("charts", _charts, "--out")
+    saved = command("saved-charts", _saved_charts, "--save", "--rows")
+    saved.add_argument("reports", nargs="+")
+    saved.add_argument("--out", help="store for the malformed lines")
     command("status", _status, "--out")
     command("table", _table, "--out", "--save", "--rows").add_argument("name")
 
@@ -284,5 +309,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (FeedError, FileExistsError) as error:
+    except (FeedError, DamagedArchiveError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error

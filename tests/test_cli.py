@@ -1,10 +1,13 @@
 import json
+from functools import partial, update_wrapper
 
 import pyarrow.parquet as pq
 import pytest
 
+from sirenlake import cli
 from sirenlake.cli import main
 from sirenlake.schemas import LA_INCIDENTS, LA_RAW, NYC_INCIDENTS, NYC_RAW
+from sirenlake.sources.feed import HttpFeed
 from sirenlake.streaming.summaries import LA_PERIOD_MEANS
 from tests.comparison import rows
 from tests.made_up import deliver, dispatch, fire, in_order, write_files, write_tables
@@ -56,6 +59,32 @@ def test_a_delivery_is_merged_once(run, store, tmp_path):
         run("merge-la", "--delivery", la, "--out", store.root)
     assert store.read(NYC_INCIDENTS).count() == store.read(LA_INCIDENTS).count() == 1
 
+    deliver(tmp_path / "nyc", NYC_RAW, in_order([fire(), fire()]))
+    elsewhere = deliver(tmp_path / "copy", NYC_RAW, in_order([fire(), fire()]))
+    for delivery in (nyc, elsewhere):
+        run("merge-nyc", "incidents", "--delivery", delivery, "--out", store.root)
+        assert rows(store.read(NYC_INCIDENTS), "incident_id", "seq") == [(1, 0), (2, 1)]
+
+
+def test_a_run_fetches_every_page_unless_told_otherwise(run, store, monkeypatch):
+    def transport(url):
+        return 200, json.dumps([{"n": "3"}] if "count" in url else [record])
+
+    record = dispatch()
+    monkeypatch.setattr(cli, "HttpFeed", update_wrapper(partial(HttpFeed, page_size=1, transport=transport), HttpFeed))
+    run("run", "--city", "la", "--la-url", "https://feed.invalid/la.json", "--out", store.root)
+    assert store.read(LA_INCIDENTS).count() == 3
+
+
+def test_a_single_file_is_split_loaded_repaired_and_charted(run, store, tmp_path):
+    write_files(tmp_path, {"all.json": [[fire(area="North")], [fire(), fire()]]})
+    run("split", "nyc", "--archive", tmp_path / "all.json", "--to", tmp_path / "archive")
+    run("refresh-nyc", "--archive", tmp_path / "archive", "--out", store.root)
+    run("saved-charts", store.root, "--save", tmp_path / "points")
+    assert sorted(pq.read_table(tmp_path / "points")["label"].to_pylist()) == ["00:00 - 01:59", "NORTH", "North"]
+    run("repair-nyc", "--out", store.root)
+    assert '"labels": ["North"], "values": [3.0]' in run("charts", "--out", store.root)
+
 
 def test_a_stream_catches_up_and_stops(run, store, tmp_path):
     run("stream", "la-means", "--inbox", deliver(tmp_path / "la", LA_RAW, in_order([dispatch()])), "--out", store.root)

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from sirenlake.cities import LA, NYC
-from sirenlake.plans import la, merges, nyc, reporting
+from sirenlake.plans import la, merges, nyc, repair, reporting
 from sirenlake.plans.options import LoadOptions
 from sirenlake.schemas import (
     AREAS,
@@ -21,10 +21,12 @@ from sirenlake.schemas import (
     rejects_table,
     unreadable_files_table,
 )
+from sirenlake.sources import files
+from sirenlake.sources.archive import Archive
 from sirenlake.sources.report import REPORT
 from sirenlake.sources.store import Store, Transaction
 from tests.comparison import rows
-from tests.made_up import dispatch, fire, frame, in_order, write_files, write_tables
+from tests.made_up import dispatch, fire, frame, in_order, incident, write_files, write_tables
 
 NYC_RESPONSES = [
     [
@@ -78,14 +80,14 @@ def la_archive(tmp_path):
 
 
 def test_a_refresh_replaces_everything_and_a_stopped_one_nothing(spark, store, nyc_archive, monkeypatch):
-    nyc.refresh_nyc(spark, nyc_archive, store.root, LoadOptions(limit=2))
-    capped = star_rows(store)
-    assert capped[1:] == [[(1, "SOUTH"), (2, "NORTH")], [(1, 1), (2, 2)]]
+    nyc.refresh_nyc(spark, f"{nyc_archive}/1.json", store.root)
+    earlier = star_rows(store)
+    assert earlier[1:] == [[(1, "SOUTH"), (2, "NORTH")], [(1, 1), (2, 2)]]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Transaction, "commit", lambda self: 1 / 0)
         nyc.refresh_nyc(spark, nyc_archive, store.root)
-    assert star_rows(store) == capped
+    assert star_rows(store) == earlier
 
     lines = nyc.refresh_nyc(spark, nyc_archive, store.root)
     assert report_text(store) == NYC_REPORT
@@ -111,9 +113,32 @@ def test_la_can_load_new_files_only(spark, store, la_archive):
     assert rows(store.read(LA_INCIDENTS), "incident_id", "response_minutes") == [(1, 5.5), (2, 5), (3, 1)]
 
 
-def test_the_la_cap_counts_raw_records(spark, store, la_archive):
-    la.append_la(spark, la_archive, store.root, LoadOptions(limit=2))
-    assert rows(store.read(LA_INCIDENTS), "time_hhmm") == [("08:15",)]
+def test_new_la_files_load_once_across_a_stop_a_move_and_a_late_arrival(spark, store, tmp_path, monkeypatch):
+    # Files 6 and 9 are damaged on purpose.
+    folder = write_files(tmp_path / "la", {"5.json": [dispatch(), dispatch("noon")], "6.json": ""})
+    la.append_new_files(spark, folder, store.root)
+    moved = Path(folder).rename(tmp_path / "moved")
+    write_files(moved, {"2.json": [dispatch("1:0:0.0", "1:1:0.0")], "7.json": [dispatch()], "9.json": "{}"})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Transaction, "commit", lambda self: 1 / 0)
+        la.append_new_files(spark, str(moved), store.root)
+    for _ in range(2):
+        table = la.append_new_files(spark, str(moved), store.root)
+        assert rows(table) == [(1, "08:15", 5.5), (2, "01:00", 1.0), (3, "08:15", 5.5)]
+    assert rows(store.read(la.LOADED_FILES), "file_id") == [(2,), (5,), (6,), (7,), (9,)]
+    assert rows(store.read(unreadable_files_table(LA))) == [(6, "undecodable"), (9, "wrong_layout")]
+    assert (store.read(rejects_table(LA)).count(), store.snapshot().version) == (1, 2)
+
+
+def test_an_incremental_load_lists_only_new_folders(spark, store, tmp_path, monkeypatch):
+    archive, listed, listed_paths = Archive(spark, LA, str(tmp_path / "la")), set(), files.listed_paths
+    monkeypatch.setattr(files, "listed_paths", lambda scan: listed.update(scan.inputFiles()) or listed_paths(scan))
+    for file_id in (1, 2):
+        archive.add_files(spark.createDataFrame([(file_id, json.dumps([dispatch()]))], "file_id long, body string"))
+        write_files(tmp_path / "la", {f"file {file_id}0.json": [dispatch()]})
+        listed.clear()
+        assert la.append_new_files(spark, archive.folder, store.root).count() == 2 * file_id
+    assert sorted(Path(path).parent.name for path in listed) == ["files-000000000002-to-000000000002-by-1", "la", "la"]
 
 
 def test_the_cities_share_a_store_without_touching_each_other(spark, store):
@@ -157,8 +182,8 @@ def test_a_load_whose_tasks_die_and_are_retried_gives_the_same_tables(spark, sto
 
     records = in_order([fire(seconds=str(n), area=f"AREA {n % 3}") for n in range(40)])
     raw, unbroken = frame(spark, NYC_RAW, records).coalesce(2), Store(spark, str(tmp_path / "unbroken"))
-    nyc.append_delivery(unbroken, raw, "all")
-    nyc.append_delivery(store, raw.mapInArrow(dies_on_the_first_attempt, raw.schema), "all")
+    nyc.append_delivery(unbroken, raw)
+    nyc.append_delivery(store, raw.mapInArrow(dies_on_the_first_attempt, raw.schema))
     assert star_rows(store) == star_rows(unbroken)
 
 
@@ -187,7 +212,7 @@ def test_the_latest_version_wins_in_any_order_and_replays_change_nothing(spark,
         "new": in_order([fire(seconds=None, incident_number="A"), fire(incident_number="C"), fire()], first_seq=10),
     }
     for name in order * 2:
-        merges.merge_versions(store, frame(spark, NYC_RAW, deliveries[name]), name)
+        merges.merge_versions(store, frame(spark, NYC_RAW, deliveries[name]))
     current = store.read(merges.CURRENT_RECORDS)
     assert rows(current, "incident_number", "seq", "first_seq", "n_records", NYC.response_field) == [
         ("A", 10, 0, 2, None),
@@ -199,8 +224,44 @@ def test_the_latest_version_wins_in_any_order_and_replays_change_nothing(spark,
 
 def test_late_fires_update_their_own_day_once(spark, store):
     first = frame(spark, NYC_RAW, in_order([fire("MonT", "60"), fire("SunT", "60")]))
-    second = frame(spark, NYC_RAW, in_order([fire("MonT", "180", batch_no=2), fire("WedT", "30", batch_no=2)]))
-    for name, raw in [("first", first), ("second", second), ("second", second)]:
-        merges.merge_daily_summary(store, raw, name)
+    second = frame(spark, NYC_RAW, in_order([fire("MonT", "180", batch_no=2), fire("WedT", "30", batch_no=2)], 2))
+    for raw in (first, second, second):
+        merges.merge_daily_summary(store, raw)
     summary = store.read(merges.DAILY_SUMMARY)
     assert rows(summary) == [("Mon", 2, 4, 2, 1), ("Sun", 1, 1, 1, 1), ("Wed", 1, Decimal("0.5"), 2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("query", "columns", "expected"),
+    [
+        (merges.daily_summary_upsert, ["incident_date", "num_incidents", "n_added"], [("Mon", 4, 2), ("Wed", 1, 0)]),
+        (merges.incident_version_merge, ["incident_number", "seq", "n_records"], [("A", 4, 4), ("B", 1, 1)]),
+        (nyc.nyc_star_append, ["incident_id", "seq"], [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]),
+    ],
+)
+def test_merges_know_records_by_their_data_and_not_by_their_path(spark, store, tmp_path, query, columns, expected):
+    arrivals = [("MonT", "A", 1), ("WedT", "B", 1), ("MonT", "A", 2), ("MonT", "A", 3), ("MonT", "A", 3)]
+    raw = in_order([fire(day, incident_number=number, batch_no=batch) for day, number, batch in arrivals])
+    # The table grows in place, once by half a batch, and is then offered again from somewhere else.
+    for folder, n_records in [("tables", 3), ("tables", 4), ("tables", 5), ("copy", 5)]:
+        version = store.snapshot().version
+        result = query(spark, write_tables(tmp_path / folder, nyc_raw=raw[:n_records]), store.root)
+    assert rows(result, *columns) == expected
+    assert store.snapshot().version == version
+
+
+def test_a_repair_merges_spellings_and_sets_dangling_links_aside(spark, store, tmp_path):
+    names = {7: "PEÑA", 3: "pe na", 4: None, 5: None, 9: "UNUSED"}
+    links = [(1, 7), (1, 3), (1, 3), (1, 4), (2, 5), (2, 8), (6, 3), (6, 3)]
+    tables = write_tables(
+        tmp_path / "tables",
+        nyc_history=[incident(number, "1") for number in (1, 2, 3)],
+        areas=[{"area_id": area_id, "area": name} for area_id, name in names.items()],
+        incident_areas=[{"incident_id": incident_id, "area_id": area_id} for incident_id, area_id in links],
+    )
+    for n_links in (3, 1):
+        repaired = repair.star_repair(spark, tables, store.root)
+        assert rows(repaired) == [(1, 3, "pe na", n_links), (1, 4, None, 1), (2, 5, None, 1)]
+        assert rows(store.read(AREAS)) == [(3, "pe na"), (4, None), (5, None), (9, "UNUSED")]
+        assert rows(store.read(repair.MERGED_AREAS)) == [(7, "PEÑA", 3)]
+        assert rows(store.read(repair.DANGLING_LINKS)) == [(2, 8, 1, "no_area"), (6, 3, 2, "no_incident")]

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from sirenlake.schemas import AREAS, LA_RAW, NYC_RAW
 from sirenlake.sources.store import Transaction
-from sirenlake.streaming import bursts, ingest, summaries
+from sirenlake.streaming import bursts, corrections, ingest, summaries
 from sirenlake.streaming.runner import Pace
 from tests.comparison import rows
 from tests.made_up import deliver, dispatch, fire, frame, in_order, write_files
@@ -107,6 +107,26 @@ def test_a_fire_that_is_years_late_corrects_its_window(store, tmp_path):
     assert rows(store.read(summaries.UNDATED_FIRES), "seq") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
+def test_corrections_add_change_move_and_withdraw_fires(store, tmp_path, order):
+    first = {"changed": fire(seconds="60"), "moved": fire(area="WEST"), "gone": fire(), "added": fire(at=None)}
+    first[""] = fire()
+    later = {
+        "changed": fire(seconds="120"),
+        "moved": fire("2024-01-04T09:00:00.000", "30", area=None),
+        "gone": fire(valid_incident_rspns_time_indc=None),
+        "added": fire(seconds="240"),
+        None: fire(),
+    }
+    for step in order:
+        records = [{**record, "incident_number": number} for number, record in (first, later)[step].items()]
+        inbox = deliver(tmp_path / "inbox", NYC_RAW, in_order(records, first_seq=10 * step))
+        corrections.start_corrected_summary(inbox, store).awaitTermination()
+    summary = store.read(corrections.CORRECTED_SUMMARY).drop("total_minutes")
+    assert rows(summary) == [(None, "08:00 - 09:59", 1, 0.5), ("NORTH", "00:00 - 01:59", 2, 3.0)]
+    assert rows(store.read(corrections.UNCOUNTED_RECORDS), "seq") == [(4,), (14,)]
+
+
 def test_archive_files_are_ingested_once_in_any_order(store, tmp_path):
     # Files 8 and 2 are damaged on purpose.
     first = {"7.json": [[fire(at=None)], [fire(seconds=90)]], "8.json": ""}
