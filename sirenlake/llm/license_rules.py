@@ -53,7 +53,7 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice shall be included in all copies",
     "mit_as_is": "the software is provided as is without warranty of any kind",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "isc_notice": "provided that the above copyright notice and this permission notice appear in all copies",
     "isc_as_is": "the software is provided as is and the authors? disclaims? all warranties",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
@@ -65,7 +65,7 @@ SENTENCES = {
     "bsd_2_named": f"{_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_3_named": f"{_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "no_liability": "in no event shall .{1,120} be liable",
-    "apache_2_named": f"{_UNDER} apache(?: software)?(?: license)? 2|licenses this file to you under the apache license 2",
+    "apache_2_named": f"(?:{_UNDER}|licenses this file to you under the) apache(?: software)?(?: license)? 2",
     "apache_copy": "you may obtain a copy of the license at",
     "apache_as_is": "software distributed under the license is distributed on an as is basis",
     "apache_see": "see the license for the specific language governing permissions",
@@ -94,7 +94,7 @@ SENTENCES = {
 }
 
 # Sentences that accompany licences without telling them apart. The rules do not see them.
-INCIDENTAL = ("copyright", "no_liability", "apache_copy", "apache_as_is", "apache_see", "gnu_as_is", "gnu_see", "gnu_copy")
+INCIDENTAL = "copyright no_liability apache_copy apache_as_is apache_see gnu_as_is gnu_see gnu_copy".split()
 
 # Longer sequences come before those that they contain.
 RULES = (

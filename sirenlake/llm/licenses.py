@@ -66,7 +66,8 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
 def _normalised(sentence: Column) -> Column:
     """Lower-case words and numbers, each between single spaces: "Licence, v2.0." gives " license 2 0 "."""
     words = F.regexp_replace(F.concat(F.lit(" "), F.lower(sentence), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
-    return F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), r"(?: version | v ?|(?<=gpl)v)(?=\d)", " ")
+    respelt = F.replace(words, F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(respelt, r"(?: version | v ?|(?<=gpl)v)(?=\d)", " ")
 
 
 def _matched_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:

@@ -43,9 +43,8 @@ def remove_boilerplate(
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
-    text = F.col("text")
     # The text's hash keeps rows apart whose ids are equal or null.
-    doc_key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(text).alias("text"))
+    doc_key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     rows = wrap(docs, doc_key=doc_key, site=F.when(F.col(site).isNotNull(), F.xxhash64(site)))
     text = F.col("row.text")
 
@@ -81,14 +80,14 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     spreads = materialize(spreads.where(n_rows >= min(min_sites, MIN_SHARE_ROWS)))
     margin = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     suspects = spreads.where(n_sites >= min_sites - margin).select("line_hash", "n_sites")
-    hot = hot_keys(spreads, "line_hash", "n_rows")
-    suspected = materialize(join_salted(lines, suspects, "line_hash", hot, ["doc_key", "line_no"]))
+    hot, place = hot_keys(spreads, "line_hash", "n_rows"), ["doc_key", "line_no"]
+    suspected = materialize(join_salted(lines, suspects, "line_hash", hot, place))
 
     is_sure = n_sites > min_sites + margin
     in_doubt = suspected.where(~is_sure)
     counted = in_doubt.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(n_sites >= min_sites).select("line_hash")
-    return suspected.where(is_sure).unionByName(join_salted(in_doubt, confirmed, "line_hash", hot, ["doc_key", "line_no"]))
+    return suspected.where(is_sure).unionByName(join_salted(in_doubt, confirmed, "line_hash", hot, place))
 
 
 def _lines(text: Column) -> Column:

@@ -99,7 +99,8 @@ def tempered_weights(
 
     A source up to the mean size counts in full. A larger one counts as the mean times its multiple of the mean
     to the power ``1 / temperature``. Null and the sources under one part in ``RESOLUTION`` share the weight
-    under ``None``, so the result is bounded however many sources there are.
+    under ``None``, so the result is bounded however many sources there are. Weights are rounded down to
+    whole such parts.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size(size)).alias("size"))
     sizes = materialize(sizes)

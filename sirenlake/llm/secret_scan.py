@@ -52,7 +52,8 @@ def train_secret_filter(
     """
     reviewed = findings.where(F.col("is_secret").isNotNull() & F.col("features").isNotNull())
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "start", "features"), 11) / 2**53
-    reviewed = materialize(reviewed.select(lot.alias("lot"), "features", F.col("is_secret").cast("double").alias("label")))
+    label = F.col("is_secret").cast("double").alias("label")
+    reviewed = materialize(reviewed.select(lot.alias("lot"), "features", label))
     drawn = reviewed.where(F.col("lot") < 2 * max_rows / max(1, reviewed.count())).orderBy("lot").limit(max_rows)
     # The forest draws its bootstrap samples by position, so a fixed layout makes it repeatable.
     examples = materialize(drawn.repartition(_TRAINING_PARTITIONS).sortWithinPartitions("lot"))
@@ -65,7 +66,10 @@ def train_secret_filter(
 def scan_secrets(
     docs: DataFrame, forest: RandomForestClassificationModel, path: str = "path", threshold: float = 0.5
 ) -> DataFrame:
-    """The candidates of :func:`find_candidates` with the forest's ``probability``, and ``is_secret`` from ``threshold`` up."""
+    """The candidates of :func:`find_candidates`, each with the forest's ``probability`` in place of its features.
+
+    ``is_secret`` is true from ``threshold`` up. An empty table gives no rows.
+    """
     candidates = find_candidates(docs, path).withColumn("features", array_to_vector("features"))
     probability = vector_to_array(F.col("probability"))[1]
     verdict = probability.alias("probability"), (probability >= threshold).alias("is_secret")

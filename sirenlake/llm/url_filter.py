@@ -56,7 +56,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     text = F.concat(rule_host, rule_path)
     precedence = F.length(text).alias("length"), F.length(rule_host).alias("host_length"), "verdict"
     rules = rules.dropna(subset=["host", "verdict"]).select(
-        _host_key(rule_host).alias("key"), rule_path.alias("path"), F.struct(*precedence, text.alias("text")).alias("rule")
+        _host_key(rule_host).alias("key"),
+        rule_path.alias("path"),
+        F.struct(*precedence, text.alias("text")).alias("rule"),
     )
     listed = materialize(rules.select("key").distinct())
     hosts = PrefixSweep(listed.withColumn("entry", F.col("key")), sampled_urls)
@@ -95,7 +97,8 @@ class PrefixSweep:
         edges = F.array(*(F.struct(at.alias("key"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1))))
         ranged = prefixes.withColumn("range_no", F.explode(overlapped))
         self._edges = ranged.select("range_no", "entry", first_lot.alias("lot"), F.inline(edges))
-        self._height = self._edges.select(self._so_far(F.sum("step")).alias("depth")).agg(F.max("depth")).first()[0] or 1
+        depths = self._edges.select(self._so_far(F.sum("step")).alias("depth"))
+        self._height = depths.agg(F.max("depth")).first()[0] or 1
 
     def stacks(self, rows: DataFrame) -> DataFrame:
         """Add to each row the ``stack`` of entries that are open at its key, the shortest prefix first."""
@@ -142,7 +145,7 @@ def _lower(text: Column) -> Column:
 
 
 def _host_key(host: Column) -> Column:
-    """``www.example.org`` as ``org.example.www.``; the last dot keeps ``example.org`` from fitting ``myexample.org``."""
+    """``www.example.org`` as ``org.example.www.``; with the last dot, only whole labels are prefixes."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")).cast("binary")
 
 
