@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sirenlake.functions.evaluation import once
 from sirenlake.llm.license_rules import CATEGORIES, INCIDENTAL, LEGAL_WORDS, RULES, SENTENCES, UNKNOWN, Rule
 from sirenlake.llm.rows import unwrap, wrap
-from sirenlake.session import spread
 
 _SENTENCE_END = r"[.!?]\s|\n[ \t\r*#/;-]*+\n"
 
@@ -34,7 +33,7 @@ def scan_licenses(
     else ``none``, as for null and empty texts. They replace columns of the same name. Rows are judged one by
     one without a shuffle, so null ids, repeated rows and empty tables need no care.
     """
-    rows = wrap(spread(docs), sentence_ids=once(_sentence_ids(F.col("text"), sentences)))
+    rows = wrap(docs, sentence_ids=once(_sentence_ids(F.col("text"), sentences)))
     telling = F.filter("sentence_ids", lambda name: ~name.isin(*INCIDENTAL))
     rows = rows.withColumn("matched", once(_matched_rules(telling, rules)))
     strictest = F.get(F.lit(list(CATEGORIES)), F.array_max("matched.strictness"))

@@ -20,7 +20,7 @@ from sirenlake.llm.shingles import shingle_sets
 from sirenlake.llm.skew import hot_keys, join_salted
 from sirenlake.llm.tiles import BLOCK_ROWS, span_groups
 from sirenlake.operators.joins import join_large
-from sirenlake.session import materialize, spread
+from sirenlake.session import materialize
 
 _STANDARD_ERRORS = 5.5
 
@@ -58,7 +58,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.col("id").isNotNull())
     schema = "doc_id long, n_shingles long, fingerprint binary, sketch binary"
-    sketched = materialize(spread(texts).mapInArrow(partial(_sketch, words=similarity.words), schema))
+    sketched = materialize(texts.mapInArrow(partial(_sketch, words=similarity.words), schema))
     worded = sketched.where(F.col("n_shingles") > 0)
     sets = worded.groupBy("fingerprint").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch")
@@ -117,4 +117,4 @@ def _match(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     sizes, hashes = shingle_sets(texts, similarity.words)
     common = overlaps(sizes, hashes)
     least = Fraction(similarity.threshold).limit_denominator()
-    return common * least.denominator >= (sizes[:, None] + sizes - common) * least.numerator
+    return (common > 0) & (common * least.denominator >= (sizes[:, None] + sizes - common) * least.numerator)

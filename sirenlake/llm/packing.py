@@ -17,7 +17,7 @@ from sirenlake.llm.arrays import binaries, offsets_of, runs, slices
 from sirenlake.llm.rows import unwrap, wrap
 from sirenlake.llm.skew import with_shuffled_total
 from sirenlake.llm.tokenizing import TextEncoder
-from sirenlake.session import spread, store_once
+from sirenlake.session import store_once
 
 SEQUENCE_LENGTH = 2048
 
@@ -70,7 +70,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LE
             columns = [batch["doc_id"].take(doc), piece.astype(np.int32), end - length, length, cut_ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -21,6 +21,7 @@ from sirenlake.llm.topk_search import build_index, search
 from sirenlake.llm.toxicity import ToxicityModel, train_toxicity
 from sirenlake.llm.url_filter import judge_urls, url_rules
 from sirenlake.llm.vectors import quantize
+from sirenlake.session import spread
 from sirenlake.sources.inputs import read_input
 
 ALLOWED_URLS = ("org/", "com/fr/")
@@ -60,20 +61,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_input(spark, data_dir, DOCUMENTS), tokenizer_path())
+    pieces = pack_documents(_texts(spark, data_dir), tokenizer_path())
     checksum = F.arrow_udf(_checksums, "long")("ids", "length").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, where sharing 85% of the three-word shingles makes a link."""
-    return near_duplicates(read_input(spark, data_dir, DOCUMENTS), Similarity(words=3, threshold=0.85))
+    return near_duplicates(_texts(spark, data_dir), Similarity(words=3, threshold=0.85))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
-    docs = read_input(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    scored = toxicity_model(spark, data_dir).score(docs)
+    scored = toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -87,7 +87,7 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier that the labelled documents give, leaving a fifth of them for evaluation."""
     labels = read_input(spark, data_dir, LABELS).where(~is_held_out())
-    return train_toxicity(read_input(spark, data_dir, DOCUMENTS), labels)
+    return train_toxicity(_texts(spark, data_dir), labels)
 
 
 def is_held_out() -> Column:
@@ -100,6 +100,10 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
+
+
 def _checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
     """The CRC-32 of each piece's ids as 32-bit integers, whichever width they are stored in."""
     pieces = zip((piece.as_buffer() for piece in ids), lengths.to_pylist())

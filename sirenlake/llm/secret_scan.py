@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sirenlake.llm.arrays import slices
 from sirenlake.llm.secret_candidates import candidate_spans, describe
-from sirenlake.session import materialize, spread
+from sirenlake.session import materialize
 
 MAX_TRAINING_ROWS = 100_000
 
@@ -39,7 +39,7 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.col(path).cast("string").alias("path"))
-    return spread(texts).mapInArrow(_candidates, from_arrow_schema(_CANDIDATES))
+    return texts.mapInArrow(_candidates, from_arrow_schema(_CANDIDATES))
 
 
 def train_secret_filter(

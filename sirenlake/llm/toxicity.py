@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from sirenlake.llm.arrays import offsets_of, slices, starts_run
 from sirenlake.llm.rows import unwrap, wrap
-from sirenlake.session import materialize, spread
+from sirenlake.session import materialize
 
 NGRAM_SIZES = (3, 4, 5, 7, 9)
 HASH_BITS = 22
@@ -65,7 +65,7 @@ class ToxicityModel:
 
         # As a non-deterministic function it is not evaluated again for a filter on the score.
         margin = F.arrow_udf(margins, "double").asNondeterministic()
-        scored = wrap(spread(docs), score=1 / (1 + F.exp(-margin("text"))))
+        scored = wrap(docs, score=1 / (1 + F.exp(-margin("text"))))
         return unwrap(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
@@ -82,7 +82,7 @@ def train_toxicity(
     below 0.5 if there are none at all.
     """
     sample = F.broadcast(_sample(labels, max_rows))
-    training = materialize(spread(docs.select("doc_id", "text")).join(sample, "doc_id").select("text", "toxic"))
+    training = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic"))
     n_rows, n_toxic = training.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     ngrams, ratios = _telling_ngrams(training, n_toxic, n_rows - n_toxic, max_features)
     if not len(ngrams):
