@@ -16,7 +16,7 @@ from sirenlake.llm.near_dedup import drop_near_duplicates
 from sirenlake.llm.packing import pack_documents
 from sirenlake.llm.queries import tokenizer_path, toxicity_model
 from sirenlake.llm.tables import DOCUMENTS
-from sirenlake.session import scratch_path
+from sirenlake.session import scratch_path, spread
 from sirenlake.sources.inputs import read_input
 
 # Widespread lines that make up most of a document and this many bytes are a copied article, not its frame.
@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     folder, and read back for the next.
     """
     out_dir = out_dir or scratch_path(spark, "corpus")
-    docs = read_input(spark, sf_dir, DOCUMENTS)
+    docs = spread(read_input(spark, sf_dir, DOCUMENTS))
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{out_dir}/{name}")
