@@ -8,14 +8,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.llm.arrays import scramble
-from sirenlake.llm.skew import n_shares
 from sirenlake.session import materialize
 
 _MESSAGES = "home long, id long, peer long, component long"
+_PRIME, _FACTOR = 2**31 - 1, 950_706_376
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,13 +26,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     one shuffle and is checkpointed; their number grows with the logarithm of the longest chain.
     """
     spark = links.sparkSession
+    n_homes = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def merged(messages: DataFrame) -> tuple[DataFrame, bool]:
         unsettled = spark.sparkContext.accumulator(0)
-        merge = partial(_merge_links, n_homes=n_shares(spark), unsettled=unsettled)
+        merge = partial(_merge_links, n_homes=n_homes, unsettled=unsettled)
         return materialize(messages.mapInArrow(merge, _MESSAGES)), unsettled.value == 0
 
-    messages, _ = merged(links.select(F.lit(-1).cast("long").alias("home"), "id", "peer"))
+    # At first a link goes to its higher end alone, where all that merely repeat a connection fall away.
+    higher_home = _home(F.pmod(F.greatest("id", "peer"), F.lit(_PRIME)), n_homes)
+    messages, _ = merged(links.select(F.lit(-1).cast("long").alias("home"), "id", "peer").repartition(higher_home))
     settled = False
     while not settled:
         messages, settled = merged(messages.select("home", "id", "peer").repartition("home"))
@@ -53,6 +55,11 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return root
 
 
+def _home(residue: Column | np.ndarray, n_homes: int) -> Column | np.ndarray:
+    """Hash an id, given modulo ``_PRIME``, in arithmetic on which Spark and NumPy agree."""
+    return residue * _FACTOR % _PRIME % n_homes
+
+
 def _merge_links(batches: Iterator[pa.RecordBatch], n_homes: int, unsettled: Accumulator) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return
@@ -60,7 +67,7 @@ def _merge_links(batches: Iterator[pa.RecordBatch], n_homes: int, unsettled: Acc
     ids, positions = np.unique(np.concatenate(ends), return_inverse=True)
     left, right = np.split(positions, 2)
     root = smallest_reachable(len(ids), left, right)
-    home = (scramble(ids) % np.uint64(n_homes)).astype(np.int64)
+    home = _home(ids % _PRIME, n_homes)
     is_local = np.isin(home, sent_to)
 
     # Two tasks that share a link agree on its component once both take its lower end for the smallest node.
@@ -73,5 +80,5 @@ def _merge_links(batches: Iterator[pa.RecordBatch], n_homes: int, unsettled: Acc
     abroad = envoys[root[envoys] != envoys]
     names = ["home", "id", "peer", "component"]
     to_own_home = pa.record_batch([home, ids, ids[peer], pa.array(ids[root], mask=~is_local)], names)
-    yield to_own_home.filter(is_local | (ids != ids[peer]))
+    yield to_own_home.filter(is_local | (ids != ids[peer]) | (np.bincount(root)[root] == 1))
     yield pa.record_batch([home[root[abroad]], ids[abroad], ids[root[abroad]], pa.nulls(len(abroad), "int64")], names)
