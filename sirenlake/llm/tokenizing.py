@@ -14,7 +14,8 @@ from sirenlake.llm.arrays import binaries, bytes_of, offsets_of
 
 MAX_REMEMBERED_WORDS = 500_000
 
-_WORDS_AT_ONCE = 4096
+_WORDS_IN_A_ROW = 256
+_TEXTS_AT_ONCE = 256
 _SPACE, _TILDE = 0x20, 0x7E
 
 
@@ -37,6 +38,7 @@ class TextEncoder:
         self.id_type = id_type(self._tokenizer)
         self._by_word = _encodes_words_apart(self._tokenizer)
         self._words = self._ids = pa.array([], pa.binary())
+        self._token_bytes = _token_bytes(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that divide them. Null is an empty text."""
@@ -46,7 +48,7 @@ class TextEncoder:
             return ids.view(self.id_type), bounds // self.id_type.itemsize
 
         # Next to a visible ASCII character, a space is sure to start a new run of the tokenizer's own split.
-        visible = (data > _SPACE) & (data <= _TILDE)
+        visible = _is_visible(data)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-2] = (data[1:-1] == _SPACE) & (visible[:-2] | visible[2:])
         is_cut[offsets] = True
@@ -62,21 +64,45 @@ class TextEncoder:
         place[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = words.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         if len(self._words) < MAX_REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(place)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that are sure to start a run wherever they stand are encoded many in a row, which is faster."""
+        data, offsets = bytes_of(words)
+        starts = offsets[:-1]
+        is_plain = (data[starts] == _SPACE) & _is_visible(data[np.minimum(starts + 1, offsets[1:] - 1)])
+        data, offsets = bytes_of(words.filter(is_plain))
+        in_a_row = binaries(data, np.append(offsets[::_WORDS_IN_A_ROW], offsets[-1]))
+        ids = bytes_of(self._encode_each(in_a_row))[0].view(self.id_type)
+        plain = binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._encode_each(words.filter(~is_plain))]).take(place)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], pa.binary())]
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            strings = texts[start : start + _WORDS_AT_ONCE].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            strings = texts[start : start + _TEXTS_AT_ONCE].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             flat = np.fromiter(chain.from_iterable(ids), self.id_type)
             encoded.append(binaries(flat, offsets_of(list(map(len, ids)))))
         return pa.concat_arrays(encoded)
 
 
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > _SPACE) & (data <= _TILDE)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for; a byte-level vocabulary spells each byte as one character."""
+    sizes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
@@ -84,5 +110,6 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
