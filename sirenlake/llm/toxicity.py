@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,8 @@ SATURATION = 3
 # What one in ten thousand n-grams reaches by chance.
 _MIN_EVIDENCE = 15.14
 _PENALTY = 1.0
+_MAX_TRAINING_TASKS = 32
+_RANGE = 2**16
 _PADDING = " " * (max(NGRAM_SIZES) - 1)
 _ROWS_AT_ONCE = 2 ** (32 - HASH_BITS)
 _BYTES_AT_ONCE = 2**17
@@ -83,14 +85,15 @@ def train_toxicity(
     """
     sample = F.broadcast(_sample(labels, max_rows))
     training = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic"))
+    # The sample is bounded, and every task that counts or fits sends a whole table of counts or weights.
+    training = training.coalesce(min(_MAX_TRAINING_TASKS, docs.sparkSession.sparkContext.defaultParallelism))
     n_rows, n_toxic = training.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     ngrams, ratios = _telling_ngrams(training, n_toxic, n_rows - n_toxic, max_features)
     if not len(ngrams):
         return ToxicityModel(ngrams, ratios, math.log((n_toxic + 1) / (n_rows - n_toxic + 2)))
 
     schema = StructType().add("label", "double").add("features", VectorUDT())
-    examples = training.mapInArrow(partial(_examples, ngrams=ngrams, ratios=ratios), schema)
-    examples = materialize(examples).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    examples = materialize(training.mapInArrow(partial(_examples, ngrams=ngrams, ratios=ratios), schema))
     fitted = LogisticRegression(regParam=_PENALTY / n_rows, standardization=False, maxIter=40).fit(examples)
     return ToxicityModel(ngrams, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
@@ -108,32 +111,37 @@ def _telling_ngrams(training: DataFrame, n_toxic: int, n_clean: int, limit: int)
     """The n-grams with the highest likelihood-ratio statistic, and their log-count ratios."""
     if not n_toxic or not n_clean:
         return np.empty(0, np.int64), np.empty(0)
-    counts = training.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
-    counts = counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean, n_rows = F.col("toxic"), F.col("clean"), n_toxic + n_clean
-
-    def surprise(seen: Column, in_both: Column, class_size: int) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen * n_rows / (in_both * class_size))).otherwise(0)
-
-    evidence = sum(
-        surprise(seen, toxic + clean, size) + surprise(size - seen, n_rows - toxic - clean, size)
-        for seen, size in ((toxic, n_toxic), (clean, n_clean))
-    )
-    ratio = F.log((toxic / n_toxic + 1 / n_rows) / (clean / n_clean + 1 / n_rows))
-    telling = counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence"))
-    telling = telling.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "ngram").limit(limit)
-    table = telling.toArrow()
-    return table["ngram"].to_numpy(), table["ratio"].to_numpy()
+    counts = training.mapInArrow(_count_ngrams, "first long, counts binary").groupBy("first")
+    schema = "ngram long, ratio double, evidence double"
+    telling = counts.applyInArrow(lambda part: _weigh(part, n_clean, n_toxic), schema)
+    best = telling.orderBy(F.desc("evidence"), "ngram").limit(limit).toArrow()
+    return best["ngram"].to_numpy(), best["ratio"].to_numpy()
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a task each n-gram occurs."""
+    """In how many clean and toxic texts of a task each n-gram occurs, as one row per range of hash values."""
     counts = np.zeros((2, 2**HASH_BITS), np.int32)
     for batch in _slices(batches):
         row, ngram, _ = _occurrences(batch["text"])
         np.add.at(counts.reshape(-1), batch["toxic"].to_numpy()[row] * 2**HASH_BITS + ngram, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    for first in range(0, 2**HASH_BITS, _RANGE):
+        packed = pa.compress(counts[:, first : first + _RANGE].tobytes(), "zstd", asbytes=True)
+        yield pa.record_batch({"first": [first], "counts": [packed]})
+
+
+def _weigh(part: pa.Table, n_clean: int, n_toxic: int) -> pa.Table:
+    """Sum the tasks' counts of one range of hash values, and keep the n-grams that tell the classes apart."""
+    n_bytes = 2 * _RANGE * np.int32().itemsize
+    unpacked = (pa.decompress(counts.as_buffer(), n_bytes, "zstd") for counts in part["counts"])
+    present = sum(np.frombuffer(counts, np.int32) for counts in unpacked).reshape(2, _RANGE)
+    sizes = np.array([[n_clean], [n_toxic]])
+    seen = np.stack([present, sizes - present])
+    expected = seen.sum(axis=1, keepdims=True) * sizes / sizes.sum()
+    evidence = 2 * (seen * np.log(np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0))).sum(axis=(0, 1))
+    clean_rate, toxic_rate = present / sizes + 1 / sizes.sum()
+    ratio = np.log(toxic_rate / clean_rate)
+    ngram = part["first"][0].as_py() + np.arange(_RANGE)
+    return pa.table({"ngram": ngram, "ratio": ratio, "evidence": evidence}).filter(evidence >= _MIN_EVIDENCE)
 
 
 def _examples(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
