@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm.rows import unwrap, wrap
 from sirenlake.llm.skew import n_shares
+from sirenlake.operators.joins import join_large
 from sirenlake.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -66,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     # A listed host takes over the rules of the domains above it, so a URL needs only its closest one.
     lineage = hosts.stacks(listed.withColumn("lot", F.lit(0).cast("long")))
     lineage = lineage.select(F.col("key").alias("closest"), F.explode("stack").alias("key"))
-    inherited = lineage.join(rules, "key").groupBy(_path_key(F.col("closest")).alias("key"))
+    inherited = join_large(lineage, rules, "key").groupBy(_path_key(F.col("closest")).alias("key"))
 
     def by_path(rows: DataFrame) -> DataFrame:
         closest = F.coalesce(F.try_element_at("stack", F.lit(-1)), F.lit(b""))

@@ -42,7 +42,7 @@ CASES = {
     "no version": ("It is licensed under the GPL.", ["GPL-1.0-or-later"], "copyleft"),
     "two notices": ("License: MIT\nText available under CC BY-NC-SA 4.0", ["MIT", "CC-BY-NC-SA-4.0"], "restricted"),
     "denied": ("This is not licensed under the MIT License.", [], "unknown"),
-    "at the end": ("words. " * 200_000 + "Licensed under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
+    "at the end": ("word. " * 200_000 + "Licensed under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
     "prose": ("She studied at MIT. Mit Apache 2.", [], "none"),
     "empty": ("", [], "none"),
     "null": (None, [], "none"),
