@@ -121,3 +121,8 @@ LA = City(
 )
 
 CITIES = (NYC, LA)
+
+
+def by_city(value_of: Callable[[City], Column]) -> Column:
+    """The value for the city that a row's ``city`` column names; null for any other."""
+    return F.when(F.col("city") == NYC.name, value_of(NYC)).when(F.col("city") == LA.name, value_of(LA))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.cities import City, FieldFilter
+from sirenlake.cities import City, FieldFilter, by_city
 from sirenlake.schemas import FEED_PAGES
 from sirenlake.session import spread
 from sirenlake.sources import bodies
@@ -134,19 +134,17 @@ def recorded_pages(spark: SparkSession, data_dir: str, city: City) -> DataFrame:
     return spread(read_input(spark, data_dir, FEED_PAGES).where(F.col("city") == city.name).drop("city"))
 
 
-def check_pages(pages: DataFrame, city: City, fields: Sequence[str] = ("incident_number",)) -> DataFrame:
-    """Decode pages. A page's ``status`` is that of its body unless the request itself failed."""
+def check_pages(pages: DataFrame, city: City | None, fields: Sequence[str] = ("incident_number",)) -> DataFrame:
+    """Decode pages. A page's ``status`` is that of its body unless the request itself failed.
+
+    Without a ``city``, each page is judged by the rules of the one in its own column of that name.
+    """
     code = F.col("status_code")
-    status = F.when(code.isNull(), NO_ANSWER).when(~city.is_success(code), HTTP_ERROR).otherwise(F.col("status"))
+    succeeded = city.is_success(code) if city else by_city(lambda own: own.is_success(code))
+    status = F.when(code.isNull(), NO_ANSWER).when(~succeeded, HTTP_ERROR).otherwise(F.col("status"))
     return bodies.decode(pages, bodies.record_type(fields), nested=False).withColumn("status", status)
 
 
 def failed_pages(checked: DataFrame) -> DataFrame:
     """The checked pages that deliver nothing, and why."""
     return checked.where(~bodies.is_readable()).select("page_id", "status_code", "status")
-
-
-def feed_records(checked: DataFrame, where: FieldFilter) -> DataFrame:
-    """The records of the good pages that pass the filter; ``record_no`` is their place before filtering."""
-    records = bodies.explode_records(checked.where(bodies.is_readable()), keep=["page_id"])
-    return bodies.flatten_fields(records).drop("response_no").where(where.condition())

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenlake.cities import CITIES, LA, NYC, City
+from sirenlake.cities import CITIES, LA, NYC, by_city
 from sirenlake.operators.ordering import concatenate
 from sirenlake.operators.period_means import both_cities
-from sirenlake.schemas import LA_RAW, failed_pages_table
-from sirenlake.session import concurrently, materialize
+from sirenlake.schemas import FEED_PAGES, LA_RAW, failed_pages_table
+from sirenlake.session import materialize, spread
+from sirenlake.sources import bodies
 from sirenlake.sources.archive import input_archive
-from sirenlake.sources.feed import check_pages, failed_pages, feed_records, recorded_pages
+from sirenlake.sources.feed import check_pages, failed_pages
 from sirenlake.sources.inputs import read_input
-from sirenlake.sources.store import Transaction, open_store
+from sirenlake.sources.store import open_store
 
 
 def feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,18 +22,21 @@ def feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Pages that failed are listed in a table per city under ``out_dir``.
     """
-
-    def scan(transaction: Transaction, city: City) -> DataFrame:
-        checked = materialize(check_pages(recorded_pages(spark, data_dir, city), city, city.load_fields).drop("body"))
-        transaction.replace(failed_pages_table(city), failed_pages(checked))
-        return feed_records(checked, city.feed_filter).withColumnsRenamed(
-            {city.start_field: "start_text", city.response_field: "response_text"}
-        )
-
+    pages = spread(read_input(spark, data_dir, FEED_PAGES).where(F.col("city").isin(NYC.name, LA.name)))
+    checked = materialize(check_pages(pages, None, sorted({*NYC.load_fields, *LA.load_fields})).drop("body"))
+    failed = {failed_pages_table(city): failed_pages(checked.where(F.col("city") == city.name)) for city in CITIES}
     with open_store(spark, out_dir).transaction() as transaction:
-        nyc, la = concurrently(spark, lambda: scan(transaction, NYC), lambda: scan(transaction, LA))
-    values = ["incident_number", "start_text", "response_text"]
-    return both_cities(nyc, la, ["page_id", "record_no", *values]).select("page_id", "record_no", "city", *values)
+        transaction.drop(*failed)
+        transaction.append_all(failed)
+    records = bodies.flatten_fields(bodies.explode_records(checked.where(bodies.is_readable()), ["page_id", "city"]))
+    return records.where(by_city(lambda city: city.feed_filter.condition())).select(
+        "page_id",
+        "record_no",
+        "city",
+        "incident_number",
+        by_city(lambda city: F.col(city.start_field)).alias("start_text"),
+        by_city(lambda city: F.col(city.response_field)).alias("response_text"),
+    )
 
 
 def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
