@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -68,8 +70,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. On a cluster the setting is required,
-    since files on one machine's disk would be lost with that machine.
+    A local session without the setting makes a temporary folder, which goes when the process ends. On a
+    cluster the setting is required, since files on one machine's disk would be lost with that machine.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -78,6 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sirenlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
