@@ -54,7 +54,7 @@ def _total_before(
     if head.num_rows <= MAX_COLLECTED_BLOCKS:
         head = head.sort_by([(column, "ascending") for column in blocks])
         head = head.append_column(start, pc.subtract(pc.cumulative_sum(head[total]), head[total]))
-        starts = F.broadcast(df.sparkSession.createDataFrame(head))
+        starts = F.broadcast(df.sparkSession.createDataFrame(head).coalesce(1))
     else:
         starts = _total_before(totals, blocks, F.col(total), start, BLOCK_BITS, block_key_bits)
         starts = starts.hint("broadcast" if fits_broadcast(totals) else "merge")

@@ -2,12 +2,14 @@
 
 Every raw record ends in one of three ways. It is *filtered* if the load is not about it, *rejected* with
 a reason if it is a candidate that breaks a rule, and *accepted* otherwise. No record can stop a job.
+
+The long expressions are built once per process, since every node of one takes several calls to the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,7 @@ BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
 
 
+@cache
 def is_candidate(city: City) -> Column:
     """Whether the city's load is about a record: a flagged NYC structural fire, an LA unit that arrived."""
     wanted = city.feed_filter.condition()
@@ -34,6 +37,7 @@ def any_missing(fields: Sequence[str]) -> Column:
     return reduce(or_, (F.isnull(field) for field in fields))
 
 
+@cache
 def reject_reason(city: City) -> Column:
     """The first rule that a candidate breaks, null if it breaks none."""
     start, response = F.col(city.start_field), F.col(city.response_field)
@@ -43,6 +47,7 @@ def reject_reason(city: City) -> Column:
     return reason.when(~(times.is_clock(start) & times.is_clock(response)), BAD_TIME)
 
 
+@cache
 def is_accepted(city: City) -> Column:
     """Whether a record is a candidate that breaks no rule."""
     return is_candidate(city) & reject_reason(city).isNull()
@@ -69,18 +74,20 @@ def nyc_fires(raw: DataFrame, city: City = NYC) -> DataFrame:
     The minutes are the feed's reported duration. Date and time are cut from the activation text and are
     not validated; the area may be null.
     """
+    return reduce(DataFrame.withColumns, _fire_columns(city), accepted(raw, city))
+
+
+@cache
+def _fire_columns(city: City) -> tuple[dict[str, Column], ...]:
     activation = F.col(city.start_field)
     return (
-        accepted(raw, city)
-        .withColumn("reported_seconds", once(F.col(city.response_field).try_cast("double")))
-        .withColumns(
-            {
-                "incident_date": times.date_part(activation),
-                "time_hhmm": times.time_part(activation),
-                "response_minutes": to_minutes(F.col("reported_seconds")),
-                "area": F.col("incident_borough"),
-            }
-        )
+        {"reported_seconds": once(F.col(city.response_field).try_cast("double"))},
+        {
+            "incident_date": times.date_part(activation),
+            "time_hhmm": times.time_part(activation),
+            "response_minutes": to_minutes(F.col("reported_seconds")),
+            "area": F.col("incident_borough"),
+        },
     )
 
 
@@ -96,18 +103,19 @@ def timed_calls(raw: DataFrame) -> DataFrame:
 
 def la_responses(raw: DataFrame, wrap_midnight: bool = False) -> DataFrame:
     """Accepted LA records with ``time_hhmm``, signed ``elapsed_micros`` and ``response_minutes`` added."""
+    return reduce(DataFrame.withColumns, _response_columns(wrap_midnight), accepted(raw, LA)).drop("created_micros")
+
+
+@cache
+def _response_columns(wrap_midnight: bool) -> tuple[dict[str, Column], ...]:
     created = F.col("created_micros")
     return (
-        accepted(raw, LA)
-        .withColumn("created_micros", times.clock_micros(F.col(LA.start_field)))
-        .withColumn("elapsed_micros", once(times.clock_micros(F.col(LA.response_field)) - created))
-        .withColumns(
-            {
-                "time_hhmm": times.format_hhmm(whole_div(created, 1000 * times.MILLIS_PER_MINUTE)),
-                "response_minutes": elapsed_minutes(F.col("elapsed_micros"), wrap_midnight),
-            }
-        )
-        .drop("created_micros")
+        {"created_micros": times.clock_micros(F.col(LA.start_field))},
+        {"elapsed_micros": once(times.clock_micros(F.col(LA.response_field)) - created)},
+        {
+            "time_hhmm": times.format_hhmm(whole_div(created, 1000 * times.MILLIS_PER_MINUTE)),
+            "response_minutes": elapsed_minutes(F.col("elapsed_micros"), wrap_midnight),
+        },
     )
 
 

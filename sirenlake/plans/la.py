@@ -34,9 +34,12 @@ def append_responses(
     """Append the responses among ``raw`` under the next ids, and quarantine the rejects. Repeats stay."""
 
     def append_accepted() -> None:
-        last_id = transaction.last_id("incident_id", LA_INCIDENTS)
-        responses = la_responses(raw, wrap_midnight)
-        transaction.append(LA_INCIDENTS, number_rows(responses, order_by, "incident_id", last_id))
+        last_id, numbered = concurrently(
+            transaction.spark,
+            lambda: transaction.last_id("incident_id", LA_INCIDENTS),
+            lambda: number_rows(la_responses(raw, wrap_midnight), order_by, "number"),
+        )
+        transaction.append(LA_INCIDENTS, numbered.withColumn("incident_id", F.col("number") + last_id))
 
     concurrently(transaction.spark, append_accepted, lambda: transaction.append(rejects_table(LA), rejected(raw, LA)))
 

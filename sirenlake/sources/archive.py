@@ -22,7 +22,7 @@ from sirenlake.functions.json_text import json_list, list_content
 from sirenlake.functions.numbers import whole_div
 from sirenlake.operators.ordering import highest, with_total_before
 from sirenlake.schemas import archive_table
-from sirenlake.session import concurrently, for_small_files, spread, store_once
+from sirenlake.session import concurrently, for_small_files, materialize, spread, store_once
 from sirenlake.sources import bodies, files
 from sirenlake.sources.inputs import input_path
 
@@ -72,13 +72,11 @@ class Archive:
     def files(self) -> DataFrame:
         """``file_id`` and ``body`` of every file. Loose files that share an id are refused."""
         scan = self._loose_files()
-        _require_distinct_ids(scan)
-        return self._files(scan)
+        return self._scanned_files(scan).union(self._blank_files(scan))
 
     def blank_files(self) -> DataFrame:
         """The loose files of length zero, which Spark lists but leaves out of every scan and stream."""
-        scan = self._without_added_folders()._loose_files()
-        return archive_table(self.city).empty(self.spark) if scan is None else _blank_files(scan)
+        return self._blank_files(self._without_added_folders()._loose_files())
 
     def watch(self, **options: str) -> DataFrame:
         """A stream of the ``file_id`` and ``body`` of the files that land in the folder."""
@@ -111,20 +109,22 @@ class Archive:
         the given fields. ``only`` names the ``file_id`` of the files to read; those before them are not opened.
         """
         scan = self._loose_files()
-        wanted = self._files(scan)
-        if only is not None:
-            first = only.agg(F.min("file_id")).first()[0]
-            wanted = wanted.where(F.col("file_id") >= F.lit(first)).join(only, "file_id", "left_semi")
-        exploded = bodies.explode_records(self._decode(wanted, fields), keep=["file_id", "status"], outer=True)
-        rows, _ = concurrently(
-            self.spark,
-            lambda: store_once(bodies.flatten_fields(exploded), "records"),
-            lambda: _require_distinct_ids(scan),
-        )
+        first = None if only is None else only.agg(F.min("file_id")).first()[0]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.where(F.col("file_id") >= F.lit(first)).join(only, "file_id", "semi")
+
+        def parse() -> DataFrame:
+            decoded = self._decode(wanted(self._scanned_files(scan)), fields)
+            exploded = bodies.explode_records(decoded, keep=["file_id", "status"], outer=True)
+            return store_once(bodies.flatten_fields(exploded), "records")
+
+        rows, blank = concurrently(self.spark, parse, lambda: wanted(self._blank_files(scan)))
         records = rows.where(F.col("status") == bodies.OK).drop("status")
         placed = with_total_before(records, ["file_id"], F.lit(1), "seq", block_bits=0)
         numbered = placed.select((F.col("seq") + F.col("record_no") - 1).alias("seq"), *records.columns)
-        return numbered, rows.where(F.isnull("record_no") | (F.col("record_no") == 1)).select("file_id", "status")
+        outcomes = rows.where("record_no IS NULL OR record_no = 1").select("file_id", "status")
+        return numbered, outcomes.union(blank.select("file_id", F.lit(bodies.UNDECODABLE)))
 
     def require_empty(self) -> None:
         """Refuse to be the target of a job that would repeat or interleave with what is already here."""
@@ -184,9 +184,13 @@ class Archive:
     def _decode(self, wanted: DataFrame, fields: Sequence[str] | None) -> DataFrame:
         return bodies.decode(wanted, bodies.record_type(fields or self.city.fields), self.city.nested)
 
-    def _files(self, scan: DataFrame | None) -> DataFrame:
-        packed = spread(self._packed_files()) if self._exists(self.packed) else self._packed_files()
-        return packed if scan is None else packed.union(_bodies(scan)).union(_blank_files(scan))
+    def _scanned_files(self, scan: DataFrame | None) -> DataFrame:
+        parts = [spread(self._packed_files())] if self._exists(self.packed) else []
+        parts += [] if scan is None else [_bodies(scan)]
+        return reduce(DataFrame.union, parts) if parts else self._packed_files()
+
+    def _blank_files(self, scan: DataFrame | None) -> DataFrame:
+        return archive_table(self.city).empty(self.spark) if scan is None else _blank_files(scan)
 
     def _packed_files(self) -> DataFrame:
         table = archive_table(self.city)
@@ -246,22 +250,22 @@ def _listed_ids(scan: DataFrame) -> DataFrame:
 
 
 def _blank_files(scan: DataFrame) -> DataFrame:
-    scanned = scan.select(_file_id("_metadata.file_path"))
-    return _listed_ids(scan).join(scanned, "file_id", "left_anti").withColumn("body", F.lit(""))
-
-
-def _require_distinct_ids(scan: DataFrame | None) -> None:
-    """Names that leave the order of the files open are refused."""
-    if scan is not None and (shared := _listed_ids(scan).groupBy("file_id").count().where("count > 1").take(1)):
-        raise ValueError(f"{shared[0]['count']} files share file id {shared[0].file_id}; number their names")
+    """The files that were listed but are not scanned. Names that leave the order of the files open are refused."""
+    scanned = scan.select(_file_id("_metadata.file_path"), F.lit(0).alias("listed"))
+    mentions = scanned.union(_listed_ids(scan).withColumn("listed", F.lit(1))).groupBy("file_id")
+    counts = mentions.agg(F.sum("listed").alias("n_listed"), F.count("*").alias("n_mentions"))
+    odd = materialize(counts.where("n_listed > 1 OR n_mentions = 1"))
+    if shared := odd.where("n_listed > 1").first():
+        raise ValueError(f"{shared.n_listed} files share file id {shared.file_id}; number their names")
+    return odd.select("file_id", F.lit("").alias("body"))
 
 
 def _file_id(path: str) -> Column:
     """The id of the file whose URL is in the column ``path``."""
-    plain = F.regexp_replace(path, _URL_ESCAPE, "_")
 
-    def number(pattern: str, group: int = 1) -> Column:
-        return F.nullif(F.regexp_extract(plain, pattern, group), F.lit("")).try_cast("long")
+    def number(pattern: str, group: int = 1) -> str:
+        return f"try_cast(regexp_extract(regexp_replace({path}, '{_URL_ESCAPE}', '_'), r'{pattern}', {group}) AS long)"
 
     first, per_task, task, place = (number(_ADDED_FILE, group) for group in (1, 3, 4, 5))
-    return F.coalesce(first + task * per_task + place, *map(number, _ID_PATTERNS), F.lit(0)).alias("file_id")
+    added, other = f"{first} + {task} * {per_task} + {place}", ", ".join(map(number, _ID_PATTERNS))
+    return F.expr(f"if({path} RLIKE r'{_ADDED_FILE}', {added}, coalesce({other}, 0)) AS file_id")

@@ -6,6 +6,7 @@ A body is all or nothing: unless it is complete and has the expected layout, non
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,24 +41,33 @@ def decode(bodies: DataFrame, record: DataType, nested: bool) -> DataFrame:
     ``responses`` is a list of lists of records, in which a flat body is a single response. It is null
     for a body that cannot be read.
     """
+    decoded = with_parsed(bodies, "parsed", F.col("body"), body_type(record, nested))
+    decoded = decoded.withColumn("responses", _responses(record, nested))
+    decoded = with_parsed(decoded, "parsed", F.when(F.isnull("responses"), F.col("body")), StringType())
+    return decoded.withColumns(_outcome()).drop("parsed")
+
+
+@cache
+def _responses(record: DataType, nested: bool) -> Column:
     value = F.col("parsed.value") if nested else F.array("parsed.value")
     only_objects = F.forall(value, lambda response: F.forall(response, lambda item: item.isNotNull()))
-    decoded = with_parsed(bodies, "parsed", F.col("body"), body_type(record, nested))
     if isinstance(record, StructType):
         value = F.when(may_be_respelt(F.col("body")), _as_written(F.col("body"), record, nested)).otherwise(value)
-    decoded = decoded.withColumn("responses", once(F.when(F.col("parsed.valid") & only_objects, value)))
+    return once(F.when(F.col("parsed.valid") & only_objects, value))
+
 
+@cache
+def _outcome() -> dict[str, Column]:
     responses = F.col("responses")
-    decoded = with_parsed(decoded, "parsed", F.when(responses.isNull(), F.col("body")), StringType())
     size = F.aggregate(responses, F.lit(0).cast("long"), lambda total, response: total + F.size(response))
     status = (
-        F.when(F.col("n_records") > 0, OK)
+        F.when(size > 0, OK)
         .when(responses.isNotNull(), EMPTY)
         .when(F.col("body").isNull(), MISSING)
         .when(F.col("parsed.valid"), WRONG_LAYOUT)
         .otherwise(UNDECODABLE)
     )
-    return decoded.withColumn("n_records", F.coalesce(size, F.lit(0))).withColumn("status", status).drop("parsed")
+    return {"n_records": F.coalesce(size, F.lit(0)), "status": status}
 
 
 def _as_written(body: Column, record: StructType, nested: bool) -> Column:
