@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlake.functions.evaluation import once
 from sirenlake.llm.rows import unwrap, wrap
 from sirenlake.llm.skew import MIN_SHARE_ROWS, hot_keys, join_salted
 from sirenlake.operators.joins import join_large
@@ -55,7 +56,7 @@ def remove_boilerplate(
 
     removals = _widespread(lines, min_sites, sketch_bits).groupBy("doc_key")
     removals = removals.agg(F.collect_set(F.struct("line_no", "n_bytes")).alias("removals"))
-    marked = join_large(rows, removals, "doc_key", "left").withColumn("lines", _lines(text))
+    marked = join_large(rows, removals, "doc_key", "left").withColumn("lines", once(_lines(text)))
     if spare_copies_from is not None:
         n_bytes = F.aggregate("removals.n_bytes", F.lit(0).cast("long"), lambda total, size: total + size)
         is_copy = (n_bytes >= spare_copies_from) & (2 * n_bytes > F.octet_length(text))
@@ -64,8 +65,8 @@ def remove_boilerplate(
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removals.line_no")
     cleaned = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
     return unwrap(
-        marked,
-        text=F.when(F.col("removals").isNull(), text).otherwise(cleaned),
+        marked.withColumn("cleaned", once(F.when(F.col("removals").isNull(), text).otherwise(cleaned))),
+        text=F.col("cleaned"),
         n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
         n_removed=F.coalesce(F.array_size("removals"), F.lit(0)).cast("long"),
     )
