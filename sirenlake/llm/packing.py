@@ -69,6 +69,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LE
             cut_ids = binaries(np.insert(ids, bounds[1:], end_id), offsets_of(length))
             columns = [batch["doc_id"].take(doc), piece.astype(np.int32), end - length, length, cut_ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+        # The worker outlives the task, and would go on holding the memory of the remembered words.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
