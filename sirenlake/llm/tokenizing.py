@@ -16,7 +16,7 @@ MAX_REMEMBERED_WORDS = 500_000
 
 _WORDS_IN_A_ROW = 256
 _TEXTS_AT_ONCE = 256
-_SPACE, _TILDE = 0x20, 0x7E
+_SPACE = 0x20
 
 
 def id_type(tokenizer: Tokenizer) -> np.dtype:
@@ -47,10 +47,12 @@ class TextEncoder:
             ids, bounds = bytes_of(self._encode_each(binaries(data, offsets)))
             return ids.view(self.id_type), bounds // self.id_type.itemsize
 
-        # Next to a visible ASCII character, a space is sure to start a new run of the tokenizer's own split.
-        visible = _is_visible(data)
+        # The tokenizer's own split is sure to start a new run at a space before a visible character, and at a
+        # full stop or comma after a letter.
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == _SPACE) & (visible[:-2] | visible[2:])
+        is_cut[:-2] = (data[:-1] == _SPACE) & _starts_visible(data[1:])
+        is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] |= is_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binaries(data, cuts))
@@ -73,7 +75,7 @@ class TextEncoder:
         """Words that are sure to start a run wherever they stand are encoded many in a row, which is faster."""
         data, offsets = bytes_of(words)
         starts = offsets[:-1]
-        is_plain = (data[starts] == _SPACE) & _is_visible(data[np.minimum(starts + 1, offsets[1:] - 1)])
+        is_plain = (data[starts] == _SPACE) & _starts_visible(data[np.minimum(starts + 1, offsets[1:] - 1)])
         data, offsets = bytes_of(words.filter(is_plain))
         in_a_row = binaries(data, np.append(offsets[::_WORDS_IN_A_ROW], offsets[-1]))
         ids = bytes_of(self._encode_each(in_a_row))[0].view(self.id_type)
@@ -91,8 +93,9 @@ class TextEncoder:
         return pa.concat_arrays(encoded)
 
 
-def _is_visible(data: np.ndarray) -> np.ndarray:
-    return (data > _SPACE) & (data <= _TILDE)
+def _starts_visible(first_bytes: np.ndarray) -> np.ndarray:
+    """Whether no white space starts like this in UTF-8; beyond ASCII, all of it starts with C2 or E1 to E3."""
+    return (first_bytes > _SPACE) & (first_bytes != 0xC2) & ((first_bytes < 0xE1) | (first_bytes > 0xE3))
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
@@ -111,5 +114,6 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(mark in token.content for token in added for mark in " .,")
     )
