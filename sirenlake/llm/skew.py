@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sirenlake.llm.arrays import offsets_of
 from sirenlake.operators.joins import join_large
 
 SHARES_PER_PARTITION = 8
@@ -59,9 +61,11 @@ def with_shuffled_total(
     parted = parted.withColumn("part", F.shiftright(lot * F.col("n_parts"), _LOT_BITS))
 
     # At most one row per key and one per share.
-    totals = parted.groupBy(key, "part").agg(F.sum(weight).alias("part_total"))
-    up_to_part = F.sum("part_total").over(Window.partitionBy(key).orderBy("part"))
-    starts = totals.select(key, "part", (up_to_part - F.col("part_total")).alias("part_start"))
+    totals = parted.groupBy(key, "part").agg(F.sum(weight).alias("total")).toArrow()
+    totals = totals.sort_by([(key, "ascending"), ("part", "ascending")])
+    keys, earlier = totals[key].to_numpy(), offsets_of(totals["total"].to_numpy())
+    part_starts = pa.array(earlier[:-1] - earlier[np.searchsorted(keys, keys)])
+    starts = spark.createDataFrame(totals.select([key, "part"]).append_column("part_start", part_starts))
 
     in_part = Window.partitionBy(key, "part").orderBy(lot, *shuffle_by).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("part_start") + F.sum(weight).over(in_part) - weight
