@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import binaries, bytes_of, matrix_of
 from sirenlake.llm.components import connected_components, smallest_reachable
-from sirenlake.llm.skew import hot_keys, join_salted
+from sirenlake.llm.skew import join_salted, salt_count
 from sirenlake.llm.tiles import map_tiles
 from sirenlake.llm.vectors import is_finite
 from sirenlake.operators.joins import join_large
@@ -68,7 +68,7 @@ def embedding_duplicates(
     degrees = linked.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
     placed = join_large(coded.select("fingerprint", "id", "n_copies"), connected_components(linked), "id", "left")
     placed = join_large(placed, degrees, "fingerprint", "left")
-    copies = join_salted(usable, placed, "fingerprint", hot_keys(coded, "fingerprint", "n_copies"), ["vec_id"])
+    copies = join_salted(usable, placed, "fingerprint", salt_count(coded, "fingerprint", "n_copies"), ["vec_id"])
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
     grouped = copies.select("vec_id", n_links.alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     alone = rows.where(~comparable).select("vec_id", F.lit(0), "vec_id")
@@ -131,7 +131,7 @@ class CosineScreen:
 
 def _with_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     sizes = materialize(rows.groupBy(key).agg(F.count("*").alias(name)))
-    return join_salted(rows, sizes, key, hot_keys(sizes, key, name), ["id"])
+    return join_salted(rows, sizes, key, salt_count(sizes, key, name), ["id"])
 
 
 def _encode(distinct: DataFrame, screen: CosineScreen) -> DataFrame:

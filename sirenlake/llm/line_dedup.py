@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import once
 from sirenlake.llm.rows import unwrap, wrap
-from sirenlake.llm.skew import MIN_SHARE_ROWS, hot_keys, join_salted
+from sirenlake.llm.skew import MIN_SHARE_ROWS, join_salted, salt_count
 from sirenlake.operators.joins import join_large
 from sirenlake.session import materialize, store_once
 
@@ -81,14 +81,14 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     spreads = materialize(spreads.where(n_rows >= min(min_sites, MIN_SHARE_ROWS)))
     margin = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     suspects = spreads.where(n_sites >= min_sites - margin).select("line_hash", "n_sites")
-    hot, place = hot_keys(spreads, "line_hash", "n_rows"), ["doc_key", "line_no"]
-    suspected = materialize(join_salted(lines, suspects, "line_hash", hot, place))
+    n_salts, place = salt_count(spreads, "line_hash", "n_rows"), ["doc_key", "line_no"]
+    suspected = materialize(join_salted(lines, suspects, "line_hash", n_salts, place))
 
     is_sure = n_sites > min_sites + margin
     in_doubt = suspected.where(~is_sure)
     counted = in_doubt.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(n_sites >= min_sites).select("line_hash")
-    return suspected.where(is_sure).unionByName(join_salted(in_doubt, confirmed, "line_hash", hot, place))
+    return suspected.where(is_sure).unionByName(join_salted(in_doubt, confirmed, "line_hash", n_salts, place))
 
 
 def _lines(text: Column) -> Column:

@@ -17,7 +17,7 @@ from sirenlake.llm.arrays import binaries, bytes_of, overlaps, slices
 from sirenlake.llm.components import connected_components
 from sirenlake.llm.hyperminhash import SKETCH, estimate_jaccard, plan_bands, sketch_sets
 from sirenlake.llm.shingles import shingle_sets
-from sirenlake.llm.skew import hot_keys, join_salted
+from sirenlake.llm.skew import join_salted, salt_count
 from sirenlake.llm.tiles import BLOCK_ROWS, span_groups
 from sirenlake.operators.joins import join_large
 from sirenlake.session import materialize
@@ -73,7 +73,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     components = connected_components(span_groups(candidates, partial(_match, similarity=similarity), block_rows))
 
     placed = join_large(sets.select("fingerprint", "id"), components, "id", "left")
-    copies = join_salted(worded, placed, "fingerprint", hot_keys(sets, "fingerprint", "n_copies"), ["doc_id"])
+    copies = join_salted(worded, placed, "fingerprint", salt_count(sets, "fingerprint", "n_copies"), ["doc_id"])
     grouped = copies.select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     wordless = sketched.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", "doc_id")
     return grouped.union(wordless).withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -94,7 +94,7 @@ def _band_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = bands.groupBy("group").agg(F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("id")).alias("roster"))
     buckets = materialize(buckets.where(F.col("n_members") > 1))
     distinct = buckets.groupBy("roster", "n_members").agg(F.min("group").alias("group")).select("group")
-    members = join_salted(bands, distinct, "group", hot_keys(buckets, "group", "n_members"), ["id"])
+    members = join_salted(bands, distinct, "group", salt_count(buckets, "group", "n_members"), ["id"])
     return join_large(members, sets.select("id", F.col("sketch").alias("payload")), "id")
 
 

@@ -24,22 +24,25 @@ def n_shares(spark: SparkSession) -> int:
     return SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(counts: DataFrame, key: str, n_rows: str) -> DataFrame:
-    """The keys that hold more than one share of the rows, with the ``n_salts`` that cut them down to a share.
+def salt_count(counts: DataFrame, key: str, n_rows: str) -> Column:
+    """For a row with that ``key``, the power of two of salts that cuts its key's ``n_rows`` down to one share.
 
-    Fewer than :func:`n_shares` keys can do so, which bounds the broadcast.
+    Only keys that hold more than a share are listed in the expression, and fewer than :func:`n_shares` can.
     """
     total = counts.agg(F.sum(n_rows)).first()[0] or 0
-    share = max(MIN_SHARE_ROWS, total / n_shares(counts.sparkSession))
-    return F.broadcast(counts.where(F.col(n_rows) > share).select(key, F.ceil(F.col(n_rows) / share).alias("n_salts")))
-
-
-def join_salted(rows: DataFrame, table: DataFrame, on: str, hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Inner join with a table of one row per key. The rows of ``hot`` keys are dealt out by ``spread_by``."""
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    salt, every_salt = F.pmod(F.xxhash64(*spread_by), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.join(hot, on, "left").withColumn("salt", salt).drop("n_salts")
-    copies = table.join(hot, on, "left").withColumn("salt", every_salt).drop("n_salts")
+    shares = F.col(n_rows) / max(MIN_SHARE_ROWS, total / n_shares(counts.sparkSession))
+    tiers = counts.where(shares > 1).groupBy(F.ceil(F.log2(shares))).agg(F.collect_list(F.xxhash64(key)))
+    n_salts = F.lit(1)
+    for bits, hashes in tiers.collect():
+        is_listed = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
+        n_salts = F.when(is_listed, 2**bits).otherwise(n_salts)
+    return n_salts
+
+
+def join_salted(rows: DataFrame, table: DataFrame, on: str, n_salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Inner join with a table of one row per key. A key's rows are dealt to its ``n_salts`` by ``spread_by``."""
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), n_salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_large(salted, copies, [on, "salt"]).drop("salt")
 
 

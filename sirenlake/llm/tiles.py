@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.components import smallest_reachable
-from sirenlake.llm.skew import hot_keys, join_salted
+from sirenlake.llm.skew import join_salted, salt_count
 from sirenlake.session import materialize
 
 BLOCK_ROWS = 256
@@ -72,7 +72,7 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     sizes = materialize(sizes)
     lot = F.xxhash64("group", "id")
     block = F.when(in_core, n_stray_blocks + F.pmod(lot, n_core_blocks)).otherwise(F.pmod(lot, n_stray_blocks))
-    sized = join_salted(members, sizes, "group", hot_keys(sizes, "group", "n_members"), ["id"])
+    sized = join_salted(members, sizes, "group", salt_count(sizes, "group", "n_members"), ["id"])
     return sized.withColumns({"block": block, "n_blocks": n_stray_blocks + n_core_blocks})
 
 

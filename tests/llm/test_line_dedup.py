@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sirenlake.llm.line_dedup import remove_boilerplate
-from sirenlake.llm.skew import hot_keys, join_salted
+from sirenlake.llm.skew import join_salted, salt_count
 from tests.comparison import rows
 
 
@@ -51,6 +51,6 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     lines = spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
     counts = lines.groupBy("key").count()
-    joined = join_salted(lines, counts, "key", hot_keys(counts, "key", "count"), ["id"])
+    joined = join_salted(lines, counts, "key", salt_count(counts, "key", "count"), ["id"])
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 20_000 / 4
