@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.llm.arrays import binaries, bytes_of, matrix_of
+from sirenlake.llm.arrays import binaries, bytes_of, matrix_of, starts_run
 from sirenlake.llm.components import connected_components, smallest_reachable
 from sirenlake.llm.skew import join_salted, salt_count
 from sirenlake.llm.tiles import map_tiles
@@ -24,7 +24,6 @@ BLOCK_ROWS = 1024
 
 _CODE_WORD_BITS = 64
 _MAX_CELL_BITS = 40
-_VALUES_AT_ONCE = 2**20
 _FINGERPRINT = "struct<high: bigint, low: bigint>"
 
 
@@ -182,12 +181,12 @@ def _link_tile(tile: pa.Table, screen: CosineScreen) -> pa.Table:
     in_doubt = screen.estimate(units[lows], *coded) >= screen.least_estimate(*coded)
     rows, columns = np.nonzero(np.triu(in_doubt, 1) if low == high else in_doubt)
     pairs = np.stack([lows[rows], highs[columns]])
-    pairs = pairs[:, _cosines(vectors, *pairs) >= screen.threshold]
     # A pair counts only in the first table in which it shares a cell.
     for earlier in range(table):
         if pairs.size:
             cells = screen.cells(units, bits, earlier)
             pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
+    pairs = pairs[:, _cosines(vectors, *pairs) >= screen.threshold]
 
     n_links = np.bincount(pairs.ravel(), n_copies[pairs[::-1].ravel()], len(ids)).astype(np.int64)
     peer = ids[smallest_reachable(len(ids), *pairs)]
@@ -206,9 +205,9 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    products, step = np.empty(len(left)), max(1, _VALUES_AT_ONCE // vectors.shape[1])
-    for start in range(0, len(left), step):
-        part = slice(start, start + step)
-        products[part] = np.einsum("ij,ij->i", vectors[left[part]], vectors[right[part]])
+    """The exact cosines of some pairs, which come sorted by ``left``."""
+    starts = np.flatnonzero(starts_run(left))
+    partners = zip(left[starts], np.split(right, starts[1:]))
+    products = np.concatenate([np.empty(0), *(vectors[others] @ vectors[one] for one, others in partners)])
     norms = np.linalg.norm(vectors, axis=1)
     return products / (norms[left] * norms[right])
