@@ -13,6 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sirenlake.llm.arrays import offsets_of, slices, starts_run
 from sirenlake.llm.rows import unwrap, wrap
-from sirenlake.session import materialize
+from sirenlake.session import materialize, store_once
 
 NGRAM_SIZES = (3, 4, 5, 7, 9)
 HASH_BITS = 22
@@ -92,8 +93,9 @@ def train_toxicity(
     if not len(ngrams):
         return ToxicityModel(ngrams, ratios, math.log((n_toxic + 1) / (n_rows - n_toxic + 2)))
 
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    examples = materialize(training.mapInArrow(partial(_examples, ngrams=ngrams, ratios=ratios), schema))
+    schema = StructType().add("label", "double").add("counts", VectorUDT())
+    counted = store_once(training.mapInArrow(partial(_examples, ngrams=ngrams), schema), "examples")
+    examples = ElementwiseProduct(scalingVec=ratios, inputCol="counts", outputCol="features").transform(counted)
     fitted = LogisticRegression(regParam=_PENALTY / n_rows, standardization=False, maxIter=40).fit(examples)
     return ToxicityModel(ngrams, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
@@ -144,8 +146,8 @@ def _weigh(part: pa.Table, n_clean: int, n_toxic: int) -> pa.Table:
     return pa.table({"ngram": ngram, "ratio": ratio, "evidence": evidence}).filter(evidence >= _MIN_EVIDENCE)
 
 
-def _examples(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Labels and sparse vectors, which hold each n-gram's count in the text times its log-count ratio."""
+def _examples(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's label, and its counts of the ``ngrams`` as a sparse vector."""
     places = _places(ngrams)
     for batch in _slices(batches):
         row, feature, count = _occurrences(batch["text"], places)
@@ -154,11 +156,11 @@ def _examples(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray, ratios: np.
             "type": pa.array(np.zeros(batch.num_rows, np.int8)),
             "size": pa.array(np.full(batch.num_rows, len(ngrams), np.int32)),
             "indices": pa.ListArray.from_arrays(bounds, feature.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(bounds, ratios[feature] * count),
+            "values": pa.ListArray.from_arrays(bounds, count.astype(np.float64)),
         }
         fields = [pa.field(name, array.type, nullable=name != "type") for name, array in vector.items()]
-        features = pa.StructArray.from_arrays(list(vector.values()), fields=fields)
-        yield pa.record_batch({"label": batch["toxic"].cast(pa.float64()), "features": features})
+        counts = pa.StructArray.from_arrays(list(vector.values()), fields=fields)
+        yield pa.record_batch({"label": batch["toxic"].cast(pa.float64()), "counts": counts})
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
