@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlake.llm.pfair import Cycle, cycle_slots
 from sirenlake.llm.rows import unwrap, wrap
 from sirenlake.llm.skew import with_shuffled_total
+from sirenlake.operators.joins import lookup
 from sirenlake.session import materialize
 
 BLOCK_SIZE = 16
+# Fractions that need more whole parts than this are taken to be unrounded. Whole weights may have any sum.
 MAX_CYCLE = 2**16
-# Derived weights resolve shares down to one part in so many, which keeps their cycle under MAX_CYCLE.
+# Sources under one part in so many share a derived weight.
 RESOLUTION = 20_000
 
 Weights = Mapping[str | None, float]
@@ -62,30 +65,33 @@ def mix_sources(
     totals = dict(rows.groupBy("stream").agg(F.sum("size")).collect())
     n_blocks = [-(-totals.get(stream, 0) // block_size) for stream in range(len(parts))]
     parts = [part if blocks else 0 for part, blocks in zip(parts, n_blocks)]
-    slots, cycle = pfair_slots(parts), sum(parts)
     streams = [stream for stream, part in enumerate(parts) if part]
-    first_missing = ((stream, *divmod(max_epochs * n_blocks[stream], parts[stream])) for stream in streams)
-    end = min((lap * cycle + slots[stream][turn] for stream, lap, turn in first_missing), default=0)
+    cycle = Cycle([(parts[stream], 1) for stream in streams])
+    rates = [(stream, parts[stream], n_blocks[stream], first) for stream, first in zip(streams, cycle.first_turns)]
+    rates = _small_table(docs, rates, "stream", "part", "n_blocks", "first_turn")
+    slots = materialize(cycle_slots(spark, cycle))
+    block, part, before = F.col("block"), F.col("part"), F.col("before")
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        placed = lookup(blocks.withColumn("turn_no", F.col("first_turn") + block % part), slots, "turn_no", "left")
+        return placed.withColumn("slot", _floor_div(block, part) * cycle.length + F.col("slot"))
 
+    end = with_slot(rates.withColumn("block", max_epochs * F.col("n_blocks"))).agg(F.min("slot")).first()[0] or 0
     rows = with_shuffled_total(rows, "stream", totals, [F.lit(seed), F.col("doc_id")], F.col("size"), "before")
-    rates = [(stream, parts[stream], n_blocks[stream]) for stream in streams]
-    turns = [(stream, turn, slot) for stream in streams for turn, slot in enumerate(slots[stream])]
-    block, part, before = F.col("block"), F.col("part"), F.col("before")
-    scheduled = (
-        rows.join(_small_table(docs, rates, "stream", "part", "n_blocks"), "stream", "left")
+    scheduled = with_slot(
+        rows.join(rates, "stream", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.col("epoch") * F.col("n_blocks") + _floor_div(before, F.lit(block_size)))
-        .withColumn("turn", block % part)
-        .join(_small_table(docs, turns, "stream", "turn", "slot"), ["stream", "turn"], "left")
-        .withColumn("slot", _floor_div(block, part) * cycle + F.col("slot"))
     )
+    # A block's number times the cycle's length can exceed 64 bits.
+    length = F.lit(cycle.length).cast("decimal(19, 0)")
     selected = F.coalesce(F.col("slot") < end, F.lit(False))
     return unwrap(
         scheduled.where(selected | (F.col("epoch") == 0)),
         epoch=F.col("epoch"),
         block=block,
-        release=_floor_div(block * cycle, part),
-        deadline=_floor_div((block + 1) * cycle + part - 1, part),
+        release=_floor_div(block * length, part),
+        deadline=_floor_div((block + 1) * length + part - 1, part),
         slot=F.col("slot"),
         position=F.col("slot") * block_size + before % block_size,
         selected=selected,
@@ -99,8 +105,8 @@ def tempered_weights(
 
     A source up to the mean size counts in full. A larger one counts as the mean times its multiple of the mean
     to the power ``1 / temperature``. Null and the sources under one part in ``RESOLUTION`` share the weight
-    under ``None``, so the result is bounded however many sources there are. Weights are rounded down to
-    whole such parts.
+    under ``None``, so the result is bounded however many sources there are. A weight is the exact number of
+    blocks that hold its target.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size(size)).alias("size"))
     sizes = materialize(sizes)
@@ -110,8 +116,7 @@ def tempered_weights(
     target = F.least("size", F.ceil(mean * F.pow(F.col("size") / mean, 1 / temperature)))
     total = sizes.agg(F.sum(target)).first()[0]
     pooled = sizes.groupBy(F.when(target >= total / RESOLUTION, F.col("source")).alias("name")).agg(F.sum(target))
-    blocks_per_part = max(1, total // (block_size * RESOLUTION))
-    return {name: -(-amount // block_size) // blocks_per_part for name, amount in pooled.orderBy("name").collect()}
+    return {name: -(-amount // block_size) for name, amount in pooled.orderBy("name").collect()}
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
@@ -122,26 +127,17 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
     scale = math.lcm(*(fraction.denominator for fraction in fractions))
     parts = [int(fraction * scale) for fraction in fractions]
     common = math.gcd(*parts) or 1
-    if sum(parts) > MAX_CYCLE * common:
+    if scale > 1 and sum(parts) > MAX_CYCLE * common:
         raise ValueError(f"round the weights so that they make at most {MAX_CYCLE} whole parts")
     return [part // common for part in parts]
 
 
 def pfair_slots(parts: Sequence[int]) -> list[list[int]]:
     """The slots of each source within one cycle, earliest deadline first. The schedule repeats after that."""
-    cycle = sum(parts)
-    slots: list[list[int]] = [[] for _ in parts]
-    waiting = [(0, stream) for stream, part in enumerate(parts) if part]
-    released: list[tuple[int, int]] = []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, stream = heapq.heappop(waiting)
-            deadline = -(-(len(slots[stream]) + 1) * cycle // parts[stream])
-            heapq.heappush(released, (deadline, stream))
-        _, stream = heapq.heappop(released)
-        slots[stream].append(slot)
-        heapq.heappush(waiting, (len(slots[stream]) * cycle // parts[stream], stream))
-    return slots
+    cycle = Cycle([(part, 1) for part in parts if part])
+    turns = list(cycle.play(0, cycle.length, {}))
+    slots = iter(sorted(range(cycle.length), key=turns.__getitem__))
+    return [list(islice(slots, part)) for part in parts]
 
 
 def _size(size: Column | None) -> Column:
@@ -149,10 +145,10 @@ def _size(size: Column | None) -> Column:
 
 
 def _floor_div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend.cast("long"), divisor.cast("long"))
+    return F.call_function("div", dividend, divisor.cast("long"))
 
 
 def _small_table(like: DataFrame, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:
-    """At most ``MAX_CYCLE`` rows of whole numbers, marked for broadcast."""
+    """A row of whole numbers per weight, marked for broadcast."""
     columns = {name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)}
     return F.broadcast(like.sparkSession.createDataFrame(pa.table(columns)))

@@ -1,6 +1,8 @@
 """The fairness of the mixing schedule."""
 
+import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm import mixing
 from sirenlake.llm.mixing import mix_sources, pfair_slots, tempered_weights, whole_parts
+from sirenlake.llm.pfair import Cycle, cycle_slots
 from tests.comparison import rows
 
 
@@ -67,7 +70,7 @@ def test_tempering_damps_large_sources_and_pools_tiny_ones(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RESOLUTION", 300)
     docs = corpus(spark, hot=1600, usual=396, tiny=1, small=1, little=2)
     weights = tempered_weights(docs, block_size=1)
-    assert weights == {None: 1, "hot": 200, "usual": 99}
+    assert weights == {None: 4, "hot": 800, "usual": 396}
     assert mix_sources(docs, weights, block_size=1).where("selected AND source <> 'hot'").count() == 400
 
 
@@ -76,3 +79,30 @@ def test_a_hot_source_is_shared_among_tasks(spark, configure):
     mixed = mix_sources(corpus(spark, hot=8000), {"hot": 1})
     per_task = [row[1] for row in mixed.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()]
     assert sum(per_task) == 8000 and max(per_task) < 8000 / 3
+
+
+def slot_by_slot(parts):
+    """Each turn's number and slot, from looking at every stream in every slot."""
+    cycle, taken, firsts, turns = sum(parts), [0] * len(parts), [0, *accumulate(parts)], []
+    for slot in range(cycle):
+        released = [stream for stream, part in enumerate(parts) if taken[stream] * cycle // part <= slot]
+        stream = min(released, key=lambda stream: -(-(taken[stream] + 1) * cycle // parts[stream]))
+        turns.append((firsts[stream] + taken[stream], slot))
+        taken[stream] += 1
+    return sorted(turns)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_stretches_join_up_to_the_earliest_deadline_schedule(spark, seed):
+    draw = random.Random(seed)
+    groups = [(draw.randint(1, draw.choice([2, 9, 200])), draw.randint(1, 6)) for _ in range(12)]
+    parts = [part for part, n_streams in groups for _ in range(n_streams)]
+    assert sorted(map(tuple, cycle_slots(spark, Cycle(groups), min_stretch=1).collect())) == slot_by_slot(parts)
+
+
+def test_small_sources_stay_whole_in_a_large_corpus(spark):
+    source = F.expr("CASE WHEN id < 300 THEN 'small' WHEN id < 305 THEN 'tiny' WHEN id >= 310 THEN string(id % 8) END")
+    docs = spark.range(800_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    selected = mix_sources(docs, tempered_weights(docs)).where("selected AND release <= slot AND slot < deadline")
+    counts = dict(selected.groupBy("source").count().collect())
+    assert sum(counts.values()) > 640_000 and (counts["small"], counts.get("tiny"), counts.get(None)) == (300, 5, 5)
