@@ -19,9 +19,6 @@ from sirenlake.llm.tables import DOCUMENTS
 from sirenlake.session import scratch_path, spread
 from sirenlake.sources.inputs import read_input
 
-# Widespread lines that make up most of a document and this many bytes are a copied article, not its frame.
-COPIED_ARTICLE_BYTES = 500
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the labels in ``sf_dir``, takes for toxic."""
@@ -32,9 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else.
 
-    Copied articles stay whole, so that the next stage can recognise them and keep one.
+    A family of copies counts once, so its own lines stay and the next stage can recognise it and keep one.
     """
-    cleaned = remove_boilerplate(_documents(docs), spare_copies_from=COPIED_ARTICLE_BYTES)
+    cleaned = remove_boilerplate(_documents(docs), spare_copies=True)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return _documents(cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars))

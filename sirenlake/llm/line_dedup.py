@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import once
+from sirenlake.llm.copy_families import across_families
 from sirenlake.llm.rows import unwrap, wrap
 from sirenlake.llm.skew import MIN_SHARE_ROWS, join_salted, salt_count
 from sirenlake.operators.joins import join_large
@@ -24,7 +25,7 @@ def remove_boilerplate(
     docs: DataFrame,
     site: str = "source",
     min_sites: int = MIN_SITES,
-    spare_copies_from: int | None = None,
+    spare_copies: bool = False,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take out of each document ``(doc_id, text)`` the lines that occur on ``min_sites`` or more sites.
@@ -34,8 +35,8 @@ def remove_boilerplate(
     within few sites stays, however often.
 
     A widely syndicated article consists of widespread lines, and would vanish from all its sites. With
-    ``spare_copies_from``, a document stays whole if such lines make up most of it and at least that many bytes,
-    so that document-level deduplication can keep one of the copies.
+    ``spare_copies``, a line must also occur in ``min_sites`` families of exact and near copies. So the copies of an
+    article of any length keep its lines and all lose the same frames, and document-level deduplication can keep one.
 
     Returns every row with its ``text`` cleaned, ``n_lines`` and ``n_removed``, replacing columns of those names.
     Lines end at line feeds and compare without surrounding blanks. Blank lines stay, a null text stays null and
@@ -54,13 +55,13 @@ def remove_boilerplate(
     lines = lines.withColumns({"line_hash": F.xxhash64(content), "n_bytes": F.octet_length("line")})
     lines = store_once(lines.drop("line"), "lines")
 
-    removals = _widespread(lines, min_sites, sketch_bits).groupBy("doc_key")
-    removals = removals.agg(F.collect_set(F.struct("line_no", "n_bytes")).alias("removals"))
+    boilerplate = _widespread(lines, min_sites, sketch_bits)
+    if spare_copies:
+        text_hash = F.col("doc_key.text").alias("text_hash")
+        widespread = materialize(boilerplate.select(text_hash, "doc_key", "line_no", "line_hash", "n_bytes"))
+        boilerplate = across_families(rows.select(text_hash, text), widespread, min_sites)
+    removals = boilerplate.groupBy("doc_key").agg(F.collect_set(F.struct("line_no", "n_bytes")).alias("removals"))
     marked = join_large(rows, removals, "doc_key", "left").withColumn("lines", once(_lines(text)))
-    if spare_copies_from is not None:
-        n_bytes = F.aggregate("removals.n_bytes", F.lit(0).cast("long"), lambda total, size: total + size)
-        is_copy = (n_bytes >= spare_copies_from) & (2 * n_bytes > F.octet_length(text))
-        marked = marked.withColumn("removals", F.when(~is_copy, F.col("removals")))
 
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removals.line_no")
     cleaned = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")

@@ -1,10 +1,13 @@
 """Boilerplate removal on pages that are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from sirenlake.llm.line_dedup import remove_boilerplate
 from sirenlake.llm.skew import join_salted, salt_count
 from tests.comparison import rows
+from tests.llm.made_up import edited, prose
 
 
 def test_only_lines_on_enough_different_sites_go(spark):
@@ -40,11 +43,16 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
 
 
 def test_a_copied_article_can_be_spared_while_frames_go(spark):
-    article = "the same long article " * 5
-    texts = [f"menu\n{article}", f"menu\n{article}", "menu\nhi", f"{article}\n{'a longer comment ' * 9}"]
-    docs = spark.createDataFrame([(n, str(n), text) for n, text in enumerate(texts)], ["doc_id", "source", "text"])
-    cleaned = remove_boilerplate(docs, min_sites=2, spare_copies_from=50)
-    assert rows(cleaned, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 1), (3, 1)]
+    draw = random.Random(0)
+    article, frame = "\n".join(prose(draw, 8) for _ in range(30)), prose(draw, 120)
+    bodies = [article] * 2 + [edited(draw, article, 15) for _ in range(12)] + [prose(draw, 50) for _ in range(4)]
+    bodies.append(f"{article}\n{prose(draw, 300)}")
+    pages = [(body, "menu") for body in bodies] + [(prose(draw, 40), frame) for _ in range(5)]
+    docs = [(n, str(n), f"{head}\n{body}") for n, (body, head) in enumerate(pages)]
+    cleaned = remove_boilerplate(spark.createDataFrame(docs, ["doc_id", "source", "text"]), spare_copies=True)
+    assert {row.doc_id: (row.text, row.n_removed) for row in cleaned.collect()} == {
+        n: (body, 1) for n, (body, _) in enumerate(pages)
+    }
 
 
 def test_a_salted_join_shares_a_hot_key_among_tasks(spark, configure):

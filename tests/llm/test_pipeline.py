@@ -38,6 +38,17 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert sorted(row.doc_id for row in pieces.collect()) == sorted(mixed["doc_id"])
 
 
+def test_one_whole_copy_stays_of_a_short_text_and_of_an_edited_article(spark):
+    draw = random.Random(0)
+    short, article = prose(draw, 12), "\n".join(prose(draw, 60) for _ in range(6))
+    others = [prose(draw, 40) for _ in range(5)]
+    texts = [short, article, *others, *[short, article] * 5, *(edited(draw, article, 6) for _ in range(4))]
+    docs = [(n, text + "\nHome | Contact" * (n % 4 < 3), "en", str(n), len(text)) for n, text in enumerate(texts)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, spark.createDataFrame(docs, list(DOCUMENTS.columns)), "")
+    kept = corpus_pipeline.drop_copies(spark, materialize(stripped), "")
+    assert dict(kept.select("doc_id", "text").collect()) == dict(enumerate([short, article, *others]))
+
+
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path):
     documents = [{"doc_id": n, "text": text} for n, text in enumerate([*ODD_TEXTS[:4], "long " * 50_000])]
     data_dir = write_corpus(tmp_path, documents=[*documents, *documents, {"text": "nameless"}])
