@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sirenlake.llm.pfair import Cycle, cycle_slots
 from sirenlake.llm.rows import unwrap, wrap
-from sirenlake.llm.skew import with_shuffled_total
-from sirenlake.operators.joins import lookup
+from sirenlake.llm.skew import lot_of, n_shares, with_shuffled_total
+from sirenlake.operators.joins import join_large, lookup
+from sirenlake.operators.ordering import with_range_no
 from sirenlake.session import materialize
 
 BLOCK_SIZE = 16
 # Fractions that need more whole parts than this are taken to be unrounded. Whole weights may have any sum.
 MAX_CYCLE = 2**16
-# Sources under one part in so many share a derived weight.
-RESOLUTION = 20_000
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
+_REST = ""
 _UNWEIGHTED = -1
 
 
@@ -48,38 +50,32 @@ def mix_sources(
     ``selected`` (it comes before the end), replacing columns of those names. Every row is returned once, and
     again for each further pass that is selected. Texts are not looked at.
 
+    ``weights`` is a mapping or, for any number of sources, a table ``(source, weight)`` of whole numbers, in which
+    the rows of one source add up. Equal deadlines go to the source that a mapping names first; with a table, to the
+    heavier source and then by name.
+
     The weight under ``None`` is shared by null and all sources that are not named. Rows without weight have no
     slot and are not selected. Sources without documents are left out, and the others keep their proportions.
-    Equal deadlines go to the source named first. Repeated rows and null ids are documents like any other, and a
-    null or non-positive size counts as 1. An empty table gives an empty result.
+    Repeated rows and null ids are documents like any other, and a null or non-positive size counts as 1. An empty
+    table gives an empty result.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("block_size and max_epochs must be at least 1")
     spark = docs.sparkSession
-    sources, parts = list(weights), whole_parts(list(weights.values()))
-    named = pa.table({"source": pa.array(sources, pa.string()), "stream": pa.array(range(len(sources)), pa.int64())})
-    rest = sources.index(None) if None in weights else _UNWEIGHTED
-    rows = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source").cast("string"), size=_size(size))
-    rows = rows.join(F.broadcast(spark.createDataFrame(named)), "source", "left").fillna({"stream": rest})
-
-    totals = dict(rows.groupBy("stream").agg(F.sum("size")).collect())
-    n_blocks = [-(-totals.get(stream, 0) // block_size) for stream in range(len(parts))]
-    parts = [part if blocks else 0 for part, blocks in zip(parts, n_blocks)]
-    streams = [stream for stream, part in enumerate(parts) if part]
-    cycle = Cycle([(parts[stream], 1) for stream in streams])
-    rates = [(stream, parts[stream], n_blocks[stream], first) for stream, first in zip(streams, cycle.first_turns)]
-    rates = _small_table(docs, rates, "stream", "part", "n_blocks", "first_turn")
+    rows = wrap(docs, doc_id=F.col("doc_id"), source=_source_key(), size=_size(size))
+    sources, cycle = _streams(rows, _weight_table(spark, weights))
+    sources = sources.withColumn("n_blocks", _floor_div(F.col("load") + block_size - 1, F.lit(block_size)))
     slots = materialize(cycle_slots(spark, cycle))
-    block, part, before = F.col("block"), F.col("part"), F.col("before")
+    block, part, before = F.col("block"), F.col("weight"), F.col("before")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        placed = lookup(blocks.withColumn("turn_no", F.col("first_turn") + block % part), slots, "turn_no", "left")
+        placed = lookup(blocks.withColumn("turn_no", F.col("stream") + block % part), slots, "turn_no", "left")
         return placed.withColumn("slot", _floor_div(block, part) * cycle.length + F.col("slot"))
 
-    end = with_slot(rates.withColumn("block", max_epochs * F.col("n_blocks"))).agg(F.min("slot")).first()[0] or 0
-    rows = with_shuffled_total(rows, "stream", totals, [F.lit(seed), F.col("doc_id")], F.col("size"), "before")
+    end = with_slot(sources.withColumn("block", max_epochs * F.col("n_blocks"))).agg(F.min("slot")).first()[0] or 0
+    total = rows.agg(F.sum("size")).first()[0] or 0
     scheduled = with_slot(
-        rows.join(rates, "stream", "left")
+        _with_size_before(lookup(rows, sources, "source"), total, seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.col("epoch") * F.col("n_blocks") + _floor_div(before, F.lit(block_size)))
     )
@@ -100,23 +96,18 @@ def mix_sources(
 
 def tempered_weights(
     docs: DataFrame, temperature: float = 2.0, block_size: int = BLOCK_SIZE, size: Column | None = None
-) -> dict[str | None, int]:
-    """Weights that damp the large sources and that one pass over ``docs`` can meet.
+) -> DataFrame:
+    """A table ``(source, weight)`` that damps the large sources and that one pass over ``docs`` can meet.
 
     A source up to the mean size counts in full. A larger one counts as the mean times its multiple of the mean
-    to the power ``1 / temperature``. Null and the sources under one part in ``RESOLUTION`` share the weight
-    under ``None``, so the result is bounded however many sources there are. A weight is the exact number of
-    blocks that hold its target.
+    to the power ``1 / temperature``. Every source has its own weight, null included: the exact number of blocks
+    that hold its target.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_size(size)).alias("size"))
     sizes = materialize(sizes)
-    mean = sizes.agg(F.avg("size")).first()[0]
-    if mean is None:
-        return {}
+    mean = sizes.agg(F.avg("size")).first()[0] or 1.0
     target = F.least("size", F.ceil(mean * F.pow(F.col("size") / mean, 1 / temperature)))
-    total = sizes.agg(F.sum(target)).first()[0]
-    pooled = sizes.groupBy(F.when(target >= total / RESOLUTION, F.col("source")).alias("name")).agg(F.sum(target))
-    return {name: -(-amount // block_size) for name, amount in pooled.orderBy("name").collect()}
+    return sizes.select("source", _floor_div(target + block_size - 1, F.lit(block_size)).alias("weight"))
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
@@ -140,15 +131,69 @@ def pfair_slots(parts: Sequence[int]) -> list[list[int]]:
     return [list(islice(slots, part)) for part in parts]
 
 
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each named ``source`` with its whole ``weight``, and the ``precedence`` that settles equal deadlines."""
+    if not isinstance(weights, DataFrame):
+        named = {
+            "source": pa.array(list(weights), pa.string()),
+            "weight": pa.array(whole_parts(list(weights.values())), pa.int64()),
+            "precedence": pa.array(range(len(weights)), pa.int64()),
+        }
+        return spark.createDataFrame(pa.table(named)).withColumn("source", _source_key())
+    if not isinstance(weights.schema["weight"].dataType, IntegralType) or not weights.where("weight < 0").isEmpty():
+        raise ValueError("a table of weights must hold whole numbers that are not negative")
+    parts = weights.groupBy(_source_key().alias("source")).agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"))
+    return parts.withColumn("precedence", -F.col("weight"))
+
+
+def _streams(rows: DataFrame, weights: DataFrame) -> tuple[DataFrame, Cycle]:
+    """Each source of ``rows`` with its ``stream``, that stream's ``weight`` and its ``load``; and their cycle.
+
+    A stream goes by the number of its first turn. Only totals are collected: one per range of streams and entry of
+    a mapping, or different weight of a table. There are fewer of those than the root of twice the cycle's length.
+    """
+    rest = weights.where(F.col("source") == _REST).first() or {"weight": 0, "precedence": 0}
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("load"))
+    sources = join_large(sizes, weights.withColumn("owner", F.col("source")), "source", "left")
+    sources = materialize(sources.fillna({"owner": _REST, "weight": rest["weight"], "precedence": rest["precedence"]}))
+    streams = sources.groupBy("precedence", "owner", "weight").agg(F.sum("load").alias("load"))
+    streams = with_range_no(streams, ["precedence", "owner"])
+
+    n_streams, n_turns = Counter(), Counter()
+    totals = streams.groupBy("range_no", "precedence", "weight").count().collect()
+    for range_no, precedence, part, count in sorted(totals):
+        n_streams[precedence, part] += count
+        n_turns[range_no] += part * count
+    cycle = Cycle([(part, count) for (_, part), count in n_streams.items() if part])
+    starts = {"range_no": list(n_turns), "start": list(accumulate(n_turns.values(), initial=0))[:-1]}
+    starts = pa.table(starts, pa.schema(dict.fromkeys(starts, pa.int64())))
+    streams = streams.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "range_no")
+
+    part, in_range = F.col("weight"), Window.partitionBy("range_no").orderBy("precedence", "owner")
+    stream = F.when(part > 0, F.col("start") + F.sum(part).over(in_range) - part).otherwise(_UNWEIGHTED)
+    streams = streams.select("owner", "load", stream.alias("stream"), F.when(part > 0, part).alias("weight"))
+    return materialize(join_large(sources.select("source", "owner"), streams, "owner").drop("owner")), cycle
+
+
+def _with_size_before(rows: DataFrame, total: int, seed: int) -> DataFrame:
+    """Shuffle each stream and add the size ``before`` each row. Streams over one share are split among tasks."""
+    is_split = (F.col("load") > total / n_shares(rows.sparkSession)) | (F.col("stream") == _UNWEIGHTED)
+    loads = dict(rows.where(is_split).groupBy("stream").agg(F.sum("size")).collect())
+    shuffle_by, size = [F.lit(seed), F.col("doc_id")], F.col("size")
+    in_stream = Window.partitionBy("stream").orderBy(lot_of(shuffle_by), *shuffle_by)
+    before = F.sum(size).over(in_stream.rowsBetween(Window.unboundedPreceding, 0)) - size
+    split = with_shuffled_total(rows.where(is_split), "stream", loads, shuffle_by, size, "before")
+    return split.unionByName(rows.where(~is_split).withColumn("before", before))
+
+
+def _source_key() -> Column:
+    """The source as a text that is never null, so that null joins like any other and differs from the empty name."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(_REST))
+
+
 def _size(size: Column | None) -> Column:
     return F.lit(1).cast("long") if size is None else F.greatest(size.cast("long"), F.lit(1))
 
 
 def _floor_div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor.cast("long"))
-
-
-def _small_table(like: DataFrame, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:
-    """A row of whole numbers per weight, marked for broadcast."""
-    columns = {name: pa.array([row[place] for row in rows], pa.int64()) for place, name in enumerate(names)}
-    return F.broadcast(like.sparkSession.createDataFrame(pa.table(columns)))

@@ -46,6 +46,11 @@ def join_salted(rows: DataFrame, table: DataFrame, on: str, n_salts: Column, spr
     return join_large(salted, copies, [on, "salt"]).drop("salt")
 
 
+def lot_of(shuffle_by: Sequence[Column]) -> Column:
+    """The number by which :func:`with_shuffled_total` orders a row."""
+    return F.shiftrightunsigned(F.xxhash64(*shuffle_by), 64 - _LOT_BITS)
+
+
 def with_shuffled_total(
     rows: DataFrame, key: str, loads: Mapping[int, int], shuffle_by: Sequence[Column], weight: Column, name: str
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def with_shuffled_total(
     share = max(1, sum(loads.values())) / n_shares(spark)
     n_parts = [max(1, math.ceil(load / share)) for load in loads.values()]
     cuts = pa.table({key: pa.array(loads.keys(), pa.int64()), "n_parts": pa.array(n_parts, pa.int64())})
-    lot = F.shiftrightunsigned(F.xxhash64(*shuffle_by), 64 - _LOT_BITS)
+    lot = lot_of(shuffle_by)
     parted = rows.join(F.broadcast(spark.createDataFrame(cuts)), key)
     parted = parted.withColumn("part", F.shiftright(lot * F.col("n_parts"), _LOT_BITS))
 

@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sirenlake.llm import mixing
 from sirenlake.llm.mixing import mix_sources, pfair_slots, tempered_weights, whole_parts
 from sirenlake.llm.pfair import Cycle, cycle_slots
 from tests.comparison import rows
@@ -66,11 +65,10 @@ def test_nulls_repeats_absent_sources_and_clashing_columns(spark):
     ]
 
 
-def test_tempering_damps_large_sources_and_pools_tiny_ones(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RESOLUTION", 300)
+def test_tempering_damps_large_sources_and_counts_tiny_ones_in_full(spark):
     docs = corpus(spark, hot=1600, usual=396, tiny=1, small=1, little=2)
     weights = tempered_weights(docs, block_size=1)
-    assert weights == {None: 4, "hot": 800, "usual": 396}
+    assert dict(weights.collect()) == {"hot": 800, "usual": 396, "tiny": 1, "small": 1, "little": 2}
     assert mix_sources(docs, weights, block_size=1).where("selected AND source <> 'hot'").count() == 400
 
 
@@ -106,3 +104,19 @@ def test_small_sources_stay_whole_in_a_large_corpus(spark):
     selected = mix_sources(docs, tempered_weights(docs)).where("selected AND release <= slot AND slot < deadline")
     counts = dict(selected.groupBy("source").count().collect())
     assert sum(counts.values()) > 640_000 and (counts["small"], counts.get("tiny"), counts.get(None)) == (300, 5, 5)
+
+
+def test_each_of_very_many_sources_has_its_own_turns(spark):
+    n_sources = 30_000
+    docs = spark.range(3 * n_sources).select(F.col("id").alias("doc_id"), (F.col("id") % n_sources).alias("source"))
+    mixed = mix_sources(docs, tempered_weights(docs, block_size=1), block_size=1).where("selected").collect()
+    assert sorted(row.slot for row in mixed) == list(range(3 * n_sources))
+    assert len({(row.source, row.slot // n_sources) for row in mixed}) == 3 * n_sources
+    assert all(row.release == row.block * n_sources <= row.slot < row.deadline for row in mixed)
+
+
+def test_a_table_of_weights_gives_the_mix_of_a_mapping(spark):
+    weights = {"web": 7, "absent": 4, None: 2, "": 2, "code": 2, "muted": 0}
+    docs = corpus(spark, web=300, code=70, other=3, more=40, muted=4, **{"": 5})
+    table = spark.createDataFrame(list(weights.items()), "source string, weight long")
+    assert sorted(mix_sources(docs, table, 2).collect()) == sorted(mix_sources(docs, weights, 2).collect())
