@@ -18,7 +18,7 @@ UNKNOWN = "unknown"
 # From the weakest claim to the strictest. A bare reservation of rights gives way to any licence beside it.
 CATEGORIES = ("reserved", "public_domain", "permissive", "copyleft", "restricted")
 
-# A sentence is looked at only if it holds one of these, in any case.
+# A sentence that holds one of these, in any case, is a legal one even if it is not known.
 LEGAL_WORDS = (
     "licen[cs]",
     "copyright",
@@ -29,6 +29,7 @@ LEGAL_WORDS = (
     "liable",
     r"public\W+domain",
     r"advertising\W+materials",
+    r"your\W+option\W+any\W+later\W+version",
 )
 
 _UNDER = (
@@ -93,6 +94,9 @@ SENTENCES = {
     "cc_by_nc_nd_4_named": f"{_CC_BY} {_NC} {_ND} 4",
 }
 
+# Phrases that everyday prose has too ("Python 3 or later"). They count only within a legal or known sentence.
+QUALIFIERS = ("or_later",)
+
 # Sentences that accompany licences without telling them apart. The rules do not see them.
 INCIDENTAL = "copyright no_liability apache_copy apache_as_is apache_see gnu_as_is gnu_see gnu_copy".split()
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import once
-from sirenlake.llm.license_rules import CATEGORIES, INCIDENTAL, LEGAL_WORDS, RULES, SENTENCES, UNKNOWN, Rule
+from sirenlake.llm.license_rules import CATEGORIES, INCIDENTAL, LEGAL_WORDS, QUALIFIERS, RULES, SENTENCES, UNKNOWN, Rule
 from sirenlake.llm.rows import unwrap, wrap
 
 _SENTENCE_END = r"[.!?]\s|\n[ \t\r*#/;-]*+\n"
@@ -23,8 +23,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add to each row the licences that its whole ``text`` states.
 
-    The text is cut into sentences. Those with a legal word are normalised, so that case, punctuation, comment
-    marks and line wraps do not matter, and mapped to the identifiers of known ``sentences``, or else to
+    The text is cut into sentences. All are normalised, so that case, punctuation, comment marks and line wraps
+    do not matter, and mapped to the identifiers of known ``sentences``; others with a legal word become
     ``unknown``. The ``rules`` are tried in order on that sequence, and each match uses up its sentences. So an
     added clause breaks a licence instead of passing as the plain one.
 
@@ -47,6 +47,9 @@ def scan_licenses(
 
 def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
     is_legal = "(?i)" + "|".join(LEGAL_WORDS)
+    # Built from the patterns themselves, so that no sentence that one of them fits is passed over.
+    patterns = [f"(?:{pattern})" for name, pattern in sentences.items() if name not in QUALIFIERS]
+    is_known = f" (?:{'|'.join(patterns)}) "
 
     def identify(sentence: Column) -> Column:
         # Notices often lack a full stop, so one sentence may hold several known ones.
@@ -56,10 +59,13 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
         ]
         return F.array_sort(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"]
 
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(is_legal))
+    def matters(sentence: Column) -> Column:
+        return sentence.rlike(is_legal) | _normalised(sentence).rlike(is_known)
+
+    legal = F.filter(F.split(text, _SENTENCE_END), matters)
     known = F.transform(F.transform(legal, _normalised), identify)
     named = F.transform(known, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(UNKNOWN))))
-    return F.when(text.rlike(is_legal), F.flatten(named)).otherwise(F.array().cast("array<string>"))
+    return F.coalesce(F.flatten(named), F.array().cast("array<string>"))
 
 
 def _normalised(sentence: Column) -> Column:

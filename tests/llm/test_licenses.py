@@ -2,6 +2,7 @@
 
 import pytest
 
+from sirenlake.llm.license_rules import SENTENCES, Rule
 from sirenlake.llm.licenses import scan_licenses
 from sirenlake.llm.queries import document_licenses
 from tests.comparison import assert_same_rows, rows, run_sql
@@ -41,6 +42,13 @@ CASES = {
     "tag": ("// SPDX-License-Identifier: GPL-2.0-only\nint main;", ["GPL-2.0-only"], "copyleft"),
     "no version": ("It is licensed under the GPL.", ["GPL-1.0-or-later"], "copyleft"),
     "two notices": ("License: MIT\nText available under CC BY-NC-SA 4.0", ["MIT", "CC-BY-NC-SA-4.0"], "restricted"),
+    "bare restricted": ("Released under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    "bare long name": ("Available under Creative Commons Attribution-ShareAlike 4.0.", ["CC-BY-SA-4.0"], "copyleft"),
+    "bare copyleft": ("Distributed under the GNU GPL v3.", ["GPL-3.0-only"], "copyleft"),
+    "bare permissive": ("Released under MIT.", ["MIT"], "permissive"),
+    "bare or later": ("Published\n# under GPLv2 or later.", ["GPL-2.0-or-later"], "copyleft"),
+    "something else later": ("Released under GPLv2. Needs Python 3 or later.", ["GPL-2.0-only"], "copyleft"),
+    "everyday words": ("Tickets are available under the bridge from May 3 or later.", [], "none"),
     "denied": ("This is not licensed under the MIT License.", [], "unknown"),
     "at the end": ("word. " * 200_000 + "Licensed under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
     "prose": ("She studied at MIT. Mit Apache 2.", [], "none"),
@@ -48,6 +56,41 @@ CASES = {
     "null": (None, [], "none"),
 }
 
+NAMES = {
+    "mit": "MIT",
+    "bsd_2": "BSD 2-Clause",
+    "bsd_3": "the new BSD",
+    "apache_2": "Apache 2.0",
+    "mpl_2": "MPL 2.0",
+    "epl_2": "EPL-2.0",
+    "gpl": "the GPL",
+    "gpl_2": "GPLv2",
+    "gpl_3": "the GNU GPL v3",
+    "lgpl_2_1": "LGPL 2.1",
+    "lgpl_3": "LGPLv3",
+    "agpl_3": "AGPL-3.0",
+    "cc0": "CC0",
+    "cc_by_3": "CC BY 3.0",
+    "cc_by_4": "CC BY 4.0",
+    "cc_by_sa_3": "CC BY-SA 3.0",
+    "cc_by_sa_4": "CC BY-SA 4.0",
+    "cc_by_nd_4": "CC BY-ND 4.0",
+    "cc_by_nc_3": "CC BY-NC 3.0",
+    "cc_by_nc_4": "CC BY-NC 4.0",
+    "cc_by_nc_sa_4": "CC BY-NC-SA 4.0",
+    "cc_by_nc_nd_4": "CC BY-NC-ND 4.0",
+}
+EXAMPLES = {f"{key}_named": f"Released under {name}." for key, name in NAMES.items()} | {
+    "copyright": "Copyright (c) 2020 Nobody.",
+    "public_domain": "Dedicated to the public domain.",
+    "isc_grant": "Permission to use, copy, modify, and/or distribute this software for any purpose is granted.",
+    "isc_as_is": 'The software is provided "as is" and the author disclaims all warranties.',
+    "bsd_as_is": 'This software is provided by Nobody "as is" and any express or implied warranties are disclaimed.',
+    "no_liability": "In no event shall Nobody be liable.",
+    "or_later": "Or (at your option) any later version.",
+    "gnu_see": "See the GNU General Public License for more details.",
+}
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -60,6 +103,18 @@ def test_notice(scanned, name):
     assert [(licenses, category) for case, licenses, _, category in scanned if case == name] == [CASES[name][1:]] * 2
 
 
+def test_every_known_sentence_is_found_alone_in_a_document(spark):
+    """A pattern of plain words is its own example."""
+    docs = spark.createDataFrame(list((SENTENCES | EXAMPLES).items()), "name string, text string")
+    assert dict(scan_licenses(docs).select("name", "sentence_ids").collect()) == {name: [name] for name in SENTENCES}
+
+
+def test_a_sentence_of_the_caller_needs_no_legal_word(spark):
+    docs = spark.createDataFrame([("Do as you please!",)], "text string")
+    scanned = scan_licenses(docs, {"free": "do as you please"}, [Rule("LicenseRef-Free", "permissive", "free")])
+    assert scanned.first().licenses == ["LicenseRef-Free"]
+
+
 def test_exactly_the_sample_documents_with_a_notice_get_a_licence(spark, sample_tables):
     has_notice = "regexp_matches(text, '(?i)license|rights reserved')"
     expected = run_sql(sample_tables, f"SELECT doc_id FROM documents WHERE {has_notice}")
