stream_corrected_summary: read and merge each delivery once

Symptom: Every delivery was decoded in full four times, and its incidents were sorted and shuffled twice, even with nothing stored to correct.
Evidence: On 1.5 million records the query read 9,809,850 rows in 49 stages; 6,000,000 came from the passes for fires, other records and set-aside records.
Fix: One pass keeps a narrow row per record, which feeds the set-aside table and a single merge with the stored incidents; the first delivery skips the lookup.
Effect: at 1 GB of input CPU 775 -> 680 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.16 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 2821 -> 2399 s, shuffle 5.55 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 7.09 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 739 -> 681 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.13 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -52,17 +52,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
     return join_skewed(rows, table, on, how)
 
 
-def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def matching(keys: DataFrame, are_distinct: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A filter for the stored rows that equal one of ``keys`` in its columns, with null equal to null.
 
     The values of the first column are covered by at most ``MAX_KEY_RANGES`` ranges, by which a scan of files in
     that order skips the rest. If the keys are few enough to broadcast, no other stored row is shuffled.
+    Repeated keys are dropped first, unless the caller knows that they ``are_distinct``.
     """
     column = F.col(keys.columns[0])
     ranges = keys.select(column).dropna().repartitionByRange(MAX_KEY_RANGES, column).groupBy(F.spark_partition_id())
     within = [column.between(low, high) for _, low, high in ranges.agg(F.min(column), F.max(column)).collect()]
     in_range = reduce(or_, within, column.isNull())
-    wanted = _as_struct(keys, keys.columns).distinct().hint("broadcast" if fits_broadcast(keys) else "merge")
+    rows = _as_struct(keys, keys.columns)
+    wanted = (rows if are_distinct else rows.distinct()).hint("broadcast" if fits_broadcast(keys) else "merge")
 
     def narrow(stored: DataFrame) -> DataFrame:
         return stored.where(in_range).join(wanted, F.struct(*keys.columns) == F.col("row"), "left_semi")

@@ -68,12 +68,17 @@ def rejected(raw: DataFrame, city: City, keys: Sequence[str] = ("seq",)) -> Data
     )
 
 
-def nyc_fires(raw: DataFrame, city: City = NYC) -> DataFrame:
+def nyc_fires(raw: DataFrame, city: City = NYC, keep_others: bool = False) -> DataFrame:
     """Accepted NYC records with ``incident_date``, ``time_hhmm``, ``response_minutes`` and ``area`` added.
 
     The minutes are the feed's reported duration. Date and time are cut from the activation text and are
-    not validated; the area may be null.
+    not validated; the area may be null. With ``keep_others``, the other records stay, with nulls in the added
+    columns, and ``is_fire`` tells the two kinds apart.
     """
+    if keep_others:
+        parsed, derived = _fire_columns(city)
+        judged = raw.withColumn("is_fire", F.coalesce(is_accepted(city), F.lit(False))).withColumns(parsed)
+        return judged.withColumns({name: F.when(F.col("is_fire"), value) for name, value in derived.items()})
     return reduce(DataFrame.withColumns, _fire_columns(city), accepted(raw, city))
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sirenlake.cities import NYC
 from sirenlake.functions.numbers import MINUTES_TYPE, mean_of
 from sirenlake.functions.periods import period
 from sirenlake.operators.joins import matching
-from sirenlake.operators.validation import is_accepted, nyc_fires
+from sirenlake.operators.validation import nyc_fires
 from sirenlake.plans.ledger import take_new_records
 from sirenlake.plans.merges import has_incident_number
 from sirenlake.schemas import NYC_RAW, Table
@@ -45,21 +44,28 @@ def start_corrected_summary(inbox: str, store: Store, pace: Pace = CATCH_UP) ->
             transaction.append(UNCOUNTED_RECORDS, new)
 
     def write(transaction: Transaction, raw: DataFrame) -> None:
+        # Spark prunes no columns of a micro-batch, so every further pass would decode its files in full.
+        delivery = materialize(_versions(raw))
         concurrently(
             store.spark,
-            lambda: apply_corrections(transaction, raw.where(has_incident_number())),
-            lambda: set_aside(transaction, raw.where(~has_incident_number())),
+            lambda: apply_corrections(transaction, delivery.where(has_incident_number()).drop("unnumbered")),
+            lambda: set_aside(transaction, delivery.where(~has_incident_number()).select("unnumbered.*")),
         )
 
     return start(CORRECTED_SUMMARY, read_inbox(store.spark, inbox, NYC_RAW, pace), store, write, pace)
 
 
-def apply_corrections(transaction: Transaction, raw: DataFrame) -> None:
-    """Take the incidents that ``raw`` touches out of the summary, and put them back as they now are."""
-    fires = nyc_fires(raw).select("incident_number", "seq", "area", period(), "response_minutes")
-    others = raw.where(~F.coalesce(is_accepted(NYC), F.lit(False))).select("incident_number", "seq")
-    offered = materialize(_latest(fires.unionByName(others, allowMissingColumns=True)))
-    before = materialize(transaction.read(CURRENT_FIRES, matching(offered.select("incident_number"))))
+def apply_corrections(transaction: Transaction, versions: DataFrame) -> None:
+    """Take the incidents that ``versions`` touches out of the summary, and put them back as they now are.
+
+    ``versions`` has the columns of ``CURRENT_FIRES`` for each delivered record, and is read several times.
+    """
+    # Fires and other records go to different tasks, so that a task sorts only part of a split.
+    offered = versions.where("period IS NOT NULL").union(versions.where("period IS NULL"))
+    before = CURRENT_FIRES.empty(transaction.spark)
+    if transaction.has_table(CURRENT_FIRES):
+        touched = materialize(offered.select("incident_number").distinct())
+        before = materialize(transaction.read(CURRENT_FIRES, matching(touched, are_distinct=True)))
     after = materialize(_latest(offered.unionByName(before)))
 
     def contribution(incidents: DataFrame, sign: int) -> DataFrame:
@@ -83,6 +89,18 @@ def apply_corrections(transaction: Transaction, raw: DataFrame) -> None:
     )
 
 
+def _versions(raw: DataFrame) -> DataFrame:
+    """What each record says of its incident. One without an incident number is kept whole, as ``unnumbered``."""
+    return nyc_fires(raw, keep_others=True).select(
+        "incident_number",
+        "seq",
+        "area",
+        F.when(F.col("is_fire"), period()).alias("period"),
+        "response_minutes",
+        F.when(~has_incident_number(), F.struct(*raw.columns)).alias("unnumbered"),
+    )
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     version = F.struct("seq", *_GROUP, "response_minutes")
     return versions.groupBy("incident_number").agg(F.max(version).alias("latest")).select("incident_number", "latest.*")

@@ -127,6 +127,32 @@ def test_corrections_add_change_move_and_withdraw_fires(store, tmp_path, order):
     assert rows(store.read(corrections.UNCOUNTED_RECORDS), "seq") == [(4,), (14,)]
 
 
+def test_corrections_read_each_delivery_once(store, tmp_path):
+    records = [fire(incident_number="1"), fire(at=None, incident_number="2"), fire(incident_number=None)]
+    for first_seq in (0, 10):
+        inbox = deliver(tmp_path / "inbox", NYC_RAW, in_order(records, first_seq=first_seq))
+        query = corrections.start_corrected_summary(inbox, store)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(records)
+
+
+def test_corrections_cope_with_repeated_blank_and_malformed_records(spark, store, tmp_path):
+    # The malformed values are made up for the test.
+    unnumbered = in_order([fire(incident_number=None), fire(incident_number=""), dict.fromkeys(fire())])
+    tied = [fire(seconds="60", incident_number="tied"), fire(seconds="120", incident_number="tied")]
+    tied += [fire(at=None, incident_number="tied")]
+    malformed = [fire(seconds=text, incident_number=text) for text in ("nan", "inf", "1e300", " ")]
+    records = 2 * unnumbered + [row for record in tied for row in in_order([record], first_seq=5)]
+    records += in_order([*malformed, fire("T", "30", area=None, incident_number="timeless")], first_seq=10)
+    for delivery in ([], records, records):
+        corrections.start_corrected_summary(deliver(tmp_path / "inbox", NYC_RAW, delivery), store).awaitTermination()
+    summary = store.read(corrections.CORRECTED_SUMMARY).drop("total_minutes")
+    assert rows(summary) == [(None, "Unknown", 1, 0.5), ("NORTH", "00:00 - 01:59", 1, 2.0)]
+    assert rows(store.read(corrections.UNCOUNTED_RECORDS)) == rows(frame(spark, NYC_RAW, unnumbered))
+    no_fires = store.read(corrections.CURRENT_FIRES).where("period IS NULL")
+    assert rows(no_fires, "seq", "area", "response_minutes") == [(seq, None, None) for seq in range(10, 14)]
+
+
 def test_archive_files_are_ingested_once_in_any_order(store, tmp_path):
     # Files 8 and 2 are damaged on purpose.
     first = {"7.json": [[fire(at=None)], [fire(seconds=90)]], "8.json": ""}
