@@ -46,18 +46,22 @@ def backfill(feed: PagedFeed, archive: Archive, pages_per_step: int = PAGES_PER_
     n_pages = rest.page_count()
     for first in range(1, n_pages + 1, pages_per_step):
         pages = rest.fetch(page_range(archive.spark, first, min(first + pages_per_step - 1, n_pages)))
-        checked = materialize(check_pages(pages, archive.city).drop("responses"))
-        n_failed, failed = failed_pages(checked).agg(F.count("*"), F.min(F.struct("page_id", "status"))).first()
-        good = checked.where(F.col("page_id") < failed.page_id) if n_failed else checked
-        n_archived += good.agg(F.sum("n_records")).first()[0] or 0
-        archive.append_responses(good, "page_id", note={"feed": feed.identity, "records": n_archived})
-        if n_failed:
-            raise FeedError(f"{n_failed} page(s) failed, first page {failed.page_id} ({failed.status}); run again")
+        checked = materialize(check_pages(pages, archive.city, as_written=False).drop("responses"))
+        # One short row per page of the step, which can be read again without loading the bodies.
+        verdicts = checked.select("page_id", "status_code", "status", "n_records")
+        verdicts = archive.spark.createDataFrame(verdicts.toArrow())
+        failures = failed_pages(verdicts).select("page_id", "status").collect()
+        failed = min(failures, default=None)
+        is_good = F.col("page_id") < failed.page_id if failed else F.lit(True)
+        n_archived += sum(page.n_records for page in verdicts.where(is_good).collect())
+        archive.append_responses(checked.where(is_good), "page_id", note={"feed": feed.identity, "records": n_archived})
+        if failed:
+            raise FeedError(f"{len(failures)} page(s) failed, first page {failed.page_id} ({failed.status}); run again")
 
 
 def backfilled_records(archive: Archive, fields: list[str] | None = None) -> DataFrame:
     """The records of a backfilled nested archive, with their ``page_no`` and their ``record_no`` in it."""
-    pages = numbered_responses(archive, fields).withColumnRenamed("response_no", "page_no")
+    pages = numbered_responses(archive, fields, counts=["response_no"]).withColumnRenamed("response_no", "page_no")
     records = pages.select("page_no", F.posexplode("response").alias("index", "record"))
     return records.select("page_no", (F.col("index") + 1).cast("long").alias("record_no"), "record.*")
 

@@ -28,6 +28,8 @@ from sirenlake.sources.inputs import input_path
 
 FILE_BYTES = 4 * 2**20
 MAX_FILES_PER_TASK = 256
+# A task that puts files together from their parts holds all of its files in memory.
+MAX_JOINED_FILES_PER_TASK = 4
 
 # One write makes one folder, named after its first and last id and the number of files that each task wrote.
 # Spark numbers a file by its task and its place there, which gives its id.
@@ -144,25 +146,31 @@ class Archive:
         size = F.least(F.octet_length("body"), F.lit(file_bytes))
         placed = with_total_before(responses, [order_by], size, "offset", block_bits=0)
         file_id = (whole_div(F.col("offset"), file_bytes) + (self.last_file_id() + 1)).alias("file_id")
-        self.add_files(placed.groupBy(file_id).agg(joined_in_order("body", "offset").alias("body")), note)
+        self.add_files(placed.select(file_id, "offset", "body"), note, joined=joined_in_order("body", "offset"))
 
-    def add_files(self, new_files: DataFrame, note: Mapping | None = None) -> None:
+    def add_files(self, new_files: DataFrame, note: Mapping | None = None, joined: Column | None = None) -> None:
         """Write each row's ``body`` as a file. All appear at once, together with the ``note``, or not at all.
 
         The ``file_id`` values must follow one another and come after those of earlier writes, so of two runs
         that continue the same archive, the slower fails. ``new_files`` is read twice, first for its ids alone.
+
+        With the aggregate ``joined``, the rows are parts of files. The task that writes a file makes the body
+        from its parts, so the text is shuffled only once.
         """
         if self.folder is None:
             raise ValueError("this archive has no folder to write to")
         ids = F.min("file_id"), F.max("file_id"), F.count("*"), F.count_distinct("file_id")
-        first, last, n_files, n_ids = new_files.agg(*ids).first()
+        first, last, n_rows, n_ids = new_files.agg(*ids).first()
+        n_files, most_per_task = (n_rows, MAX_FILES_PER_TASK) if joined is None else (n_ids, MAX_JOINED_FILES_PER_TASK)
         if not n_files:
             return
         if first < 0 or not n_files == n_ids == last - first + 1:
             raise ValueError(f"the ids of {n_files} new files do not count from {first} to {last}")
-        per_task = min(MAX_FILES_PER_TASK, -(-n_files // self.spark.sparkContext.defaultParallelism))
+        per_task = min(most_per_task, -(-n_files // self.spark.sparkContext.defaultParallelism))
         task = whole_div(F.col("file_id") - first, per_task).cast("int")
-        in_order = new_files.repartitionById(-(-n_files // per_task), task).sortWithinPartitions("file_id")
+        dealt = new_files.withColumn("task", task).repartitionById(-(-n_files // per_task), "task")
+        whole = dealt if joined is None else dealt.groupBy("task", "file_id").agg(joined.alias("body"))
+        in_order = whole.sortWithinPartitions("file_id")
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         in_order.select("body").write.option("maxRecordsPerFile", 1).text(draft, compression="none")
         if note:
@@ -222,18 +230,22 @@ def input_archive(spark: SparkSession, data_dir: str, city: City, folder: str |
     return Archive(spark, city, folder, packed=input_path(data_dir, archive_table(city)))
 
 
-def numbered_responses(archive: Archive, fields: Sequence[str] | None = None) -> DataFrame:
-    """Each readable ``response``, a list of records, with its ``response_no`` from 1 and the ``records_before`` it."""
+def numbered_responses(
+    archive: Archive, fields: Sequence[str] | None = None, counts: Sequence[str] = ("response_no", "records_before")
+) -> DataFrame:
+    """Each readable ``response``, a list of records, with its ``response_no`` from 1 and the ``records_before`` it.
+
+    Each of the two takes a pass over the responses, so name only the ``counts`` that are needed.
+    """
     pairs = F.arrays_zip(F.col("responses").alias("response"), bodies.records_before().alias("before"))
     exploded = archive.decode(fields).select("file_id", F.posexplode_outer(pairs).alias("index", "pair"))
     responses = store_once(exploded.select("file_id", "index", "pair.*"), "responses").dropna(subset="response")
-    for name, weight in (("earlier_responses", F.lit(1)), ("earlier_records", F.size("response"))):
-        responses = with_total_before(responses, ["file_id"], weight, name, block_bits=0)
-    return responses.select(
-        (F.col("earlier_responses") + F.col("index") + 1).alias("response_no"),
-        (F.col("earlier_records") + F.col("before")).alias("records_before"),
-        "response",
-    )
+    weights = {"response_no": F.lit(1), "records_before": F.size("response")}
+    within_file = {"response_no": F.col("index") + 1, "records_before": F.col("before")}
+    for name in counts:
+        earlier = with_total_before(responses, ["file_id"], weights[name], name, block_bits=0)
+        responses = earlier.withColumn(name, F.col(name) + within_file[name])
+    return responses.select(*counts, "response")
 
 
 def joined_in_order(item: str, order_by: str) -> Column:

@@ -35,23 +35,24 @@ def body_type(record: DataType, nested: bool) -> ArrayType:
     return ArrayType(ArrayType(record) if nested else record)
 
 
-def decode(bodies: DataFrame, record: DataType, nested: bool) -> DataFrame:
+def decode(bodies: DataFrame, record: DataType, nested: bool, as_written: bool = True) -> DataFrame:
     """Add each ``body``'s ``responses``, ``n_records`` and ``status``.
 
     ``responses`` is a list of lists of records, in which a flat body is a single response. It is null
-    for a body that cannot be read.
+    for a body that cannot be read. Keeping numbers ``as_written`` takes a search of every body and a second
+    parse of those that hold any; ``status`` and ``n_records`` are the same without it.
     """
     decoded = with_parsed(bodies, "parsed", F.col("body"), body_type(record, nested))
-    decoded = decoded.withColumn("responses", _responses(record, nested))
+    decoded = decoded.withColumn("responses", _responses(record, nested, as_written))
     decoded = with_parsed(decoded, "parsed", F.when(F.isnull("responses"), F.col("body")), StringType())
     return decoded.withColumns(_outcome()).drop("parsed")
 
 
 @cache
-def _responses(record: DataType, nested: bool) -> Column:
+def _responses(record: DataType, nested: bool, as_written: bool) -> Column:
     value = F.col("parsed.value") if nested else F.array("parsed.value")
     only_objects = F.forall(value, lambda response: F.forall(response, lambda item: item.isNotNull()))
-    if isinstance(record, StructType):
+    if as_written and isinstance(record, StructType):
         value = F.when(may_be_respelt(F.col("body")), _as_written(F.col("body"), record, nested)).otherwise(value)
     return once(F.when(F.col("parsed.valid") & only_objects, value))
 

@@ -134,15 +134,19 @@ def recorded_pages(spark: SparkSession, data_dir: str, city: City) -> DataFrame:
     return spread(read_input(spark, data_dir, FEED_PAGES).where(F.col("city") == city.name).drop("city"))
 
 
-def check_pages(pages: DataFrame, city: City | None, fields: Sequence[str] = ("incident_number",)) -> DataFrame:
+def check_pages(
+    pages: DataFrame, city: City | None, fields: Sequence[str] = ("incident_number",), as_written: bool = True
+) -> DataFrame:
     """Decode pages. A page's ``status`` is that of its body unless the request itself failed.
 
     Without a ``city``, each page is judged by the rules of the one in its own column of that name.
+    ``as_written`` is that of :func:`sirenlake.sources.bodies.decode`.
     """
     code = F.col("status_code")
     succeeded = city.is_success(code) if city else by_city(lambda own: own.is_success(code))
     status = F.when(code.isNull(), NO_ANSWER).when(~succeeded, HTTP_ERROR).otherwise(F.col("status"))
-    return bodies.decode(pages, bodies.record_type(fields), nested=False).withColumn("status", status)
+    decoded = bodies.decode(pages, bodies.record_type(fields), nested=False, as_written=as_written)
+    return decoded.withColumn("status", status)
 
 
 def failed_pages(checked: DataFrame) -> DataFrame:

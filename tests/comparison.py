@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -53,3 +54,11 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
+
+
+def jobs_of(spark: SparkSession, step: Callable[[], object]) -> int:
+    """How many Spark jobs ``step`` starts. Under adaptive execution, each stage is a job."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    step()
+    return scheduler.numTotalJobs() - before

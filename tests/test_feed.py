@@ -8,12 +8,13 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sirenlake.cities import LA, NYC
 from sirenlake.plans.fetch import backfill, backfilled_records
 from sirenlake.sources import feed
 from sirenlake.sources.archive import Archive
-from tests.comparison import rows
+from tests.comparison import jobs_of, plan_of, rows
 from tests.made_up import fire, write_files
 
 URL = "https://feed.invalid/records.json"
@@ -68,6 +69,40 @@ def test_a_finished_backfill_picks_up_what_the_feed_has_gained(spark, tmp_path,
     assert rows(archive.read()[0], "seq", "incident_number") == [(number, str(number)) for number in range(8)]
 
 
+def test_a_backfill_shuffles_its_pages_once_and_repeats_no_pass(spark, tmp_path, monkeypatch):
+    def text(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write_text(writer, *arguments, **options)
+
+    plans, write_text = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    archive, fires = Archive(spark, NYC, str(tmp_path / "archive")), [fire(note="x" * 2**20)] * 10
+    n_jobs = jobs_of(spark, lambda: backfill(endpoint(fires, tmp_path / "log"), archive))
+    assert archive.last_file_id() == 3
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert n_jobs <= 14 and jobs_of(spark, lambda: backfilled_records(archive).collect()) <= 9
+
+
+@pytest.mark.parametrize("city", [NYC, LA], ids=lambda city: city.name)
+def test_a_backfill_keeps_odd_records_and_counts_every_failed_page(spark, tmp_path, city):
+    def transport(url):
+        offset = dict(parse_qsl(urlsplit(url).query)).get("$offset")
+        return (200, '[{"n": 14}]') if offset is None else answers[int(offset) // 2]
+
+    # The damaged answers are made up for the test.
+    repeated, blank = '[{"incident_number": 2.50}, {"incident_number": 2.50}]', '[{"incident_number": null}, {}]'
+    answers = [(200, repeated), (200, blank), (200, "[]"), (200, "[1.0]"), (200, blank), (None, None), (200, None)]
+    source = feed.HttpFeed(URL, city.feed_filter, page_size=2, connections=2, backoff_seconds=0, transport=transport)
+    archive = Archive(spark, city, str(tmp_path / "archive"))
+    with pytest.raises(feed.FeedError, match=r"3 page\(s\) failed, first page 4 \(wrong_layout\)"):
+        backfill(source, archive)
+    answers[2] = (503, None)
+    with pytest.raises(feed.FeedError, match=r"4 page\(s\) failed, first page 1 \(http_error\)"):
+        backfill(source, archive)
+    assert archive.last_note()["records"] == 4
+    assert rows(archive.read()[0], "seq", "incident_number") == [(0, "2.50"), (1, "2.50"), (2, None), (3, None)]
+
+
 def test_a_backfill_refuses_an_archive_with_other_files(spark, tmp_path):
     archive = Archive(spark, NYC, write_files(tmp_path / "archive", {"1.json": [[fire()]]}))
     with pytest.raises(FileExistsError):
