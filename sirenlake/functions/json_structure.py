@@ -29,6 +29,12 @@ class Marks:
         """How many more lists and objects the text opens than it closes."""
         return int(self._steps[self._after_odd_quotes == starts_in_string].sum())
 
+    def least_comma_depth(self, starts_in_string: bool) -> int | None:
+        """How much deeper than the text's beginning its least nested comma lies; ``None`` if it has no comma."""
+        counts = self._after_odd_quotes == starts_in_string
+        depths = np.cumsum(self._steps * counts)[counts & (self._marks == ord(","))]
+        return int(depths.min()) if depths.size else None
+
     def top_level_commas(self, starts_in_string: bool = False, depth: int = 0) -> list[int]:
         """The places of the commas between the items of the outermost list, if the text begins at ``depth``."""
         counts = self._after_odd_quotes == starts_in_string

@@ -93,12 +93,13 @@ def import_archive_files(spark: SparkSession, nyc_file: str, la_file: str, out_d
         archive = Archive(spark, city, f"{out_dir}/{city.code}")
         split_archive_file(path, archive)
         names = {city.start_field: "start_text", city.response_field: "response_text", place_field: "place_text"}
-        responses = numbered_responses(archive, ["incident_number", *names])
+        counts = ["response_no", "records_before"] if city.nested else ["records_before"]
+        responses = numbered_responses(archive, ["incident_number", *names], counts)
         return (
             responses.select("*", F.posexplode("response").alias("index", "record"))
             .select(
                 (F.col("records_before") + F.col("index") + 1).alias("record_no"),
-                F.when(F.lit(city.nested), F.col("response_no")).alias("response_no"),
+                (F.col("response_no") if city.nested else F.lit(None).cast("long")).alias("response_no"),
                 "record.*",
             )
             .withColumnsRenamed(names)

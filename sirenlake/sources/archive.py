@@ -148,24 +148,26 @@ class Archive:
         file_id = (whole_div(F.col("offset"), file_bytes) + (self.last_file_id() + 1)).alias("file_id")
         self.add_files(placed.select(file_id, "offset", "body"), note, joined=joined_in_order("body", "offset"))
 
-    def add_files(self, new_files: DataFrame, note: Mapping | None = None, joined: Column | None = None) -> None:
+    def add_files(
+        self, new_files: DataFrame, note: Mapping | None = None, joined: Column | None = None, ids: range | None = None
+    ) -> None:
         """Write each row's ``body`` as a file. All appear at once, together with the ``note``, or not at all.
 
         The ``file_id`` values must follow one another and come after those of earlier writes, so of two runs
-        that continue the same archive, the slower fails. ``new_files`` is read twice, first for its ids alone.
+        that continue the same archive, the slower fails. Unless the caller knows the ``ids``, ``new_files`` is
+        read twice, first for its ids alone.
 
         With the aggregate ``joined``, the rows are parts of files. The task that writes a file makes the body
         from its parts, so the text is shuffled only once.
         """
         if self.folder is None:
             raise ValueError("this archive has no folder to write to")
-        ids = F.min("file_id"), F.max("file_id"), F.count("*"), F.count_distinct("file_id")
-        first, last, n_rows, n_ids = new_files.agg(*ids).first()
-        n_files, most_per_task = (n_rows, MAX_FILES_PER_TASK) if joined is None else (n_ids, MAX_JOINED_FILES_PER_TASK)
-        if not n_files:
+        if ids is None:
+            ids = _id_range(new_files, in_parts=joined is not None)
+        if not ids:
             return
-        if first < 0 or not n_files == n_ids == last - first + 1:
-            raise ValueError(f"the ids of {n_files} new files do not count from {first} to {last}")
+        first, last, n_files = ids[0], ids[-1], len(ids)
+        most_per_task = MAX_FILES_PER_TASK if joined is None else MAX_JOINED_FILES_PER_TASK
         per_task = min(most_per_task, -(-n_files // self.spark.sparkContext.defaultParallelism))
         task = whole_div(F.col("file_id") - first, per_task).cast("int")
         dealt = new_files.withColumn("task", task).repartitionById(-(-n_files // per_task), "task")
@@ -239,8 +241,9 @@ def numbered_responses(
     """
     pairs = F.arrays_zip(F.col("responses").alias("response"), bodies.records_before().alias("before"))
     exploded = archive.decode(fields).select("file_id", F.posexplode_outer(pairs).alias("index", "pair"))
-    responses = store_once(exploded.select("file_id", "index", "pair.*"), "responses").dropna(subset="response")
-    weights = {"response_no": F.lit(1), "records_before": F.size("response")}
+    sized = exploded.select("file_id", "index", "pair.*").withColumn("size", F.array_size("response"))
+    responses = store_once(sized, "responses").dropna(subset="size")
+    weights = {"response_no": F.lit(1), "records_before": F.col("size")}
     within_file = {"response_no": F.col("index") + 1, "records_before": F.col("before")}
     for name in counts:
         earlier = with_total_before(responses, ["file_id"], weights[name], name, block_bits=0)
@@ -253,6 +256,18 @@ def joined_in_order(item: str, order_by: str) -> Column:
     return json_list(F.sort_array(F.collect_list(F.struct(order_by, item)))[item])
 
 
+def _id_range(new_files: DataFrame, in_parts: bool) -> range:
+    """The ids of new files, which must have no gaps. They may repeat only if the files come ``in_parts``."""
+    ids = F.min("file_id"), F.max("file_id"), F.count("*"), F.count_distinct("file_id")
+    first, last, n_rows, n_ids = new_files.agg(*ids).first()
+    n_files = n_ids if in_parts else n_rows
+    if not n_files:
+        return range(0)
+    if first < 0 or not n_files == n_ids == last - first + 1:
+        raise ValueError(f"the ids of {n_files} new files do not count from {first} to {last}")
+    return range(first, last + 1)
+
+
 def _bodies(scan: DataFrame) -> DataFrame:
     return scan.select(_file_id("_metadata.file_path"), F.col("content").cast("string").alias("body"))
 

@@ -1,8 +1,9 @@
 """Splitting an archive that is one JSON file, of any size and with or without line breaks, into small files.
 
 Tasks read stretches of the file side by side. None can know whether its stretch begins inside a string, or how
-deeply nested, so each counts its quotes and its brackets under both assumptions. Running totals of those counts
-then tell every stretch its true state, and with that the first place where the outermost list can be cut.
+deeply nested, so each counts its quotes and its brackets, and finds its first least nested comma, under both
+assumptions. Running totals of those counts then tell every stretch its true state, and with that whether the
+outermost list can be cut at that comma.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.json_structure import Marks
@@ -25,7 +26,8 @@ from sirenlake.sources.archive import FILE_BYTES, Archive
 # Every record ends with one, and no escape holds one. The scan cuts the file there, in place of line ends.
 _DELIMITER = "}"
 _IN_ORDER = ["split_start", "stretch_no"]
-_PLACE = "split_start long, stretch_no long"
+_READINGS = [f"{name}_{start}" for start in ("outside", "inside") for name in ("change", "comma", "comma_depth")]
+_NUMBERS = [*_IN_ORDER, "n_bytes", "n_quotes", *_READINGS]
 
 
 class DamagedArchiveError(ValueError):
@@ -43,19 +45,19 @@ def split_archive_file(path: str, target: Archive, file_bytes: int = FILE_BYTES)
         raise FileNotFoundError(f"{path} is not a file")
     target.require_empty()
     scan = spark.read.text(path, lineSep=_DELIMITER).select("_metadata.file_block_start", F.col("value").cast("binary"))
-    schema = f"{_PLACE}, text binary, n_bytes long, n_quotes long, change_outside long, change_inside long"
+    schema = ", ".join(["text binary", *(f"{name} long" for name in _NUMBERS)])
     stretches = store_once(scan.mapInArrow(partial(_stretches, size=file_bytes), schema), "stretches")
 
     new_files = store_once(_regrouped(_with_first_cut(stretches)), "split")
-    decoded = bodies.decode(new_files, bodies.record_type(["incident_number"]), target.city.nested)
+    decoded = bodies.decode(new_files, bodies.record_type(["incident_number"]), target.city.nested, as_written=False)
     is_void = F.col("body").rlike(r"\A\s*\[\s*\]")
-    counts = F.count("*"), F.count_if(~bodies.is_readable()), F.count_if(is_void)
-    n_files, n_unreadable, n_void = decoded.agg(*counts).first()
+    counts = F.count("*"), F.count_if(~bodies.is_readable()), F.count_if(is_void), F.sum("n_bytes")
+    n_files, n_unreadable, n_void, n_scanned = decoded.agg(*counts).first()
     # An empty list among several files stands for a stray comma.
     is_sound = n_files and not n_unreadable and (n_files == 1 or not n_void)
-    if not is_sound or stretches.agg(F.sum("n_bytes")).first()[0] != n_bytes + len(_DELIMITER):
+    if not is_sound or n_scanned != n_bytes + len(_DELIMITER):
         raise DamagedArchiveError(f"{path} is not a complete JSON list in the layout of {target.city.name}")
-    target.add_files(new_files)
+    target.add_files(new_files, ids=range(1, n_files + 1))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -71,32 +73,37 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         if text:
             yield bytes(text)
 
-    names = [*_IN_ORDER, "text", "n_bytes", "n_quotes", "change_outside", "change_inside"]
+    schema = pa.schema({"text": pa.binary(), **dict.fromkeys(_NUMBERS, pa.int64())})
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for split_start, pieces in groupby(rows, key=itemgetter(0)):
         for number, text in enumerate(joined(pieces)):
             marks = Marks(text)
-            counts = len(text), marks.n_quotes, marks.depth_change(False), marks.depth_change(True)
-            yield pa.record_batch([[value] for value in (split_start, number, text, *counts)], names)
+            counts = len(text), marks.n_quotes, *_reading(marks, False), *_reading(marks, True)
+            yield pa.record_batch([[value] for value in (text, split_start, number, *counts)], schema=schema)
+
+
+def _reading(marks: Marks, starts_in_string: bool) -> tuple[int, int | None, int | None]:
+    """A stretch's change of depth, and the place and relative depth of the first of its least nested commas."""
+    depth = marks.least_comma_depth(starts_in_string)
+    comma = None if depth is None else marks.top_level_commas(starts_in_string, 1 - depth)[0]
+    return marks.depth_change(starts_in_string), comma, depth
 
 
 def _with_first_cut(stretches: DataFrame) -> DataFrame:
     """Add the place of each stretch's first comma between two items of the list, if it has one."""
-    in_string = F.col("quotes_before") % 2 == 1
-    change = F.when(in_string, F.col("change_inside")).otherwise(F.col("change_outside"))
-    quoted = with_total_before(stretches, _IN_ORDER, F.col("n_quotes"), "quotes_before", block_bits=0)
-    placed = with_total_before(quoted, _IN_ORDER, change, "depth", block_bits=0)
 
-    def first_comma(texts: pa.Array, in_strings: pa.Array, depths: pa.Array) -> pa.Array:
-        states = zip(texts, in_strings.to_pylist(), depths.to_pylist())
-        commas = (Marks(text.as_py()).top_level_commas(*state) for text, *state in states)
-        return pa.array([min(places, default=None) for places in commas], pa.int32())
+    def actual(name: str) -> Column:
+        return F.when(F.col("quotes_before") % 2 == 1, F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
 
-    return placed.withColumn("cut", F.arrow_udf(first_comma, "int")("text", in_string, "depth"))
+    quoted = with_total_before(stretches, _IN_ORDER, F.col("n_quotes"), "quotes_before", block_bits=0)
+    placed = with_total_before(quoted, _IN_ORDER, actual("change"), "depth", block_bits=0)
+    # Only a damaged file has commas outside its list. Cutting there too keeps its unreadable pieces small.
+    can_cut = F.col("depth") + actual("comma_depth") <= 1
+    return placed.withColumn("cut", F.when(can_cut, actual("comma")).cast("int"))
 
 
 def _regrouped(stretches: DataFrame) -> DataFrame:
-    """Close the list at every cut and open a new one: rows of ``file_id`` and ``body``."""
+    """Close the list at every cut and open a new one: rows of ``file_id``, ``body`` and the ``n_bytes`` scanned."""
     text, cut, file_id = F.col("text"), F.col("cut"), F.col("cuts_before") + 1
     numbered = with_total_before(stretches, _IN_ORDER, cut.isNotNull().cast("long"), "cuts_before", block_bits=0)
     head, tail = F.concat(F.substr(text, F.lit(1), cut), F.lit(b"]")), F.concat(F.lit(b"["), F.substr(text, cut + 2))
@@ -106,4 +113,5 @@ def _regrouped(stretches: DataFrame) -> DataFrame:
     # Only the last file ends with a delimiter, the one that was added to the file's last piece.
     body = F.col("body")
     trimmed = F.when(body.endswith(_DELIMITER), F.left(body, F.length(body) - 1)).otherwise(body)
-    return joined.agg(F.array_join(in_order["part"], "").alias("body")).withColumn("body", trimmed)
+    n_bytes = F.sum(F.when(F.col("side") == 0, F.col("n_bytes"))).alias("n_bytes")
+    return joined.agg(F.array_join(in_order["part"], "").alias("body"), n_bytes).withColumn("body", trimmed)

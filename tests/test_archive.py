@@ -11,10 +11,10 @@ from sirenlake.plans import upkeep
 from sirenlake.plans.fetch import archive_pages, la_fetch_to_archive
 from sirenlake.quality.storage import archive_field_profile
 from sirenlake.schemas import FEED_PAGES, failed_pages_table
-from sirenlake.sources import scans
+from sirenlake.sources import large_file, scans
 from sirenlake.sources.archive import Archive
 from sirenlake.sources.large_file import DamagedArchiveError, split_archive_file
-from tests.comparison import rows, run_sql
+from tests.comparison import jobs_of, plan_of, rows, run_sql
 from tests.made_up import frame, write_files, write_tables
 
 
@@ -211,6 +211,39 @@ def test_a_damaged_large_file_is_reported_and_nothing_is_written(spark, tmp_path
     assert not (tmp_path / "new").exists()
 
 
+def test_splitting_searches_the_text_once_and_repeats_no_pass(spark, tmp_path, monkeypatch):
+    plans, store_once = [], large_file.store_once
+    monkeypatch.setattr(large_file, "store_once", lambda df, label: plans.append(plan_of(df)) or store_once(df, label))
+    source = f"{write_files(tmp_path, {'all.json': [record(1), record(2)]})}/all.json"
+    target = Archive(spark, LA, str(tmp_path / "new"))
+    n_jobs = jobs_of(spark, lambda: split_archive_file(source, target, file_bytes=1))
+    assert written_files(target.folder) == [[record(1)], [record(2)]]
+    assert ["Arrow" in plan for plan in plans] == [True, False] and n_jobs <= 22
+
+
+def test_an_import_keeps_blank_and_repeated_records_and_counts_empty_responses(spark, tmp_path):
+    repeated = '{"incident_number": 2.50}, {"incident_number": 2.50}'
+    contents = {"nyc.json": f'[[], [{repeated}], [], [{{}}, {{"incident_number": null}}]]', "la.json": "[{}, {}]"}
+    folder = write_files(tmp_path, contents)
+    imported = upkeep.import_archive_files(spark, f"{folder}/nyc.json", f"{folder}/la.json", f"{folder}/new")
+    assert rows(imported, "city", "record_no", "response_no", "incident_number") == [
+        ("LA", 1, None, None),
+        ("LA", 2, None, None),
+        ("NYC", 1, 2, "2.50"),
+        ("NYC", 2, 2, "2.50"),
+        ("NYC", 3, 4, None),
+        ("NYC", 4, 4, None),
+    ]
+
+
+@pytest.mark.parametrize("text", ["[{}, {}], [{}, {}]", ",[{}, {}]", "[{}, {}],"])
+def test_a_comma_outside_the_list_is_damage_though_its_stretch_has_sound_ones(spark, tmp_path, text):
+    target = Archive(spark, LA, str(tmp_path / "new"))
+    with pytest.raises(DamagedArchiveError):
+        split_archive_file(f"{write_files(tmp_path, {'all.json': text})}/all.json", target)
+    assert not (tmp_path / "new").exists()
+
+
 def test_a_missing_large_file_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         split_archive_file(str(tmp_path / "all.json"), Archive(spark, LA, str(tmp_path / "new")))
